@@ -1,0 +1,105 @@
+"""Queries on waits, booking speed and patients' habits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slottrace.jobs.forecast import backtest_forecast
+from slottrace.models import clusters, rate_factors, regression, survival, waves
+from slottrace.operators import availability, bookings, demand
+from slottrace.operators.spells import spells
+from slottrace.plans.inputs import load_distances, load_master, load_sightings
+from slottrace.workspace import new_workspace
+
+
+def _events(spark: SparkSession, folder: str) -> DataFrame:
+    return bookings.activity(load_sightings(spark, folder), since_posting=True)
+
+
+def _first_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return bookings.first_bookings(load_sightings(spark, folder))
+
+
+def next_slot_wait(spark: SparkSession, folder: str) -> DataFrame:
+    """The wait for the next open slot at every center, test and run."""
+    return availability.next_slot_waits(load_sightings(spark, folder))
+
+
+def center_wait_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The centers from the shortest median wait to the longest."""
+    return availability.wait_ranking(next_slot_wait(spark, folder))
+
+
+def whole_day_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that lost all their open slots at once, as when a clinic closes."""
+    return availability.whole_day_withdrawals(load_sightings(spark, folder))
+
+
+def booking_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many hours each center's slots are online before they are first booked."""
+    return demand.booking_speed(_first_bookings(spark, folder))
+
+
+def center_town_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each center's nearest town and the distance to it."""
+    return load_distances(spark, folder)
+
+
+def distance_speed_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per test: whether centers nearer a town are booked sooner."""
+    distances = load_distances(spark, folder)
+    return demand.distance_speed_correlation(_first_bookings(spark, folder), distances)
+
+
+def activity_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings and cancellations in each hour of the week."""
+    return demand.weekday_hour_counts(_events(spark, folder))
+
+
+def booking_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days before the appointment patients book and cancel, per test."""
+    return demand.lead_times(_events(spark, folder))
+
+
+def cancellation_refill(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how soon each series' cancelled slots are booked again."""
+    return demand.cancellation_refill(_events(spark, folder))
+
+
+def booking_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How full each test's slots are at each number of days before the appointment."""
+    return demand.booking_curve(load_sightings(spark, folder))
+
+
+def booking_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Per test: the estimated share of slots still unbooked after each number of days online."""
+    return survival.survival(spells(load_sightings(spark, folder), past_only=False))
+
+
+def booking_rate_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """The separate effects of center, weekday and hour on the share of slots booked."""
+    return rate_factors.rate_factors(bookings.final_status(load_sightings(spark, folder)))
+
+
+def booking_speed_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """A linear fit of centers' hours to booking on distance, number of tests and age group."""
+    centers = regression.center_features(
+        load_master(spark, folder), load_sightings(spark, folder), load_distances(spark, folder)
+    )
+    return regression.least_squares(centers, regression.CENTER_FEATURES, "mean_hours")
+
+
+def slot_booking_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The last week's slots, each with its outcome and the forecast made a week before."""
+    return backtest_forecast(load_master(spark, folder), new_workspace(spark, "forecast"))
+
+
+def center_pattern_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Three groups of centers, by the time of day at which their patients book."""
+    return clusters.with_clusters(clusters.booking_profiles(_first_bookings(spark, folder)))
+
+
+def unusual_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Waves of bookings or cancellations at one center or across a town."""
+    expected = waves.expected_activity(load_sightings(spark, folder))
+    return waves.waves(expected, load_distances(spark, folder))

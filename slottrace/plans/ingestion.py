@@ -1,0 +1,69 @@
+"""Queries that take run files in, clean the master and cut datasets from it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slottrace.jobs import master, reconstruction, subsets
+from slottrace.jobs.dataset_log import Dataset, log_analysis
+from slottrace.jobs.quarantine import quarantine_rows
+from slottrace.operators import prepare, run_files
+from slottrace.plans.inputs import load_master, load_run_files, load_sightings
+from slottrace.sources.tables import table_path
+from slottrace.workspace import new_workspace
+
+
+def run_folder_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run folder's time, its files and the size of its appointment data."""
+    return run_files.inventory(load_run_files(spark, folder))
+
+
+def run_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict on each appointment file's layout, to be looked at before loading it."""
+    return run_files.audit(load_run_files(spark, folder))
+
+
+def build_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Gather all appointment files into one CSV master."""
+    output = new_workspace(spark, "master")
+    files = load_run_files(spark, folder)
+    return master.build_master(files, f"{output}/appointments", f"{output}/backups")
+
+
+def load_center_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Gather all center files into one typed table."""
+    return master.load_center_files(load_run_files(spark, folder), new_workspace(spark, "centers"))
+
+
+def prepare_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the master's distinct usable rows as the typed, ordered schedule."""
+    output = new_workspace(spark, "schedule")
+    return reconstruction.prepare_schedule(load_master(spark, folder), output)
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Set the master's unusable rows aside, each with its reason."""
+    return quarantine_rows(load_master(spark, folder), new_workspace(spark, "quarantine"))
+
+
+def clock_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The slots in a clock-change hour, and those whose UTC date is not their London date."""
+    return prepare.clock_change_slots(load_master(spark, folder))
+
+
+def past_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """The sightings of the slots whose time has come."""
+    return load_sightings(spark, folder).past().rows()
+
+
+def export_study_subsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the first day, week and three weeks of the master as smaller masters."""
+    chosen = subsets.period_subsets(load_master(spark, folder))
+    return subsets.export_subsets(chosen, new_workspace(spark, "subsets"))
+
+
+def append_dataset_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Log the master's size and time span as one more line of the analysis log."""
+    dataset = Dataset.open(spark, table_path(folder, "appointments"))
+    line = log_analysis(dataset, new_workspace(spark, "timing-log"))
+    return line.drop("started_at", "duration_seconds", "size_in_bytes")

@@ -1,0 +1,50 @@
+"""Queries that store a result from the master and then merge the waiting run files into it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slottrace.jobs.merges import merge_appointment_files, merge_center_files
+from slottrace.plans.inputs import load_run_files, load_sightings
+from slottrace.sources.tables import load_table
+from slottrace.stores.activity import ActivityStore, corrections
+from slottrace.stores.appearances import AppearanceStore, first_appearance_changes
+from slottrace.stores.directory import DirectoryStore, card_changes
+from slottrace.stores.schedule import ScheduleStore, with_origin
+from slottrace.workspace import new_workspace
+
+
+def merge_new_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored schedule after merging the run files, with where each sighting came from."""
+    store = ScheduleStore(spark, new_workspace(spark, "schedule"))
+    store.add(load_sightings(spark, folder))
+    before, merge_commit = store.read(), store.table.next_number()
+    incoming = merge_appointment_files(load_run_files(spark, folder), store)
+    return with_origin(before, store.read(since=merge_commit), incoming)
+
+
+def upsert_first_appearance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each slot's stored first appearance before and after merging the run files."""
+    store = AppearanceStore(spark, new_workspace(spark, "appearances"))
+    store.add(load_sightings(spark, folder))
+    before = store.read()
+    merge_appointment_files(load_run_files(spark, folder), store)
+    return first_appearance_changes(before, store.read())
+
+
+def activity_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of past slots that merging the run files adds and retracts."""
+    store = ActivityStore(spark, new_workspace(spark, "activity"))
+    store.add(load_sightings(spark, folder))
+    before = store.read(past_only=True)
+    merge_appointment_files(load_run_files(spark, folder), store)
+    return corrections(before, store.read(past_only=True))
+
+
+def upsert_center_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Each center's current card after merging the center files, and whether it changed."""
+    store = DirectoryStore(spark, new_workspace(spark, "directory"))
+    store.add(load_table(spark, folder, "centers"))
+    before = store.read()
+    merge_center_files(load_run_files(spark, folder), store)
+    return card_changes(before, store.read())

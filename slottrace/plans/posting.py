@@ -1,0 +1,82 @@
+"""Queries on when, and how far ahead, centers put their slots online."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slottrace.jobs.figures import draw_histograms
+from slottrace.jobs.studies import posting_study
+from slottrace.operators import posting
+from slottrace.plans.inputs import load_master, load_sightings
+from slottrace.workspace import new_workspace
+
+
+def first_appearance(spark: SparkSession, folder: str) -> DataFrame:
+    """When each slot first went online, and how many days ahead that was."""
+    return posting.first_appearances(load_sightings(spark, folder))
+
+
+def first_posting(spark: SparkSession, folder: str) -> DataFrame:
+    """When each series first showed a slot of each UTC day."""
+    return posting.first_postings(load_sightings(spark, folder))
+
+
+def posting_times_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether days go online all at once: their count by number of first-appearance times."""
+    return posting.posting_times_per_day(first_appearance(spark, folder))
+
+
+def top_posting_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The five runs at which most slots first appeared, each with the run before it."""
+    sightings = load_sightings(spark, folder)
+    return posting.top_posting_times(posting.first_appearances(sightings), sightings.grabs())
+
+
+def _peaked(spark: SparkSession, folder: str) -> DataFrame:
+    return posting.with_peaks(first_appearance(spark, folder))
+
+
+def center_posting_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the two main posting times each center uses."""
+    return posting.posting_classes(_peaked(spark, folder))
+
+
+def dates_opened_at_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The dates that each center and test opened at the two main posting times."""
+    return posting.dates_opened(_peaked(spark, folder))
+
+
+def center_dates_at_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The dates that each center, over all its tests, opened at the two main posting times."""
+    return posting.dates_opened(_peaked(spark, folder), per_test=False)
+
+
+def open_window_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """The distribution over series of the days that they post ahead."""
+    bins = posting.window_histograms(posting.open_windows(_peaked(spark, folder)))
+    return bins.selectExpr("histogram", "int(lower_edge) AS from_days", "center_tests")
+
+
+def tests_open_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each center opens the same dates for all its tests."""
+    return posting.opened_together(_peaked(spark, folder))
+
+
+def remaining_center_study(spark: SparkSession, folder: str) -> DataFrame:
+    """How the centers that use neither main posting time put slots online."""
+    return posting.remaining_centers(_peaked(spark, folder))
+
+
+def center_posting_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' usual days ahead and usual hour for opening a new day."""
+    return posting.posting_rules(load_sightings(spark, folder))
+
+
+def posting_study_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the posting study, and give each series' open windows at the main posting times."""
+    return posting_study(load_master(spark, folder), new_workspace(spark, "posting-study"))
+
+
+def histogram_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the center histograms and the open-window histograms; list the files."""
+    return draw_histograms(load_master(spark, folder), new_workspace(spark, "figures"))

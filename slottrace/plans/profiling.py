@@ -1,0 +1,69 @@
+"""Queries that describe the collection itself: its columns, centers, runs and time span."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slottrace.operators import centers, prepare, profile, sketches, timeline
+from slottrace.plans.inputs import load_master, load_sightings
+from slottrace.sources.tables import load_table
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, filled values and distinct values of each column of the raw master."""
+    return profile.column_profile(load_master(spark, folder))
+
+
+def category_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The age groups and test labels in use, with their rows and centers."""
+    return profile.category_values(load_master(spark, folder))
+
+
+def center_info(spark: SparkSession, folder: str) -> DataFrame:
+    """Which age group each center serves and which tests it offers."""
+    return prepare.center_info(load_master(spark, folder))
+
+
+def center_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each center's age groups, tests and records, and its place when ordered by them."""
+    return profile.with_center_orders(profile.center_summary(load_master(spark, folder)))
+
+
+def center_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """The distribution over centers of their numbers of tests and of records."""
+    return profile.center_histograms(profile.center_summary(load_master(spark, folder)))
+
+
+def center_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """The centers that break an assumption of the analyses."""
+    return profile.rule_violations(load_master(spark, folder), load_table(spark, folder, "centers"))
+
+
+def center_card_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated versions of each center's name, address, position and links."""
+    return centers.card_versions(load_table(spark, folder, "centers"))
+
+
+def slots_per_center_test(spark: SparkSession, folder: str) -> DataFrame:
+    """How many different slots each series offered, in all and in the past."""
+    return profile.slot_counts(load_sightings(spark, folder))
+
+
+def run_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs in order, with the gap before each and how much each saw."""
+    return timeline.run_cadence(load_sightings(spark, folder))
+
+
+def calendar_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled axes over the appointments and over the runs, at three spacings."""
+    return timeline.collection_ticks(load_sightings(spark, folder))
+
+
+def approx_distinct_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """An estimate of the different slots on offer per test, by day and in all."""
+    return sketches.distinct_slots(load_sightings(spark, folder))
+
+
+def approx_lead_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """An estimate per test of how far ahead the open slots lie, at three percentiles."""
+    return sketches.lead_quantiles(load_sightings(spark, folder))

@@ -1,0 +1,125 @@
+"""Queries that rebuild statuses, bookings and cancellations from the sightings."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slottrace.jobs.dataset_log import Dataset
+from slottrace.jobs.figures import draw_booking_figures, draw_closeup
+from slottrace.jobs.reconstruction import reconstruct, settle_run_files
+from slottrace.jobs.studies import booking_history_study
+from slottrace.operators import bookings, history, occupancy, spells, timeline
+from slottrace.plans.inputs import load_master, load_run_files, load_sightings
+from slottrace.schemas import SLOT
+from slottrace.sources.tables import table_path
+from slottrace.workspace import new_workspace
+
+CLOSEUP_DAY = date(2024, 10, 25)
+
+
+def slot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each past slot's status at every run."""
+    return history.history(load_sightings(spark, folder))
+
+
+def slot_history_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Each slot's status at every run, future slots included."""
+    return history.history(load_sightings(spark, folder), past_only=False)
+
+
+def slot_history_prefiltered(spark: SparkSession, folder: str) -> DataFrame:
+    """The history that the sightings of past slots give on their own."""
+    return history.history(load_sightings(spark, folder).past())
+
+
+def status_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every slot's history as unbroken spells of one status."""
+    all_spells = spells.spells(load_sightings(spark, folder), past_only=False)
+    return all_spells.select(*SLOT, "first_grab", "last_grab", "status", "grabs")
+
+
+def any_booked_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """The history, smoothed over the hour, the three hours and the day of each run."""
+    return history.smoothed_history(load_sightings(spark, folder))
+
+
+def final_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each past slot ended up booked or went unused."""
+    return bookings.final_status(load_sightings(spark, folder))
+
+
+def booking_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The bookings and cancellations of past slots."""
+    return bookings.activity(load_sightings(spark, folder))
+
+
+def activity_since_posting(spark: SparkSession, folder: str) -> DataFrame:
+    """Each past slot's numbered events, without its posting passing for a cancellation."""
+    events = bookings.activity(load_sightings(spark, folder), since_posting=True)
+    return bookings.with_event_numbers(events)
+
+
+def slot_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Each past slot with the occupancy of its series overall, that day and that hour."""
+    return occupancy.slot_occupancy(final_status(spark, folder))
+
+
+def daily_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked and unused slots per center, test and day."""
+    return occupancy.daily_status_counts(final_status(spark, folder))
+
+
+def groups_without_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The history, final status and activity series that are empty for a center and test."""
+    sightings = load_sightings(spark, folder)
+    return spells.empty_series(sightings.series(), spells.series_extents(spells.spells(sightings)))
+
+
+def extent_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and time span of the history, the final statuses and the activity."""
+    extents = spells.series_extents(spells.spells(load_sightings(spark, folder)))
+    return spells.feature_extents(extents)
+
+
+def activity_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' events per three hours, on one unbroken axis."""
+    return timeline.activity_timeline(booking_activity(spark, folder))
+
+
+def center_closeup(
+    spark: SparkSession,
+    folder: str,
+    day: date = CLOSEUP_DAY,
+    center: int | None = None,
+    test: str | None = None,
+) -> DataFrame:
+    """Statuses and events of one day's slots at one series, by default that day's busiest."""
+    return history.closeup(load_sightings(spark, folder), day, center, test)
+
+
+def reconstruct_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all reconstructed tables, and give each past slot's outcome and first event."""
+    return reconstruct(load_master(spark, folder), new_workspace(spark, "reconstruction"))
+
+
+def final_status_from_run_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Go from the run folders to the final statuses in one restartable job."""
+    return settle_run_files(load_run_files(spark, folder), new_workspace(spark, "final-status"))
+
+
+def booking_history_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the booking-history study, and give its totals per center and test."""
+    dataset = Dataset.open(spark, table_path(folder, "appointments"))
+    return booking_history_study(dataset, new_workspace(spark, "booking-study"))
+
+
+def booking_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the history, final status and activity of every center and test; list the files."""
+    return draw_booking_figures(load_master(spark, folder), new_workspace(spark, "figures"))
+
+
+def closeup_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the day and series of :func:`center_closeup`; list the files."""
+    return draw_closeup(load_master(spark, folder), new_workspace(spark, "figures"), CLOSEUP_DAY)

@@ -1,0 +1,46 @@
+"""Queries on the fetched portal pages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slottrace.jobs.scrape import scrape_appointments, scrape_centers
+from slottrace.operators import crawl, pages
+from slottrace.plans.inputs import load_crawl
+from slottrace.sources.tables import load_table
+from slottrace.workspace import new_workspace
+
+
+def scrape_run_appointments(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow each run's pages from listings to slots, and write its appointments file."""
+    return scrape_appointments(load_crawl(spark, folder), new_workspace(spark, "runs"))
+
+
+def scrape_run_centers(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the center cards off each run's listings, and write its centers file."""
+    return scrape_centers(load_table(spark, folder, "listing_pages"), new_workspace(spark, "runs"))
+
+
+def extract_test_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The tests that each center page offers, with the links to their slots."""
+    return pages.page_links(load_table(spark, folder, "center_pages"))
+
+
+def extract_page_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """The open slots on each slot page, in page order."""
+    return pages.page_slots(load_table(spark, folder, "slot_pages"))
+
+
+def slot_page_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per slot page, which tell a fully booked page from one without a timetable."""
+    return pages.page_counters(load_table(spark, folder, "slot_pages"))
+
+
+def failed_fetch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages whose download failed, and whether another try got them."""
+    return crawl.failed_fetches(load_crawl(spark, folder))
+
+
+def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many centers and tests each run found, and how many of their pages it missed."""
+    return crawl.coverage(load_crawl(spark, folder))

@@ -1,0 +1,2 @@
+-- uses: statuses
+SELECT id, test, appointment, grab, previous_grab, action FROM statuses WHERE action IS NOT NULL

@@ -1,0 +1,5 @@
+-- uses: first_bookings
+SELECT id, count(*) AS slots, count(hours_online) AS booked_slots,
+       avg(hours_online) AS mean_hours, median(hours_online) AS median_hours
+FROM first_bookings
+GROUP BY id

@@ -1,0 +1,2 @@
+-- uses: file_records
+SELECT * EXCLUDE (file_path) FROM file_records

@@ -1,0 +1,2 @@
+-- uses: usable_rows
+SELECT DISTINCT id, age_group, test FROM usable_rows

@@ -1,0 +1,2 @@
+-- uses: distances
+SELECT * FROM distances

@@ -1,0 +1,2 @@
+-- uses: slots
+SELECT * EXCLUDE (last_appearance) FROM slots

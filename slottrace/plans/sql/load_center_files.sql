@@ -1,0 +1,2 @@
+-- uses: file_cards
+SELECT * FROM file_cards

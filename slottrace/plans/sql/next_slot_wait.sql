@@ -1,0 +1,2 @@
+-- uses: waits
+SELECT * FROM waits

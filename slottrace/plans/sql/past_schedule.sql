@@ -1,0 +1,2 @@
+-- uses: past_sightings
+SELECT * FROM past_sightings

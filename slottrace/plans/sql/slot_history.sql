@@ -1,0 +1,2 @@
+-- uses: statuses
+SELECT id, test, appointment, grab, status FROM statuses

@@ -1,0 +1,2 @@
+-- uses: all_statuses
+SELECT id, test, appointment, grab, status FROM all_statuses

@@ -1,0 +1,2 @@
+-- uses: prefiltered_statuses
+SELECT * FROM prefiltered_statuses

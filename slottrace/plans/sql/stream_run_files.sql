@@ -1,0 +1,2 @@
+-- uses: file_records
+SELECT * FROM file_records

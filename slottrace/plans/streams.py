@@ -1,0 +1,71 @@
+"""Queries that replay a stored table through a stream, and give the result once it has caught up."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slottrace.plans.inputs import load_master, load_run_files
+from slottrace.sources.tables import load_table
+from slottrace.stores import Store
+from slottrace.stores.activity import ActivityStore, UnusedSlotStore
+from slottrace.stores.appearances import AppearanceStore
+from slottrace.stores.availability import NextSlotBoard, OpenWindowStore
+from slottrace.stores.schedule import ScheduleStore
+from slottrace.streaming import streams
+from slottrace.streaming.replay import replay_master, replay_run_files
+from slottrace.workspace import new_workspace
+
+
+def _replay(spark: SparkSession, folder: str, store: Store, quarantine: bool = False) -> DataFrame:
+    inbox = f"{store.folder}/inbox"
+    replay_master(
+        load_master(spark, folder),
+        inbox,
+        lambda: streams.feed_store(streams.watch_master_rows(spark, inbox), store, None, quarantine),
+    )
+    return store.read()
+
+
+def stream_run_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The master that results from appending each run file as it lands."""
+    output = new_workspace(spark, "master-stream")
+    runs = f"{output}/runs"
+    replay_run_files(
+        load_run_files(spark, folder),
+        runs,
+        lambda: streams.append_to_master(streams.watch_appointment_files(spark, runs), output),
+    )
+    return streams.growing_master(spark, output).read()
+
+
+def stream_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sighting once, cleaned and deduplicated as the rows arrive."""
+    store = ScheduleStore(spark, new_workspace(spark, "schedule-stream"))
+    return _replay(spark, folder, store, quarantine=True)
+
+
+def stream_first_appearance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each slot's first and latest appearance, kept current as the rows arrive."""
+    return _replay(spark, folder, AppearanceStore(spark, new_workspace(spark, "appearance-stream")))
+
+
+def stream_booking_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of all slots, written as runs arrive and corrected for late rows."""
+    return _replay(spark, folder, ActivityStore(spark, new_workspace(spark, "activity-stream")))
+
+
+def stream_unused_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """The slots that went unused, reported as their time passes."""
+    return _replay(spark, folder, UnusedSlotStore(spark, new_workspace(spark, "unused-stream")))
+
+
+def stream_open_slot_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' open slots per three-hour window, kept current as the rows arrive."""
+    return _replay(spark, folder, OpenWindowStore(spark, new_workspace(spark, "window-stream")))
+
+
+def stream_next_available(spark: SparkSession, folder: str) -> DataFrame:
+    """The live board of the next open slot at every center and test."""
+    output = new_workspace(spark, "board-stream")
+    board = NextSlotBoard(spark, output, lambda: load_table(spark, folder, "centers"))
+    return _replay(spark, folder, board)
