@@ -85,6 +85,7 @@ def file_name(feature: str) -> Column:
 
 def figure_list(series: DataFrame, extents: DataFrame) -> DataFrame:
     """One row per series and ``feature``: its ``file_path`` and its two plotted ``counts``."""
+
     def count(name: str) -> Column:
         return F.sum(F.when(F.col("series") == name, F.col("row_count")).otherwise(0))
 
@@ -135,7 +136,8 @@ def _frames(figures: DataFrame, feature: str, x: TimeAxis, y: TimeAxis) -> DataF
     canvas = figure.canvas
     lanes = (canvas.y_tick(_lane(n, canvas), F.lit(label)) for n, label in enumerate(labels))
     y_ticks = F.concat(*lanes) if figure.in_lanes else y.ticks(canvas.y_tick)
-    grid = figures.sparkSession.range(1, numPartitions=1).select(F.concat(x.ticks(canvas.x_tick), y_ticks)).scalar()
+    one_row = figures.sparkSession.range(1, numPartitions=1)
+    grid = one_row.select(F.concat(x.ticks(canvas.x_tick), y_ticks)).scalar()
     title = F.format_string(f'{figure.title} of center %d, test "%s"', "id", "test")
     y_name = "" if figure.in_lanes else "Time of visit (London)"
     legend, paths = [], []

@@ -17,7 +17,7 @@ _BAR_GAP = 2
 
 
 def histogram_pieces(bins: DataFrame, count: str, names: Mapping[str, str]) -> DataFrame:
-    """One figure per ``histogram`` of ``bins``, as pieces; ``names`` says what each one measures."""
+    """One figure per ``histogram`` of ``bins``, as pieces; ``names`` says what each measures."""
     whole = Window.partitionBy("histogram")
     scaled = bins.withColumns(
         {

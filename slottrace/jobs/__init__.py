@@ -1 +1 @@
-"""Batch jobs: each takes its input as DataFrames and writes below the locations that it is given."""
+"""Batch jobs: each takes its input as DataFrames and writes to the locations that it is given."""

@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def scrape_appointments(crawl: Crawl, runs: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Write the appointments file and log of each unfinished run below ``runs``; return its rows."""
+    """Write each unfinished run's appointments file and log below ``runs``; return the rows."""
     spark = crawl.listing_pages.sparkSession
     writer = RunFolderWriter(spark, runs, APPOINTMENT_FILES, rows_per_file)
     pending = Crawl(*map(writer.unfinished, crawl.by_kind().values()), crawl.portal)
@@ -36,7 +36,7 @@ def scrape_appointments(crawl: Crawl, runs: str, rows_per_file: int = ROWS_PER_F
 
 
 def scrape_centers(listing_pages: DataFrame, runs: str, portal: str = PORTAL) -> DataFrame:
-    """Write the centers file and log of each unfinished run below ``runs``; return its cards."""
+    """Write each unfinished run's centers file and log below ``runs``; return the cards."""
     writer = RunFolderWriter(listing_pages.sparkSession, runs, CENTER_FILES)
     pending = writer.unfinished(listing_pages)
     cards = materialize(listed_centers(pending, portal))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slottrace.functions.times import format_minute, parse_minute, time_literal
+from slottrace.operators.prepare import with_reasons
 from slottrace.operators.sightings import RunIndex
 from slottrace.schemas import MASTER_SCHEMA, require_columns
 from slottrace.sources.csv_files import CsvTable
@@ -34,9 +35,26 @@ def period_subsets(master: DataFrame) -> dict[str, DataFrame]:
         name: usable.where(F.col("grab_timestamp") < format_minute(start + timedelta(days=days)))
         for name, days in PERIOD_DAYS.items()
     }
-    week = subsets["one-week"]
-    busiest = week.groupBy("center_id").count().orderBy(F.desc("count"), "center_id").limit(2)
-    return {**subsets, "one-week-two-centers": week.join(F.broadcast(busiest), "center_id", "semi")}
+    return {**subsets, "one-week-two-centers": _busiest(subsets["one-week"], 2, "center_id")}
+
+
+def day_samples(master: DataFrame, day: date) -> dict[str, DataFrame]:
+    """Samples that load at once and yet hold whole histories: all usable rows of one day's slots.
+
+    One holds that day's busiest center and test, the other all tests of its two busiest centers.
+    """
+    on_day = master.where(F.col("appointment_timestamp").startswith(day.isoformat()))
+    usable = with_reasons(on_day).where("reason IS NULL")
+    return {
+        "one-day-one-test": _busiest(usable, 1, "center_id", "test_type"),
+        "one-day-two-centers": _busiest(usable, 2, "center_id"),
+    }
+
+
+def _busiest(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """The ``rows`` of the ``count`` values of ``keys`` that have most; the lower wins a tie."""
+    chosen = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(count)
+    return rows.join(F.broadcast(chosen), list(keys), "semi")
 
 
 def export_subsets(subsets: Mapping[str, DataFrame], output: str) -> DataFrame:

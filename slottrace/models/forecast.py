@@ -73,10 +73,11 @@ class BookingModel:
         status_rate = _shrunk(
             F.sum("booked").over(same_status), F.sum("slots").over(same_status), _prior_rate()
         )
+        rate = _shrunk(F.col("booked"), F.col("slots"), status_rate)
         rates = (
             counts.groupBy(*_SITUATION)
             .agg(F.sum("slots").alias("slots"), F.sum("booked").alias("booked"))
-            .select(*_SITUATION, _shrunk(F.col("booked"), F.col("slots"), status_rate).alias("rate"))
+            .select(*_SITUATION, rate.alias("rate"))
         )
         surplus = F.sum(F.col("booked") - F.col("slots") * F.col("rate"))
         adjustments = (

@@ -46,10 +46,10 @@ def rate_factors(final: DataFrame) -> DataFrame:
 
 
 def _center_weeks(final: DataFrame) -> DataFrame:
-    local = to_local("appointment")
+    local, is_booked = to_local("appointment"), F.col("final_status") == BOOKED
     return (
         final.groupBy("id", iso_weekday(local).alias("weekday"), F.hour(local).alias("hour"))
-        .agg(F.count("*").alias("slots"), F.count_if(F.col("final_status") == BOOKED).alias("booked"))
+        .agg(F.count("*").alias("slots"), F.count_if(is_booked).alias("booked"))
         .groupBy("id")
         .agg(
             F.sum("booked").alias("center_booked"),

@@ -25,10 +25,10 @@ def survival(slot_spells: DataFrame) -> DataFrame:
         )
     )
     by_days = Window.partitionBy("test").orderBy("days_online")
-    from_longest = Window.partitionBy("test").orderBy(F.desc("days_online"))
+    at_risk = F.sum("ending").over(Window.partitionBy("test").orderBy(F.desc("days_online")))
     return (
         lives.groupBy("test", "days_online")
         .agg(F.count("*").alias("ending"), F.count("first_booking").alias("booked"))
-        .select("test", "days_online", F.sum("ending").over(from_longest).alias("at_risk"), "booked")
+        .select("test", "days_online", at_risk.alias("at_risk"), "booked")
         .withColumn("survival", F.product(1 - F.col("booked") / F.col("at_risk")).over(by_days))
     )

@@ -42,9 +42,8 @@ def expected_activity(sightings: Sightings) -> DataFrame:
         .unpivot(["id", "bucket_start", "minutes"], [BOOK, CANCEL], "action", "events")
         .withColumn("at_own_pace", pace * F.col("minutes"))
     )
-    busyness = cells.groupBy("bucket_start", "action").agg(
-        F.coalesce(F.try_divide(F.sum("events"), F.sum("at_own_pace")), F.lit(0.0)).alias("busyness")
-    )
+    ratio = F.coalesce(F.try_divide(F.sum("events"), F.sum("at_own_pace")), F.lit(0.0))
+    busyness = cells.groupBy("bucket_start", "action").agg(ratio.alias("busyness"))
     return cells.join(busyness, ["bucket_start", "action"]).selectExpr(
         "id", "action", "bucket_start", "events", "at_own_pace * busyness AS expected"
     )
@@ -53,14 +52,16 @@ def expected_activity(sightings: Sightings) -> DataFrame:
 def waves(
     expected: DataFrame, nearest_towns: DataFrame, min_score: float = 3.5, min_events: int = 5
 ) -> DataFrame:
-    """The blocks in which a ``center``, or a ``town`` as a whole, had far more events than expected.
+    """The blocks in which a ``center`` or a whole ``town`` had far more events than expected.
 
     ``score`` is the root of the Poisson deviance, which reads like a number of standard deviations.
     A town counts only if at least two of its ``centers`` were above expectation.
     """
     located = expected.join(nearest_towns.select("id", "town_id", "town_name"), "id", "left")
     block = ["town_id", "town_name", "action", "bucket_start"]
-    centers = located.selectExpr("'center' AS scope", "id", *block, "1L AS centers", "events", "expected")
+    centers = located.selectExpr(
+        "'center' AS scope", "id", *block, "1L AS centers", "events", "expected"
+    )
     towns = (
         located.where("town_id IS NOT NULL")
         .groupBy(F.lit("town").alias("scope"), *block)

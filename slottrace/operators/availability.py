@@ -15,7 +15,7 @@ WINDOW_HOURS = 3
 
 
 def next_slot(grab: str) -> list[Column]:
-    """Aggregates for the ``open_slots`` after the column ``grab`` and their ``next_appointment``."""
+    """Aggregates: the ``open_slots`` after the column ``grab`` and their ``next_appointment``."""
     ahead = F.when(F.col("appointment") > F.col(grab), F.col("appointment"))
     return [F.count(ahead).alias("open_slots"), F.min(ahead).alias("next_appointment")]
 

@@ -86,7 +86,7 @@ def final_status(sightings: Sightings, past_only: bool = True) -> DataFrame:
 
 
 def first_bookings(sightings: Sightings) -> DataFrame:
-    """Every slot, future ones too, with its ``first_appearance`` and ``first_booking`` (or null)."""
+    """Every slot, future ones too, with its ``first_appearance`` and any ``first_booking``."""
     is_booking = ~F.col("listed") & (F.col("grab") <= F.col("appointment"))
     return (
         listing_changes(sightings.packed, sightings.runs())

@@ -36,7 +36,10 @@ class Crawl:
 
 
 def last_answers(fetches: DataFrame, *columns: Column | str) -> DataFrame:
-    """Per run and url: ``fetch_id`` and ``columns`` of the last fetch that succeeded."""
+    """Per run and url: ``fetch_id`` and ``columns`` of the last fetch that succeeded.
+
+    The result is never broadcast: compressed pages say little about the size of what they show.
+    """
     shown = computed_once(F.struct("fetch_id", *columns))
     return (
         pages.answered(fetches)
@@ -44,6 +47,7 @@ def last_answers(fetches: DataFrame, *columns: Column | str) -> DataFrame:
         .groupBy(*PAGE)
         .agg(F.max_by("shown", "fetch_id").alias("shown"))
         .select(*PAGE, "shown.*")
+        .hint("merge")
     )
 
 
@@ -121,7 +125,7 @@ def appointments(reached: DataFrame, *keep: str) -> DataFrame:
 
 
 def all_fetches(tables: dict[str, DataFrame]) -> DataFrame:
-    """The fetches of several page tables without their bodies, by ``page_kind``, with ``failed``."""
+    """The fetches of several page tables, with ``page_kind`` and ``failed`` but without bodies."""
     failed = ~F.col("status_code").eqNullSafe(pages.HTTP_OK)
     columns = [*PAGE, "run_time", "fetch_id", "status_code", failed.alias("failed")]
     return reduce(

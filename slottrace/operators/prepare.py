@@ -9,6 +9,7 @@ from slottrace.functions.columns import computed_once
 from slottrace.functions.times import dst_flag, is_valid_minute, parse_minute, to_utc
 from slottrace.operators.sightings import RunIndex, keyed_rows
 from slottrace.schemas import MASTER_SCHEMA, SERIES, SIGHTING, SLOT, header_name, require_columns
+from slottrace.workspace import fits_broadcast
 
 SCHEDULE_COLUMNS = [
     *SERIES,
@@ -25,13 +26,16 @@ def schedule(master: DataFrame) -> DataFrame:
     """The master's distinct usable rows, with both times in UTC and in London wall time.
 
     The result is ordered by center, test, appointment and grab. Duplicates are removed and ranges
-    assigned while the rows are packed, so the full-size table is never shuffled.
+    assigned while the rows are packed, which spares shuffling the full-size table.
     """
     require_columns(master, MASTER_SCHEMA.names, "the master")
     rows = keyed_rows(master).withColumnRenamed("center_age_group", "age_group")
     index = RunIndex.of_master(master)
     packed = index.pack(rows, [*SERIES, "age_group", "appointment_key"], on="grab_key")
-    in_ranges = _with_appointment_times(packed).repartitionByRange(*SLOT, "block")
+    packed = _with_appointment_times(packed)
+    if not fits_broadcast(index.size):
+        return index.unpack(packed).select(*SCHEDULE_COLUMNS).orderBy(*SIGHTING)
+    in_ranges = packed.repartitionByRange(*SLOT, "block")
     return index.unpack(in_ranges).select(*SCHEDULE_COLUMNS).sortWithinPartitions(*SIGHTING)
 
 

@@ -82,7 +82,7 @@ def category_values(master: DataFrame) -> DataFrame:
 
 
 def center_summary(master: DataFrame) -> DataFrame:
-    """Per center: its ``age_groups`` and ``tests``, and its ``test_types`` and ``records`` counts."""
+    """Per center: ``age_groups`` and ``tests``, and counts of ``test_types`` and ``records``."""
     records = F.when(F.col("test_type").isNotNull(), F.col("count")).otherwise(0)
     return (
         _usage(master)

@@ -23,6 +23,7 @@ from slottrace.functions.text import (
 )
 from slottrace.functions.times import parse_stamp
 from slottrace.schemas import CENTER_SCHEMA, MASTER_SCHEMA, header_name, require_columns
+from slottrace.workspace import spread
 
 RUN_PREFIX = "RUN-"
 
@@ -61,7 +62,8 @@ def _opened(files: DataFrame, kind: FileKind) -> DataFrame:
     """The files of ``kind`` with their ``header``, ``missing_columns`` and further ``lines``."""
     require_columns(files, ["file_path", "content"], "the run files")
     return (
-        files.where(kind.matches(F.col("file_path")))
+        spread(files, "file_path")
+        .where(kind.matches(F.col("file_path")))
         .select(
             "file_path",
             (F.col("content") == "").alias("is_empty"),

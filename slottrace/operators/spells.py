@@ -81,7 +81,7 @@ def final_status_of_spells(slot_spells: DataFrame) -> DataFrame:
 
 
 def plotted_series(slot_spells: DataFrame) -> DataFrame:
-    """What each spell adds to a ``series`` of each ``feature``: a ``row_count`` between two grabs."""
+    """What each spell adds to a ``series`` of each ``feature``: rows between two grabs."""
 
     def share(feature: str, series: Column, rows: Column, first: str, last: str) -> Column:
         return F.struct(

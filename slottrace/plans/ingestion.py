@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slottrace.jobs import master, reconstruction, subsets
-from slottrace.jobs.dataset_log import Dataset, log_analysis
+from slottrace.jobs.dataset_log import log_analysis
 from slottrace.jobs.quarantine import quarantine_rows
 from slottrace.operators import prepare, run_files
-from slottrace.plans.inputs import load_master, load_run_files, load_sightings
-from slottrace.sources.tables import table_path
+from slottrace.plans.inputs import load_dataset, load_master, load_run_files, load_sightings
+from slottrace.plans.reconstruction import CLOSEUP_DAY
 from slottrace.workspace import new_workspace
 
 
@@ -62,8 +62,13 @@ def export_study_subsets(spark: SparkSession, folder: str) -> DataFrame:
     return subsets.export_subsets(chosen, new_workspace(spark, "subsets"))
 
 
+def export_day_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one day's slots, of one series and of two centers, as masters to try things out on."""
+    chosen = subsets.day_samples(load_master(spark, folder), CLOSEUP_DAY)
+    return subsets.export_subsets(chosen, new_workspace(spark, "samples"))
+
+
 def append_dataset_log(spark: SparkSession, folder: str) -> DataFrame:
     """Log the master's size and time span as one more line of the analysis log."""
-    dataset = Dataset.open(spark, table_path(folder, "appointments"))
-    line = log_analysis(dataset, new_workspace(spark, "timing-log"))
+    line = log_analysis(load_dataset(spark, folder), new_workspace(spark, "timing-log"))
     return line.drop("started_at", "duration_seconds", "size_in_bytes")

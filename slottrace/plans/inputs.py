@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slottrace.jobs.dataset_log import Dataset
 from slottrace.operators.centers import nearest_towns
 from slottrace.operators.crawl import Crawl
+from slottrace.operators.pages import PORTAL
 from slottrace.operators.sightings import Sightings
-from slottrace.sources.tables import load_table
+from slottrace.sources import filesystem
+from slottrace.sources.tables import load_table, table_path
 
 
 def load_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,6 +18,12 @@ def load_master(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "appointments")
 
 
+def load_dataset(spark: SparkSession, folder: str) -> Dataset:
+    """The raw master with the name and size under which analyses of it are logged."""
+    size = filesystem.size_in_bytes(spark, table_path(folder, "appointments"))
+    return Dataset(load_master(spark, folder), "appointments", size)
+
+
 def load_sightings(spark: SparkSession, folder: str) -> Sightings:
     """The master's sightings."""
     return Sightings.from_master(load_master(spark, folder))
@@ -25,10 +34,10 @@ def load_run_files(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "run_files")
 
 
-def load_crawl(spark: SparkSession, folder: str) -> Crawl:
+def load_crawl(spark: SparkSession, folder: str, portal: str = PORTAL) -> Crawl:
     """The fetched pages."""
     names = ("listing_pages", "center_pages", "slot_pages")
-    return Crawl(*(load_table(spark, folder, name) for name in names))
+    return Crawl(*(load_table(spark, folder, name) for name in names), portal)
 
 
 def load_distances(spark: SparkSession, folder: str) -> DataFrame:

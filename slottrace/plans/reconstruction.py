@@ -6,14 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slottrace.jobs.dataset_log import Dataset
 from slottrace.jobs.figures import draw_booking_figures, draw_closeup
 from slottrace.jobs.reconstruction import reconstruct, settle_run_files
 from slottrace.jobs.studies import booking_history_study
 from slottrace.operators import bookings, history, occupancy, spells, timeline
-from slottrace.plans.inputs import load_master, load_run_files, load_sightings
+from slottrace.plans.inputs import load_dataset, load_master, load_run_files, load_sightings
 from slottrace.schemas import SLOT
-from slottrace.sources.tables import table_path
 from slottrace.workspace import new_workspace
 
 CLOSEUP_DAY = date(2024, 10, 25)
@@ -111,8 +109,7 @@ def final_status_from_run_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def booking_history_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the booking-history study, and give its totals per center and test."""
-    dataset = Dataset.open(spark, table_path(folder, "appointments"))
-    return booking_history_study(dataset, new_workspace(spark, "booking-study"))
+    return booking_history_study(load_dataset(spark, folder), new_workspace(spark, "booking-study"))
 
 
 def booking_figures(spark: SparkSession, folder: str) -> DataFrame:

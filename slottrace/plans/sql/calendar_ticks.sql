@@ -15,7 +15,8 @@ FROM (
         )
         GROUP BY axis
     )
-    SELECT axis, 'D' AS freq, unnest(generate_series(first_day, last_day, INTERVAL 12 HOURS)) AS tick
+    SELECT axis, 'D' AS freq,
+           unnest(generate_series(first_day, last_day, INTERVAL 12 HOURS)) AS tick
     FROM bounds
     UNION ALL
     SELECT axis, 'H',

@@ -9,8 +9,9 @@ FROM (
           AND appointment < TIMESTAMP '2024-10-25 23:00:00'
     ), chosen AS (
         SELECT * FROM past_sightings
-        SEMI JOIN (SELECT id, test FROM on_day GROUP BY ALL ORDER BY count(*) DESC, id, test LIMIT 1)
-            USING (id, test)
+        SEMI JOIN (
+            SELECT id, test FROM on_day GROUP BY ALL ORDER BY count(*) DESC, id, test LIMIT 1
+        ) USING (id, test)
     )
     SELECT id, test, appointment, grab, if(listed, 'available', 'booked') AS status
     FROM (SELECT DISTINCT id, test, appointment FROM on_day)

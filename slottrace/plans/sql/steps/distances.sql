@@ -10,6 +10,7 @@ FROM (
     FROM cards
     WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
       AND NOT (latitude = 54 AND longitude = -2.5)
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY grab DESC, latitude DESC, longitude DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY grab DESC, latitude DESC, longitude DESC) = 1
 ) here, towns
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY distance_km, town_id) = 1

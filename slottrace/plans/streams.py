@@ -1,8 +1,9 @@
-"""Queries that replay a stored table through a stream, and give the result once it has caught up."""
+"""Queries that replay a stored table through a stream, and give the stream's final result."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from slottrace.plans.inputs import load_master, load_run_files
 from slottrace.sources.tables import load_table
@@ -18,11 +19,12 @@ from slottrace.workspace import new_workspace
 
 def _replay(spark: SparkSession, folder: str, store: Store, quarantine: bool = False) -> DataFrame:
     inbox = f"{store.folder}/inbox"
-    replay_master(
-        load_master(spark, folder),
-        inbox,
-        lambda: streams.feed_store(streams.watch_master_rows(spark, inbox), store, None, quarantine),
-    )
+
+    def start() -> StreamingQuery:
+        rows = streams.watch_master_rows(spark, inbox)
+        return streams.feed_store(rows, store, quarantine=quarantine)
+
+    replay_master(load_master(spark, folder), inbox, start)
     return store.read()
 
 

@@ -21,6 +21,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A stored file is read by one task, since values may hold line ends. This keeps it near 64 MB.
+_ROWS_PER_FILE = 1_000_000
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema`` by their header names from a CSV file or folder.
@@ -46,13 +49,13 @@ class CsvTable(StoredTable):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         named = rows.select(*self.schema.names).toDF(*map(header_name, self.schema.names))
-        return named.write.format("csv").options(**CSV_OPTIONS)
+        return named.write.format("csv").options(**CSV_OPTIONS, maxRecordsPerFile=_ROWS_PER_FILE)
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
         header = StructType([StructField(header_name(f.name), f.dataType) for f in self.schema])
         paths = [filesystem.literal(commit.path) for commit in commits]
-        rows = self.spark.read.csv(paths, header, enforceSchema=False, lineSep="\n", **CSV_OPTIONS)
-        return rows.toDF(*self.schema.names)
+        reader = self.spark.read.options(**CSV_OPTIONS, multiLine=True, lineSep="\n")
+        return reader.csv(paths, header, enforceSchema=False).toDF(*self.schema.names)
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:

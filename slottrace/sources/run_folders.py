@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from posixpath import relpath
+from urllib.parse import quote, unquote, urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +30,23 @@ def read_run_folders(spark: SparkSession, folder: str, names: str = "*") -> Data
     Columns: ``file_path`` relative to ``folder``, ``modified_at`` and ``content``. A ``.parquet``
     location is taken to be such a table already.
     """
-    if folder.rstrip("/").endswith(".parquet"):
+    if _is_table(folder):
         return spark.read.parquet(filesystem.literal(folder))
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
     return _as_run_files(reader.load(filesystem.literal(folder), "binaryFile"), folder)
 
 
+def with_empty_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add to :func:`read_run_folders` the files of size 0, which Spark lists but never reads."""
+    if _is_table(folder):
+        return files
+    root = urlsplit(quote(filesystem.qualified(files.sparkSession, folder), safe=":/@")).path
+    paths = (relpath(unquote(urlsplit(uri).path), unquote(root)) for uri in files.inputFiles())
+    listed = files.sparkSession.createDataFrame([(path,) for path in paths], "file_path string")
+    empty = listed.join(files.select("file_path"), "file_path", "anti")
+    return files.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
+
+
 def watch_run_folders(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """:func:`read_run_folders` as a stream, which takes each file once however old it is."""
     reader = spark.readStream.options(
@@ -42,6 +56,10 @@ def watch_run_folders(spark: SparkSession, folder: str, names: str = "*") -> Dat
     return _as_run_files(files, folder)
 
 
+def _is_table(folder: str) -> bool:
+    return folder.rstrip("/").endswith(".parquet")
+
+
 def _as_run_files(files: DataFrame, folder: str) -> DataFrame:
     prefix = filesystem.qualified(files.sparkSession, folder).rstrip("/") + "/"
     return files.select(

@@ -41,4 +41,5 @@ def card_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     stored = before.select("center_id", F.struct(*CARD).alias("stored"))
-    return after.join(stored, "center_id", "left").select(*DIRECTORY_COLUMNS, change.alias("change"))
+    compared = after.join(stored, "center_id", "left")
+    return compared.select(*DIRECTORY_COLUMNS, change.alias("change"))

@@ -70,7 +70,7 @@ def with_origin(before: DataFrame, added: DataFrame, incoming: Sightings) -> Dat
 
 
 class RunLog:
-    """The grabs at which each series was seen. A run that arrives in pieces is listed repeatedly."""
+    """The grabs at which each series was seen. A run that came in pieces has several rows."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = StoredTable(

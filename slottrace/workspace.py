@@ -16,6 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # About 50 MB of narrow rows, and enough for a run in every single minute of a year.
 MAX_BROADCAST_ROWS = 550_000
 
+_SMALL_BYTES_PER_CORE = 8 * 2**20
+
 Result = TypeVar("Result")
 
 
@@ -44,9 +46,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def fits_broadcast(rows: int) -> bool:
+    """Whether a narrow table of so many counted ``rows`` may be sent to every executor."""
+    return rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow table for a join: broadcast if its counted ``rows`` allow, else shuffled."""
-    return frame.hint("broadcast" if rows <= MAX_BROADCAST_ROWS else "merge")
+    return frame.hint("broadcast" if fits_broadcast(rows) else "merge")
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small table out to all cores, ahead of costly work on each of its rows.
+
+    A small file is read by a single task. A large table has tasks enough and is not shuffled.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = int(frame._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return frame.repartition(cores, *keys) if size < cores * _SMALL_BYTES_PER_CORE else frame
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
