@@ -6,101 +6,122 @@ pixels are drawn once; the legend gives the true counts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slottrace.figures.svg import Canvas, pixel
-from slottrace.functions.times import minutes_between, time_literal, to_local, utc_now
+from slottrace.figures.axes import TimeAxis
+from slottrace.figures.svg import SERIES_COLORS, Canvas, pixel
+from slottrace.functions.times import utc_now
 from slottrace.operators.spells import FEATURE_SERIES, plotted_series
-from slottrace.operators.timeline import axis_bounds, tick_label, tick_times
+from slottrace.operators.timeline import axis_bounds
 from slottrace.schemas import SERIES
 
-_MOST_TICKS = 14
 _LONGEST_SLUG = 60
 
 
 @dataclass(frozen=True)
 class Figure:
-    """One kind of figure. ``shapes`` are its two series' path formats, from x, y and a second y."""
+    """The figure of one ``feature``, whose two series are its layers 0 and 1.
 
+    ``shapes`` are the layers' path formats, filled with x and the heights of a first and a last
+    grab. With ``in_lanes``, each layer has one fixed height instead. Marks snap to columns of
+    ``column_width`` pixels.
+    """
+
+    feature: str
     title: str
     canvas: Canvas
     shapes: tuple[str, str]
-    stroke_width: int
     in_lanes: bool = False
+    column_width: int = 1
+
+    def file_path(self) -> Column:
+        """The file's name. The hash keeps labels apart that differ only in case or spacing."""
+        slug = F.left(F.regexp_replace("test", "[^A-Za-z0-9]+", "-"), F.lit(_LONGEST_SLUG))
+        template = f"center-%d-%s-%016x-{self.title.lower().replace(' ', '-')}.svg"
+        return F.format_string(template, "id", slug, F.xxhash64("test")).alias("file_path")
+
+    def frames(self, figures: DataFrame, x: TimeAxis, y: TimeAxis) -> DataFrame:
+        """Pieces 0, 2 and 4 of each file: all around the data of the layers' two paths."""
+        title = F.format_string(f'{self.title} of center %d, test "%s"', "id", "test")
+        y_name = "" if self.in_lanes else "Time of visit (London)"
+        opening = self.canvas.opening(title, F.lit("Appointment time (London)"), y_name)
+        grid = figures.sparkSession.range(1, numPartitions=1).select(self._grid(x, y)).scalar()
+        legend = (
+            self.canvas.legend_entry(layer, label, F.col("counts")[layer])
+            for layer, label in enumerate(self._labels())
+        )
+        first_path, second_path = (f'<path class="marks {color}" d="' for color in SERIES_COLORS)
+        texts = F.array(
+            F.concat(opening, grid, *legend, F.lit(first_path)),
+            F.lit(f'"/>\n{second_path}'),
+            F.lit('"/>\n</svg>\n'),
+        )
+        return (
+            figures.where(F.col("feature") == self.feature)
+            .withColumn("texts", texts)
+            .select("file_path", F.posexplode("texts").alias("position", "text"))
+            .withColumn("position", 2 * F.col("position"))
+        )
 
+    def marks(self, points: DataFrame, x: TimeAxis, y: TimeAxis) -> DataFrame:
+        """Pieces 1 and 3 of each file: the marks of the two layers."""
+        layer = (F.col("series") == FEATURE_SERIES[self.feature][1]).cast("int")
+        column = F.floor(x.place("appointment") / self.column_width) * self.column_width
+        ends = [self._lane(layer)] if self.in_lanes else map(y.place, ["first_grab", "last_grab"])
+        text = F.printf(F.lit(list(self.shapes))[layer], column, *ends)
+        return (
+            points.where(F.col("feature") == self.feature)
+            .select(*SERIES, (2 * layer + 1).alias("position"), text.alias("text"))
+            .distinct()
+            .select(self.file_path(), "position", "text")
+        )
 
-_STROKE, _TICK = "M%d %dV%d", "M%d %dm0 -8v16"
-_PLUS, _CROSS = "M%d %dm-5 0h10m-5 -5v10", "M%d %dm-4 -4l8 8m0 -8l-8 8"
-
-FIGURES = {
-    "history": Figure("Booking history", Canvas(1600, 800), (_STROKE, _STROKE), 1),
-    "final_status": Figure("Final status", Canvas(1600, 300), (_TICK, _TICK), 1, in_lanes=True),
-    "activity": Figure("Booking activity", Canvas(1600, 800), (_PLUS, _CROSS), 2),
-}
+    def _labels(self) -> list[str]:
+        return [name.rpartition("_")[2] for name in FEATURE_SERIES[self.feature]]
 
+    def _lane(self, layer: Column) -> Column:
+        return pixel((layer + 1) / 3, self.canvas.bottom, self.canvas.top)
 
-@dataclass(frozen=True)
-class TimeAxis:
-    """Wall times from ``low`` to ``high``, laid out from pixel ``start`` to pixel ``end``."""
-
-    low: datetime
-    high: datetime
-    start: int
-    end: int
-
-    def place(self, wall: Column) -> Column:
-        """The pixel of a wall time."""
-        length = (self.high - self.low) / timedelta(minutes=1)
-        return pixel(minutes_between(time_literal(self.low), wall) / length, self.start, self.end)
-
-    def ticks(self, draw: Callable[[Column, Column], Column]) -> Column:
-        """The markup of evenly thinned ticks, at the spacing that suits the axis' length."""
-        days = (self.high - self.low).days
-        freq = "H" if days < 2 else "D" if days < 45 else "W"
-        low, high = time_literal(self.low), time_literal(self.high)
-        ticks = F.filter(
-            F.array_distinct(tick_times(low, high, freq)),
-            lambda tick: tick.between(low, high) & ((F.hour(tick) == 0) | F.lit(days < 7)),
+    def _grid(self, x: TimeAxis, y: TimeAxis) -> Column:
+        lanes = (
+            self.canvas.y_tick(self._lane(F.lit(layer)), F.lit(label))
+            for layer, label in enumerate(self._labels())
         )
-        step = F.ceil(F.size(ticks) / _MOST_TICKS)
-        drawn = F.transform(
-            F.filter(ticks, lambda _, position: position % step == 0),
-            lambda tick: draw(self.place(tick), tick_label(tick, F.lit(freq))),
-        )
-        return F.array_join(drawn, "")
+        across = F.concat(*lanes) if self.in_lanes else y.ticks(self.canvas.y_tick)
+        return F.concat(x.ticks(self.canvas.x_tick), across)
+
 
+# Spells of the two statuses take the two halves of a column, so that neither hides the other.
+_LEFT_LINE, _RIGHT_LINE = "M%d %dm1 0V%d", "M%d %dm3 0V%d"
+_DASH = "M%d %dm0 -8v16"
+_CROSS, _PLUS = "M%d %dm-4 -4l8 8m0 -8l-8 8", "M%d %dm-5 0h10m-5 -5v10"
 
-def file_name(feature: str) -> Column:
-    """A figure's file name. The hash keeps labels apart that differ only in case or spacing."""
-    slug = F.left(F.regexp_replace("test", "[^A-Za-z0-9]+", "-"), F.lit(_LONGEST_SLUG))
-    ending = FIGURES[feature].title.lower().replace(" ", "-")
-    return F.format_string(f"center-%d-%s-%016x-{ending}.svg", "id", slug, F.xxhash64("test"))
+FIGURES = [
+    Figure("history", "Booking history", Canvas(), (_LEFT_LINE, _RIGHT_LINE), column_width=4),
+    Figure("final_status", "Final status", Canvas(height=300), (_DASH, _DASH), in_lanes=True),
+    Figure("activity", "Booking activity", Canvas(), (_CROSS, _PLUS)),
+]
 
 
 def figure_list(series: DataFrame, extents: DataFrame) -> DataFrame:
-    """One row per series and ``feature``: its ``file_path`` and its two plotted ``counts``."""
+    """One row per series and ``feature``: its ``file_path`` and its two layers' ``counts``."""
 
     def count(name: str) -> Column:
         return F.sum(F.when(F.col("series") == name, F.col("row_count")).otherwise(0))
 
-    figures = (
-        F.struct(
-            F.lit(feature).alias("feature"),
-            file_name(feature).alias("file_path"),
-            F.array(*map(count, names)).alias("counts"),
-        )
-        for feature, names in FEATURE_SERIES.items()
-    )
+    def entry(figure: Figure) -> Column:
+        counts = F.array(*map(count, FEATURE_SERIES[figure.feature])).alias("counts")
+        return F.struct(F.lit(figure.feature).alias("feature"), figure.file_path(), counts)
+
     return (
         series.join(extents, SERIES, "left")
         .groupBy(*SERIES)
-        .agg(F.array(*figures).alias("figures"))
+        .agg(F.array(*map(entry, FIGURES)).alias("figures"))
         .select(*SERIES, F.inline("figures"))
     )
 
@@ -113,69 +134,8 @@ def figure_pieces(slot_spells: DataFrame, figures: DataFrame) -> DataFrame:
         bounds = (utc_now() - timedelta(days=1), utc_now()) * 2
     points = plotted_series(slot_spells)
     pieces = []
-    for feature, figure in FIGURES.items():
+    for figure in FIGURES:
         x = TimeAxis(*bounds[:2], figure.canvas.left, figure.canvas.right)
         y = TimeAxis(*bounds[2:], figure.canvas.bottom, figure.canvas.top)
-        is_feature = F.col("feature") == feature
-        pieces.append(_frames(figures.where(is_feature), feature, x, y))
-        pieces.append(_marks(points.where(is_feature), feature, x, y))
+        pieces += [figure.frames(figures, x, y), figure.marks(points, x, y)]
     return reduce(DataFrame.unionByName, pieces)
-
-
-def _lane(layer: int, canvas: Canvas) -> Column:
-    return pixel(F.lit((layer + 1) / 3), canvas.bottom, canvas.top)
-
-
-def _labels(feature: str) -> list[str]:
-    return [name.rpartition("_")[2] for name in FEATURE_SERIES[feature]]
-
-
-def _frames(figures: DataFrame, feature: str, x: TimeAxis, y: TimeAxis) -> DataFrame:
-    """All but the marks, which go between the three pieces as the data of two paths."""
-    figure, labels = FIGURES[feature], _labels(feature)
-    canvas = figure.canvas
-    lanes = (canvas.y_tick(_lane(n, canvas), F.lit(label)) for n, label in enumerate(labels))
-    y_ticks = F.concat(*lanes) if figure.in_lanes else y.ticks(canvas.y_tick)
-    one_row = figures.sparkSession.range(1, numPartitions=1)
-    grid = one_row.select(F.concat(x.ticks(canvas.x_tick), y_ticks)).scalar()
-    title = F.format_string(f'{figure.title} of center %d, test "%s"', "id", "test")
-    y_name = "" if figure.in_lanes else "Time of visit (London)"
-    legend, paths = [], []
-    for layer, (color, label) in enumerate(zip(("first", "second"), labels)):
-        left = canvas.left + 190 * layer
-        entry = (
-            f'<rect class="filled {color}" x="{left}" y="49" width="12" height="12" rx="2"/>'
-            f'<text x="{left + 18}" y="60">{label} (%,d)</text>\n'
-        )
-        legend.append(F.format_string(entry, F.col("counts")[layer]))
-        paths.append(f'<path class="marks {color}" stroke-width="{figure.stroke_width}" d="')
-    opening = canvas.opening(title, F.lit("Appointment time (London)"), y_name)
-    texts = F.array(
-        F.concat(opening, grid, *legend, F.lit(paths[0])),
-        F.lit(f'"/>\n{paths[1]}'),
-        F.lit('"/>\n</svg>\n'),
-    )
-    return (
-        figures.withColumn("texts", texts)
-        .select("file_path", F.posexplode("texts").alias("position", "text"))
-        .withColumn("position", 2 * F.col("position"))
-    )
-
-
-def _marks(points: DataFrame, feature: str, x: TimeAxis, y: TimeAxis) -> DataFrame:
-    figure = FIGURES[feature]
-    is_first = F.col("series") == FEATURE_SERIES[feature][0]
-    if figure.in_lanes:
-        heights = [F.when(is_first, _lane(0, figure.canvas)).otherwise(_lane(1, figure.canvas))]
-    else:
-        heights = [y.place(to_local(end)) for end in ("first_grab", "last_grab")]
-    shape = F.when(is_first, figure.shapes[0]).otherwise(figure.shapes[1])
-    return (
-        points.select(
-            *SERIES,
-            F.when(is_first, 1).otherwise(3).alias("position"),
-            F.printf(shape, x.place(to_local("appointment")), *heights).alias("text"),
-        )
-        .distinct()
-        .select(file_name(feature).alias("file_path"), "position", "text")
-    )

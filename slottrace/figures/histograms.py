@@ -19,12 +19,8 @@ _BAR_GAP = 2
 def histogram_pieces(bins: DataFrame, count: str, names: Mapping[str, str]) -> DataFrame:
     """One figure per ``histogram`` of ``bins``, as pieces; ``names`` says what each measures."""
     whole = Window.partitionBy("histogram")
-    scaled = bins.withColumns(
-        {
-            "bins": F.max("bin").over(whole),
-            "y_step": F.greatest(F.ceil(F.max(count).over(whole) / _Y_TICKS), F.lit(1)),
-        }
-    )
+    y_step = _even_step(F.max(count).over(whole) / _Y_TICKS)
+    scaled = bins.withColumns({"bins": F.max("bin").over(whole), "y_step": y_step})
 
     def x(edge: Column) -> Column:
         return pixel(edge / F.col("bins"), CANVAS.left, CANVAS.right)
@@ -64,6 +60,13 @@ def histogram_pieces(bins: DataFrame, count: str, names: Mapping[str, str]) -> D
     return scaled.select(file_path.alias("file_path"), number.alias("position"), text.alias("text"))
 
 
+def _even_step(at_least: Column) -> Column:
+    """The next whole number with only one digit that is not 0."""
+    at_least = F.greatest(at_least, F.lit(1.0))
+    unit = F.pow(10, F.floor(F.log10(at_least))).cast("long")
+    return F.ceil(at_least / unit) * unit
+
+
 def _number(edge: str) -> Column:
     return F.expr(f"format_number({edge}, '#,##0.##')")
 

@@ -16,7 +16,7 @@ text { fill: #52514e }
 .grid { stroke: #e1e0d9 }
 .first { color: #2a78d6 }
 .second { color: #eb6834 }
-.marks { fill: none; stroke: currentColor; stroke-opacity: 0.8; stroke-linecap: square }
+.marks { fill: none; stroke: currentColor; stroke-width: 2; stroke-linecap: square }
 .filled { fill: currentColor }
 @media (prefers-color-scheme: dark) {
   text { fill: #c3c2b7 }
@@ -28,6 +28,8 @@ text { fill: #52514e }
 }
 </style>"""
 
+SERIES_COLORS = ("first", "second")
+
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 
@@ -35,8 +37,8 @@ _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 class Canvas:
     """A figure's size in pixels, and the edges of its plot area."""
 
-    width: int
-    height: int
+    width: int = 1600
+    height: int = 800
     left: int = 130
     top: int = 80
 
@@ -52,18 +54,27 @@ class Canvas:
 
     def opening(self, title: Column, x_name: Column, y_name: str) -> Column:
         """The start of a figure: its page, its title and the names of its axes."""
-        middle, centre = (self.top + self.bottom) // 2, (self.left + self.right) // 2
+        middle, center = (self.top + self.bottom) // 2, (self.left + self.right) // 2
         template = (
             f'<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 {self.width} {self.height}">\n'
             f"<title>%1$s</title>\n{_STYLE}\n"
             f'<rect class="page" width="{self.width}" height="{self.height}"/>\n'
             f'<text class="title" x="{self.left}" y="32">%1$s</text>\n'
-            f'<text x="{centre}" y="{self.height - 18}" text-anchor="middle">%2$s</text>\n'
+            f'<text x="{center}" y="{self.height - 18}" text-anchor="middle">%2$s</text>\n'
             f'<text transform="translate(24 {middle}) rotate(-90)" text-anchor="middle">'
             f"{y_name}</text>\n"
         )
         return F.format_string(template, escaped(title), escaped(x_name))
 
+    def legend_entry(self, place: int, label: str, count: Column) -> Column:
+        """The swatch, name and size of the series with the color at ``place``."""
+        left, color = self.left + 190 * place, SERIES_COLORS[place]
+        template = (
+            f'<rect class="filled {color}" x="{left}" y="49" width="12" height="12" rx="2"/>'
+            f'<text x="{left + 18}" y="60">{label} (%,d)</text>\n'
+        )
+        return F.format_string(template, count)
+
     def x_tick(self, x: Column, label: Column) -> Column:
         """A vertical grid line with its label."""
         template = (

@@ -33,6 +33,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def all_computed_once(*named_values: Column) -> Column:
+    """:func:`computed_once` for several columns of one ``select``."""
+    return F.inline(F.array(F.struct(*named_values)))
+
+
 def skip(items: Column, count: Column | int) -> Column:
     """The array ``items`` without its first ``count`` elements."""
     return F.slice(items, count + 1, _ANY_LENGTH)

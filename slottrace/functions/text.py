@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,15 +29,19 @@ def split_lines(text: ColumnOrName) -> Column:
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def written_fields(line: Column) -> Column:
+    """The fields of one ``;``-separated line as they are written, quotes and all."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, SEPARATOR))
+
+
 def split_fields(line: Column) -> Column:
-    """The fields of one ``;``-separated line, with their CSV quoting removed."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(
-        F.split(line, SEPARATOR)
-    )
+    """The values in one ``;``-separated line."""
+    return F.transform(written_fields(line), unquote)
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The value of one of the :func:`written_fields`."""
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
@@ -46,7 +53,8 @@ def join_fields(*values: ColumnOrName) -> Column:
     def field(value: ColumnOrName) -> Column:
         text = F.coalesce(as_column(value).cast("string"), F.lit(""))
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(text.rlike(rf'[{SEPARATOR}"\r\n]'), quoted).otherwise(text)
+        needs_quotes = reduce(or_, map(text.contains, SEPARATOR + '"\r\n'))
+        return F.when(needs_quotes, quoted).otherwise(text)
 
     return F.concat_ws(SEPARATOR, *map(field, values))
 

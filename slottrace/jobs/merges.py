@@ -46,14 +46,13 @@ def _loading(files: DataFrame, kind: FileKind, folder: str) -> Iterator[DataFram
     After a stop the files are still missing from the ledger, so the restart offers them again.
     """
     ledger = loaded_files(files.sparkSession, folder)
-    batch = ledger.next_number()
     pending = files.where(kind.matches(F.col("file_path")))
-    if batch:
+    if ledger.commits():
         pending = _not_in(ledger.read(), pending)
     yield records(pending, kind)
-    quarantine_files(pending, kind, folder, batch)
-    ledger.append(pending.select("file_path", F.col("modified_at").cast("timestamp_ntz")), batch)
-    log.info("merge %d into %s is complete", batch, folder)
+    quarantine_files(pending, kind, folder, add=True)
+    ledger.append(pending.select("file_path", F.col("modified_at").cast("timestamp_ntz")))
+    log.info("the merge into %s is complete", folder)
 
 
 def _not_in(ledger: DataFrame, files: DataFrame) -> DataFrame:

@@ -19,23 +19,32 @@ QUARANTINED_FILES = "quarantined_files"
 def quarantine_rows(master: DataFrame, output: str, batch: int | None = None) -> DataFrame:
     """Write the master's unusable rows with their reasons, and log how many rows are good and bad.
 
-    The rows replace the quarantine table or, as a numbered ``batch``, are added to it once.
+    The rows replace the quarantine table or, as a stream's numbered ``batch``, are added once.
     """
     table = StoredTable(master.sparkSession, f"{output}/{QUARANTINED_ROWS}")
-    kept = _keep(bad_rows(master), table, batch)
+    if batch is None:
+        kept = table.replace(bad_rows(master))
+    else:
+        table.append(bad_rows(master), batch)
+        kept = table.read(since=batch)
     bad = report_reasons(kept, table.path)
     log.info("good rows: %d", master.count() - bad)
     return kept
 
 
-def quarantine_files(
-    files: DataFrame, kind: FileKind, output: str, batch: int | None = None
-) -> DataFrame:
-    """The same for run files of ``kind``: those that lack a column, and the lines skipped."""
-    table = StoredTable(files.sparkSession, f"{output}/{QUARANTINED_FILES}")
-    kept = _keep(rejects(files, kind), table, batch)
-    report_reasons(kept, table.path)
-    return kept
+def quarantine_files(files: DataFrame, kind: FileKind, output: str, add: bool = False) -> None:
+    """Write and log which run files of ``kind`` lack a column, and which lines are skipped.
+
+    The findings replace the quarantine table or, with ``add``, join those on other files.
+    """
+    found = rejects(files, kind)
+    table = StoredTable(files.sparkSession, f"{output}/{QUARANTINED_FILES}", found.schema.toDDL())
+    number = table.next_number()
+    if add:
+        table.append(found.join(table.read(), "file_path", "anti"))
+    else:
+        table.replace(found)
+    report_reasons(table.read(since=number), table.path)
 
 
 def report_reasons(quarantined: DataFrame, location: str) -> int:
@@ -44,10 +53,3 @@ def report_reasons(quarantined: DataFrame, location: str) -> int:
     for reason, count in counts:
         log.warning("%s: %d set aside in %s", reason, count, location)
     return sum(count for _, count in counts)
-
-
-def _keep(rows: DataFrame, table: StoredTable, batch: int | None) -> DataFrame:
-    if batch is None:
-        return table.replace(rows)
-    table.append(rows, batch)
-    return table.read(since=batch)

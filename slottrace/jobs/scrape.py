@@ -16,7 +16,7 @@ from slottrace.operators.crawl import (
 )
 from slottrace.operators.pages import PORTAL
 from slottrace.operators.run_files import APPOINTMENT_FILES, CENTER_FILES
-from slottrace.sources.run_folders import ROWS_PER_FILE, RunFolderWriter
+from slottrace.sources.run_folders import ROWS_PER_FILE, RunFolderWriter, with_run_stamp
 from slottrace.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,9 @@ def scrape_appointments(crawl: Crawl, runs: str, rows_per_file: int = ROWS_PER_F
     pending = Crawl(*map(writer.unfinished, crawl.by_kind().values()), crawl.portal)
     reached = materialize(reached_slot_pages(pending))
     written = writer.write(
-        appointments(reached, "run_time"), pending.listing_pages, _failure_notes(pending.by_kind())
+        rows=appointments(with_run_stamp(reached), "run"),
+        runs=with_run_stamp(crawl.listing_pages),
+        notes=_failure_notes(crawl.by_kind()),
     )
     log.info("wrote the appointments of %d runs to %s", written, runs)
     return appointments(reached)
@@ -38,9 +40,12 @@ def scrape_appointments(crawl: Crawl, runs: str, rows_per_file: int = ROWS_PER_F
 def scrape_centers(listing_pages: DataFrame, runs: str, portal: str = PORTAL) -> DataFrame:
     """Write each unfinished run's centers file and log below ``runs``; return the cards."""
     writer = RunFolderWriter(listing_pages.sparkSession, runs, CENTER_FILES)
-    pending = writer.unfinished(listing_pages)
-    cards = materialize(listed_centers(pending, portal))
-    written = writer.write(cards, pending, _failure_notes({"listing": pending}))
+    cards = materialize(listed_centers(writer.unfinished(listing_pages), portal))
+    written = writer.write(
+        rows=with_run_stamp(cards),
+        runs=with_run_stamp(listing_pages),
+        notes=_failure_notes({"listing": listing_pages}),
+    )
     log.info("wrote the centers of %d runs to %s", written, runs)
     return cards.drop("run_time")
 
@@ -48,4 +53,4 @@ def scrape_centers(listing_pages: DataFrame, runs: str, portal: str = PORTAL) ->
 def _failure_notes(tables: dict[str, DataFrame]) -> DataFrame:
     status = F.coalesce(F.col("status_code").cast("string"), F.lit("none"))
     note = F.format_string("WARNING %s page %s failed with status %s", "page_kind", "url", status)
-    return all_fetches(tables).where("failed").select("run_time", note.alias("note"))
+    return with_run_stamp(all_fetches(tables).where("failed")).withColumn("note", note)

@@ -150,28 +150,44 @@ def failed_fetches(crawl: Crawl) -> DataFrame:
     )
 
 
-def coverage(crawl: Crawl) -> DataFrame:
-    """Per run: the listings, cards, center pages and slot pages found, and the pages missed."""
-    listings = materialize(_booking_links(crawl.listing_pages).select("run_id", "hrefs"))
+def _linked_pages(crawl: Crawl, listings: DataFrame) -> DataFrame:
+    """Each center and slot page to which the ``listings`` lead, and whether it was ``missed``."""
 
-    def follow(hrefs: DataFrame, targets: DataFrame) -> DataFrame:
-        urls = hrefs.select("run_id", pages.link_url("href", crawl.portal).alias("url"))
-        return urls.distinct().join(targets, PAGE, "left")
+    def follow(kind: str, hrefs: DataFrame, answers: DataFrame) -> DataFrame:
+        urls = hrefs.select("run_id", pages.link_url("href", crawl.portal).alias("url")).distinct()
+        outcome = {"page_kind": F.lit(kind), "missed": F.col("fetch_id").isNull()}
+        return urls.join(answers, PAGE, "left").withColumns(outcome)
 
     booking_hrefs = listings.selectExpr("run_id", "explode(hrefs) AS href").where("href <> ''")
-    centers = materialize(follow(booking_hrefs, _test_links(crawl.center_pages)))
+    centers = materialize(follow("center", booking_hrefs, _test_links(crawl.center_pages)))
     test_hrefs = centers.selectExpr("run_id", "explode(links.href) AS href")
-    tests = follow(test_hrefs, last_answers(crawl.slot_pages))
-
-    missed = "int(fetch_id IS NULL)"
-    tallies = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        [
-            crawl.listing_pages.select("run_id"),
-            listings.selectExpr("run_id", "1 AS listings", "array_size(hrefs) AS cards"),
-            centers.selectExpr("run_id", "1 AS center_urls", f"{missed} AS centers_missed"),
-            tests.selectExpr("run_id", "1 AS test_urls", f"{missed} AS tests_missed"),
-        ],
+    slots = follow("slot", test_hrefs, last_answers(crawl.slot_pages))
+    return centers.drop("links").unionByName(slots).select("page_kind", *PAGE, "missed")
+
+
+def coverage(crawl: Crawl) -> DataFrame:
+    """Per run: the listings, cards, center pages and slot pages found, and the pages missed."""
+    listings = materialize(_booking_links(crawl.listing_pages).select("run_id", "hrefs"))
+    listed = listings.selectExpr("run_id", "1 AS listings", "array_size(hrefs) AS cards")
+    linked = _linked_pages(crawl, listings).selectExpr(
+        "run_id",
+        "int(page_kind = 'center') AS center_urls",
+        "int(page_kind = 'center' AND missed) AS centers_missed",
+        "int(page_kind = 'slot') AS test_urls",
+        "int(page_kind = 'slot' AND missed) AS tests_missed",
+    )
+    tallies = listed.unionByName(linked, allowMissingColumns=True).unionByName(
+        crawl.listing_pages.select("run_id"), allowMissingColumns=True
     )
     totals = [F.sum(name).alias(name) for name in tallies.columns if name != "run_id"]
     return tallies.groupBy("run_id").agg(*totals).fillna(0)
+
+
+def missed_pages(crawl: Crawl) -> DataFrame:
+    """What a collector must fetch again to complete its runs: ``page_kind``, ``run_id``, ``url``.
+
+    These are the listings that only ever failed, and the linked pages that never arrived.
+    """
+    listings = failed_fetches(crawl).where("page_kind = 'listing' AND NOT recovered")
+    linked = _linked_pages(crawl, _booking_links(crawl.listing_pages)).where("missed")
+    return listings.select("page_kind", *PAGE).unionByName(linked.drop("missed"))

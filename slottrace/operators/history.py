@@ -30,6 +30,7 @@ def history(sightings: Sightings, past_only: bool = True) -> DataFrame:
 
 def history_of_spells(slot_spells: DataFrame, runs: DataFrame) -> DataFrame:
     """Write spells out run by run."""
+    require_columns(slot_spells, [*SLOT, "status", "first_run", "grabs"], "the spells")
     return _at_each_run(slot_spells, numbered_runs(runs)).select(*HISTORY_COLUMNS)
 
 

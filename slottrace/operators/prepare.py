@@ -21,6 +21,9 @@ SCHEDULE_COLUMNS = [
     "dst_flag",
 ]
 
+# London's clocks have only ever changed, and its date only ever differs from UTC's, in these hours.
+_NIGHT_HOURS = ["23", "00", "01", "02", "03"]
+
 
 def schedule(master: DataFrame) -> DataFrame:
     """The master's distinct usable rows, with both times in UTC and in London wall time.
@@ -81,6 +84,7 @@ def clock_change_slots(master: DataFrame) -> DataFrame:
     """Slots whose wall time a clock change skips or doubles, or whose UTC date is another."""
     written = (
         keyed_rows(master)
+        .where(F.substring("appointment_key", 12, 2).isin(_NIGHT_HOURS))
         .where(is_valid_minute("grab_key"))
         .select(*SERIES, "appointment_key")
         .distinct()

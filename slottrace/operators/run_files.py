@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-from slottrace.functions.columns import computed_once, skip
+from slottrace.functions.columns import all_computed_once, computed_once, skip
 from slottrace.functions.text import (
     empty_to_null,
     parse_decimal,
@@ -20,6 +20,8 @@ from slottrace.functions.text import (
     size_label,
     split_fields,
     split_lines,
+    unquote,
+    written_fields,
 )
 from slottrace.functions.times import parse_stamp
 from slottrace.schemas import CENTER_SCHEMA, MASTER_SCHEMA, header_name, require_columns
@@ -75,7 +77,7 @@ def _opened(files: DataFrame, kind: FileKind) -> DataFrame:
 
 
 def _is_ragged(line: Column, width: Column) -> Column:
-    return (line != "") & (F.size(split_fields(line)) != width)
+    return (line != "") & (F.size(written_fields(line)) != width)
 
 
 def records(files: DataFrame, kind: FileKind) -> DataFrame:
@@ -88,18 +90,17 @@ def records(files: DataFrame, kind: FileKind) -> DataFrame:
         (F.array_position("header", name) - 1).cast("int").alias(column)
         for column, name in zip(kind.schema.names, kind.header)
     ]
-    values = [
-        _READERS[field.dataType](F.get("fields", F.col(field.name))).alias(field.name)
-        for field in kind.schema
-    ]
+    texts = [unquote(F.get("fields", F.col(column))).alias(column) for column in kind.schema.names]
+    values = [_READERS[f.dataType](F.col(f.name)).alias(f.name) for f in kind.schema]
     return (
         _opened(files, kind)
         .where(F.size("missing_columns") == 0)
         .select("file_path", *places, F.size("header").alias("width"), "lines")
         .withColumn("line", F.explode("lines"))
-        .withColumn("fields", computed_once(split_fields(F.col("line"))))
+        .withColumn("fields", computed_once(written_fields(F.col("line"))))
         .where(F.size("fields") == F.col("width"))
-        .select("file_path", *values)
+        .select("file_path", *texts)
+        .select("file_path", all_computed_once(*values))
     )
 
 

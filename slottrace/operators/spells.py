@@ -14,13 +14,13 @@ from slottrace.operators.bookings import action_label, status_label
 from slottrace.operators.changes import listing_changes, with_last_run
 from slottrace.operators.sightings import Sightings
 from slottrace.operators.statistics import listed_values
-from slottrace.schemas import AVAILABLE, SERIES, SLOT
+from slottrace.schemas import AVAILABLE, SERIES, SLOT, require_columns
 
-# The three reconstructed tables, and the two plotted series that each consists of.
+# The three reconstructed tables, each with its series of open slots and of booked ones.
 FEATURE_SERIES = {
     "history": ["history_available", "history_booked"],
     "final_status": ["final_available", "final_booked"],
-    "activity": ["book", "cancel"],
+    "activity": ["cancel", "book"],
 }
 
 
@@ -68,6 +68,7 @@ def opening_action() -> Column:
 
 def activity_of_spells(slot_spells: DataFrame) -> DataFrame:
     """The events: every spell but a slot's first begins with one."""
+    require_columns(slot_spells, [*SLOT, "status", "first_grab", "previous_grab"], "the spells")
     return slot_spells.where("previous_grab IS NOT NULL").select(
         *SLOT, F.col("first_grab").alias("grab"), "previous_grab", opening_action().alias("action")
     )
@@ -75,6 +76,7 @@ def activity_of_spells(slot_spells: DataFrame) -> DataFrame:
 
 def final_status_of_spells(slot_spells: DataFrame) -> DataFrame:
     """The final statuses: those of the slots' last spells."""
+    require_columns(slot_spells, [*SLOT, "status", "last_grab", "next_grab"], "the spells")
     return slot_spells.where("next_grab IS NULL").select(
         *SLOT, "last_grab", F.col("status").alias("final_status")
     )

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from slottrace.jobs import master, reconstruction, subsets
 from slottrace.jobs.dataset_log import log_analysis
 from slottrace.jobs.quarantine import quarantine_rows
+from slottrace.jobs.studies import TIMING_LOG
 from slottrace.operators import prepare, run_files
 from slottrace.plans.inputs import load_dataset, load_master, load_run_files, load_sightings
 from slottrace.plans.reconstruction import CLOSEUP_DAY
-from slottrace.workspace import new_workspace
+from slottrace.workspace import new_workspace, shared_path
 
 
 def run_folder_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,5 +71,5 @@ def export_day_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_dataset_log(spark: SparkSession, folder: str) -> DataFrame:
     """Log the master's size and time span as one more line of the analysis log."""
-    line = log_analysis(load_dataset(spark, folder), new_workspace(spark, "timing-log"))
+    line = log_analysis(load_dataset(spark, folder), shared_path(spark, TIMING_LOG))
     return line.drop("started_at", "duration_seconds", "size_in_bytes")

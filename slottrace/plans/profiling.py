@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slottrace.operators import centers, prepare, profile, sketches, timeline
 from slottrace.plans.inputs import load_master, load_sightings
+from slottrace.schemas import SIGHTING
+from slottrace.sources.stored import StoredTable
 from slottrace.sources.tables import load_table
+from slottrace.workspace import new_workspace
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +17,13 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile.column_profile(load_master(spark, folder))
 
 
+def schedule_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """A column profile of the schedule, with its true numbers of centers, tests and runs."""
+    schedule = prepare.schedule(load_master(spark, folder)).select(*SIGHTING, "age_group")
+    stored = StoredTable(spark, new_workspace(spark, "schedule")).replace(schedule)
+    return profile.column_profile(stored)
+
+
 def category_values(spark: SparkSession, folder: str) -> DataFrame:
     """The age groups and test labels in use, with their rows and centers."""
     return profile.category_values(load_master(spark, folder))

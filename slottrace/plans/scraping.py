@@ -44,3 +44,8 @@ def failed_fetch_report(spark: SparkSession, folder: str) -> DataFrame:
 def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many centers and tests each run found, and how many of their pages it missed."""
     return crawl.coverage(load_crawl(spark, folder))
+
+
+def missed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages that a collector must fetch again to complete its runs."""
+    return crawl.missed_pages(load_crawl(spark, folder))

@@ -50,7 +50,7 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
     """Refuse ``frame`` unless it has all ``names``. Looks at the schema only; runs no job."""
     missing = [name for name in names if name not in frame.columns]
     if missing:
-        raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
+        raise MissingColumnsError(f"required columns are missing from {what}: {', '.join(missing)}")
 
 
 def header_name(column: str) -> str:

@@ -1,19 +1,23 @@
-"""Comma-separated logs that only ever grow: each entry is a new small file in the log's folder."""
+"""Comma-separated logs that only ever grow: each entry is a new file below the log's folder."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from slottrace.functions.times import STAMP_FORMAT, utc_now
 from slottrace.sources import filesystem
 
 _OPTIONS = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
 def append_to_log(lines: DataFrame, log: str) -> None:
-    """Add a few ``lines`` to the log at ``log``, leaving its earlier lines as they are."""
-    lines.repartition(1).write.mode("append").options(**_OPTIONS).csv(log)
+    """Add a few ``lines`` to the log at ``log``. Several jobs may do so at the same time."""
+    entry = f"entry-{utc_now().strftime(STAMP_FORMAT)}-{uuid.uuid4().hex[:12]}"
+    lines.repartition(1).write.options(**_OPTIONS).csv(f"{log}/{entry}")
 
 
 def read_log(spark: SparkSession, log: str) -> DataFrame:
     """All lines of a log, as text columns."""
-    return spark.read.options(**_OPTIONS).csv(filesystem.literal(log))
+    return spark.read.options(**_OPTIONS, recursiveFileLookup=True).csv(filesystem.literal(log))

@@ -69,8 +69,13 @@ def _as_run_files(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def with_run_stamp(rows: DataFrame) -> DataFrame:
+    """Add ``run``: each row's ``run_time`` as it stands in the name of its run folder."""
+    return rows.withColumn("run", format_stamp("run_time"))
+
+
 class RunFolderWriter:
-    """Writes one kind of file into the run folders below ``folder``, one folder per ``run_time``.
+    """Writes one kind of file into the run folders below ``folder``, one folder per run time.
 
     A run's log is written after its data and marks the run as finished for that kind. Finished runs
     are never touched again; a restart writes the others anew under the same names.
@@ -90,60 +95,58 @@ class RunFolderWriter:
         """Those ``rows`` whose ``run_time`` was not finished when this writer was made."""
         if self._finished is None:
             return rows
-        return rows.join(self._finished, self._path(F.lit(".log")) == F.col("log_path"), "anti")
+        has_log = self._path(F.lit(".log")) == F.col("log_path")
+        return with_run_stamp(rows).join(self._finished, has_log, "anti").select(*rows.columns)
 
     def write(self, rows: DataFrame, runs: DataFrame, notes: DataFrame) -> int:
-        """Write ``rows``, and each run's ``note`` lines into its log; returns the runs written.
+        """Write the ``rows`` and log ``note`` lines of the unfinished ``runs``; count those runs.
 
-        All three tables have a ``run_time``. Any of ``runs`` without rows gets a header-only file.
+        All three come from :func:`with_run_stamp`. A run without rows gets a header-only file.
         ``rows`` must come in the same order whenever they are read, as from a checkpoint.
         """
-        lines = rows.select(
-            "run_time",
-            F.monotonically_increasing_id().alias("position"),
-            _line(join_fields(*self.kind.schema.names)),
-        )
-        lines, runs, notes = (self._per_folder(table) for table in (lines, runs, notes))
+        counts = rows.groupBy("run").agg(F.count("*").alias("rows"))
         sizes = materialize(
-            lines.unionByName(runs.select("run_time"), allowMissingColumns=True)
-            .groupBy("run_time")
-            .agg(F.count("position").alias("rows"))
+            self.unfinished(runs)
+            .select("run")
+            .distinct()
+            .join(counts, "run", "left")
+            .fillna(0, ["rows"])
             .withColumn("parts", F.greatest(F.ceil(F.col("rows") / self.rows_per_file), F.lit(1)))
         )
-        self._write_data(lines, sizes)
-        self._write_logs(notes, sizes)
-        return sizes.count()
+        run_count = sizes.count()
+        self._write_data(rows.join(broadcast_if_small(sizes, run_count), "run"), sizes)
+        self._write_logs(notes.join(sizes, "run", "semi"), sizes)
+        return run_count
 
-    def _per_folder(self, rows: DataFrame) -> DataFrame:
-        whole_seconds = F.substring(F.col("run_time").cast("string"), 1, 19).cast("timestamp_ntz")
-        return self.unfinished(rows).withColumn("run_time", whole_seconds)
-
-    def _write_data(self, lines: DataFrame, sizes: DataFrame) -> None:
+    def _write_data(self, rows: DataFrame, sizes: DataFrame) -> None:
         headers = sizes.select(
-            "run_time",
+            "run",
             F.explode(F.sequence(F.lit(1).cast("long"), "parts")).alias("part"),
             F.lit(-1).alias("position"),
             _line(F.lit(SEPARATOR.join(self.kind.header))),
         )
-        part = F.pmod(F.xxhash64("position"), "parts") + 1
-        body = lines.join(sizes, "run_time").withColumn("part", part).select(*headers.columns)
-        ending = F.when(F.col("part") == 1, ".csv").otherwise(F.format_string("-%d.csv", "part"))
-        pieces = headers.unionByName(body).select(self._path(ending), "position", "text")
+        body = rows.withColumn("position", F.monotonically_increasing_id()).select(
+            "run",
+            (F.pmod(F.xxhash64("position"), "parts") + 1).alias("part"),
+            "position",
+            _line(join_fields(*self.kind.schema.names)),
+        )
+        ending = F.when(F.col("part") == 1, ".csv").otherwise(F.expr("concat('-', part, '.csv')"))
+        pieces = headers.unionByName(body).withColumn("file_path", self._path(ending))
         write_text_files(pieces, self.folder)
 
     def _write_logs(self, notes: DataFrame, sizes: DataFrame) -> None:
         summary = F.format_string(f"INFO wrote %d {self.kind.name} to %d file(s)", "rows", "parts")
-        entries = notes.join(sizes, "run_time", "semi").unionByName(
-            sizes.select("run_time", summary.alias("note"))
-        )
+        entries = notes.select("run", "note").union(sizes.select("run", summary))
         pieces = entries.select(
-            self._path(F.lit(".log")), F.col("note").alias("position"), _line(F.col("note"))
+            self._path(F.lit(".log")).alias("file_path"),
+            F.col("note").alias("position"),
+            _line(F.col("note")),
         )
         write_text_files(pieces, self.folder)
 
     def _path(self, ending: Column) -> Column:
-        stem = F.format_string(f"{RUN_PREFIX}%1$s/{self.kind.name}-%1$s", format_stamp("run_time"))
-        return F.concat(stem, ending).alias("file_path")
+        return F.concat(F.lit(RUN_PREFIX), "run", F.lit(f"/{self.kind.name}-"), "run", ending)
 
 
 def _line(text: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ from slottrace.workspace import side_by_side
 
 # A full commit holds the whole table; a part adds to the commits before it.
 FULL, PART = "full", "part"
+COMPACT_AFTER = 32
 
 _FINISHED_COMMIT = re.compile(rf"(.*/commit=(\d+)-({FULL}|{PART})-\w+)/_SUCCESS")
 
@@ -77,6 +78,11 @@ class StoredTable:
         """Add ``rows``. A ``number`` that is already committed marks a repeat, which is skipped."""
         self._commit(rows, PART, number)
 
+    def compact(self, condense: Callable[[DataFrame], DataFrame]) -> None:
+        """Once many commits have piled up, write ``condense(rows)`` as one, to keep reads short."""
+        if len(self.live_commits()) > COMPACT_AFTER:
+            self.replace(condense(self.read()))
+
     def read(self, since: int = 0) -> DataFrame:
         """The table, or with ``since`` only what the commits from that number on hold."""
         commits = [commit for commit in self.live_commits() if commit.number >= since]
@@ -120,29 +126,16 @@ def replace_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, Da
 class KeyedTable(StoredTable):
     """A table with one row per ``key``, changed by writing only the rows that differ.
 
-    Reading takes each key's latest version. After ``compact_after`` commits the table is written
-    out whole once more, which bounds the work of a read.
+    Reading takes each key's latest version.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        compact_after: int = 32,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self.compact_after = compact_after
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows`` or overwrite their keys; an optional ``deleted`` flag removes the key."""
-        if "deleted" not in rows.columns:
-            rows = rows.withColumn("deleted", F.lit(False))
-        self.append(rows.select(*self.schema.names, "deleted"))
-        if len(self.live_commits()) > self.compact_after:
-            self.replace(self.read().withColumn("deleted", F.lit(False)))
+        """Insert ``rows``, or overwrite the rows that have their keys."""
+        self._change(rows.withColumn("deleted", F.lit(False)))
 
     def reconcile(self, stored: DataFrame, wanted: DataFrame) -> None:
         """Turn ``stored``, some of the table's rows, into ``wanted`` with the fewest changes."""
@@ -151,13 +144,17 @@ class KeyedTable(StoredTable):
             values = (column for column in self.schema.names if column not in self.key)
             return rows.select(*self.key, F.struct(*values).alias(name))
 
-        self.upsert(
+        self._change(
             side(wanted, "wanted")
             .join(side(stored, "stored"), self.key, "full")
             .where("wanted IS DISTINCT FROM stored")
             .selectExpr(*self.key, "wanted.*", "wanted IS NULL AS deleted")
         )
 
+    def _change(self, versions: DataFrame) -> None:
+        self.append(versions.select(*self.schema.names, "deleted"))
+        self.compact(lambda rows: rows.withColumn("deleted", F.lit(False)))
+
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
         versions = self._scan(commits, StructType(list(self.schema)).add("deleted", "boolean"))
         if len(commits) > 1:

@@ -113,12 +113,12 @@ class UnusedSlotStore:
         side_by_side(
             self.spark, lambda: self.runs.add(incoming), lambda: self.listings.append(listed)
         )
+        self.listings.compact(_latest_listings)
         unsettled = self.runs.unsettled_by(incoming)
-        listings = (
-            self.listings.read()
-            .where(unsettled)
-            .groupBy(*SLOT)
-            .agg(F.max("last_listed").alias("last_listed"))
-        )
+        listings = _latest_listings(self.listings.read().where(unsettled))
         unused = settle(listings, self.runs.read()).where(F.col("final_status") == AVAILABLE)
         self.table.reconcile(stored=self.read().where(unsettled), wanted=unused)
+
+
+def _latest_listings(listings: DataFrame) -> DataFrame:
+    return listings.groupBy(*SLOT).agg(F.max("last_listed").alias("last_listed"))

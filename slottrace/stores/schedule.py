@@ -48,7 +48,7 @@ class ScheduleStore:
             index.by_period(_grab_date())
             .unpack(new.withColumn("appointment_local", to_local("appointment")))
             .selectExpr(*SLOT, "appointment_local", "grab_date", "block", "seen & bit AS seen")
-            .hint("rebalance", "grab_date")
+            .repartitionByRange("grab_date", *SLOT)
         )
         self.table.append(index.unpack(per_day).select(*self.table.schema.names))
 
@@ -80,6 +80,7 @@ class RunLog:
     def add(self, incoming: Sightings) -> None:
         """Note the runs of ``incoming``."""
         self.table.append(incoming.runs().select(*SERIES, "grab"))
+        self.table.compact(DataFrame.distinct)
 
     def read(self) -> DataFrame:
         """All noted runs."""

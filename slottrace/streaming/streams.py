@@ -63,7 +63,7 @@ def append_to_master(files: DataFrame, output: str, interval: str | None = None)
         side_by_side(
             batch.sparkSession,
             lambda: master.append(records(batch, APPOINTMENT_FILES), number),
-            lambda: quarantine_files(batch, APPOINTMENT_FILES, output, number),
+            lambda: quarantine_files(batch, APPOINTMENT_FILES, output, add=True),
         )
 
     return _start(files, absorb, output, interval)

@@ -35,9 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """The place for ``name`` in this library's part of the shared folder."""
+    return f"{shared_folder(spark)}/slottrace/{name}"
+
+
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for a job that was given no output location."""
-    return f"{shared_folder(spark)}/slottrace/{purpose}-{uuid.uuid4().hex}"
+    return shared_path(spark, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The portal's pages read one by one with Python's own HTML parser, to check the Spark jobs."""
 
 import re
-from collections import defaultdict
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, SubElement
 
@@ -163,22 +162,27 @@ def scrape_run_appointments(folder):
                     yield " ".join(slot), page["age_group"], center, label, grab
 
 
-def crawl_coverage(folder):
-    centers, timetables = _used(folder, "center_pages"), _used(folder, "slot_pages")
-    listings = defaultdict(list)
-    for (run, _), page in _used(folder, "listing_pages").items():
-        listings[run].append(page["html"])
+def _walk(folder):
+    """Per run: its used listings, their cards, and the linked and the missed pages by kind."""
+    listings = _used(folder, "listing_pages")
+    used = {kind: _used(folder, f"{kind}_pages") for kind in ("center", "slot")}
     for run in {fetch["run_id"] for fetch in _fetches(folder, "listing_pages")}:
-        found = [card for html in listings[run] for card in cards(html)]
-        center_urls = {(run, card[-1]) for card in found if card[-1]}
-        reached = [centers[url]["html"] for url in center_urls & centers.keys()]
-        slot_urls = {(run, PORTAL + href) for html in reached for _, href in links(html)}
-        yield (
-            run,
-            len(listings[run]),
-            len(found),
-            len(center_urls),
-            len(center_urls - centers.keys()),
-            len(slot_urls),
-            len(slot_urls - timetables.keys()),
-        )
+        own = [page["html"] for page in listings.values() if page["run_id"] == run]
+        found = [card for html in own for card in cards(html)]
+        linked = {"center": {(run, card[-1]) for card in found if card[-1]}}
+        reached = [used["center"][url]["html"] for url in linked["center"] & used["center"].keys()]
+        linked["slot"] = {(run, PORTAL + href) for html in reached for _, href in links(html)}
+        yield run, own, found, linked, {kind: linked[kind] - used[kind].keys() for kind in used}
+
+
+def crawl_coverage(folder):
+    for run, listings, found, linked, missed in _walk(folder):
+        pages = (urls[kind] for kind in ("center", "slot") for urls in (linked, missed))
+        yield run, len(listings), len(found), *map(len, pages)
+
+
+def missed_pages(folder):
+    asked = {(fetch["run_id"], fetch["url"]) for fetch in _fetches(folder, "listing_pages")}
+    yield from (("listing", *page) for page in asked - _used(folder, "listing_pages").keys())
+    for *_, missed in _walk(folder):
+        yield from ((kind, *page) for kind in missed for page in missed[kind])

@@ -42,7 +42,7 @@ def test_a_booking_is_drawn_where_its_two_ticks_cross(spark, tmp_path):
     draw_closeup(frame(spark, "appointments", rows), str(tmp_path), date(2019, 1, 15))
     [figure] = (svg for name, svg in drawings(tmp_path).items() if "activity" in name)
     labels = {(text.text, text.get("text-anchor")): text for text in figure.iter(f"{SVG}text")}
-    books, cancels = (path.get("d") for path in figure if "marks" in path.get("class", ""))
+    cancels, books = (path.get("d") for path in figure if "marks" in path.get("class", ""))
     place = labels["15:00", "middle"].get("x"), labels["09:00", "end"].get("y")
     assert re.findall(r"M(\d+) (\d+)", books) == [place] and not cancels
     assert ("book (1)", None) in labels and ("cancel (0)", None) in labels

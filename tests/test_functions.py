@@ -74,6 +74,7 @@ def test_folder_stamps(evaluate):
 
 
 def test_fields_split_like_the_csv_module_even_on_broken_quoting(evaluate):
+    # Deliberately garbled lines, made up for this test.
     dice = random.Random(1)
     lines = ["".join(dice.choices('a;;"" é\\', k=dice.randint(1, 12))) for _ in range(3000)]
     lines.append('"' + 'long "" ;' * 50_000 + '";end')

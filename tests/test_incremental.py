@@ -15,6 +15,7 @@ from slottrace.operators.run_files import APPOINTMENT_FILES, records
 from slottrace.operators.sightings import Sightings
 from slottrace.plans.definitions import definition
 from slottrace.plans.inputs import load_master, load_run_files, load_sightings
+from slottrace.sources import stored
 from slottrace.sources.tables import load_table
 from slottrace.stores.activity import ActivityStore, UnusedSlotStore
 from slottrace.stores.appearances import AppearanceStore
@@ -74,6 +75,7 @@ def test_a_stream_stopped_inside_a_batch_of_late_rows_resumes(
     spark, folders, tmp_path, monkeypatch, name, make_store, last_table
 ):
     """The late rows are all early runs, and the morning slots of every other run."""
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
     folder, inbox = folders["odd"], tmp_path / "inbox"
     if make_store is NextSlotBoard:
         make_store = partial(make_store, load_cards=lambda: load_table(spark, folder, "centers"))

@@ -176,10 +176,10 @@ def test_posting_study(spark, sample, tmp_path, table):
 def test_the_dataset_log_only_grows(spark, sample, tmp_path):
     path = Path(sample) / "appointments.parquet"
     log_analysis(Dataset.open(spark, str(path)), str(tmp_path))
-    earlier = {entry: entry.read_text() for entry in tmp_path.glob("*.csv")}
+    earlier = {entry: entry.read_text() for entry in tmp_path.rglob("*.csv")}
     log_analysis(Dataset.open(spark, str(path)), str(tmp_path))
     assert all(entry.read_text() == text for entry, text in earlier.items())
-    [added] = set(tmp_path.glob("*.csv")) - earlier.keys()
+    [added] = set(tmp_path.rglob("*.csv")) - earlier.keys()
     [line] = csv.DictReader(added.read_text().splitlines())
     assert line["dataset"] == "appointments" and float(line["duration_seconds"]) > 0
     assert int(line["size_in_bytes"]) == path.stat().st_size

@@ -14,6 +14,7 @@ PAGE_QUERIES = [
     "extract_page_slots",
     "slot_page_counters",
     "crawl_coverage",
+    "missed_pages",
 ]
 OTHER_QUERIES = sorted(named_queries().keys() - {*defined_queries(), *PAGE_QUERIES})
 

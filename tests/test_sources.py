@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from slottrace import MissingColumnsError, StoredTable, read_centers, read_master, read_run_folders
+from slottrace.sources import stored
 from slottrace.sources.csv_files import CsvTable
 from slottrace.sources.run_folders import with_empty_files
 from slottrace.sources.stored import KeyedTable
@@ -46,9 +47,10 @@ def test_a_table_that_was_never_written_is_not_taken_for_empty(spark, folder):
         StoredTable(spark, str(folder)).read()
 
 
-def test_a_keyed_table_follows_updates_and_deletes_through_compaction(spark, folder):
+def test_a_keyed_table_follows_updates_and_deletes_through_compaction(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
     schema = "key int, value string"
-    table = KeyedTable(spark, str(folder), schema, ["key"], compact_after=2)
+    table = KeyedTable(spark, str(folder), schema, ["key"])
     for rows in ([(1, "a"), (2, None)], [(1, None), (3, "c")], [(2, "b")], [(1, "a"), (2, "b")]):
         table.reconcile(table.read(), spark.createDataFrame(rows, schema))
         assert rows_of(table.read()) == rows
