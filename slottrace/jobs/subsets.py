@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slottrace.functions.times import format_minute, parse_minute, time_literal
+from slottrace.functions.times import format_minute, parse_minute
 from slottrace.operators.prepare import with_reasons
 from slottrace.operators.sightings import RunIndex
 from slottrace.schemas import MASTER_SCHEMA, require_columns
@@ -28,7 +28,7 @@ def period_subsets(master: DataFrame) -> dict[str, DataFrame]:
     require_columns(master, MASTER_SCHEMA.names, "the master")
     placed = master.where("center_id IS NOT NULL")
     index = RunIndex.of_master(placed)
-    start = time_literal(index.frame.select(F.min("grab")).first()[0])
+    start = index.earliest()
     usable = placed.join(index.lookup, F.col("grab_timestamp") == F.col("grab_key"), "semi")
     # Valid times sort like their text, and a comparison of text reaches the Parquet reader.
     subsets = {

@@ -31,8 +31,7 @@ def schedule(master: DataFrame) -> DataFrame:
     The result is ordered by center, test, appointment and grab. Duplicates are removed and ranges
     assigned while the rows are packed, which spares shuffling the full-size table.
     """
-    require_columns(master, MASTER_SCHEMA.names, "the master")
-    rows = keyed_rows(master).withColumnRenamed("center_age_group", "age_group")
+    rows = keyed_rows(master, age_group="center_age_group")
     index = RunIndex.of_master(master)
     packed = index.pack(rows, [*SERIES, "age_group", "appointment_key"], on="grab_key")
     packed = _with_appointment_times(packed)
@@ -63,10 +62,9 @@ def bad_rows(master: DataFrame) -> DataFrame:
 
 def center_info(master: DataFrame) -> DataFrame:
     """The distinct (``id``, ``age_group``, ``test``) among the master's usable rows."""
-    require_columns(master, MASTER_SCHEMA.names, "the master")
     return (
-        keyed_rows(master)
-        .groupBy("id", F.col("center_age_group").alias("age_group"), "test", "grab_key")
+        keyed_rows(master, age_group="center_age_group")
+        .groupBy(*SERIES, "age_group", "grab_key")
         .agg(F.bool_or(is_valid_minute("appointment_key")).alias("has_slot"))
         .where(is_valid_minute(F.when(F.col("has_slot"), F.col("grab_key"))))
         .transform(center_info_of_schedule)

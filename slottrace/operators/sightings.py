@@ -15,18 +15,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slottrace.functions.columns import computed_once, whole_division
-from slottrace.functions.times import parse_minute, to_local, to_utc
+from slottrace.functions.times import parse_minute, time_literal, to_local, to_utc
 from slottrace.schemas import SERIES, SIGHTING, SLOT, require_columns
 from slottrace.workspace import broadcast_if_small, materialize
 
 RUNS_PER_BLOCK = 64
 _BLOCK_NUMBERS_PER_MONTH = 2**32
 
-_MASTER_NAMES = {
-    "center_id": "id",
-    "test_type": "test",
-    "appointment_timestamp": "appointment_key",
-    "grab_timestamp": "grab_key",
+_KEY_COLUMNS = {
+    "id": "center_id",
+    "test": "test_type",
+    "appointment_key": "appointment_timestamp",
+    "grab_key": "grab_timestamp",
 }
 
 
@@ -35,10 +35,12 @@ def has_bit(word: Column, bit: Column) -> Column:
     return word.bitwiseAND(bit) != 0
 
 
-def keyed_rows(master: DataFrame) -> DataFrame:
+def keyed_rows(master: DataFrame, **more_columns: str) -> DataFrame:
     """The master's rows that name a center and a test, with both times still as written."""
-    require_columns(master, _MASTER_NAMES, "the master")
-    return master.withColumnsRenamed(_MASTER_NAMES).where("id IS NOT NULL AND test IS NOT NULL")
+    sources = {**_KEY_COLUMNS, **more_columns}
+    require_columns(master, sources.values(), "the master")
+    rows = master.select(*(F.col(source).alias(name) for name, source in sources.items()))
+    return rows.where("id IS NOT NULL AND test IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,10 @@ class RunIndex:
         """The index for use in a join: broadcast if its counted size allows, else shuffled."""
         return broadcast_if_small(self.frame, self.size)
 
+    def earliest(self) -> Column:
+        """The first grab as a literal, so that filters on it reach the file readers."""
+        return time_literal(self.frame.select(F.min("grab")).first()[0])
+
     def by_period(self, period: Column) -> RunIndex:
         """A coarser index for :meth:`unpack`: one ``bit`` mask for a block's runs of a period."""
         masks = self.frame.groupBy("block", period).agg(F.bit_or("bit").alias("bit"))

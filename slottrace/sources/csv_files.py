@@ -71,7 +71,11 @@ def read_centers(spark: SparkSession, path: str) -> DataFrame:
 def _read_any(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         table = spark.read.parquet(filesystem.literal(path))
-        require_columns(table, schema.names, path)
-        return table.select(*schema.names)
-    stored = CsvTable(spark, path, schema)
-    return stored.read() if stored.commits() else read_csv(spark, path, schema)
+    elif not (commits := StoredTable(spark, path).commits()):
+        table = read_csv(spark, path, schema)
+    elif filesystem.find(spark, commits[-1].path, "*.csv"):
+        table = CsvTable(spark, path, schema).read()
+    else:
+        table = StoredTable(spark, path).read()
+    require_columns(table, schema.names, path)
+    return table.select(*schema.names)

@@ -114,7 +114,8 @@ class RunFolderWriter:
             .withColumn("parts", F.greatest(F.ceil(F.col("rows") / self.rows_per_file), F.lit(1)))
         )
         run_count = sizes.count()
-        self._write_data(rows.join(broadcast_if_small(sizes, run_count), "run"), sizes)
+        in_order = rows.withColumn("position", F.monotonically_increasing_id())
+        self._write_data(in_order.join(broadcast_if_small(sizes, run_count), "run"), sizes)
         self._write_logs(notes.join(sizes, "run", "semi"), sizes)
         return run_count
 
@@ -125,7 +126,7 @@ class RunFolderWriter:
             F.lit(-1).alias("position"),
             _line(F.lit(SEPARATOR.join(self.kind.header))),
         )
-        body = rows.withColumn("position", F.monotonically_increasing_id()).select(
+        body = rows.select(
             "run",
             (F.pmod(F.xxhash64("position"), "parts") + 1).alias("part"),
             "position",

@@ -52,6 +52,7 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.schema = schema and StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
+        self._schema_is_fixed = schema is not None
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
@@ -96,7 +97,8 @@ class StoredTable:
     def _commit(self, rows: DataFrame, kind: str, number: int | None) -> None:
         following = self.next_number()
         number = following if number is None else number
-        self.schema = self.schema or rows.schema
+        if not self._schema_is_fixed:
+            self.schema = rows.schema
         if number >= following:
             folder = f"{self.path}/commit={number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
             writer = self._writer(rows)

@@ -38,41 +38,43 @@ class ActivityStore:
         """The events, or only those of slots whose time has come by the latest stored grab."""
         events = self.table.read()
         if past_only:
-            latest_grab = self.runs.read().select(F.max("grab")).scalar()
-            events = events.where(F.col("appointment") <= latest_grab)
+            events = events.where(F.col("appointment") <= self.runs.latest_grab())
         return events
 
     def add(self, incoming: Sightings) -> None:
         """Store ``incoming``, add the events that it shows and retract those that it overturns."""
         storing = [lambda: self.schedule.add(incoming), lambda: self.runs.add(incoming)]
-        if not self.schedule.table.commits():
+        if self.schedule.table.commits() or self.table.commits():
+            side_by_side(self.spark, *storing)
+            self._correct_around(incoming)
+        else:
             all_events = activity(incoming, past_only=False)
             side_by_side(self.spark, *storing, lambda: self.table.upsert(all_events))
-            return
-        side_by_side(self.spark, *storing)
-        steps = materialize(self._steps_around(incoming))
+
+    def _correct_around(self, incoming: Sightings) -> None:
+        start = incoming.index.earliest()
+        steps = materialize(_steps_around(incoming.runs(), self.runs.since(start)))
         index = RunIndex.of_grabs(steps.selectExpr("explode(array(previous_grab, grab)) AS grab"))
         nearby = Sightings.from_schedule(self.schedule.on_days_of(index), index)
-        recent = self.table.read().where(F.col("grab") >= steps.select(F.min("grab")).scalar())
         self.table.reconcile(
-            stored=recent.join(steps, _RUN, "semi"),
+            stored=self.table.read().where(F.col("grab") >= start).join(steps, _RUN, "semi"),
             wanted=activity(nearby, past_only=False).join(steps, _RUN, "semi"),
         )
 
-    def _steps_around(self, incoming: Sightings) -> DataFrame:
-        """The pairs of consecutive runs of a series in which an incoming run takes part."""
-        in_order = Window.partitionBy(*SERIES).orderBy("grab")
-        return (
-            self.runs.read()
-            .withColumn("touched", F.lit(False))
-            .unionByName(incoming.runs().select(*_RUN, F.lit(True).alias("touched")))
-            .groupBy(*_RUN)
-            .agg(F.bool_or("touched").alias("touched"))
-            .withColumn("previous_grab", F.lag("grab").over(in_order))
-            .withColumn("follows_touched", F.lag("touched").over(in_order))
-            .where("touched OR follows_touched")
-            .select(*_RUN, "previous_grab")
-        )
+
+def _steps_around(touched: DataFrame, runs: DataFrame) -> DataFrame:
+    """The pairs of consecutive ``runs`` of a series in which a ``touched`` run takes part."""
+    in_order = Window.partitionBy(*SERIES).orderBy("grab")
+    return (
+        runs.withColumn("touched", F.lit(False))
+        .unionByName(touched.select(*_RUN, F.lit(True).alias("touched")))
+        .groupBy(*_RUN)
+        .agg(F.bool_or("touched").alias("touched"))
+        .withColumn("previous_grab", F.lag("grab").over(in_order))
+        .withColumn("follows_touched", F.lag("touched").over(in_order))
+        .where("touched OR follows_touched")
+        .select(*_RUN, "previous_grab")
+    )
 
 
 def corrections(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -114,9 +116,10 @@ class UnusedSlotStore:
             self.spark, lambda: self.runs.add(incoming), lambda: self.listings.append(listed)
         )
         self.listings.compact(_latest_listings)
-        unsettled = self.runs.unsettled_by(incoming)
+        start, end = self.runs.span_unsettled_by(incoming)
+        unsettled = F.col("appointment").between(start, end)
         listings = _latest_listings(self.listings.read().where(unsettled))
-        unused = settle(listings, self.runs.read()).where(F.col("final_status") == AVAILABLE)
+        unused = settle(listings, self.runs.since(start)).where(F.col("final_status") == AVAILABLE)
         self.table.reconcile(stored=self.read().where(unsettled), wanted=unused)
 
 

@@ -13,14 +13,13 @@ from slottrace.operators.sightings import RunIndex, Sightings
 from slottrace.schemas import SERIES, SLOT, SLOT_TYPES
 from slottrace.sources.stored import KeyedTable, StoredTable
 from slottrace.stores.schedule import ScheduleStore
-from slottrace.workspace import side_by_side
 
 
 class OpenWindowStore:
     """Open slots per series and three-hour window. Windows that get rows are counted anew."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+        self.folder = folder
         self.schedule = ScheduleStore(spark, folder)
         self.table = KeyedTable(
             spark,
@@ -36,18 +35,16 @@ class OpenWindowStore:
 
     def add(self, incoming: Sightings) -> None:
         """Store ``incoming`` and upsert the windows that its runs fall into."""
-        if not self.schedule.table.commits():
-            windows = open_slot_windows(incoming)
-            side_by_side(
-                self.spark, lambda: self.schedule.add(incoming), lambda: self.table.upsert(windows)
-            )
-            return
+        is_first_batch = not self.schedule.table.commits()
         self.schedule.add(incoming)
+        whole_windows = incoming if is_first_batch else self._in_windows_of(incoming)
+        self.table.upsert(open_slot_windows(whole_windows))
+
+    def _in_windows_of(self, incoming: Sightings) -> Sightings:
         same_days = self.schedule.on_days_of(incoming.index)
         grabs = same_days.select("grab").distinct().select("grab", window_start())
         touched = grabs.join(incoming.index.frame.select(window_start()), "window_start", "semi")
-        nearby = Sightings.from_schedule(same_days, RunIndex.of_grabs(touched))
-        self.table.upsert(open_slot_windows(nearby))
+        return Sightings.from_schedule(same_days, RunIndex.of_grabs(touched))
 
 
 class NextSlotBoard:

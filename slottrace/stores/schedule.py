@@ -82,22 +82,24 @@ class RunLog:
         self.table.append(incoming.runs().select(*SERIES, "grab"))
         self.table.compact(DataFrame.distinct)
 
-    def read(self) -> DataFrame:
-        """All noted runs."""
-        return self.table.read()
+    def latest_grab(self) -> Column:
+        """The latest grab of all series, as a scalar subquery."""
+        return self.table.read().select(F.max("grab")).scalar()
+
+    def since(self, start: Column) -> DataFrame:
+        """Each series' runs from ``start`` on, and its last run before that."""
+        runs = self.table.read()
+        last_earlier = (
+            runs.where(F.col("grab") < start).groupBy(*SERIES).agg(F.max("grab").alias("grab"))
+        )
+        return runs.where(F.col("grab") >= start).unionByName(last_earlier)
 
-    def unsettled_by(self, incoming: Sightings) -> Column:
-        """Condition on ``appointment``: past slots whose outcome ``incoming`` may have changed.
+    def span_unsettled_by(self, incoming: Sightings) -> tuple[Column, Column]:
+        """The first and last appointment time of past slots that ``incoming`` may bear on.
 
         A run cannot affect earlier slots, except by making them past. So the span begins at the
         last grab before the incoming ones, which also holds when they are offered a second time.
         """
-        earliest = incoming.index.frame.select(F.min("grab")).scalar()
-        before = F.max(F.when(F.col("is_earlier"), F.col("grab")))
-        span = (
-            self.read()
-            .withColumn("is_earlier", F.col("grab") < earliest)
-            .select(F.coalesce(before, F.min("grab")), F.max("grab"))
-            .first()
-        )
-        return F.col("appointment").between(*map(time_literal, span))
+        before = F.max(F.when(F.col("grab") < incoming.index.earliest(), F.col("grab")))
+        span = self.table.read().select(F.coalesce(before, F.min("grab")), F.max("grab")).first()
+        return time_literal(span[0]), time_literal(span[1])

@@ -18,7 +18,8 @@ from slottrace.sources.text_files import write_text_files
 
 WAVES = 3
 
-_ROWS_PER_FILE = 200_000
+# Small row groups let many tasks share the reading of a wave, even if it is a single file.
+_WRITE_OPTIONS = {"parquet.block.row.count.limit": 100_000}
 
 
 def replay_master(
@@ -29,7 +30,7 @@ def replay_master(
     staging = f"{inbox}-staging-{uuid.uuid4().hex}"
     rows = master.select(*MASTER_SCHEMA.names, F.monotonically_increasing_id().alias("arrival"))
     in_waves = rows.withColumn("wave", _wave(rows, waves)).drop("arrival")
-    in_waves.write.partitionBy("wave").option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(staging)
+    in_waves.write.partitionBy("wave").options(**_WRITE_OPTIONS).parquet(staging)
     for wave in range(waves):
         staged = f"{staging}/wave={wave}"
         if filesystem.exists(spark, staged):

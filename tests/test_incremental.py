@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from slottrace import StoredTable
+from slottrace import StoredTable, read_master
 from slottrace.jobs.merges import loaded_files, merge_appointment_files, merge_center_files
 from slottrace.operators.bookings import activity
 from slottrace.operators.run_files import APPOINTMENT_FILES, records
@@ -23,7 +23,7 @@ from slottrace.stores.availability import NextSlotBoard, OpenWindowStore
 from slottrace.stores.directory import DirectoryStore
 from slottrace.stores.schedule import ScheduleStore
 from slottrace.streaming import streams
-from tests.support import Stopped, assert_same_rows, rows_of, sql, stop_before_writing
+from tests.support import Stopped, assert_same_rows, at, frame, rows_of, sql, stop_before_writing
 
 
 def test_a_stopped_merge_is_completed_and_equals_a_rebuild(spark, folders, tmp_path, monkeypatch):
@@ -50,6 +50,23 @@ def test_a_stopped_merge_is_completed_and_equals_a_rebuild(spark, folders, tmp_p
     assert_same_rows(store.schedule.read().drop("appointment_local"), rebuilt.rows())
 
 
+def test_a_stopped_first_load_leaves_no_overturned_event(spark, tmp_path, monkeypatch):
+    def sightings(listed_at):
+        rows = [
+            (f"2019-01-16 {slot}", None, 1, "Draw", f"2019-01-15 {hour}:00")
+            for slot, hours in listed_at.items()
+            for hour in hours
+        ]
+        return Sightings.from_master(frame(spark, "appointments", rows))
+
+    store = ActivityStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_writing(patch, "schedule")
+        store.add(sightings({"09:00": [10], "09:30": [10, 12]}))
+    store.add(sightings({"09:00": [10], "09:30": [10, 11, 12]}))
+    assert rows_of(store.read().select("grab", "action")) == [(at("2019-01-15 11:00"), "book")]
+
+
 def test_files_merged_in_two_goes_give_the_same_directory(spark, folders, tmp_path):
     files, store = load_run_files(spark, folders["odd"]), DirectoryStore(spark, str(tmp_path))
     merge_center_files(files.where("file_path LIKE 'portal 0%'"), store)
@@ -126,3 +143,4 @@ def test_each_landed_file_reaches_the_master_once(spark, folders, tmp_path, monk
     catch_up()
     expected = sql(folders["odd"], definition("stream_run_files"))
     assert_same_rows(streams.growing_master(spark, output).read(), expected)
+    assert_same_rows(read_master(spark, f"{output}/master"), expected.drop_columns("file_path"))
