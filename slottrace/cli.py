@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from slottrace.jobs import figures, forecast, merges, reconstruction, scrape, studies, subsets
 from slottrace.jobs import master as master_jobs
 from slottrace.jobs.dataset_log import Dataset, log_analysis
+from slottrace.layout import APPOINTMENT_FILES
 from slottrace.operators import run_files
 from slottrace.operators.pages import PORTAL
 from slottrace.operators.sightings import Sightings
@@ -228,7 +229,7 @@ def stream_runs(
 ) -> None:
     """Keep a store current as appointment files land."""
     files = streams.watch_appointment_files(spark, runs)
-    rows = run_files.records(files, run_files.APPOINTMENT_FILES)
+    rows = run_files.records(files, APPOINTMENT_FILES)
     target = _open_store(spark, store, output, centers)
     streams.feed_store(rows, target, interval, quarantine=True).awaitTermination()
 

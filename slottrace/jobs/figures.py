@@ -12,9 +12,9 @@ from slottrace.figures.bookings import figure_list, figure_pieces
 from slottrace.figures.histograms import histogram_pieces
 from slottrace.functions.times import STAMP_FORMAT, utc_now
 from slottrace.jobs.studies import DESCRIPTION_LOG
+from slottrace.layout import RUN_PREFIX
 from slottrace.operators import posting, profile
 from slottrace.operators.history import closeup_selection
-from slottrace.operators.run_files import RUN_PREFIX
 from slottrace.operators.sightings import Sightings
 from slottrace.operators.spells import feature_extents, series_extents, spells
 from slottrace.schemas import SERIES

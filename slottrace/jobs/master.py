@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from slottrace.functions.times import STAMP_FORMAT, utc_now
 from slottrace.jobs.quarantine import quarantine_files
-from slottrace.operators.run_files import APPOINTMENT_FILES, CENTER_FILES, inventory, records
+from slottrace.layout import APPOINTMENT_FILES, CENTER_FILES
+from slottrace.operators.run_files import inventory, records
 from slottrace.sources import filesystem
 from slottrace.sources.csv_files import CsvTable
 from slottrace.sources.stored import StoredTable

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slottrace.jobs.quarantine import quarantine_files
-from slottrace.operators.run_files import APPOINTMENT_FILES, CENTER_FILES, FileKind, records
+from slottrace.layout import APPOINTMENT_FILES, CENTER_FILES, FileKind
+from slottrace.operators.run_files import records
 from slottrace.operators.sightings import Sightings
 from slottrace.sources.stored import StoredTable
 from slottrace.stores import Store

@@ -6,8 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from slottrace.layout import FileKind
 from slottrace.operators.prepare import bad_rows
-from slottrace.operators.run_files import FileKind, rejects
+from slottrace.operators.run_files import rejects
 from slottrace.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)

@@ -13,6 +13,7 @@ from slottrace.jobs.quarantine import (
     report_reasons,
 )
 from slottrace.jobs.stages import Stages
+from slottrace.layout import APPOINTMENT_FILES
 from slottrace.operators import bookings, prepare, run_files
 from slottrace.operators.history import history_of_spells
 from slottrace.operators.sightings import Sightings
@@ -55,7 +56,7 @@ def reconstruct(master: DataFrame, output: str) -> DataFrame:
 
 def settle_run_files(files: DataFrame, output: str) -> DataFrame:
     """Go from run files through the CSV master and the schedule to the final statuses."""
-    spark, kind = files.sparkSession, run_files.APPOINTMENT_FILES
+    spark, kind = files.sparkSession, APPOINTMENT_FILES
     names = [QUARANTINED_FILES, QUARANTINED_ROWS, "schedule", "final_status"]
     tables = {name: StoredTable(spark, f"{output}/{name}") for name in names}
     stages = Stages({"master": CsvTable(spark, f"{output}/master"), **tables})

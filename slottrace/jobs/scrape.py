@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slottrace.layout import APPOINTMENT_FILES, CENTER_FILES
 from slottrace.operators.crawl import (
     Crawl,
     all_fetches,
@@ -15,7 +16,6 @@ from slottrace.operators.crawl import (
     reached_slot_pages,
 )
 from slottrace.operators.pages import PORTAL
-from slottrace.operators.run_files import APPOINTMENT_FILES, CENTER_FILES
 from slottrace.sources.run_folders import ROWS_PER_FILE, RunFolderWriter, with_run_stamp
 from slottrace.workspace import materialize
 

@@ -6,11 +6,9 @@ would apply one header to all files and shift the columns of the others without
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from slottrace.functions.columns import all_computed_once, computed_once, skip
 from slottrace.functions.text import (
@@ -24,42 +22,13 @@ from slottrace.functions.text import (
     written_fields,
 )
 from slottrace.functions.times import parse_stamp
-from slottrace.schemas import CENTER_SCHEMA, MASTER_SCHEMA, header_name, require_columns
+from slottrace.layout import APPOINTMENT_FILES, RUN_PREFIX, FileKind, in_run_folder
+from slottrace.schemas import require_columns
 from slottrace.workspace import spread
 
-RUN_PREFIX = "RUN-"
-
-_IN_RUN_FOLDER = rf"(?:\A|/){RUN_PREFIX}[^/]*/[^/]*\z"
 _READERS = {StringType(): empty_to_null, LongType(): parse_integer, DoubleType(): parse_decimal}
 
 
-@dataclass(frozen=True)
-class FileKind:
-    """A kind of CSV file that a run leaves: the word in its name, and its columns."""
-
-    name: str
-    schema: StructType
-
-    @property
-    def header(self) -> list[str]:
-        """The standard header."""
-        return [header_name(column) for column in self.schema.names]
-
-    @property
-    def glob(self) -> str:
-        """The pattern of such files' names."""
-        return f"*{self.name}*.csv"
-
-    def matches(self, path: Column) -> Column:
-        """Whether ``path`` is a file of this kind lying directly in a run folder."""
-        name = F.substring_index(path, "/", -1)
-        return path.endswith(".csv") & name.contains(self.name) & path.rlike(_IN_RUN_FOLDER)
-
-
-APPOINTMENT_FILES = FileKind("appointments", MASTER_SCHEMA)
-CENTER_FILES = FileKind("centers", CENTER_SCHEMA)
-
-
 def _opened(files: DataFrame, kind: FileKind) -> DataFrame:
     """The files of ``kind`` with their ``header``, ``missing_columns`` and further ``lines``."""
     require_columns(files, ["file_path", "content"], "the run files")
@@ -165,7 +134,7 @@ def inventory(files: DataFrame) -> DataFrame:
         "appointment_bytes": F.sum(size),
     }
     return (
-        files.where(path.rlike(_IN_RUN_FOLDER))
+        files.where(in_run_folder(path))
         .groupBy(F.regexp_replace(path, r"/[^/]*\z", "").alias("run_folder"))
         .agg(*(total.alias(name) for name, total in totals.items()))
         .select(

@@ -8,5 +8,6 @@ SELECT * FROM (
           WHERE center_latitude = 54 AND center_longitude = -2.5
     UNION SELECT center_id, 'bad_position' FROM centers
           WHERE (abs(center_latitude) <= 90 AND abs(center_longitude) <= 180) IS NOT TRUE
+             OR isnan(center_latitude + center_longitude)
 )
 WHERE id IS NOT NULL

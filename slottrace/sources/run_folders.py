@@ -1,4 +1,4 @@
-"""Run folders on disk: ``RUN-<time>/`` with that run's CSV files and logs."""
+"""Reading, watching and writing run folders on disk."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slottrace.functions.text import SEPARATOR, join_fields
 from slottrace.functions.times import format_stamp
-from slottrace.operators.run_files import RUN_PREFIX, FileKind
+from slottrace.layout import RUN_PREFIX, FileKind
 from slottrace.sources import filesystem
 from slottrace.sources.text_files import write_text_files
 from slottrace.workspace import broadcast_if_small, materialize

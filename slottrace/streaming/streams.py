@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from slottrace.jobs.quarantine import quarantine_files, quarantine_rows
-from slottrace.operators.run_files import APPOINTMENT_FILES, records
+from slottrace.layout import APPOINTMENT_FILES
+from slottrace.operators.run_files import records
 from slottrace.operators.sightings import Sightings
 from slottrace.schemas import MASTER_SCHEMA
 from slottrace.sources import filesystem

@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from slottrace import StoredTable, read_master
 from slottrace.jobs.merges import loaded_files, merge_appointment_files, merge_center_files
+from slottrace.layout import APPOINTMENT_FILES
 from slottrace.operators.bookings import activity
-from slottrace.operators.run_files import APPOINTMENT_FILES, records
+from slottrace.operators.run_files import records
 from slottrace.operators.sightings import Sightings
 from slottrace.plans.definitions import definition
 from slottrace.plans.inputs import load_master, load_run_files, load_sightings

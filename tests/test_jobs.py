@@ -12,7 +12,8 @@ from slottrace import StoredTable, read_master, read_run_folders
 from slottrace.jobs import master as master_jobs
 from slottrace.jobs import reconstruction, scrape, studies
 from slottrace.jobs.dataset_log import Dataset, log_analysis
-from slottrace.operators.run_files import APPOINTMENT_FILES, CENTER_FILES, records
+from slottrace.layout import APPOINTMENT_FILES, CENTER_FILES
+from slottrace.operators.run_files import records
 from slottrace.plans.definitions import definition
 from slottrace.plans.inputs import load_crawl, load_dataset, load_master, load_run_files
 from slottrace.sources.logs import read_log
