@@ -14,7 +14,7 @@ from slottrace.jobs import figures, forecast, merges, reconstruction, scrape, st
 from slottrace.jobs import master as master_jobs
 from slottrace.jobs.dataset_log import Dataset, log_analysis
 from slottrace.layout import APPOINTMENT_FILES
-from slottrace.operators import run_files
+from slottrace.operators import history, run_files
 from slottrace.operators.pages import PORTAL
 from slottrace.operators.sightings import Sightings
 from slottrace.plans.catalog import named_queries
@@ -130,6 +130,20 @@ def posting_study(spark: SparkSession, master: str, output: str) -> None:
     studies.posting_study(read_master(spark, master), output)
 
 
+@_command
+def closeup(
+    spark: SparkSession,
+    master: str,
+    output: str,
+    day: date,
+    center: int | None = None,
+    test: str | None = None,
+) -> None:
+    """Write the statuses and events of one day's slots of one center and test."""
+    sightings = Sightings.from_master(read_master(spark, master))
+    StoredTable(spark, output).replace(history.closeup(sightings, day, center, test))
+
+
 @_command
 def draw_bookings(spark: SparkSession, master: str, output: str) -> None:
     """Draw the history, final status and activity of every center and test."""

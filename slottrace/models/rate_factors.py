@@ -17,35 +17,36 @@ log = logging.getLogger(__name__)
 
 # The fit is done once every weekday's and hour's expected bookings are this near the actual ones.
 RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE = 0.004, 0.04
-MAX_PASSES = 1000
+MAX_PASSES = 100
 
-_WEEK = (7, 24)
-_SWEEPS_PER_PASS = 50
+# The factors that all centers share are kept as one vector of terms: the weekdays, then the hours.
+_WEEKDAYS, _HOURS = 7, 24
+_TERMS = _WEEKDAYS + _HOURS
 
 
 def rate_factors(final: DataFrame) -> DataFrame:
     """Fit ``booked = slots * center_factor * weekday_factor * hour_factor`` to final statuses.
 
-    This is iterative proportional fitting. Given the other two, a center's factor follows from its
-    own 168 cells, so it never leaves Spark; each pass collects just one week of totals.
+    This is a Poisson model, fitted by Newton's method. Given the 31 shared factors, a center's own
+    follows from its cells and never leaves Spark, so a pass collects only sums over those terms.
     """
-    centers = materialize(_center_weeks(final))
-    weekday, hour = np.ones(_WEEK[0]), np.ones(_WEEK[1])
+    weeks = materialize(_center_weeks(final))
+    shared = np.ones(_TERMS)
     for passes in range(1, MAX_PASSES + 1):
-        cells = _with_factors(centers, weekday, hour)
-        exposure, booked = _week_totals(cells)
-        if _margins_match(exposure * np.outer(weekday, hour), booked):
+        centers = _with_factors(weeks, shared)
+        expected, booked = _week_totals(_cells(centers))
+        shortfall = _per_term(booked - expected)
+        allowed = np.maximum(RELATIVE_TOLERANCE * _per_term(booked), ABSOLUTE_TOLERANCE)
+        if np.all(np.abs(shortfall) <= allowed):
             log.info("the rate factors converged in %d passes", passes)
-            break
-        for _ in range(_SWEEPS_PER_PASS):
-            weekday = _ratio(booked.sum(axis=1), exposure @ hour)
-            hour = _ratio(booked.sum(axis=0), weekday @ exposure)
-    else:
-        log.warning("the rate factors did not converge in %d passes", MAX_PASSES)
-    return cells.selectExpr("*", "slots * center_factor * weekday_factor * hour_factor AS expected")
+            return _cells(centers)
+        step = _damped_step(_curvature(expected, centers), shortfall)
+        shared = np.where(_per_term(booked) > 0, shared * np.exp(step), 0.0)
+    raise RuntimeError(f"the rate factors did not converge in {MAX_PASSES} passes")
 
 
 def _center_weeks(final: DataFrame) -> DataFrame:
+    """One row per center, with its at most 168 ``cells`` of the week."""
     local, is_booked = to_local("appointment"), F.col("final_status") == BOOKED
     return (
         final.groupBy("id", iso_weekday(local).alias("weekday"), F.hour(local).alias("hour"))
@@ -58,40 +59,72 @@ def _center_weeks(final: DataFrame) -> DataFrame:
     )
 
 
-def _with_factors(centers: DataFrame, weekday: np.ndarray, hour: np.ndarray) -> DataFrame:
-    weekdays, hours = (array_literal(factors.tolist(), "double") for factors in (weekday, hour))
+def _with_factors(weeks: DataFrame, shared: np.ndarray) -> DataFrame:
+    factors = array_literal(shared.tolist(), "double")
 
-    def add_cell(total: Column, cell: Column) -> Column:
-        return total + cell.slots * weekdays[cell.weekday - 1] * hours[cell.hour]
+    def with_shared(cell: Column) -> Column:
+        with_weekday = cell.withField("weekday_factor", factors[cell.weekday - 1])
+        return with_weekday.withField("hour_factor", factors[cell.hour + _WEEKDAYS])
 
-    exposure = F.aggregate("cells", F.lit(0.0), add_cell)
-    center_factor = F.coalesce(F.try_divide("center_booked", exposure), F.lit(0.0))
-    return (
-        centers.withColumn("center_factor", computed_once(center_factor))
-        .select("id", F.inline("cells"), "center_factor")
-        .withColumns(
-            {"weekday_factor": weekdays[F.col("weekday") - 1], "hour_factor": hours[F.col("hour")]}
-        )
+    center_factor = F.coalesce(F.try_divide("center_booked", _exposure(F.col("cells"))), F.lit(0.0))
+    return weeks.withColumn("cells", F.transform("cells", with_shared)).withColumn(
+        "center_factor", computed_once(center_factor)
     )
 
 
-def _week_totals(cells: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    totals = cells.groupBy("weekday", "hour").agg(
-        F.sum(F.col("slots") * F.col("center_factor")), F.sum("booked")
-    )
-    exposure, booked = np.zeros(_WEEK), np.zeros(_WEEK)
-    for weekday, hour, *sums in totals.collect():
-        exposure[weekday - 1, hour], booked[weekday - 1, hour] = sums
-    return exposure, booked
+def _exposure(cells: Column) -> Column:
+    """The bookings that ``cells`` would have at a center factor of 1."""
+    weighted = F.transform(cells, lambda cell: cell.slots * cell.weekday_factor * cell.hour_factor)
+    return F.aggregate(weighted, F.lit(0.0), lambda total, slots: total + slots)
+
+
+def _cells(centers: DataFrame) -> DataFrame:
+    factors = ["center_factor", "weekday_factor", "hour_factor"]
+    expected = F.expr("slots * center_factor * weekday_factor * hour_factor AS expected")
+    cells = centers.select("id", "center_factor", F.inline("cells"))
+    return cells.select("id", "weekday", "hour", "slots", "booked", *factors, expected)
+
 
+def _week_totals(cells: DataFrame) -> np.ndarray:
+    """The expected and the actual bookings, each by weekday and hour."""
+    totals = np.zeros((2, _WEEKDAYS, _HOURS))
+    week = cells.groupBy("weekday", "hour").sum("expected", "booked")
+    for weekday, hour, *sums in week.collect():
+        totals[:, weekday - 1, hour] = sums
+    return totals
 
-def _margins_match(expected: np.ndarray, booked: np.ndarray) -> bool:
-    def margins(week: np.ndarray) -> np.ndarray:
-        return np.concatenate([week.sum(axis=0), week.sum(axis=1)])
 
-    allowed = np.maximum(RELATIVE_TOLERANCE * margins(booked), ABSOLUTE_TOLERANCE)
-    return bool(np.all(np.abs(margins(expected) - margins(booked)) <= allowed))
+def _per_term(week: np.ndarray) -> np.ndarray:
+    return np.concatenate([week.sum(axis=1), week.sum(axis=0)])
+
+
+def _curvature(expected: np.ndarray, centers: DataFrame) -> np.ndarray:
+    """How each term's expected bookings respond to the logarithm of each shared factor."""
+    curvature = np.diag(_per_term(expected))
+    curvature[:_WEEKDAYS, _WEEKDAYS:], curvature[_WEEKDAYS:, :_WEEKDAYS] = expected, expected.T
+
+    def share_of(term: Column) -> Column:
+        cells = F.filter("cells", lambda cell: term.isin(cell.weekday - 1, cell.hour + _WEEKDAYS))
+        return _exposure(cells) * F.col("center_factor") / F.col("center_booked")
+
+    # A center's own factor takes back part of any change, to keep the center's total as it is.
+    taken_back = (
+        centers.where("center_booked > 0")
+        .withColumn("shares", F.transform(F.sequence(F.lit(0), F.lit(_TERMS - 1)), share_of))
+        .selectExpr(
+            "posexplode(flatten(transform(shares, x -> transform(shares, y -> x * y))))",
+            "center_booked",
+        )
+        .groupBy("pos")
+        .agg(F.expr("sum(col * center_booked)"))
+    )
+    for position, amount in taken_back.collect():
+        curvature.flat[position] -= amount
+    return curvature
 
 
-def _ratio(booked: np.ndarray, exposure: np.ndarray) -> np.ndarray:
-    return np.divide(booked, exposure, out=np.zeros_like(booked), where=exposure > 0)
+def _damped_step(curvature: np.ndarray, shortfall: np.ndarray) -> np.ndarray:
+    """Newton's step, shortened where it is long, so that every pass improves the fit."""
+    step = np.linalg.lstsq(curvature, shortfall, rcond=1e-12)[0]
+    reach = np.ptp(step[:_WEEKDAYS]) + np.ptp(step[_WEEKDAYS:])
+    return step * np.log1p(reach) / reach

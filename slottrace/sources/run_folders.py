@@ -77,26 +77,25 @@ def with_run_stamp(rows: DataFrame) -> DataFrame:
 class RunFolderWriter:
     """Writes one kind of file into the run folders below ``folder``, one folder per run time.
 
-    A run's log is written after its data and marks the run as finished for that kind. Finished runs
-    are never touched again; a restart writes the others anew under the same names.
+    A run's main file, such as ``appointments-<time>.csv``, is written last and marks the run as
+    finished. Finished runs are never touched, whoever wrote them; a restart writes the others anew.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, kind: FileKind, rows_per_file: int = ROWS_PER_FILE
     ) -> None:
         self.folder, self.kind, self.rows_per_file = folder, kind, rows_per_file
-        self._finished = None
+        self._present = None
         if filesystem.exists(spark, folder):
-            logs = read_run_folders(spark, folder, f"{kind.name}-*.log")
-            logs = materialize(logs.select(F.col("file_path").alias("log_path")))
-            self._finished = broadcast_if_small(logs, logs.count())
+            paths = materialize(read_run_folders(spark, folder, kind.glob).select("file_path"))
+            self._present = broadcast_if_small(paths, paths.count())
 
     def unfinished(self, rows: DataFrame) -> DataFrame:
         """Those ``rows`` whose ``run_time`` was not finished when this writer was made."""
-        if self._finished is None:
+        if self._present is None:
             return rows
-        has_log = self._path(F.lit(".log")) == F.col("log_path")
-        return with_run_stamp(rows).join(self._finished, has_log, "anti").select(*rows.columns)
+        is_finished = self._path(F.lit(".csv")) == F.col("file_path")
+        return with_run_stamp(rows).join(self._present, is_finished, "anti").select(*rows.columns)
 
     def write(self, rows: DataFrame, runs: DataFrame, notes: DataFrame) -> int:
         """Write the ``rows`` and log ``note`` lines of the unfinished ``runs``; count those runs.
@@ -104,47 +103,46 @@ class RunFolderWriter:
         All three come from :func:`with_run_stamp`. A run without rows gets a header-only file.
         ``rows`` must come in the same order whenever they are read, as from a checkpoint.
         """
-        counts = rows.groupBy("run").agg(F.count("*").alias("rows"))
         sizes = materialize(
             self.unfinished(runs)
             .select("run")
             .distinct()
-            .join(counts, "run", "left")
+            .join(rows.groupBy("run").agg(F.count("*").alias("rows")), "run", "left")
             .fillna(0, ["rows"])
             .withColumn("parts", F.greatest(F.ceil(F.col("rows") / self.rows_per_file), F.lit(1)))
         )
-        run_count = sizes.count()
-        in_order = rows.withColumn("position", F.monotonically_increasing_id())
-        self._write_data(in_order.join(broadcast_if_small(sizes, run_count), "run"), sizes)
-        self._write_logs(notes.join(sizes, "run", "semi"), sizes)
+        run_count, any_split = sizes.selectExpr("count(*)", "bool_or(parts > 1)").first()
+        data = self._data_pieces(rows, sizes, run_count)
+        write_text_files(self._log_pieces(notes, sizes), self.folder)
+        if any_split:
+            write_text_files(data.where("part > 1"), self.folder)
+        write_text_files(data.where("part = 1"), self.folder)
         return run_count
 
-    def _write_data(self, rows: DataFrame, sizes: DataFrame) -> None:
+    def _data_pieces(self, rows: DataFrame, sizes: DataFrame, run_count: int) -> DataFrame:
         headers = sizes.select(
             "run",
             F.explode(F.sequence(F.lit(1).cast("long"), "parts")).alias("part"),
             F.lit(-1).alias("position"),
             _line(F.lit(SEPARATOR.join(self.kind.header))),
         )
-        body = rows.select(
-            "run",
-            (F.pmod(F.xxhash64("position"), "parts") + 1).alias("part"),
-            "position",
-            _line(join_fields(*self.kind.schema.names)),
+        body = (
+            rows.withColumn("position", F.monotonically_increasing_id())
+            .join(broadcast_if_small(sizes, run_count), "run")
+            .withColumn("part", F.pmod(F.xxhash64("position"), "parts") + 1)
+            .select("run", "part", "position", _line(join_fields(*self.kind.schema.names)))
         )
         ending = F.when(F.col("part") == 1, ".csv").otherwise(F.expr("concat('-', part, '.csv')"))
-        pieces = headers.unionByName(body).withColumn("file_path", self._path(ending))
-        write_text_files(pieces, self.folder)
+        return headers.unionByName(body).withColumn("file_path", self._path(ending))
 
-    def _write_logs(self, notes: DataFrame, sizes: DataFrame) -> None:
-        summary = F.format_string(f"INFO wrote %d {self.kind.name} to %d file(s)", "rows", "parts")
-        entries = notes.select("run", "note").union(sizes.select("run", summary))
-        pieces = entries.select(
+    def _log_pieces(self, notes: DataFrame, sizes: DataFrame) -> DataFrame:
+        summary = F.format_string(f"INFO %d {self.kind.name} in %d file(s)", "rows", "parts")
+        entries = notes.join(sizes, "run", "semi").select("run", "note")
+        return entries.union(sizes.select("run", summary)).select(
             self._path(F.lit(".log")).alias("file_path"),
             F.col("note").alias("position"),
             _line(F.col("note")),
         )
-        write_text_files(pieces, self.folder)
 
     def _path(self, ending: Column) -> Column:
         return F.concat(F.lit(RUN_PREFIX), "run", F.lit(f"/{self.kind.name}-"), "run", ending)

@@ -16,8 +16,9 @@ from slottrace.layout import APPOINTMENT_FILES, CENTER_FILES
 from slottrace.operators.run_files import records
 from slottrace.plans.definitions import definition
 from slottrace.plans.inputs import load_crawl, load_dataset, load_master, load_run_files
+from slottrace.sources import run_folders
 from slottrace.sources.logs import read_log
-from slottrace.sources.run_folders import RunFolderWriter
+from slottrace.sources.text_files import write_text_files
 from tests import page_reader
 from tests.support import Stopped, assert_same_rows, rows_of, sql, stop_before_writing
 
@@ -48,12 +49,15 @@ def file_times(folder):
 def test_scraping_resumes_without_doubling_and_spares_finished_runs(
     spark, sample, tmp_path, monkeypatch
 ):
-    def stop(*_):
-        raise Stopped
+    def write_until_the_main_files(pieces, folder):
+        if next(passes) == "main files":
+            raise Stopped
+        write_text_files(pieces, folder)
 
+    passes = iter(["logs", "further parts", "main files"])
     crawl = load_crawl(spark, sample)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(RunFolderWriter, "_write_logs", stop)
+        patch.setattr(run_folders, "write_text_files", write_until_the_main_files)
         scrape.scrape_appointments(crawl, str(tmp_path), rows_per_file=200)
     scrape.scrape_appointments(crawl, str(tmp_path), rows_per_file=200)
     expected = list(page_reader.scrape_run_appointments(sample))
@@ -78,6 +82,17 @@ def test_scraping_resumes_without_doubling_and_spares_finished_runs(
     assert before.items() <= file_times(tmp_path).items()
 
 
+def test_a_run_that_a_collector_wrote_itself_is_left_alone(spark, sample, tmp_path):
+    listings = load_crawl(spark, sample).listing_pages
+    stamp = f"{listings.first().run_time:%Y-%m-%d-%H-%M-%S}"
+    theirs = tmp_path / f"RUN-{stamp}" / f"centers-{stamp}.csv"
+    theirs.parent.mkdir()
+    theirs.write_text("theirs")
+    scrape.scrape_centers(listings, str(tmp_path))
+    assert list(theirs.parent.iterdir()) == [theirs] and theirs.read_text() == "theirs"
+    assert len(list(tmp_path.iterdir())) == listings.select("run_time").distinct().count()
+
+
 def test_a_new_master_backs_up_the_old_and_a_stop_leaves_it_readable(
     spark, folders, tmp_path, monkeypatch, caplog, table
 ):
