@@ -19,6 +19,7 @@ from slottrace.operators.pages import PORTAL
 from slottrace.operators.sightings import Sightings
 from slottrace.plans.catalog import named_queries
 from slottrace.plans.inputs import load_crawl
+from slottrace.schemas import MissingColumnsError
 from slottrace.session import build_session
 from slottrace.sources.csv_files import read_centers, read_master
 from slottrace.sources.run_folders import read_run_folders, with_empty_files
@@ -294,4 +295,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"slottrace {command}")
-    COMMANDS[command](spark, **arguments)
+    try:
+        COMMANDS[command](spark, **arguments)
+    except MissingColumnsError as refusal:
+        raise SystemExit(f"slottrace {command}: {refusal}") from refusal

@@ -53,6 +53,7 @@ def _loading(files: DataFrame, kind: FileKind, folder: str) -> Iterator[DataFram
     yield records(pending, kind)
     quarantine_files(pending, kind, folder, add=True)
     ledger.append(pending.select("file_path", F.col("modified_at").cast("timestamp_ntz")))
+    ledger.compact(DataFrame.distinct)
     log.info("the merge into %s is complete", folder)
 
 

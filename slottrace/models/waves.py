@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slottrace.functions.times import floor_to_hours, minutes_between, to_local
@@ -14,22 +14,44 @@ from slottrace.workspace import materialize
 
 BUCKET_HOURS = 3
 
+# Added to both sides of a ratio of events, so that a ratio of very few events stays near 1.
+PRIOR_EVENTS = 3
+# A town's wave is only a center's wave if one center has more than this share of the surplus.
+LARGEST_CENTER_SHARE = 2 / 3
+
+_BUCKET = ["action", "bucket_start"]
+
 
 def expected_activity(sightings: Sightings) -> DataFrame:
     """Per center, action and three-hour block of wall time: the ``events`` seen and ``expected``.
 
-    A center is expected to keep its own average pace over the time that the block's runs look back
-    on, scaled by how busy all centers were in that block. So neither a large center, nor a Monday
-    morning, nor the backlog after an outage of the collector passes for a wave.
+    A center is expected to keep its average pace over the time that the block's runs look back on,
+    scaled by how busy all centers were then and by its own habit at that time of day. So neither a
+    Monday, nor a center's daily rush, nor the backlog after a collector's outage passes for a wave.
     """
-    events = activity(sightings, past_only=False, since_posting=True)
+    center = Window.partitionBy("id", "action")
+    pace = F.sum("events").over(center) / F.sum("minutes").over(center)
+    cells = materialize(_watched_blocks(sightings).withColumn("expected", pace * F.col("minutes")))
+
+    busyness = _ratio(F.sum("events"), F.sum("expected")).alias("busyness")
+    time_of_day = Window.partitionBy("id", "action", F.hour("bucket_start"))
+    on_other_days = (F.sum(name).over(time_of_day) - F.col(name) for name in ("events", "expected"))
+    habit = _ratio(*on_other_days)
+    return (
+        cells.join(cells.groupBy(*_BUCKET).agg(busyness), _BUCKET)
+        .withColumn("expected", F.col("expected") * F.col("busyness"))
+        .select("id", *_BUCKET, "events", (F.col("expected") * habit).alias("expected"))
+    )
+
+
+def _watched_blocks(sightings: Sightings) -> DataFrame:
+    """Each center's ``events`` per block, and the ``minutes`` in which they could have happened."""
     watched = numbered_runs(sightings.runs()).select(
         "id", "grab", minutes_between("previous_grab", "grab").alias("minutes")
     )
-    center = Window.partitionBy("id", "action")
-    pace = F.sum("events").over(center) / F.sum("minutes").over(center)
-    cells = materialize(
-        events.groupBy("id", "grab")
+    return (
+        activity(sightings, past_only=False, since_posting=True)
+        .groupBy("id", "grab")
         .agg(*action_counts())
         .unionByName(watched, allowMissingColumns=True)
         .groupBy("id", floor_to_hours(to_local("grab"), BUCKET_HOURS).alias("bucket_start"))
@@ -40,25 +62,24 @@ def expected_activity(sightings: Sightings) -> DataFrame:
         )
         .where("minutes > 0")
         .unpivot(["id", "bucket_start", "minutes"], [BOOK, CANCEL], "action", "events")
-        .withColumn("at_own_pace", pace * F.col("minutes"))
-    )
-    ratio = F.coalesce(F.try_divide(F.sum("events"), F.sum("at_own_pace")), F.lit(0.0))
-    busyness = cells.groupBy("bucket_start", "action").agg(ratio.alias("busyness"))
-    return cells.join(busyness, ["bucket_start", "action"]).selectExpr(
-        "id", "action", "bucket_start", "events", "at_own_pace * busyness AS expected"
     )
 
 
+def _ratio(events: Column, expected: Column) -> Column:
+    return (events + PRIOR_EVENTS) / (expected + PRIOR_EVENTS)
+
+
 def waves(
     expected: DataFrame, nearest_towns: DataFrame, min_score: float = 3.5, min_events: int = 5
 ) -> DataFrame:
     """The blocks in which a ``center`` or a whole ``town`` had far more events than expected.
 
     ``score`` is the root of the Poisson deviance, which reads like a number of standard deviations.
-    A town counts only if at least two of its ``centers`` were above expectation.
+    ``centers`` counts those that were above expectation.
     """
+    events, usual = F.col("events"), F.col("expected")
     located = expected.join(nearest_towns.select("id", "town_id", "town_name"), "id", "left")
-    block = ["town_id", "town_name", "action", "bucket_start"]
+    block = ["town_id", "town_name", *_BUCKET]
     centers = located.selectExpr(
         "'center' AS scope", "id", *block, "1L AS centers", "events", "expected"
     )
@@ -66,13 +87,14 @@ def waves(
         located.where("town_id IS NOT NULL")
         .groupBy(F.lit("town").alias("scope"), *block)
         .agg(
-            F.count_if(F.col("events") > F.col("expected")).alias("centers"),
-            F.sum("events").alias("events"),
-            F.sum("expected").alias("expected"),
+            F.count_if(events > usual).alias("centers"),
+            F.sum(events).alias("events"),
+            F.sum(usual).alias("expected"),
+            F.max(events - usual).alias("largest_surplus"),
         )
-        .where("centers > 1")
+        .where(F.col("largest_surplus") <= LARGEST_CENTER_SHARE * (events - usual))
+        .drop("largest_surplus")
     )
-    events, usual = F.col("events"), F.col("expected")
     deviance = 2 * (events * F.log(F.try_divide(events, usual)) - (events - usual))
     return (
         centers.unionByName(towns, allowMissingColumns=True)

@@ -4,6 +4,9 @@ Each run lists nearly the same slots as the run before, so the master is mostly
 gives every run one bit in a block of 64 and ORs together the bits of the runs that saw a slot.
 That single aggregation removes duplicates, combines on the map side however hot a key is, and
 leaves up to 64 times fewer rows. Times are parsed and converted only afterwards.
+
+With runs at 08:00, 09:00, 10:00 and 11:00, a slot that all but the 09:00 run saw becomes the one
+row ``seen = 0b1101``: it was booked by 09:00 and cancelled by 10:00.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ _KEY_COLUMNS = {
 
 
 def has_bit(word: Column, bit: Column) -> Column:
-    """Whether ``word`` and ``bit`` share a set bit."""
+    """Whether a 64-bit ``word`` of runs holds the run, or any of the runs, in ``bit``."""
     return word.bitwiseAND(bit) != 0
 
 
@@ -131,7 +134,8 @@ class Sightings:
         as_written = index.pack(rows, [*SERIES, "appointment_key"], on="grab_key")
         instant = computed_once(to_utc(parse_minute("appointment_key")))
         # A wall time that the spring change skips is the same instant as the hour after it, so
-        # two spellings can meet here.
+        # two spellings can meet here. Keeping each block of a series together lets later sums over
+        # its runs finish on the map side.
         packed = (
             as_written.withColumn("appointment", instant)
             .where("appointment IS NOT NULL")

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from slottrace.sources import filesystem
 from slottrace.workspace import side_by_side
@@ -91,8 +91,8 @@ class StoredTable:
             return self._load(commits)
         if self.schema is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*nulls).limit(0)
+        no_rows = F.inline(F.lit(None).cast(ArrayType(self.schema)))
+        return self.spark.range(0).select(no_rows).limit(0)
 
     def _commit(self, rows: DataFrame, kind: str, number: int | None) -> None:
         following = self.next_number()

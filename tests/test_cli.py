@@ -32,6 +32,12 @@ def test_pages_become_a_master_a_schedule_and_a_live_table(spark, folders, tmp_p
         assert_same_rows(store.read().drop("last_appearance"), expected)
 
 
+def test_the_wrong_table_is_refused_before_anything_is_written(spark, folders, tmp_path):
+    with pytest.raises(SystemExit, match="test_type"):
+        run("reconstruct", f"{folders['sample']}/centers.parquet", tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     run("list-queries")
     lines = capsys.readouterr().out.splitlines()

@@ -170,25 +170,31 @@ def test_forecast_ignores_later_sightings_and_can_be_reused(spark, result, folde
     assert timedelta(0) < min(leads) and max(leads) <= timedelta(days=7)
 
 
-def test_planted_waves_are_found_and_an_outage_is_not(spark):
-    """30 centers get a booking an hour. Three have one wild hour, and one is missed for a day."""
-    start, wave_hour = at("2024-01-01"), 40
+def test_planted_waves_are_found_but_no_outage_or_habit(spark):
+    """24 centers in 8 towns get two bookings between runs, over two weeks.
+
+    Centers 0, 1 and 20 have one wild run, center 9 has one every day, and center 5 is missed for
+    two days.
+    """
     rows = []
-    for center in range(30):
+    for center in range(24):
         booked = 0
-        for hour in range(72):
-            booked += 25 if center in (0, 1, 20) and hour == wave_hour else 1
-            grab = f"{start + timedelta(hours=hour):%Y-%m-%d %H:%M}"
-            if center != 5 or not 10 <= hour < 35:
-                slots = (f"2024-02-01 {9 + n // 60:02}:{n % 60:02}" for n in range(booked, 100))
-                rows += [(slot, "adult", center, "Draw", grab) for slot in slots]
+        for run in range(14 * 8):
+            is_wild = (center in (0, 1, 20) and run == 13) or (center == 9 and run % 8 == 3)
+            booked += 25 if is_wild else 2
+            if center != 5 or not 30 <= run < 46:
+                rows.append((center, at("2024-01-01") + timedelta(hours=3 * run), booked))
+    runs = spark.createDataFrame(rows, "id bigint, grab timestamp_ntz, booked int")
+    schedule = runs.selectExpr("*", "explode(sequence(booked, 600)) AS slot").selectExpr(
+        "*", "'Draw' AS test", "timestampadd(minute, slot, timestamp_ntz '2024-02-01') appointment"
+    )
     cards = [
         ("2024-01-01 00:00", "adult", center, None, None, 50.0 + center // 3, 0.0, None, None)
-        for center in range(30)
+        for center in range(24)
     ]
-    towns = [(town, f"Town {town}", 50.0 + town, 0.0, 1) for town in range(10)]
+    towns = [(town, f"Town {town}", 50.0 + town, 0.0, 1) for town in range(8)]
     found = waves.waves(
-        waves.expected_activity(Sightings.from_master(frame(spark, "appointments", rows))),
+        waves.expected_activity(Sightings.from_schedule(schedule)),
         nearest_towns(frame(spark, "centers", cards), frame(spark, "towns", towns)),
     )
     places = [("center", 0, 0), ("center", 1, 0), ("center", 20, 6), ("town", None, 0)]

@@ -121,7 +121,7 @@ def test_the_schedule_is_replaced_and_stored_in_order(spark, sample, tmp_path, c
     master = load_master(spark, sample)
     reconstruction.prepare_schedule(master.where("center_age_group = 'child'"), str(tmp_path))
     reconstruction.prepare_schedule(master, str(tmp_path))
-    paths = sorted(Path.from_uri(uri) for uri in table("schedule").read().inputFiles())
+    paths = sorted(max((tmp_path / "schedule").iterdir()).glob("*.parquet"))
     key = ["id", "test", "appointment", "grab"]
     keys = [tuple(r.values()) for p in paths for r in pq.ParquetFile(p).read(key).to_pylist()]
     assert keys == sorted(keys)
