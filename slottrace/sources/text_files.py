@@ -12,7 +12,8 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from slottrace.sources import filesystem
 from slottrace.workspace import materialize
@@ -29,12 +30,14 @@ def write_text_files(pieces: DataFrame, folder: str) -> DataFrame:
 
     # Both helpers are nested so that they travel with the task: executors need no copy of this
     # package.
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer, bool]]:
         for batch in batches:
             paths = pc.run_end_encode(batch["file_path"])
-            texts = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["text"])
+            ends = paths.run_ends.to_pylist()
+            texts = pa.ListArray.from_arrays([0, *ends], batch["text"])
             joined = pc.binary_join(texts, pa.scalar("", batch["text"].type))
-            yield from zip(paths.values.to_pylist(), (text.as_buffer() for text in joined))
+            for path, text, end in zip(paths.values.to_pylist(), joined, ends):
+                yield path, text.as_buffer(), batch["is_last"][end - 1].as_py()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -42,14 +45,21 @@ def write_text_files(pieces: DataFrame, folder: str) -> DataFrame:
             if ".." in path.split("/"):
                 raise ValueError(f"{path!r} leads out of the output folder")
             parent, name = f"{root}/{path}".rsplit("/", 1)
-            draft = f"{parent}/.draft-{uuid4().hex}"
+            draft, size, is_whole = f"{parent}/.draft-{uuid4().hex}", 0, False
             system.create_dir(parent)
             with system.open_output_stream(draft, compression=None) as stream:
-                size = sum(stream.write(text) for _, text in parts)
+                for _, text, is_whole in parts:
+                    size += stream.write(text)
+            # The input of a dying executor can simply end, as if all of it had been sent.
+            if not is_whole:
+                raise EOFError(f"the pieces of {path!r} broke off")
             system.move(draft, f"{parent}/{name}")
             yield pa.RecordBatch.from_pydict({"file_path": [path], "bytes": [size]})
 
-    in_order = pieces.repartition("file_path").sortWithinPartitions("file_path", "position")
+    following = F.lead("file_path").over(Window.partitionBy("file_path").orderBy("position"))
     return materialize(
-        in_order.select("file_path", "text").mapInArrow(write, "file_path string, bytes bigint")
+        pieces.withColumn("is_last", following.isNull())
+        .sortWithinPartitions("file_path", "position", "is_last")
+        .select("file_path", "text", "is_last")
+        .mapInArrow(write, "file_path string, bytes bigint")
     )
