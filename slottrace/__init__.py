@@ -7,6 +7,7 @@ from slottrace.operators.posting import first_appearances, first_postings
 from slottrace.operators.prepare import center_info, schedule
 from slottrace.operators.sightings import Sightings
 from slottrace.operators.spells import spells
+from slottrace.operators.timeline import ticks
 from slottrace.schemas import MissingColumnsError
 from slottrace.session import build_session
 from slottrace.sources.csv_files import read_centers, read_master
@@ -33,4 +34,5 @@ __all__ = [
     "schedule",
     "slot_occupancy",
     "spells",
+    "ticks",
 ]

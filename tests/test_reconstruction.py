@@ -6,8 +6,9 @@ import pytest
 
 import slottrace
 from slottrace import MissingColumnsError, Sightings
-from slottrace.operators import timeline
+from slottrace.functions.times import dst_flag, to_utc
 from slottrace.operators.history import closeup
+from slottrace.operators.prepare import clock_change_slots
 from tests.support import assert_same_rows, at, frame, rows_of
 
 # Five hourly runs in January, when London time is UTC, and the runs that list each slot.
@@ -130,6 +131,28 @@ def test_input_without_a_required_column_is_refused(spark, step):
         step(master_of(spark, LISTED_AT).drop("test_type"))
 
 
+def test_ticks_span_any_column_of_instants(spark):
+    instants = [("slots", at("2024-10-07 09:00")), ("slots", at("2024-10-08 21:30"))]
+    times = spark.createDataFrame(instants, "axis string, instant timestamp_ntz")
+    labels = slottrace.ticks(times, ["W"]).select("tick_no", "label")
+    assert rows_of(labels) == [(1, "Mon 07 Oct"), (2, "Mon 07 Oct"), (3, "Wed 09 Oct")]
+
+
+def test_the_clock_change_audit_misses_no_hour_of_any_year(spark):
+    walls = spark.range(130 * 366 * 24).selectExpr(
+        "timestamp_ntz '1910-01-01 00:30' + make_dt_interval(0, id) AS wall"
+    )
+    master = walls.selectExpr(
+        "left(string(wall), 16) AS appointment_timestamp",
+        "1L AS center_id",
+        "'Draw' AS test_type",
+        "'1900-01-01 00:00' AS grab_timestamp",
+    )
+    instant = to_utc("wall")
+    is_odd = (dst_flag("wall", instant) != "ok") | (instant.cast("date") != walls.wall.cast("date"))
+    assert clock_change_slots(master).count() == walls.where(is_odd).count()
+
+
 def test_an_unknown_tick_frequency_is_refused(spark):
     with pytest.raises(ValueError, match="frequency"):
-        timeline.ticks(spark.range(1), [""])
+        slottrace.ticks(spark.range(1), [""])

@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from slottrace.operators import centers, crawl, statistics
 from slottrace.operators.sightings import RunIndex, keyed_rows
 from slottrace.plans.definitions import definition
 from slottrace.plans.inputs import load_crawl, load_distances, load_master, load_sightings
+from slottrace.session import apply_parallelism_defaults
 from tests.support import assert_same_rows, rows_of, sql
 
 
@@ -78,7 +80,19 @@ def test_the_heavy_plans_pair_nothing_blindly_and_stay_in_the_jvm(spark, folders
         assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(frame, capsys))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    def folder(master, settings):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return workspace.shared_folder(SimpleNamespace(sparkContext=context, conf=settings))
+
+    assert folder("yarn", {"spark.checkpoint.dir": "hdfs:///scratch/"}) == "hdfs:///scratch"
+    assert Path(folder("local[2]", {})).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        folder("yarn", {})
+
+
+def test_settings_that_the_user_chose_are_kept(spark):
+    session, setting = spark.newSession(), "spark.sql.files.openCostInBytes"
+    session.conf.set(setting, "16m")
+    apply_parallelism_defaults(session)
+    assert session.conf.get(setting) == "16m"
