@@ -7,16 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slottrace.plans import (
-    demand,
-    ingestion,
-    merging,
-    posting,
-    profiling,
-    reconstruction,
-    scraping,
-    streams,
-)
+from slottrace.plans.demand import queries as demand
+from slottrace.plans.ingestion import queries as ingestion
+from slottrace.plans.merging import queries as merging
+from slottrace.plans.posting import queries as posting
+from slottrace.plans.profiling import queries as profiling
+from slottrace.plans.reconstruction import queries as reconstruction
+from slottrace.plans.scraping import queries as scraping
+from slottrace.plans.streams import queries as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -1,27 +1,34 @@
 """Plain SQL statements, in DuckDB's dialect, of what the queries return.
 
 They spell each result out the slow and obvious way, and the tests hold the queries to them. A file
-names the shared steps that it builds on in a line ``-- uses: STEP, STEP``.
+lies beside its query, and names the shared steps that it builds on as ``-- uses: STEP, STEP``.
 """
 
 from __future__ import annotations
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
-_FOLDER = files(__package__) / "sql"
+_PLANS = files(__package__)
+_STEPS = _PLANS / "shared_steps"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def _statement_files() -> dict[str, Traversable]:
+    topics = (entry for entry in _PLANS.iterdir() if entry.is_dir() and entry.name != _STEPS.name)
+    entries = (entry for topic in topics for entry in topic.iterdir())
+    return {e.name.removesuffix(".sql"): e for e in entries if e.name.endswith(".sql")}
+
+
 def defined_queries() -> list[str]:
     """The names of the queries whose result SQL can state."""
-    names = (entry.name for entry in _FOLDER.iterdir())
-    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))
+    return sorted(_statement_files())
 
 
 def definition(query: str) -> str:
     """The complete statement for ``query``, over views named like the input tables."""
-    return with_steps((_FOLDER / f"{query}.sql").read_text(encoding="utf-8"))
+    return with_steps(_statement_files()[query].read_text(encoding="utf-8"))
 
 
 def with_steps(statement: str) -> str:
@@ -30,7 +37,7 @@ def with_steps(statement: str) -> str:
 
     def gather(text: str) -> None:
         for name in (name for line in _USES.findall(text) for name in line.split(", ")):
-            step = (_FOLDER / "steps" / f"{name}.sql").read_text(encoding="utf-8")
+            step = (_STEPS / f"{name}.sql").read_text(encoding="utf-8")
             gather(step)
             steps.setdefault(name, step)
 

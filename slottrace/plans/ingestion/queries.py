@@ -10,7 +10,7 @@ from slottrace.jobs.quarantine import quarantine_rows
 from slottrace.jobs.studies import TIMING_LOG
 from slottrace.operators import prepare, run_files
 from slottrace.plans.inputs import load_dataset, load_master, load_run_files, load_sightings
-from slottrace.plans.reconstruction import CLOSEUP_DAY
+from slottrace.plans.reconstruction.queries import CLOSEUP_DAY
 from slottrace.workspace import new_workspace, shared_path
 
 
