@@ -36,10 +36,7 @@ class Crawl:
 
 
 def last_answers(fetches: DataFrame, *columns: Column | str) -> DataFrame:
-    """Per run and url: ``fetch_id`` and ``columns`` of the last fetch that succeeded.
-
-    The result is never broadcast: compressed pages say little about the size of what they show.
-    """
+    """Per run and url: ``fetch_id`` and ``columns`` of the last fetch that succeeded."""
     shown = computed_once(F.struct("fetch_id", *columns))
     return (
         pages.answered(fetches)
@@ -47,10 +44,17 @@ def last_answers(fetches: DataFrame, *columns: Column | str) -> DataFrame:
         .groupBy(*PAGE)
         .agg(F.max_by("shown", "fetch_id").alias("shown"))
         .select(*PAGE, "shown.*")
-        .hint("merge")
     )
 
 
+def _follow(links: DataFrame, answers: DataFrame, how: str = "inner") -> DataFrame:
+    """Join links to the pages that they lead to.
+
+    Neither side is ever broadcast: compressed pages say little about the size of what they show.
+    """
+    return links.join(answers.hint("merge"), PAGE, how)
+
+
 def listed_centers(listing_pages: DataFrame, portal: str = pages.PORTAL) -> DataFrame:
     """One row per center card, with its ``run_time``, ``fetch_id`` and ``card_no``."""
     cards = F.transform(
@@ -104,11 +108,11 @@ def reached_slot_pages(crawl: Crawl) -> DataFrame:
         .withColumn("url", pages.link_url("href", crawl.portal))
     )
     tests = (
-        centers.join(_test_links(crawl.center_pages), PAGE)
+        _follow(centers, _test_links(crawl.center_pages))
         .select(*centers.columns, F.explode("links").alias("link"))
         .withColumn("url", pages.link_url("link.href", crawl.portal))
     )
-    return tests.join(last_answers(crawl.slot_pages, slots), PAGE).select(
+    return _follow(tests, last_answers(crawl.slot_pages, slots)).select(
         "run_time",
         "slots",
         F.col("age_group").alias("center_age_group"),
@@ -153,15 +157,15 @@ def failed_fetches(crawl: Crawl) -> DataFrame:
 def _linked_pages(crawl: Crawl, listings: DataFrame) -> DataFrame:
     """Each center and slot page to which the ``listings`` lead, and whether it was ``missed``."""
 
-    def follow(kind: str, hrefs: DataFrame, answers: DataFrame) -> DataFrame:
+    def visit(kind: str, hrefs: DataFrame, answers: DataFrame) -> DataFrame:
         urls = hrefs.select("run_id", pages.link_url("href", crawl.portal).alias("url")).distinct()
         outcome = {"page_kind": F.lit(kind), "missed": F.col("fetch_id").isNull()}
-        return urls.join(answers, PAGE, "left").withColumns(outcome)
+        return _follow(urls, answers, "left").withColumns(outcome)
 
     booking_hrefs = listings.selectExpr("run_id", "explode(hrefs) AS href").where("href <> ''")
-    centers = materialize(follow("center", booking_hrefs, _test_links(crawl.center_pages)))
+    centers = materialize(visit("center", booking_hrefs, _test_links(crawl.center_pages)))
     test_hrefs = centers.selectExpr("run_id", "explode(links.href) AS href")
-    slots = follow("slot", test_hrefs, last_answers(crawl.slot_pages))
+    slots = visit("slot", test_hrefs, last_answers(crawl.slot_pages))
     return centers.drop("links").unionByName(slots).select("page_kind", *PAGE, "missed")
 
 
