@@ -24,6 +24,7 @@ from slottrace.stores.availability import NextSlotBoard, OpenWindowStore
 from slottrace.stores.directory import DirectoryStore
 from slottrace.stores.schedule import ScheduleStore
 from slottrace.streaming import streams
+from tests.made_up import arrow_table
 from tests.support import Stopped, assert_same_rows, at, frame, rows_of, sql, stop_before_writing
 
 
@@ -120,6 +121,23 @@ def test_a_stream_stopped_inside_a_batch_of_late_rows_resumes(
     assert_same_rows(quarantined, sql(folder, definition("quarantine_bad_rows")))
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", AppearanceStore(spark, str(tmp_path))
+    inbox.mkdir()
+    stream = streams.feed_store(streams.watch_master_rows(spark, str(inbox)), store, "0 seconds")
+    try:
+        for hour in ("12", "09"):
+            row = ("2019-01-16 10:00", None, 1, "Draw", f"2019-01-15 {hour}:00")
+            pq.write_table(arrow_table("appointments", [row]), inbox / ".landing")
+            (inbox / ".landing").rename(inbox / f"{hour}.parquet")
+            # The first wait may end on a listing that began before the file landed.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            assert store.read().first().first_appearance == at(row[-1])
+    finally:
+        stream.stop()
+
+
 def test_each_landed_file_reaches_the_master_once(spark, folders, tmp_path, monkeypatch):
     runs, output = tmp_path / "runs", str(tmp_path / "output")
 

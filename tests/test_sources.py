@@ -86,6 +86,18 @@ def test_text_files_are_written_in_order_and_read_back_whole(spark, folder):
     }
 
 
+def test_a_file_whose_last_piece_never_arrives_is_not_published(spark, folder, monkeypatch):
+    lines = [("cut.csv", position, "line\n") for position in range(3)]
+    pieces = spark.createDataFrame(lines, ["file_path", "position", "text"])
+    send = type(pieces).mapInArrow
+    monkeypatch.setattr(
+        type(pieces), "mapInArrow", lambda rows, *task: send(rows.where("NOT is_last"), *task)
+    )
+    with pytest.raises(PythonException, match="broke off"):
+        write_text_files(pieces, str(folder))
+    assert not (folder / "cut.csv").exists()
+
+
 def test_a_file_path_cannot_leave_its_folder(spark, folder):
     pieces = spark.createDataFrame([("../outside", 0, "x")], ["file_path", "position", "text"])
     with pytest.raises(PythonException, match="leads out"):
