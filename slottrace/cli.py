@@ -22,7 +22,7 @@ from slottrace.plans.inputs import load_crawl
 from slottrace.schemas import MissingColumnsError
 from slottrace.session import build_session
 from slottrace.sources.csv_files import read_centers, read_master
-from slottrace.sources.run_folders import read_run_folders, with_empty_files
+from slottrace.sources.run_folders import read_run_folders
 from slottrace.sources.stored import StoredTable, replace_tables
 from slottrace.sources.tables import load_table
 from slottrace.stores import Store
@@ -54,8 +54,9 @@ _ARGUMENTS = {
     "tables": {"help": "folder of input tables, each NAME.parquet"},
     "portal": {"help": "address that the pages' links are relative to"},
     "day": {"help": "London date, yyyy-mm-dd", "type": date.fromisoformat},
-    "center": {"help": "center id (default: the day's busiest)", "type": int},
-    "test": {"help": "test label (default: the day's busiest)"},
+    "days": {"help": "lengths of the subsets (default: 1 7 21)", "type": int, "nargs": "+"},
+    "center": {"help": "center id (default: the busiest)", "type": int},
+    "test": {"help": "test label (default: the busiest)"},
     "store": {"help": "the result to keep current", "choices": list(_STORES)},
     "interval": {"help": "keep running, and look for files this often, e.g. '5 minutes'"},
     "name": {"help": "see list-queries", "choices": list(named_queries()), "metavar": "name"},
@@ -81,10 +82,16 @@ def scrape_centers(spark: SparkSession, pages: str, runs: str, portal: str = POR
     scrape.scrape_centers(load_table(spark, pages, "listing_pages"), runs, portal)
 
 
+@_command
+def scrape_activity(spark: SparkSession, pages: str, output: str, portal: str = PORTAL) -> None:
+    """Go from fetched pages through run folders and a master to bookings and cancellations."""
+    scrape.pages_to_activity(load_crawl(spark, pages, portal), output)
+
+
 @_command
 def audit_runs(spark: SparkSession, runs: str, output: str) -> None:
     """Write an inventory of the run folders and an audit of their appointment files."""
-    files = with_empty_files(read_run_folders(spark, runs), runs)
+    files = read_run_folders(spark, runs)
     reports = {"inventory": run_files.inventory(files), "audit": run_files.audit(files)}
     replace_tables(output, reports)
 
@@ -95,10 +102,16 @@ def build_master(spark: SparkSession, runs: str, master: str, backups: str) -> N
     master_jobs.build_master(read_run_folders(spark, runs), master, backups)
 
 
+@_command
+def import_master(spark: SparkSession, master: str, output: str) -> None:
+    """Load a CSV master from elsewhere, without its index column and its repeated rows."""
+    master_jobs.import_master(spark, master, output)
+
+
 @_command
 def load_centers(spark: SparkSession, runs: str, output: str) -> None:
     """Gather all center files into one typed table."""
-    master_jobs.load_center_files(read_run_folders(spark, runs, "*.csv"), output)
+    master_jobs.load_center_files(read_run_folders(spark, runs), output)
 
 
 @_command
@@ -116,7 +129,7 @@ def reconstruct(spark: SparkSession, master: str, output: str) -> None:
 @_command
 def settle_runs(spark: SparkSession, runs: str, output: str) -> None:
     """Go from the run folders to the final statuses."""
-    reconstruction.settle_run_files(read_run_folders(spark, runs, "*.csv"), output)
+    reconstruction.settle_run_files(read_run_folders(spark, runs), output)
 
 
 @_command
@@ -141,8 +154,16 @@ def closeup(
     test: str | None = None,
 ) -> None:
     """Write the statuses and events of one day's slots of one center and test."""
-    sightings = Sightings.from_master(read_master(spark, master))
-    StoredTable(spark, output).replace(history.closeup(sightings, day, center, test))
+    statuses = history.closeup(read_master(spark, master), day, center, test)
+    StoredTable(spark, output).replace(statuses)
+
+
+@_command
+def series_study(
+    spark: SparkSession, master: str, output: str, center: int | None = None, test: str | None = None
+) -> None:
+    """Write the history, final status and activity of one center and test over all days."""
+    studies.series_study(read_master(spark, master), output, center, test)
 
 
 @_command
@@ -171,9 +192,11 @@ def draw_histograms(spark: SparkSession, master: str, output: str) -> None:
 
 
 @_command
-def export_subsets(spark: SparkSession, master: str, output: str) -> None:
-    """Cut the first day, week and three weeks of collection out of the master."""
-    subsets.export_subsets(subsets.period_subsets(read_master(spark, master)), output).show()
+def export_subsets(spark: SparkSession, master: str, output: str, days: Sequence[int] = ()) -> None:
+    """Cut the first days of collection out of the master."""
+    periods = {f"{length}-days": length for length in days} or subsets.PERIOD_DAYS
+    chosen = subsets.period_subsets(read_master(spark, master), periods)
+    subsets.export_subsets(chosen, output).show()
 
 
 @_command
@@ -214,7 +237,7 @@ def merge_runs(
     target = _open_store(spark, store, output, centers)
     if master:
         target.add(Sightings.from_master(read_master(spark, master)))
-    merges.merge_appointment_files(read_run_folders(spark, runs, "*.csv"), target)
+    merges.merge_appointment_files(read_run_folders(spark, runs), target)
 
 
 @_command
@@ -223,14 +246,14 @@ def merge_centers(spark: SparkSession, runs: str, output: str, centers: str | No
     directory = DirectoryStore(spark, output)
     if centers:
         directory.add(read_centers(spark, centers))
-    merges.merge_center_files(read_run_folders(spark, runs, "*.csv"), directory)
+    merges.merge_center_files(read_run_folders(spark, runs), directory)
 
 
 @_command
 def stream_master(spark: SparkSession, runs: str, output: str, interval: str | None = None) -> None:
     """Append appointment files to a master table as they land."""
-    files = streams.watch_appointment_files(spark, runs)
-    streams.append_to_master(files, output, interval).awaitTermination()
+    watch = streams.watch_appointment_files(spark, runs, output)
+    streams.follow(streams.append_to_master(watch.stream(), output, interval), watch)
 
 
 @_command
@@ -243,10 +266,10 @@ def stream_runs(
     centers: str | None = None,
 ) -> None:
     """Keep a store current as appointment files land."""
-    files = streams.watch_appointment_files(spark, runs)
-    rows = run_files.records(files, APPOINTMENT_FILES)
+    watch = streams.watch_appointment_files(spark, runs, output)
+    rows = run_files.records(watch.stream(), APPOINTMENT_FILES)
     target = _open_store(spark, store, output, centers)
-    streams.feed_store(rows, target, interval, quarantine=True).awaitTermination()
+    streams.follow(streams.feed_store(rows, target, interval, quarantine=True), watch)
 
 
 @_command

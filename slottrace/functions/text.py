@@ -7,6 +7,7 @@ from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField
 
 from slottrace.functions.columns import ColumnOrName, as_column, whole_division
 from slottrace.functions.times import MINUTES_PER_DAY, minutes_between
@@ -48,15 +49,17 @@ def unquote(field: Column) -> Column:
 
 
 def join_fields(*values: ColumnOrName) -> Column:
-    """One ``;``-separated line. Nulls become empty fields, and quotes are added where needed."""
+    """One ``;``-separated line, with quotes where needed. Nulls become empty fields, and each CR or
+    LF a space."""
 
     def field(value: ColumnOrName) -> Column:
         text = F.coalesce(as_column(value).cast("string"), F.lit(""))
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        needs_quotes = reduce(or_, map(text.contains, SEPARATOR + '"\r\n'))
+        needs_quotes = reduce(or_, map(text.contains, SEPARATOR + '"'))
         return F.when(needs_quotes, quoted).otherwise(text)
 
-    return F.concat_ws(SEPARATOR, *map(field, values))
+    line, space = F.concat_ws(SEPARATOR, *map(field, values)), F.lit(" ")
+    return F.replace(F.replace(line, F.lit("\r"), space), F.lit("\n"), space)
 
 
 def empty_to_null(text: Column) -> Column:
@@ -79,6 +82,12 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
+def typed_field(text: Column, field: StructField) -> Column:
+    """The column ``field`` from its text. Empty texts and unreadable numbers are null."""
+    readers = {StringType(): empty_to_null, LongType(): parse_integer, DoubleType(): parse_decimal}
+    return readers[field.dataType](text).alias(field.name)
+
+
 def size_label(size: ColumnOrName) -> Column:
     """A byte count in the largest unit that it exceeds, such as ``24KB`` or ``1000B``."""
     size = as_column(size)

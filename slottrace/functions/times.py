@@ -37,8 +37,17 @@ def is_valid_minute(text: ColumnOrName) -> Column:
 
 
 def parse_minute(text: ColumnOrName) -> Column:
-    """``text`` as a timestamp, or null unless it passes :func:`is_valid_minute`."""
-    return F.when(is_valid_minute(text), as_column(text).try_cast("timestamp_ntz"))
+    """``text`` as a timestamp, or null unless it passes :func:`is_valid_minute`.
+
+    This runs on every row of the master, so it does without the pattern. With digits at both ends
+    and the separators in their places, Spark's cast accepts nothing else.
+    """
+    text = as_column(text)
+    has_form = (F.octet_length(text) == 16) & text.between("0001", "9999.")
+    has_form &= F.substring(text, 16, 1).between("0", "9")
+    for place, separator in {5: "-", 8: "-", 11: " ", 14: ":"}.items():
+        has_form &= F.substring(text, place, 1) == separator
+    return F.when(has_form, text.try_cast("timestamp_ntz"))
 
 
 def format_minute(time: ColumnOrName) -> Column:

@@ -14,7 +14,7 @@ from slottrace.functions.times import STAMP_FORMAT, utc_now
 from slottrace.jobs.studies import DESCRIPTION_LOG
 from slottrace.layout import RUN_PREFIX
 from slottrace.operators import posting, profile
-from slottrace.operators.history import closeup_selection
+from slottrace.operators.history import on_day, one_series
 from slottrace.operators.sightings import Sightings
 from slottrace.operators.spells import feature_extents, series_extents, spells
 from slottrace.schemas import SERIES
@@ -42,8 +42,8 @@ def draw_closeup(
     master: DataFrame, output: str, day: date, center: int | None = None, test: str | None = None
 ) -> DataFrame:
     """Draw the same three figures for one day's slots of one center and test."""
-    alone, on_day = closeup_selection(Sightings.from_master(master), day, center, test)
-    return _draw_spells(spells(alone).where(on_day), alone.series(), output)
+    alone = one_series(master, center, test, day).materialized()
+    return _draw_spells(spells(alone).where(on_day(day)), alone.series(), output)
 
 
 def draw_histograms(master: DataFrame, output: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slottrace.functions.times import STAMP_FORMAT, utc_now
-from slottrace.jobs.quarantine import quarantine_files
+from slottrace.jobs.quarantine import quarantine_files, report_reasons
 from slottrace.layout import APPOINTMENT_FILES, CENTER_FILES
 from slottrace.operators.run_files import inventory, records
 from slottrace.sources import filesystem
-from slottrace.sources.csv_files import CsvTable
-from slottrace.sources.stored import StoredTable
+from slottrace.sources.csv_files import CsvTable, ForeignCsv
+from slottrace.sources.stored import StoredTable, replace_tables
 from slottrace.workspace import side_by_side
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,20 @@ def _log_file_counts(files: DataFrame) -> None:
     log.info("found %d runs, %d CSV files and %d appointment files", *counts.fillna(0).first())
 
 
+def import_master(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Load the foreign CSV master at ``path``, and return its distinct rows with their ``copies``.
+
+    An index column makes every line different, so repeats show only once it is dropped. Writes the
+    distinct rows as ``master``, their counts as ``copies``, and ``quarantined_lines``.
+    """
+    source = ForeignCsv(spark, path)
+    counted = source.records().groupBy(*source.schema.names).agg(F.count("*").alias("copies"))
+    tables = replace_tables(output, {"copies": counted, "quarantined_lines": source.ragged_lines()})
+    report_reasons(tables["quarantined_lines"], f"{output}/quarantined_lines")
+    CsvTable(spark, f"{output}/master").replace(tables["copies"])
+    return tables["copies"]
+
+
 def load_center_files(files: DataFrame, output: str) -> DataFrame:
     """Write the rows of all center files as the typed table ``centers``, and return it."""
     table = StoredTable(files.sparkSession, f"{output}/centers")

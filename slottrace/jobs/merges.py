@@ -16,6 +16,7 @@ from slottrace.operators.sightings import Sightings
 from slottrace.sources.stored import StoredTable
 from slottrace.stores import Store
 from slottrace.stores.directory import DirectoryStore
+from slottrace.workspace import fits_broadcast, materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,7 @@ def merge_center_files(files: DataFrame, store: DirectoryStore) -> None:
 def loaded_files(spark: SparkSession, folder: str) -> StoredTable:
     """The ledger of the files that the store in ``folder`` has taken in."""
     schema = "file_path string, modified_at timestamp_ntz"
-    return StoredTable(spark, f"{folder}/loaded_files", schema)
+    return StoredTable(spark, f"{folder}/loaded_files", schema, condense=DataFrame.distinct)
 
 
 @contextmanager
@@ -49,21 +50,24 @@ def _loading(files: DataFrame, kind: FileKind, folder: str) -> Iterator[DataFram
     ledger = loaded_files(files.sparkSession, folder)
     pending = files.where(kind.matches(F.col("file_path")))
     if ledger.commits():
-        pending = _not_in(ledger.read(), pending)
+        pending = not_loaded(pending, ledger.read())
     yield records(pending, kind)
     quarantine_files(pending, kind, folder, add=True)
     ledger.append(pending.select("file_path", F.col("modified_at").cast("timestamp_ntz")))
-    ledger.compact(DataFrame.distinct)
     log.info("the merge into %s is complete", folder)
 
 
-def _not_in(ledger: DataFrame, files: DataFrame) -> DataFrame:
-    """The files missing from ``ledger``. Those older than all of them are not even opened."""
+def not_loaded(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The files missing from ``ledger``, picked by their paths so that no content is shuffled.
 
-    def missing(candidates: DataFrame) -> DataFrame:
-        stamped = candidates.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
-        return stamped.join(ledger, ledger.columns, "anti")
-
-    oldest = missing(files).select(F.min("modified_at").cast("string")).first()[0]
+    Files older than all of them are not even opened. If too many are missing to broadcast their
+    paths, all files since the oldest are offered; a store takes a repeat without harm.
+    """
+    stamp = F.col("modified_at").cast("timestamp_ntz")
+    missing = materialize(files.select("file_path", stamp).join(ledger, ledger.columns, "anti"))
+    count, oldest = missing.select(F.count("*"), F.min("modified_at").cast("string")).first()
     since = F.lit(oldest).cast(files.schema["modified_at"].dataType)
-    return missing(files.where(F.col("modified_at") >= since))
+    recent = files.where(F.col("modified_at") >= since)
+    if not fits_broadcast(count):
+        return recent
+    return recent.join(F.broadcast(missing.select("file_path")), "file_path", "semi")

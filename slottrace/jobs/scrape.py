@@ -1,4 +1,4 @@
-"""From fetched pages to run folders."""
+"""From fetched pages to run folders, and on to bookings."""
 
 from __future__ import annotations
 
@@ -7,50 +7,87 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slottrace.functions.times import time_literal
+from slottrace.jobs.quarantine import quarantine_files, quarantine_rows
 from slottrace.layout import APPOINTMENT_FILES, CENTER_FILES
+from slottrace.operators.bookings import activity
 from slottrace.operators.crawl import (
     Crawl,
     all_fetches,
     appointments,
     listed_centers,
     reached_slot_pages,
+    run_folders,
 )
 from slottrace.operators.pages import PORTAL
-from slottrace.sources.run_folders import ROWS_PER_FILE, RunFolderWriter, with_run_stamp
-from slottrace.workspace import materialize
+from slottrace.operators.run_files import records
+from slottrace.operators.sightings import Sightings
+from slottrace.sources import filesystem
+from slottrace.sources.csv_files import CsvTable
+from slottrace.sources.run_folders import read_run_folders
+from slottrace.sources.run_writer import ROWS_PER_FILE, RunFolderWriter, logged_rows
+from slottrace.sources.stored import StoredTable
+from slottrace.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
 
 def scrape_appointments(crawl: Crawl, runs: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write each unfinished run's appointments file and log below ``runs``; return the rows."""
-    spark = crawl.listing_pages.sparkSession
-    writer = RunFolderWriter(spark, runs, APPOINTMENT_FILES, rows_per_file)
-    pending = Crawl(*map(writer.unfinished, crawl.by_kind().values()), crawl.portal)
-    reached = materialize(reached_slot_pages(pending))
-    written = writer.write(
-        rows=appointments(with_run_stamp(reached), "run"),
-        runs=with_run_stamp(crawl.listing_pages),
-        notes=_failure_notes(crawl.by_kind()),
-    )
-    log.info("wrote the appointments of %d runs to %s", written, runs)
+    writer = RunFolderWriter(run_folders(crawl.listing_pages), runs, APPOINTMENT_FILES, rows_per_file)
+    recent = _since_first_unfinished(crawl.by_kind(), writer)
+    reached = reached_slot_pages(Crawl(*recent.values(), crawl.portal))
+    reached = materialize(writer.of_unfinished(reached))
+    writer.write(appointments(reached, "run_folder"), _failure_notes(recent, writer))
     return appointments(reached)
 
 
 def scrape_centers(listing_pages: DataFrame, runs: str, portal: str = PORTAL) -> DataFrame:
     """Write each unfinished run's centers file and log below ``runs``; return the cards."""
-    writer = RunFolderWriter(listing_pages.sparkSession, runs, CENTER_FILES)
-    cards = materialize(listed_centers(writer.unfinished(listing_pages), portal))
-    written = writer.write(
-        rows=with_run_stamp(cards),
-        runs=with_run_stamp(listing_pages),
-        notes=_failure_notes({"listing": listing_pages}),
+    writer = RunFolderWriter(run_folders(listing_pages), runs, CENTER_FILES)
+    recent = _since_first_unfinished({"listing": listing_pages}, writer)
+    cards = materialize(writer.of_unfinished(listed_centers(recent["listing"], portal)))
+    writer.write(cards, _failure_notes(recent, writer))
+    return cards.drop("run_id", "run_folder")
+
+
+def pages_to_activity(crawl: Crawl, output: str) -> DataFrame:
+    """Scrape into ``runs``, gather those into ``master``, and write the ``activity`` of all slots.
+
+    Finished runs are kept and the tables are replaced, so a restart after any stage gives the same
+    tables, and a later crawl adds to them. Returns the activity.
+    """
+    spark, runs = crawl.listing_pages.sparkSession, f"{output}/runs"
+    scrape_appointments(crawl, runs)
+    filesystem.make_folder(spark, runs)
+    files = read_run_folders(spark, runs)
+    master, scraped, _ = side_by_side(
+        spark,
+        lambda: CsvTable(spark, f"{output}/master").replace(records(files, APPOINTMENT_FILES)),
+        lambda: logged_rows(files, APPOINTMENT_FILES),
+        lambda: quarantine_files(files, APPOINTMENT_FILES, output),
     )
-    log.info("wrote the centers of %d runs to %s", written, runs)
-    return cards.drop("run_time")
+    table = StoredTable(spark, f"{output}/activity")
+    events, gathered, _ = side_by_side(
+        spark,
+        lambda: table.replace(activity(Sightings.from_master(master), past_only=False)),
+        master.count,
+        lambda: quarantine_rows(master, output),
+    )
+    level = logging.INFO if scraped == gathered else logging.WARNING
+    log.log(level, "%d rows scraped, %d rows in the master", scraped, gathered)
+    return events
+
+
+def _since_first_unfinished(
+    tables: dict[str, DataFrame], writer: RunFolderWriter
+) -> dict[str, DataFrame]:
+    """Skip older fetches by a filter that reaches the reader; a join might shuffle their HTML."""
+    start = time_literal(writer.unfinished.select(F.min("run_time")).first()[0])
+    return {kind: pages.where(F.col("run_time") >= start) for kind, pages in tables.items()}
 
 
-def _failure_notes(tables: dict[str, DataFrame]) -> DataFrame:
+def _failure_notes(tables: dict[str, DataFrame], writer: RunFolderWriter) -> DataFrame:
     status = F.coalesce(F.col("status_code").cast("string"), F.lit("none"))
     note = F.format_string("WARNING %s page %s failed with status %s", "page_kind", "url", status)
-    return with_run_stamp(all_fetches(tables).where("failed")).withColumn("note", note)
+    return writer.of_unfinished(all_fetches(tables).where("failed")).withColumn("note", note)

@@ -9,9 +9,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slottrace.functions.times import format_minute, parse_minute
+from slottrace.functions.times import format_minute, is_valid_minute, parse_minute, time_literal
 from slottrace.operators.prepare import with_reasons
-from slottrace.operators.sightings import RunIndex
 from slottrace.schemas import MASTER_SCHEMA, require_columns
 from slottrace.sources.csv_files import CsvTable
 from slottrace.workspace import side_by_side
@@ -20,22 +19,26 @@ from slottrace.workspace import side_by_side
 PERIOD_DAYS = {"24-hours": 1, "one-week": 7, "three-weeks": 21}
 
 
-def period_subsets(master: DataFrame) -> dict[str, DataFrame]:
-    """The first day, week and three weeks of collection, and that week's two busiest centers.
+def period_subsets(
+    master: DataFrame, periods: Mapping[str, int] = PERIOD_DAYS
+) -> dict[str, DataFrame]:
+    """The first days of collection for each of the named ``periods``, and the first week of that
+    week's two busiest centers.
 
     A row needs a center and a valid grab; otherwise rows stay as they are, repeats included.
     """
     require_columns(master, MASTER_SCHEMA.names, "the master")
     placed = master.where("center_id IS NOT NULL")
-    index = RunIndex.of_master(placed)
-    start = index.earliest()
-    usable = placed.join(index.lookup, F.col("grab_timestamp") == F.col("grab_key"), "semi")
-    # Valid times sort like their text, and a comparison of text reaches the Parquet reader.
-    subsets = {
-        name: usable.where(F.col("grab_timestamp") < format_minute(start + timedelta(days=days)))
-        for name, days in PERIOD_DAYS.items()
-    }
-    return {**subsets, "one-week-two-centers": _busiest(subsets["one-week"], 2, "center_id")}
+    grabs = placed.select("grab_timestamp").distinct()
+    start = time_literal(grabs.select(F.min(parse_minute("grab_timestamp"))).first()[0])
+
+    def first(days: int) -> DataFrame:
+        # Valid times sort like their text, and a comparison of text reaches the Parquet reader.
+        early = F.col("grab_timestamp") < format_minute(start + timedelta(days=days))
+        return placed.where(early & is_valid_minute("grab_timestamp"))
+
+    subsets = {name: first(days) for name, days in periods.items()}
+    return {**subsets, "one-week-two-centers": _busiest(first(7), 2, "center_id")}
 
 
 def day_samples(master: DataFrame, day: date) -> dict[str, DataFrame]:

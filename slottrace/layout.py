@@ -12,6 +12,9 @@ from slottrace.schemas import CENTER_SCHEMA, MASTER_SCHEMA, header_name
 
 RUN_PREFIX = "RUN-"
 
+# The files of a run that was too large for one lie in a subfolder with this ending.
+PARTS_SUFFIX = ".parts"
+
 
 def in_run_folder(path: Column) -> Column:
     """Whether the file at ``path`` lies directly in a run folder."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +11,6 @@ from slottrace.functions.columns import array_literal, whole_division
 from slottrace.functions.times import to_local
 from slottrace.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 BLOCK_HOURS = 3
 BLOCKS = 24 // BLOCK_HOURS
 
@@ -53,7 +50,7 @@ def with_clusters(profiles: DataFrame, clusters: int = 3) -> DataFrame:
             break
         means = moved
     else:
-        log.warning("the clusters did not settle in %d passes", MAX_PASSES)
+        raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
     return points.select(*profiles.columns, _nearest(means).alias("cluster"))
 
 

@@ -1,18 +1,24 @@
-"""Sudden waves of bookings or cancellations, at one center or across a town."""
+"""Sudden waves of bookings, cancellations or closures, at one center or across a town.
+
+A day that is withdrawn as a whole is a closure, not demand. Its slots count neither as bookings
+when they go nor as cancellations when they come back.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slottrace.functions.times import floor_to_hours, minutes_between, to_local
+from slottrace.functions.times import floor_to_hours, local_date, minutes_between, to_local
+from slottrace.operators.availability import whole_day_withdrawals
 from slottrace.operators.bookings import action_counts, activity
 from slottrace.operators.changes import numbered_runs
 from slottrace.operators.sightings import Sightings
-from slottrace.schemas import BOOK, CANCEL
+from slottrace.schemas import BOOK, CANCEL, SERIES
 from slottrace.workspace import materialize
 
 BUCKET_HOURS = 3
+CLOSURE = "closure"
 
 # Added to both sides of a ratio of events, so that a ratio of very few events stays near 1.
 PRIOR_EVENTS = 3
@@ -49,19 +55,26 @@ def _watched_blocks(sightings: Sightings) -> DataFrame:
     watched = numbered_runs(sightings.runs()).select(
         "id", "grab", minutes_between("previous_grab", "grab").alias("minutes")
     )
+    day = [*SERIES, "appointment_date"]
+    withdrawals = materialize(whole_day_withdrawals(sightings))
+    turns = withdrawals.select(*day, F.explode(F.array("grab", "returned_at")).alias("grab"))
     return (
         activity(sightings, past_only=False, since_posting=True)
+        .withColumn("appointment_date", local_date("appointment"))
+        .join(turns, [*day, "grab"], "anti")
         .groupBy("id", "grab")
         .agg(*action_counts())
+        .unionByName(withdrawals.select("id", "grab", "slots_lost"), allowMissingColumns=True)
         .unionByName(watched, allowMissingColumns=True)
         .groupBy("id", floor_to_hours(to_local("grab"), BUCKET_HOURS).alias("bucket_start"))
         .agg(
             F.sum("minutes").alias("minutes"),
             F.coalesce(F.sum("books"), F.lit(0)).alias(BOOK),
             F.coalesce(F.sum("cancels"), F.lit(0)).alias(CANCEL),
+            F.coalesce(F.sum("slots_lost"), F.lit(0)).alias(CLOSURE),
         )
         .where("minutes > 0")
-        .unpivot(["id", "bucket_start", "minutes"], [BOOK, CANCEL], "action", "events")
+        .unpivot(["id", "bucket_start", "minutes"], [BOOK, CANCEL, CLOSURE], "action", "events")
     )
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slottrace.functions.times import floor_to_hours, local_date, minutes_between
-from slottrace.operators.changes import listing_changes
-from slottrace.operators.sightings import Sightings, merged_words
+from slottrace.operators.changes import listed_at, listing_changes, listings, numbered_runs
+from slottrace.operators.sightings import Sightings, pack, unpack
 from slottrace.operators.statistics import describe, with_rank
-from slottrace.schemas import SERIES, SLOT
+from slottrace.schemas import SERIES
 
 WINDOW_HOURS = 3
 
@@ -51,49 +51,65 @@ def window_start(grab: str = "grab") -> Column:
 
 def open_slot_windows(sightings: Sightings) -> DataFrame:
     """Per series and three-hour window: its runs, its different slots and the mean per run."""
-    # A window may span blocks. A slot counts in the first of them that lists it, which spares a
-    # distinct count over all slots and windows.
-    listed_before = F.lag("last_grab").over(Window.partitionBy(*SLOT).orderBy("block"))
-    words = sightings.packed.withColumn("listed_before", listed_before)
-    in_window = F.col("seen").bitwiseAND(F.col("bit"))
-    per_block = (
-        sightings.index.by_period(window_start())
-        .unpack(words.repartition(*SERIES, "block"))
-        .groupBy(*SERIES, "block", "window_start")
+    # A window lies within one week. A slot counts at its first grab there, which spares a distinct
+    # count over all slots and windows.
+    listed_before = F.get("grabs", F.col("entry") - 1)
+    is_new = listed_before.isNull() | (listed_before < F.col("window_start"))
+    return (
+        sightings.packed.select(*SERIES, "grabs", F.posexplode("grabs").alias("entry", "grab"))
+        .select("*", window_start())
+        .groupBy(*SERIES, "window_start", "grab")
+        .agg(F.count_if(is_new).alias("slots"), F.count("*").alias("open_slots"))
+        .groupBy(*SERIES, "window_start")
         .agg(
-            F.bit_count(F.bit_or(in_window)).alias("runs"),
-            F.expr("count_if(listed_before IS NULL OR listed_before < window_start) AS slots"),
-            F.sum(F.bit_count(in_window)).alias("sightings"),
+            F.count("*").alias("runs"),
+            F.sum("slots").alias("slots"),
+            F.avg("open_slots").alias("mean_open_slots"),
         )
     )
-    return per_block.groupBy(*SERIES, "window_start").agg(
-        F.sum("runs").alias("runs"),
-        F.sum("slots").alias("slots"),
-        (F.sum("sightings") / F.sum("runs")).alias("mean_open_slots"),
-    )
 
 
 def whole_day_withdrawals(sightings: Sightings, fewest_slots: int = 5) -> DataFrame:
     """Future days that lost all their open slots, at least ``fewest_slots``, between two runs.
 
-    That looks like a closed clinic rather than like bookings. ``returned`` says whether the day
-    was listed again later.
+    That looks like a closed clinic rather than like bookings. ``returned_at`` is the run that
+    listed the day again, if any did.
     """
     day = [*SERIES, "appointment_date"]
     slots = sightings.packed.withColumn("appointment_date", local_date("appointment"))
-    days = slots.groupBy(*day, "block").agg(*merged_words())
-    returned = F.lead("grab").over(Window.partitionBy(*day).orderBy("grab")).isNotNull()
+    open_slots = unpack(slots).groupBy(*day, "grab").agg(F.count("*").alias("slots_lost"))
     vanished = (
-        listing_changes(days, sightings.runs(), day)
-        .withColumn("returned", returned)
+        listing_changes(pack(open_slots, day), sightings.runs(), day)
+        .withColumn("returned_at", F.lead("grab").over(Window.partitionBy(*day).orderBy("grab")))
         .where(~F.col("listed") & (F.col("appointment_date") > local_date("grab")))
     )
-    last_run = sightings.index.lookup.select(F.col("grab").alias("previous_grab"), "block", "bit")
+    before = open_slots.where(F.col("slots_lost") >= fewest_slots)
+    return vanished.join(
+        before.withColumnRenamed("grab", "previous_grab"), [*day, "previous_grab"]
+    ).select(*day, "grab", "previous_grab", "slots_lost", "returned_at")
+
+
+def partial_runs(
+    sightings: Sightings, fewest_missing: int = 5, least_share: float = 0.5
+) -> DataFrame:
+    """Runs that seem to have recorded only part of a series' slots, as when a page breaks off.
+
+    The slots listed by both adjacent runs are ``expected``. Those that the run is ``missing`` would
+    each pass for a booking and a cancellation; ``first_missing`` is the earliest of them.
+    """
+    run, runs = [*SERIES, "grab"], sightings.runs()
+    listed = listings(sightings.packed, runs)
+    steady = listed.where(listed_at("previous") & listed_at("next")).groupBy(*run).count()
+    gaps = (
+        listed.where(~listed_at("next"))
+        .groupBy(*SERIES, F.col("next_grab").alias("grab"), F.col("next_listing").alias("next_grab"))
+        .agg(F.count("*").alias("missing"), F.min("appointment").alias("first_missing"))
+        .where(F.col("missing") >= fewest_missing)
+    )
     return (
-        vanished.join(last_run, "previous_grab")
-        .join(slots, [*day, "block"])
-        .groupBy(*day, "grab", "previous_grab", "returned")
-        .agg(F.expr("count_if(seen & bit <> 0) AS slots_lost"))
-        .where(F.col("slots_lost") >= fewest_slots)
-        .select(*day, "grab", "previous_grab", "slots_lost", "returned")
+        gaps.join(numbered_runs(runs), [*run, "next_grab"])
+        .join(steady, run, "left")
+        .withColumn("expected", F.col("missing") + F.coalesce("count", F.lit(0)))
+        .where(F.col("missing") >= least_share * F.col("expected"))
+        .select(*run, "previous_grab", "next_grab", "expected", "missing", "first_missing")
     )

@@ -63,13 +63,10 @@ def with_event_numbers(events: DataFrame) -> DataFrame:
 
 def last_listings(sightings: Sightings) -> DataFrame:
     """Each slot with ``last_listed``, the last run up to its appointment that lists it, if any."""
-    in_time = F.col("grab") <= F.col("appointment")
-    return (
-        sightings.index.unpack(sightings.packed)
-        .where("grab = last_grab OR last_grab > appointment")
-        .groupBy(*SLOT)
-        .agg(F.max(F.when(in_time, F.col("grab"))).alias("last_listed"))
-    )
+    appointment = F.col("appointment")
+    in_time = F.array_max(F.filter("grabs", lambda grab: grab <= appointment))
+    last = F.when(F.col("last_grab") <= appointment, F.col("last_grab")).otherwise(in_time)
+    return sightings.packed.groupBy(*SLOT).agg(F.max(last).alias("last_listed"))
 
 
 def settle(listings: DataFrame, runs: DataFrame) -> DataFrame:

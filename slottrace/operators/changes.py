@@ -12,19 +12,70 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slottrace.operators.sightings import has_bit
+from slottrace.functions.columns import computed_once
+from slottrace.operators.sightings import week_of
 from slottrace.schemas import SERIES, SLOT
 
 
 def numbered_runs(runs: DataFrame) -> DataFrame:
-    """Add each run's ``run_no`` in its series, and the grab, block and bit of its neighbours."""
+    """Add each run's ``run_no`` in its series, its ``previous_grab`` and its ``next_grab``."""
     in_order = Window.partitionBy(*SERIES).orderBy("grab")
-    neighbours = {
-        f"{side}_{name}": shift(name).over(in_order)
-        for side, shift in (("previous", F.lag), ("next", F.lead))
-        for name in ("grab", "block", "bit")
-    }
-    return runs.withColumns({"run_no": F.row_number().over(in_order), **neighbours})
+    return runs.withColumns(
+        {
+            "run_no": F.row_number().over(in_order),
+            "previous_grab": F.lag("grab").over(in_order),
+            "next_grab": F.lead("grab").over(in_order),
+        }
+    )
+
+
+def listings(packed: DataFrame, runs: DataFrame, key: Sequence[str] = SLOT) -> DataFrame:
+    """One row per run that lists ``key``, between its neighbours in two sequences.
+
+    ``previous_grab`` and ``next_grab`` are the adjacent runs of the series, and
+    ``previous_listing`` and ``next_listing`` the nearest ones that list the key too. The rows come
+    into being after the last shuffle, where each list meets its series' runs of that week.
+    """
+    in_order = Window.partitionBy(*key).orderBy("week")
+    lists = packed.select(
+        *key,
+        "week",
+        "grabs",
+        F.first("first_grab").over(in_order).alias("first_appearance"),
+        F.lag("last_grab").over(in_order).alias("listed_before"),
+        F.lead("first_grab").over(in_order).alias("listed_after"),
+    )
+    weeks = (
+        numbered_runs(runs)
+        .groupBy(*SERIES, week_of("grab"))
+        .agg(
+            F.sort_array(F.collect_list("grab")).alias("runs"),
+            F.min("run_no").alias("first_run"),
+            F.min_by("previous_grab", "grab").alias("run_before"),
+            F.max_by("next_grab", "grab").alias("run_after"),
+        )
+    )
+    entry, run = F.col("entry"), F.col("run")
+    return (
+        lists.join(weeks.hint("merge"), [*SERIES, "week"])
+        .select("*", F.posexplode("grabs").alias("entry", "grab"))
+        .withColumn("run", computed_once(F.array_position("runs", F.col("grab")).cast("int") - 1))
+        .select(
+            *key,
+            "first_appearance",
+            "grab",
+            (F.col("first_run") + run).alias("run_no"),
+            F.coalesce(F.get("runs", run - 1), "run_before").alias("previous_grab"),
+            F.coalesce(F.get("runs", run + 1), "run_after").alias("next_grab"),
+            F.coalesce(F.get("grabs", entry - 1), "listed_before").alias("previous_listing"),
+            F.coalesce(F.get("grabs", entry + 1), "listed_after").alias("next_listing"),
+        )
+    )
+
+
+def listed_at(side: str) -> Column:
+    """For :func:`listings`: whether the ``previous`` or ``next`` run lists the key too."""
+    return F.coalesce(F.col(f"{side}_listing") == F.col(f"{side}_grab"), F.lit(False))
 
 
 def listing_changes(packed: DataFrame, runs: DataFrame, key: Sequence[str] = SLOT) -> DataFrame:
@@ -33,40 +84,20 @@ def listing_changes(packed: DataFrame, runs: DataFrame, key: Sequence[str] = SLO
     Columns: ``key``, its ``first_appearance``, the run's ``run_no``, ``grab`` and ``previous_grab``
     (null at the series' first run), and whether the run ``listed`` it.
     """
-    in_order = Window.partitionBy(*key).orderBy("block")
-    words = packed.select(
-        *key,
-        "block",
-        "seen",
-        F.first("first_grab").over(in_order).alias("first_appearance"),
-        F.lag("block").over(in_order).alias("earlier_block"),
-        F.lag("seen").over(in_order).alias("earlier_seen"),
-        F.lead("block").over(in_order).alias("later_block"),
-        F.lead("seen").over(in_order).alias("later_seen"),
-    )
-    appears = ~_listed_at("previous", "earlier")
-    vanishes = F.col("next_grab").isNotNull() & ~_listed_at("next", "later")
+    appears = ~listed_at("previous")
+    vanishes = F.col("next_grab").isNotNull() & ~listed_at("next")
     changes = F.array(
         F.when(appears, _change(F.col("run_no"), "grab", "previous_grab", listed=True)),
         F.when(vanishes, _change(F.col("run_no") + 1, "next_grab", "grab", listed=False)),
     )
     return (
-        words.join(numbered_runs(runs), [*SERIES, "block"])
-        .where(has_bit(F.col("seen"), F.col("bit")) & (appears | vanishes))
+        listings(packed, runs, key)
+        .where(appears | vanishes)
         .select(*key, "first_appearance", F.inline(changes))
         .where("listed IS NOT NULL")
     )
 
 
-def _listed_at(run: str, other_word: str) -> Column:
-    """Whether the neighbouring ``run`` lists the key; its bit may lie in the adjacent word."""
-    block = F.col(f"{run}_block")
-    word = F.when(block == F.col("block"), F.col("seen")).when(
-        block == F.col(f"{other_word}_block"), F.col(f"{other_word}_seen")
-    )
-    return F.coalesce(has_bit(word, F.col(f"{run}_bit")), F.lit(False))
-
-
 def _change(run_no: Column, grab: str, previous_grab: str, listed: bool) -> Column:
     return F.struct(
         run_no.alias("run_no"),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from slottrace.functions.columns import computed_once
 from slottrace.functions.text import empty_to_null
-from slottrace.functions.times import format_minute
+from slottrace.functions.times import format_minute, format_stamp
+from slottrace.layout import RUN_PREFIX
 from slottrace.operators import pages
 from slottrace.schemas import MASTER_SCHEMA
 from slottrace.workspace import materialize
@@ -35,6 +36,23 @@ class Crawl:
         return {"listing": self.listing_pages, "center": self.center_pages, "slot": self.slot_pages}
 
 
+def run_folders(listing_pages: DataFrame) -> DataFrame:
+    """Each ``run_id`` with its ``run_time`` and its ``run_folder``, ``PORTAL/RUNS/RUN-<time>``.
+
+    The portal is named in a listing's url, between ``group=`` and the last ``_``. Characters that
+    would lead to another folder are replaced.
+    """
+    written = F.lower(F.regexp_extract("url", "group=(.*)_", 1))
+    name = empty_to_null(F.regexp_replace(written, r"[/\\:]|\A\.", "-"))
+    portal = F.coalesce("portal", F.lit("unknown"))
+    folder = F.concat(portal, F.lit(f"/RUNS/{RUN_PREFIX}"), format_stamp("run_time"))
+    return (
+        listing_pages.groupBy("run_id")
+        .agg(F.min("run_time").alias("run_time"), F.min(name).alias("portal"))
+        .select("run_id", "run_time", folder.alias("run_folder"))
+    )
+
+
 def last_answers(fetches: DataFrame, *columns: Column | str) -> DataFrame:
     """Per run and url: ``fetch_id`` and ``columns`` of the last fetch that succeeded."""
     shown = computed_once(F.struct("fetch_id", *columns))
@@ -56,7 +74,7 @@ def _follow(links: DataFrame, answers: DataFrame, how: str = "inner") -> DataFra
 
 
 def listed_centers(listing_pages: DataFrame, portal: str = pages.PORTAL) -> DataFrame:
-    """One row per center card, with its ``run_time``, ``fetch_id`` and ``card_no``."""
+    """One row per center card, with its ``run_id``, ``fetch_id`` and ``card_no``."""
     cards = F.transform(
         pages.cards("html"),
         lambda card: F.struct(
@@ -69,7 +87,7 @@ def listed_centers(listing_pages: DataFrame, portal: str = pages.PORTAL) -> Data
         last_answers(listing_pages, "run_time", "age_group", cards.alias("cards"))
         .select("*", F.posexplode("cards").alias("position", "card"))
         .select(
-            "run_time",
+            "run_id",
             "fetch_id",
             (F.col("position") + 1).alias("card_no"),
             format_minute("run_time").alias("grab_timestamp"),
@@ -113,7 +131,7 @@ def reached_slot_pages(crawl: Crawl) -> DataFrame:
         .withColumn("url", pages.link_url("link.href", crawl.portal))
     )
     return _follow(tests, last_answers(crawl.slot_pages, slots)).select(
-        "run_time",
+        "run_id",
         "slots",
         F.col("age_group").alias("center_age_group"),
         pages.center_id("href").alias("center_id"),

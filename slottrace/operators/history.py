@@ -99,36 +99,52 @@ def final_status_of_history(statuses: DataFrame) -> DataFrame:
 
 
 def closeup(
-    sightings: Sightings, day: date, center: int | None = None, test: str | None = None
+    master: DataFrame, day: date, center: int | None = None, test: str | None = None
 ) -> DataFrame:
-    """History and events of one series' slots on one day; see :func:`closeup_selection`."""
-    alone, on_day = closeup_selection(sightings, day, center, test)
+    """History and events of one series' slots on one day; see :func:`one_series`."""
+    alone = one_series(master, center, test, day).materialized()
     action = F.when(F.col("run_no") == F.col("first_run"), opening_action())
-    statuses = _at_each_run(spells(alone).where(on_day), numbered_runs(alone.runs()))
+    statuses = _at_each_run(spells(alone).where(on_day(day)), numbered_runs(alone.runs()))
     return statuses.select(*HISTORY_COLUMNS, action.alias("action"))
 
 
-def closeup_selection(
-    sightings: Sightings, day: date, center: int | None, test: str | None
-) -> tuple[Sightings, Column]:
-    """One series' past slots, and the condition for a London day without its two midnights.
+def on_day(day: date) -> Column:
+    """Whether a slot lies on a London day, without its two midnights."""
+    start = datetime.combine(day, time())
+    low, high = (to_utc(time_literal(start + timedelta(days=days))) for days in (0, 1))
+    return (F.col("appointment") > low) & (F.col("appointment") < high)
+
+
+def one_series(
+    master: DataFrame, center: int | None = None, test: str | None = None, day: date | None = None
+) -> Sightings:
+    """The past slots of one center and test, filtered where the master is read.
 
-    What ``center`` and ``test`` leave open goes to the series with most sightings of that day's
-    slots. The series is studied alone, so its own runs decide which slots count as past.
+    What ``center`` and ``test`` leave open goes to the series with most sightings of the slots of
+    ``day``, or else of past slots. The series is then studied alone, so its own runs decide which
+    of these slots have a history.
     """
-    start = datetime.combine(day, time())
-    on_day = (F.col("appointment") > to_utc(time_literal(start))) & (
-        F.col("appointment") < to_utc(time_literal(start + timedelta(days=1)))
-    )
-    candidates = sightings.packed.where(on_day)
-    for name, wanted in (("id", center), ("test", test)):
+    latest = Sightings.scanned(master).packed.select(F.max("last_grab")).first()[0]
+    is_past = F.col("appointment") <= time_literal(latest)
+    if center is None or test is None:
+        candidates = _only(master, center, test)
+        if day:
+            candidates = candidates.where(F.col("appointment_timestamp").startswith(str(day)))
+        center, test = (
+            Sightings.scanned(candidates)
+            .packed.where(on_day(day) if day else is_past)
+            .groupBy(*SERIES)
+            .agg(F.sum(F.size("grabs")).alias("sightings"))
+            .orderBy(F.desc("sightings"), *SERIES)
+            .select(*SERIES)
+            .first()
+        ) or (None, None)
+    chosen = master.where((F.col("center_id") == center) & (F.col("test_type") == test))
+    return Sightings.scanned(chosen).where(is_past)
+
+
+def _only(master: DataFrame, center: int | None, test: str | None) -> DataFrame:
+    for name, wanted in (("center_id", center), ("test_type", test)):
         if wanted is not None:
-            candidates = candidates.where(F.col(name) == wanted)
-    center, test = (
-        candidates.groupBy(*SERIES)
-        .agg(F.sum(F.bit_count("seen")).alias("sightings"))
-        .orderBy(F.desc("sightings"), *SERIES)
-        .select(*SERIES)
-        .first()
-    ) or (None, None)
-    return sightings.past().where((F.col("id") == center) & (F.col("test") == test)), on_day
+            master = master.where(F.col(name) == wanted)
+    return master

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slottrace.functions.columns import computed_once
-from slottrace.functions.times import dst_flag, is_valid_minute, parse_minute, to_utc
-from slottrace.operators.sightings import RunIndex, keyed_rows
+from slottrace.functions.times import dst_flag, is_valid_minute, parse_minute, to_local, to_utc
+from slottrace.operators.sightings import keyed_rows, pack, unpack, with_grab
 from slottrace.schemas import MASTER_SCHEMA, SERIES, SIGHTING, SLOT, header_name, require_columns
-from slottrace.workspace import fits_broadcast
 
 SCHEDULE_COLUMNS = [
     *SERIES,
@@ -31,14 +30,15 @@ def schedule(master: DataFrame) -> DataFrame:
     The result is ordered by center, test, appointment and grab. Duplicates are removed and ranges
     assigned while the rows are packed, which spares shuffling the full-size table.
     """
-    rows = keyed_rows(master, age_group="center_age_group")
-    index = RunIndex.of_master(master)
-    packed = index.pack(rows, [*SERIES, "age_group", "appointment_key"], on="grab_key")
-    packed = _with_appointment_times(packed)
-    if not fits_broadcast(index.size):
-        return index.unpack(packed).select(*SCHEDULE_COLUMNS).orderBy(*SIGHTING)
-    in_ranges = packed.repartitionByRange(*SLOT, "block")
-    return index.unpack(in_ranges).select(*SCHEDULE_COLUMNS).sortWithinPartitions(*SIGHTING)
+    rows = unpack(packed_schedule(master).repartitionByRange(*SLOT, "week"))
+    typed = rows.withColumn("grab_local", to_local("grab")).select(*SCHEDULE_COLUMNS)
+    return typed.sortWithinPartitions(*SIGHTING)
+
+
+def packed_schedule(master: DataFrame) -> DataFrame:
+    """The rows of :func:`schedule`, unordered and with each week's ``grabs`` in one row."""
+    rows = with_grab(keyed_rows(master, age_group="center_age_group"))
+    return _with_appointment_times(pack(rows, [*SERIES, "age_group", "appointment_key"]))
 
 
 def with_reasons(master: DataFrame) -> DataFrame:

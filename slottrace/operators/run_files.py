@@ -8,33 +8,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
 
 from slottrace.functions.columns import all_computed_once, computed_once, skip
 from slottrace.functions.text import (
-    empty_to_null,
-    parse_decimal,
-    parse_integer,
     size_label,
     split_fields,
     split_lines,
+    typed_field,
     unquote,
     written_fields,
 )
 from slottrace.functions.times import parse_stamp
 from slottrace.layout import APPOINTMENT_FILES, RUN_PREFIX, FileKind, in_run_folder
 from slottrace.schemas import require_columns
-from slottrace.workspace import spread
-
-_READERS = {StringType(): empty_to_null, LongType(): parse_integer, DoubleType(): parse_decimal}
 
 
 def _opened(files: DataFrame, kind: FileKind) -> DataFrame:
     """The files of ``kind`` with their ``header``, ``missing_columns`` and further ``lines``."""
     require_columns(files, ["file_path", "content"], "the run files")
     return (
-        spread(files, "file_path")
-        .where(kind.matches(F.col("file_path")))
+        files.where(kind.matches(F.col("file_path")))
         .select(
             "file_path",
             (F.col("content") == "").alias("is_empty"),
@@ -60,7 +53,7 @@ def records(files: DataFrame, kind: FileKind) -> DataFrame:
         for column, name in zip(kind.schema.names, kind.header)
     ]
     texts = [unquote(F.get("fields", F.col(column))).alias(column) for column in kind.schema.names]
-    values = [_READERS[f.dataType](F.col(f.name)).alias(f.name) for f in kind.schema]
+    values = [typed_field(F.col(field.name), field) for field in kind.schema]
     return (
         _opened(files, kind)
         .where(F.size("missing_columns") == 0)

@@ -1,12 +1,13 @@
 """Sightings in packed form, the starting point of every analysis of the master.
 
 Each run lists nearly the same slots as the run before, so the master is mostly repetition. Packing
-gives every run one bit in a block of 64 and ORs together the bits of the runs that saw a slot.
-That single aggregation removes duplicates, combines on the map side however hot a key is, and
-leaves up to 64 times fewer rows. Times are parsed and converted only afterwards.
+turns a slot's sightings in one week into one row, with the grabs as a sorted list. That single
+aggregation removes duplicates and combines on the map side however hot a key is. Appointments are
+parsed and converted only afterwards.
 
-With runs at 08:00, 09:00, 10:00 and 11:00, a slot that all but the 09:00 run saw becomes the one
-row ``seen = 0b1101``: it was booked by 09:00 and cancelled by 10:00.
+The week follows from the grab by arithmetic, and a list holds only the runs that saw its slot. So
+no table of runs is needed, and rows pack alike at whatever minutes the collectors start. A list
+has at most one entry per minute of a week.
 """
 
 from __future__ import annotations
@@ -14,16 +15,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slottrace.functions.columns import computed_once, whole_division
+from slottrace.functions.columns import computed_once
 from slottrace.functions.times import parse_minute, time_literal, to_local, to_utc
 from slottrace.schemas import SERIES, SIGHTING, SLOT, require_columns
-from slottrace.workspace import broadcast_if_small, materialize
-
-RUNS_PER_BLOCK = 64
-_BLOCK_NUMBERS_PER_MONTH = 2**32
+from slottrace.workspace import materialize
 
 _KEY_COLUMNS = {
     "id": "center_id",
@@ -33,11 +31,6 @@ _KEY_COLUMNS = {
 }
 
 
-def has_bit(word: Column, bit: Column) -> Column:
-    """Whether a 64-bit ``word`` of runs holds the run, or any of the runs, in ``bit``."""
-    return word.bitwiseAND(bit) != 0
-
-
 def keyed_rows(master: DataFrame, **more_columns: str) -> DataFrame:
     """The master's rows that name a center and a test, with both times still as written."""
     sources = {**_KEY_COLUMNS, **more_columns}
@@ -46,133 +39,104 @@ def keyed_rows(master: DataFrame, **more_columns: str) -> DataFrame:
     return rows.where("id IS NOT NULL AND test IS NOT NULL")
 
 
-@dataclass(frozen=True)
-class RunIndex:
-    """One row per run: its ``grab``, the wall time ``grab_local``, its ``block`` and its ``bit``.
+def with_grab(rows: DataFrame) -> DataFrame:
+    """Those :func:`keyed_rows` whose grab is valid, with its instant as ``grab``."""
+    return rows.withColumn("grab", computed_once(parse_minute("grab_key"))).dropna(subset="grab")
 
-    Blocks and bits ascend with time. Grabs are numbered within their month, so no task sorts more
-    than one month's minutes.
-    """
 
-    frame: DataFrame
-    size: int
+def with_appointment(rows: DataFrame) -> DataFrame:
+    """Those :func:`keyed_rows` whose appointment is valid, with its instant as ``appointment``."""
+    instant = computed_once(to_utc(parse_minute("appointment_key")))
+    return rows.withColumn("appointment", instant).where("appointment IS NOT NULL")
 
-    @classmethod
-    def of_master(cls, master: DataFrame) -> RunIndex:
-        """Index the master's valid grabs, keeping each as written in ``grab_key``."""
-        written = master.select(F.col("grab_timestamp").alias("grab_key")).distinct()
-        return cls._numbered(written.withColumn("grab", computed_once(parse_minute("grab_key"))))
 
-    @classmethod
-    def of_grabs(cls, rows: DataFrame) -> RunIndex:
-        """Index the instants in the column ``grab``."""
-        return cls._numbered(rows.select("grab").distinct())
+def week_of(grab: str) -> Column:
+    """The number of the seven days in which a grab lies, ascending with time."""
+    return F.floor(F.unix_date(F.col(grab).cast("date")) / 7).alias("week")
 
-    @classmethod
-    def _numbered(cls, grabs: DataFrame) -> RunIndex:
-        month = F.year("grab") * 12 + F.month("grab")
-        number = F.row_number().over(Window.partitionBy(month).orderBy("grab")) - 1
-        columns = {
-            "grab_local": to_local("grab"),
-            "block": month * _BLOCK_NUMBERS_PER_MONTH + whole_division(number, RUNS_PER_BLOCK),
-            "bit": F.call_function("shiftleft", F.lit(1).cast("long"), number % RUNS_PER_BLOCK),
-        }
-        index = materialize(grabs.where("grab IS NOT NULL").withColumns(columns))
-        return cls(index, index.count())
 
-    @property
-    def lookup(self) -> DataFrame:
-        """The index for use in a join: broadcast if its counted size allows, else shuffled."""
-        return broadcast_if_small(self.frame, self.size)
+def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` and ``week``, with its distinct ``grabs`` in order.
 
-    def earliest(self) -> Column:
-        """The first grab as a literal, so that filters on it reach the file readers."""
-        return time_literal(self.frame.select(F.min("grab")).first()[0])
+    ``first_grab`` and ``last_grab`` are aggregated apart, so that a plan which needs only those
+    builds no lists.
+    """
+    return rows.groupBy(*keys, week_of("grab")).agg(
+        F.sort_array(F.collect_set("grab")).alias("grabs"),
+        F.min("grab").alias("first_grab"),
+        F.max("grab").alias("last_grab"),
+    )
 
-    def by_period(self, period: Column) -> RunIndex:
-        """A coarser index for :meth:`unpack`: one ``bit`` mask for a block's runs of a period."""
-        masks = self.frame.groupBy("block", period).agg(F.bit_or("bit").alias("bit"))
-        return RunIndex(masks, self.size)
 
-    def pack(self, rows: DataFrame, keys: Sequence[str], on: str = "grab") -> DataFrame:
-        """One row per ``keys`` and block, with the runs that have it as the bits of ``seen``.
-
-        ``first_grab`` and ``last_grab`` are the outermost of those runs. Rows of runs that the
-        index doesn't know are left out.
-        """
-        return (
-            rows.join(self.lookup, on)
-            .groupBy(*keys, "block")
-            .agg(
-                F.bit_or("bit").alias("seen"),
-                F.min("grab").alias("first_grab"),
-                F.max("grab").alias("last_grab"),
-            )
-        )
-
-    def unpack(self, packed: DataFrame) -> DataFrame:
-        """Repeat each packed row for every run in its ``seen``, with the index's columns."""
-        return packed.join(self.lookup, "block").where(has_bit(F.col("seen"), F.col("bit")))
+def unpack(packed: DataFrame) -> DataFrame:
+    """Repeat each packed row for every ``grab`` in its list."""
+    return packed.withColumn("grab", F.explode("grabs"))
 
 
 @dataclass(frozen=True)
 class Sightings:
     """The distinct (``id``, ``test``, ``appointment``, ``grab``) of a collection, in UTC.
 
-    ``packed`` has one row per slot and block, see :meth:`RunIndex.pack`. Building an instance reads
-    the input and checkpoints the packed rows; all analyses of it then start from those.
+    ``packed`` has one row per slot and week, see :func:`pack`.
     """
 
     packed: DataFrame
-    index: RunIndex
 
     @classmethod
-    def from_master(cls, master: DataFrame) -> Sightings:
-        """From raw rows. Those without a center, a test and two valid times are left out."""
-        rows = keyed_rows(master)
-        index = RunIndex.of_master(master)
-        as_written = index.pack(rows, [*SERIES, "appointment_key"], on="grab_key")
-        instant = computed_once(to_utc(parse_minute("appointment_key")))
+    def scanned(cls, master: DataFrame) -> Sightings:
+        """From raw rows, read anew at every use: for analyses that look at them only once.
+
+        Rows without a center, a test and two valid times are left out.
+        """
+        as_written = pack(with_grab(keyed_rows(master)), [*SERIES, "appointment_key"])
         # A wall time that the spring change skips is the same instant as the hour after it, so
-        # two spellings can meet here. Keeping each block of a series together lets later sums over
-        # its runs finish on the map side.
-        packed = (
-            as_written.withColumn("appointment", instant)
-            .where("appointment IS NOT NULL")
-            .repartition(*SERIES, "block")
-            .groupBy(*SLOT, "block")
-            .agg(*merged_words())
+        # two spellings can meet here.
+        merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("grabs"))))
+        return cls(
+            with_appointment(as_written)
+            .groupBy(*SLOT, "week")
+            .agg(
+                merged.alias("grabs"),
+                F.min("first_grab").alias("first_grab"),
+                F.max("last_grab").alias("last_grab"),
+            )
         )
-        return cls(materialize(packed), index)
 
     @classmethod
-    def from_schedule(cls, schedule: DataFrame, index: RunIndex | None = None) -> Sightings:
-        """From typed rows, which may repeat. With ``index``, only from the runs that it holds."""
+    def from_master(cls, master: DataFrame) -> Sightings:
+        """From raw rows, read now and checkpointed for any number of analyses to start from."""
+        return cls.scanned(master).materialized()
+
+    @classmethod
+    def from_schedule(cls, schedule: DataFrame) -> Sightings:
+        """From typed rows, which may repeat; read now and checkpointed."""
         require_columns(schedule, SIGHTING, "the schedule")
-        index = index or RunIndex.of_grabs(schedule)
-        packed = index.pack(schedule.select(*SIGHTING).dropna(), SLOT)
-        return cls(materialize(packed.repartition(*SERIES, "block")), index)
+        return cls(pack(schedule.select(*SIGHTING).dropna(), SLOT)).materialized()
 
     @property
     def latest_grab(self) -> Column:
         """The latest grab over all centers and tests, as a scalar subquery."""
         return self.packed.select(F.max("last_grab")).scalar()
 
+    def earliest_grab(self) -> Column:
+        """The first grab as a literal, so that filters on it reach the file readers."""
+        return time_literal(self.packed.select(F.min("first_grab")).first()[0])
+
     def where(self, condition: Column) -> Sightings:
         """Keep the slots that meet ``condition``, as if the others had never been collected."""
-        return Sightings(self.packed.where(condition), self.index)
+        return Sightings(self.packed.where(condition))
 
     def past(self) -> Sightings:
         """Keep the slots whose time has come by the latest grab."""
         return self.where(F.col("appointment") <= self.latest_grab)
 
     def materialized(self) -> Sightings:
-        """The same sightings checkpointed anew, for a selection that many analyses will read."""
-        return Sightings(materialize(self.packed), self.index)
+        """The same sightings checkpointed, for many analyses to read."""
+        return Sightings(materialize(self.packed))
 
     def rows(self) -> DataFrame:
         """One row per sighting."""
-        return self.index.unpack(self.packed).select(*SIGHTING)
+        return unpack(self.packed).select(*SIGHTING)
 
     def series(self) -> DataFrame:
         """One row per center and test."""
@@ -186,20 +150,10 @@ class Sightings:
         )
 
     def runs(self) -> DataFrame:
-        """One row per series and run in which it showed any slot, with the index's columns."""
-        polled = self.packed.groupBy(*SERIES, "block").agg(F.bit_or("seen").alias("seen"))
-        return self.index.unpack(polled).select(*SERIES, "grab", "grab_local", "block", "bit")
+        """One row per series and run in which it showed any slot, with its wall time too."""
+        polled = self.rows().select(*SERIES, "grab").distinct()
+        return polled.withColumn("grab_local", to_local("grab"))
 
     def grabs(self) -> DataFrame:
         """One row per run in which any series showed a slot."""
-        polled = self.packed.groupBy("block").agg(F.bit_or("seen").alias("seen"))
-        return self.index.unpack(polled).select("grab")
-
-
-def merged_words() -> list[Column]:
-    """Aggregates that merge packed rows of the same block into one."""
-    return [
-        F.bit_or("seen").alias("seen"),
-        F.min("first_grab").alias("first_grab"),
-        F.max("last_grab").alias("last_grab"),
-    ]
+        return self.rows().select("grab").distinct()

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slottrace.functions.times import minutes_between
-from slottrace.operators.sightings import Sightings
+from slottrace.functions.times import local_date, minutes_between
+from slottrace.operators.sightings import Sightings, keyed_rows, with_appointment, with_grab
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -16,14 +16,16 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 2000
 
 
-def distinct_slots(sightings: Sightings) -> DataFrame:
-    """Estimate per test the different slots on offer on each London day, and over ``all`` days."""
-    day = F.col("grab_local").cast("date").cast("string").alias("period")
+def distinct_slots(master: DataFrame) -> DataFrame:
+    """Estimate per test the different slots on offer on each London day, and over ``all`` days.
+
+    A sketch ignores repeats, so it is fed straight from the scan and only sketches are shuffled.
+    """
     daily = (
-        sightings.index.by_period(day)
-        .unpack(sightings.packed.withColumn("slot", F.xxhash64("id", "appointment")))
-        .groupBy("test", "period")
-        .agg(F.hll_sketch_agg("slot", _REGISTER_BITS).alias("sketch"))
+        with_appointment(with_grab(keyed_rows(master)))
+        .groupBy("test", local_date("grab").alias("period"))
+        .agg(F.hll_sketch_agg(F.xxhash64("id", "appointment"), _REGISTER_BITS).alias("sketch"))
+        .withColumn("period", F.col("period").cast("string"))
     )
     return (
         daily.withColumn("period", F.explode(F.array("period", F.lit("all"))))

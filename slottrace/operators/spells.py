@@ -82,6 +82,18 @@ def final_status_of_spells(slot_spells: DataFrame) -> DataFrame:
     )
 
 
+def slot_summaries(slot_spells: DataFrame) -> DataFrame:
+    """Per slot: its number of statuses, the last of them, and its first event if it has one."""
+    event_grab = F.when(F.col("previous_grab").isNotNull(), F.col("first_grab"))
+    return slot_spells.groupBy(*SLOT).agg(
+        F.sum("grabs").alias("history_rows"),
+        F.max("last_grab").alias("last_grab"),
+        F.max_by("status", "last_grab").alias("final_status"),
+        F.min(event_grab).alias("first_event_grab"),
+        F.min_by(opening_action(), event_grab).alias("first_action"),
+    )
+
+
 def plotted_series(slot_spells: DataFrame) -> DataFrame:
     """What each spell adds to a ``series`` of each ``feature``: rows between two grabs."""
 

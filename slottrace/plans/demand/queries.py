@@ -32,7 +32,8 @@ def center_wait_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def whole_day_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
     """Days that lost all their open slots at once, as when a clinic closes."""
-    return availability.whole_day_withdrawals(load_sightings(spark, folder))
+    days = availability.whole_day_withdrawals(load_sightings(spark, folder))
+    return days.withColumn("returned", days["returned_at"].isNotNull()).drop("returned_at")
 
 
 def booking_speed(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,6 +101,6 @@ def center_pattern_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unusual_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Waves of bookings or cancellations at one center or across a town."""
+    """Waves of bookings, cancellations or closures at one center or across a town."""
     expected = waves.expected_activity(load_sightings(spark, folder))
     return waves.waves(expected, load_distances(spark, folder))

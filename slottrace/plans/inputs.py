@@ -11,6 +11,7 @@ from slottrace.operators.pages import PORTAL
 from slottrace.operators.sightings import Sightings
 from slottrace.sources import filesystem
 from slottrace.sources.tables import load_table, table_path
+from slottrace.workspace import spread
 
 
 def load_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,9 +30,14 @@ def load_sightings(spark: SparkSession, folder: str) -> Sightings:
     return Sightings.from_master(load_master(spark, folder))
 
 
+def scan_sightings(spark: SparkSession, folder: str) -> Sightings:
+    """The master's sightings without a checkpoint, for a query that reads them once."""
+    return Sightings.scanned(load_master(spark, folder))
+
+
 def load_run_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files in the collectors' folders."""
-    return load_table(spark, folder, "run_files")
+    return spread(load_table(spark, folder, "run_files"), "file_path")
 
 
 def load_crawl(spark: SparkSession, folder: str, portal: str = PORTAL) -> Crawl:

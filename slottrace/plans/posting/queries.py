@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from slottrace.jobs.figures import draw_histograms
 from slottrace.jobs.studies import posting_study
 from slottrace.operators import posting
-from slottrace.plans.inputs import load_master, load_sightings
-from slottrace.workspace import new_workspace
+from slottrace.plans.inputs import load_master, load_sightings, scan_sightings
+from slottrace.workspace import materialize, new_workspace
 
 
 def first_appearance(spark: SparkSession, folder: str) -> DataFrame:
     """When each slot first went online, and how many days ahead that was."""
-    return posting.first_appearances(load_sightings(spark, folder))
+    return posting.first_appearances(scan_sightings(spark, folder))
 
 
 def first_posting(spark: SparkSession, folder: str) -> DataFrame:
     """When each series first showed a slot of each UTC day."""
-    return posting.first_postings(load_sightings(spark, folder))
+    return posting.first_postings(scan_sightings(spark, folder))
 
 
 def posting_times_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def top_posting_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _peaked(spark: SparkSession, folder: str) -> DataFrame:
-    return posting.with_peaks(first_appearance(spark, folder))
+    return posting.with_peaks(materialize(first_appearance(spark, folder)))
 
 
 def center_posting_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def remaining_center_study(spark: SparkSession, folder: str) -> DataFrame:
 
 def center_posting_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' usual days ahead and usual hour for opening a new day."""
-    return posting.posting_rules(load_sightings(spark, folder))
+    return posting.posting_rules(scan_sightings(spark, folder))
 
 
 def posting_study_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slottrace.operators import centers, prepare, profile, sketches, timeline
-from slottrace.plans.inputs import load_master, load_sightings
+from slottrace.operators import availability, centers, prepare, profile, sketches, timeline
+from slottrace.operators.sightings import Sightings, unpack
+from slottrace.plans.inputs import load_master, load_sightings, scan_sightings
 from slottrace.schemas import SIGHTING
-from slottrace.sources.stored import StoredTable
 from slottrace.sources.tables import load_table
-from slottrace.workspace import new_workspace
+from slottrace.workspace import materialize
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,9 +19,8 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def schedule_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A column profile of the schedule, with its true numbers of centers, tests and runs."""
-    schedule = prepare.schedule(load_master(spark, folder)).select(*SIGHTING, "age_group")
-    stored = StoredTable(spark, new_workspace(spark, "schedule")).replace(schedule)
-    return profile.column_profile(stored)
+    packed = materialize(prepare.packed_schedule(load_master(spark, folder)))
+    return profile.column_profile(unpack(packed).select(*SIGHTING, "age_group"))
 
 
 def category_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +55,7 @@ def center_card_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def slots_per_center_test(spark: SparkSession, folder: str) -> DataFrame:
     """How many different slots each series offered, in all and in the past."""
-    return profile.slot_counts(load_sightings(spark, folder))
+    return profile.slot_counts(scan_sightings(spark, folder))
 
 
 def run_cadence(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,16 +63,22 @@ def run_cadence(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.run_cadence(load_sightings(spark, folder))
 
 
+def partial_run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of the spring collection that recorded only part of a series' open slots."""
+    master = load_table(spark, folder, "spring_appointments")
+    return availability.partial_runs(Sightings.from_master(master))
+
+
 def calendar_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled axes over the appointments and over the runs, at three spacings."""
-    return timeline.collection_ticks(load_sightings(spark, folder))
+    return timeline.collection_ticks(scan_sightings(spark, folder))
 
 
 def approx_distinct_slots(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of the different slots on offer per test, by day and in all."""
-    return sketches.distinct_slots(load_sightings(spark, folder))
+    return sketches.distinct_slots(load_master(spark, folder))
 
 
 def approx_lead_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate per test of how far ahead the open slots lie, at three percentiles."""
-    return sketches.lead_quantiles(load_sightings(spark, folder))
+    return sketches.lead_quantiles(scan_sightings(spark, folder))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slottrace.jobs.figures import draw_booking_figures, draw_closeup
 from slottrace.jobs.reconstruction import reconstruct, settle_run_files
-from slottrace.jobs.studies import booking_history_study
+from slottrace.jobs.studies import booking_history_study, series_study
 from slottrace.operators import bookings, history, occupancy, spells, timeline
 from slottrace.plans.inputs import load_dataset, load_master, load_run_files, load_sightings
 from slottrace.schemas import SLOT
@@ -94,7 +94,15 @@ def center_closeup(
     test: str | None = None,
 ) -> DataFrame:
     """Statuses and events of one day's slots at one series, by default that day's busiest."""
-    return history.closeup(load_sightings(spark, folder), day, center, test)
+    return history.closeup(load_master(spark, folder), day, center, test)
+
+
+def center_test_study(
+    spark: SparkSession, folder: str, center: int | None = None, test: str | None = None
+) -> DataFrame:
+    """One series over all days, by default the busiest: each past slot's end and first event."""
+    output = new_workspace(spark, "series-study")
+    return series_study(load_master(spark, folder), output, center, test)
 
 
 def reconstruct_bookings(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slottrace.jobs.scrape import scrape_appointments, scrape_centers
+from slottrace.jobs.scrape import pages_to_activity, scrape_appointments, scrape_centers
 from slottrace.operators import crawl, pages
 from slottrace.plans.inputs import load_crawl
 from slottrace.sources.tables import load_table
@@ -21,6 +21,11 @@ def scrape_run_centers(spark: SparkSession, folder: str) -> DataFrame:
     return scrape_centers(load_table(spark, folder, "listing_pages"), new_workspace(spark, "runs"))
 
 
+def bookings_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Go from the pages through run folders and a master to the events of all slots."""
+    return pages_to_activity(load_crawl(spark, folder), new_workspace(spark, "page-activity"))
+
+
 def extract_test_links(spark: SparkSession, folder: str) -> DataFrame:
     """The tests that each center page offers, with the links to their slots."""
     return pages.page_links(load_table(spark, folder, "center_pages"))

@@ -31,11 +31,11 @@ def _replay(spark: SparkSession, folder: str, store: Store, quarantine: bool = F
 def stream_run_files(spark: SparkSession, folder: str) -> DataFrame:
     """The master that results from appending each run file as it lands."""
     output = new_workspace(spark, "master-stream")
-    runs = f"{output}/runs"
+    watch = streams.watch_appointment_files(spark, f"{output}/runs", output)
     replay_run_files(
         load_run_files(spark, folder),
-        runs,
-        lambda: streams.append_to_master(streams.watch_appointment_files(spark, runs), output),
+        watch.folder,
+        lambda: streams.append_to_master(watch.stream(), output),
     )
     return streams.growing_master(spark, output).read()
 

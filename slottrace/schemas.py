@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -48,7 +48,12 @@ class MissingColumnsError(ValueError):
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
     """Refuse ``frame`` unless it has all ``names``. Looks at the schema only; runs no job."""
-    missing = [name for name in names if name not in frame.columns]
+    require_names(frame.columns, names, what)
+
+
+def require_names(present: Container[str], names: Iterable[str], what: str) -> None:
+    """Refuse an input with the columns ``present`` unless all ``names`` are among them."""
+    missing = [name for name in names if name not in present]
     if missing:
         raise MissingColumnsError(f"required columns are missing from {what}: {', '.join(missing)}")
 

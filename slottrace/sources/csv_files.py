@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from slottrace.functions.text import SEPARATOR
-from slottrace.schemas import CENTER_SCHEMA, MASTER_SCHEMA, header_name, require_columns
+from slottrace.functions.columns import all_computed_once, computed_once
+from slottrace.functions.text import SEPARATOR, typed_field, unquote, written_fields
+from slottrace.schemas import (
+    CENTER_SCHEMA,
+    MASTER_SCHEMA,
+    header_name,
+    require_columns,
+    require_names,
+)
 from slottrace.sources import filesystem
 from slottrace.sources.stored import Commit, StoredTable
 
@@ -24,21 +33,42 @@ CSV_OPTIONS = {
 # A stored file is read by one task, since values may hold line ends. This keeps it near 64 MB.
 _ROWS_PER_FILE = 1_000_000
 
+# With a separator that no text holds, Spark's reader gives whole lines and still checks and drops
+# the header of each file.
+_NO_SEPARATOR = "\x1f\x1e\x1d\x1c"
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the columns of ``schema`` by their header names from a CSV file or folder.
 
-    Column order, an unnamed index column and extra columns don't matter. A missing column is
-    refused, and so is a folder whose files have different headers.
+class ForeignCsv:
+    """A CSV file or folder from elsewhere, read as strictly as run files are: a record is one line.
+
+    The columns of ``schema`` go by their header names, so column order, an unnamed index column and
+    extra columns don't matter. A missing column is refused, and so is a folder whose files have
+    different headers.
     """
-    reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False)
-    wanted = {header_name(field.name): field for field in schema}
-    untyped = reader.csv(filesystem.literal(path))
-    require_columns(untyped, wanted, path)
-    typed = [
-        untyped[name].try_cast(field.dataType).alias(field.name) for name, field in wanted.items()
-    ]
-    return untyped.select(*typed)
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = MASTER_SCHEMA) -> None:
+        whole_lines = CSV_OPTIONS | {"sep": _NO_SEPARATOR, "quote": "", "enforceSchema": False}
+        lines = spark.read.options(**whole_lines).csv(filesystem.literal(path))
+        self.schema = schema
+        self.header = next(csv.reader(lines.columns, delimiter=SEPARATOR), [])
+        require_names(self.header, map(header_name, schema.names), path)
+        fields = computed_once(written_fields(F.col("line")))
+        self.lines = lines.toDF("line").withColumn("fields", fields)
+
+    def records(self) -> DataFrame:
+        """The typed rows. Empty fields and unreadable numbers are null."""
+        texts = [
+            unquote(F.col("fields")[self.header.index(header_name(name))]).alias(name)
+            for name in self.schema.names
+        ]
+        values = [typed_field(F.col(field.name), field) for field in self.schema]
+        whole = self.lines.where(F.size("fields") == len(self.header))
+        return whole.select(*texts).select(all_computed_once(*values))
+
+    def ragged_lines(self) -> DataFrame:
+        """Each ``line`` that :meth:`records` leaves out for its number of fields."""
+        ragged = self.lines.where(F.size("fields") != len(self.header))
+        return ragged.select("line", F.lit("ragged_line").alias("reason"))
 
 
 class CsvTable(StoredTable):
@@ -72,7 +102,7 @@ def _read_any(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         table = spark.read.parquet(filesystem.literal(path))
     elif not (commits := StoredTable(spark, path).commits()):
-        table = read_csv(spark, path, schema)
+        table = ForeignCsv(spark, path, schema).records()
     elif filesystem.find(spark, commits[-1].path, "*.csv"):
         table = CsvTable(spark, path, schema).read()
     else:

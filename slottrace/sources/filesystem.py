@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -24,6 +25,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address under which PyArrow, on an executor, finds ``path``."""
+    return quote(re.sub(r"\As3a:", "s3:", qualified(spark, path)), safe=":/@")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path`` unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)

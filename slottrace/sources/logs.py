@@ -12,10 +12,13 @@ from slottrace.sources import filesystem
 _OPTIONS = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
-def append_to_log(lines: DataFrame, log: str) -> None:
-    """Add a few ``lines`` to the log at ``log``. Several jobs may do so at the same time."""
+def append_to_log(lines: DataFrame, log: str, one_file: bool = True) -> None:
+    """Add ``lines`` to the log at ``log``: a few in ``one_file``, or many from all their tasks.
+
+    Several jobs may do so at the same time.
+    """
     entry = f"entry-{utc_now().strftime(STAMP_FORMAT)}-{uuid.uuid4().hex[:12]}"
-    lines.repartition(1).write.options(**_OPTIONS).csv(f"{log}/{entry}")
+    (lines.repartition(1) if one_file else lines).write.options(**_OPTIONS).csv(f"{log}/{entry}")
 
 
 def read_log(spark: SparkSession, log: str) -> DataFrame:

@@ -1,152 +1,82 @@
-"""Reading, watching and writing run folders on disk."""
+"""Reading and watching run folders on disk."""
 
 from __future__ import annotations
 
-from posixpath import relpath
-from urllib.parse import quote, unquote, urlsplit
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slottrace.functions.text import SEPARATOR, join_fields
-from slottrace.functions.times import format_stamp
-from slottrace.layout import RUN_PREFIX, FileKind
+from slottrace.layout import PARTS_SUFFIX, RUN_PREFIX, FileKind
 from slottrace.sources import filesystem
-from slottrace.sources.text_files import write_text_files
-from slottrace.workspace import broadcast_if_small, materialize
-
-# A larger run is split into several files, which are written and later read in parallel.
-ROWS_PER_FILE = 250_000
+from slottrace.sources.folder_listing import list_files, with_content
 
-# By default a file stream ignores files that are a week older than its newest.
-ANY_FILE_AGE = "36500d"
+# A stream works off a backlog in batches of about this size.
+BYTES_PER_BATCH = 8 * 2**30
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_RUN_FILE = "file_path string, modified_at timestamp, content string"
+_COLUMNS = ["file_path", "modified_at", "content"]
 
 
-def read_run_folders(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """One row per non-empty file below ``folder`` whose name matches the glob ``names``.
-
-    Columns: ``file_path`` relative to ``folder``, ``modified_at`` and ``content``. A ``.parquet``
-    location is taken to be such a table already.
-    """
-    if _is_table(folder):
-        return spark.read.parquet(filesystem.literal(folder))
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
-    return _as_run_files(reader.load(filesystem.literal(folder), "binaryFile"), folder)
-
-
-def with_empty_files(files: DataFrame, folder: str) -> DataFrame:
-    """Add to :func:`read_run_folders` the files of size 0, which Spark lists but never reads."""
-    if _is_table(folder):
-        return files
-    root = urlsplit(quote(filesystem.qualified(files.sparkSession, folder), safe=":/@")).path
-    paths = (relpath(unquote(urlsplit(uri).path), unquote(root)) for uri in files.inputFiles())
-    listed = files.sparkSession.createDataFrame([(path,) for path in paths], "file_path string")
-    empty = listed.join(files.select("file_path"), "file_path", "anti")
-    return files.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
-
-
-def watch_run_folders(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """:func:`read_run_folders` as a stream, which takes each file once however old it is."""
-    reader = spark.readStream.options(
-        recursiveFileLookup=True, pathGlobFilter=names, maxFileAge=ANY_FILE_AGE
-    )
-    files = reader.load(filesystem.literal(folder), "binaryFile", _BINARY_FILE)
-    return _as_run_files(files, folder)
+def stream_options() -> dict[str, object]:
+    """How a file stream takes every file, however deep and old, in batches of bounded size."""
+    return {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": BYTES_PER_BATCH}
 
 
-def _is_table(folder: str) -> bool:
-    return folder.rstrip("/").endswith(".parquet")
+def list_run_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below ``folder`` without their content, each with its ``file_path``.
 
-
-def _as_run_files(files: DataFrame, folder: str) -> DataFrame:
-    prefix = filesystem.qualified(files.sparkSession, folder).rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
+    That is its ``location``, except that the parts of a split run count as files of its folder.
+    """
+    parts_folder = rf"((?:\A|/){RUN_PREFIX}[^/]*/)[^/]*\Q{PARTS_SUFFIX}\E/"
+    files = list_files(spark, folder, RUN_PREFIX)
+    return files.withColumn("file_path", F.regexp_replace("location", parts_folder, "$1"))
 
 
-def with_run_stamp(rows: DataFrame) -> DataFrame:
-    """Add ``run``: each row's ``run_time`` as it stands in the name of its run folder."""
-    return rows.withColumn("run", format_stamp("run_time"))
+def read_run_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file below ``folder``: its relative ``file_path``, ``modified_at`` and
+    ``content``. A ``.parquet`` location is taken to be such a table already."""
+    if folder.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(filesystem.literal(folder))
+    return with_content(list_run_files(spark, folder), folder).select(*_COLUMNS)
 
 
-class RunFolderWriter:
-    """Writes one kind of file into the run folders below ``folder``, one folder per run time.
+class RunFolderWatch:
+    """The files of one ``kind`` that land below ``folder``, for a stream that writes to ``output``.
 
-    A run's main file, such as ``appointments-<time>.csv``, is written last and marks the run as
-    finished. Finished runs are never touched, whoever wrote them; a restart writes the others anew.
+    Spark's file stream overlooks empty files and names that begin with ``_`` or ``.``. A sweep
+    copies those into a table in ``output``, which the stream reads as a second source.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, kind: FileKind, rows_per_file: int = ROWS_PER_FILE
-    ) -> None:
-        self.folder, self.kind, self.rows_per_file = folder, kind, rows_per_file
-        self._present = None
-        if filesystem.exists(spark, folder):
-            paths = materialize(read_run_folders(spark, folder, kind.glob).select("file_path"))
-            self._present = broadcast_if_small(paths, paths.count())
-
-    def unfinished(self, rows: DataFrame) -> DataFrame:
-        """Those ``rows`` whose ``run_time`` was not finished when this writer was made."""
-        if self._present is None:
-            return rows
-        is_finished = self._path(F.lit(".csv")) == F.col("file_path")
-        return with_run_stamp(rows).join(self._present, is_finished, "anti").select(*rows.columns)
-
-    def write(self, rows: DataFrame, runs: DataFrame, notes: DataFrame) -> int:
-        """Write the ``rows`` and log ``note`` lines of the unfinished ``runs``; count those runs.
-
-        All three come from :func:`with_run_stamp`. A run without rows gets a header-only file.
-        ``rows`` must come in the same order whenever they are read, as from a checkpoint.
-        """
-        sizes = materialize(
-            self.unfinished(runs)
-            .select("run")
-            .distinct()
-            .join(rows.groupBy("run").agg(F.count("*").alias("rows")), "run", "left")
-            .fillna(0, ["rows"])
-            .withColumn("parts", F.greatest(F.ceil(F.col("rows") / self.rows_per_file), F.lit(1)))
-        )
-        run_count, any_split = sizes.selectExpr("count(*)", "bool_or(parts > 1)").first()
-        data = self._data_pieces(rows, sizes, run_count)
-        write_text_files(self._log_pieces(notes, sizes), self.folder)
-        if any_split:
-            write_text_files(data.where("part > 1"), self.folder)
-        write_text_files(data.where("part = 1"), self.folder)
-        return run_count
-
-    def _data_pieces(self, rows: DataFrame, sizes: DataFrame, run_count: int) -> DataFrame:
-        headers = sizes.select(
-            "run",
-            F.explode(F.sequence(F.lit(1).cast("long"), "parts")).alias("part"),
-            F.lit(-1).alias("position"),
-            _line(F.lit(SEPARATOR.join(self.kind.header))),
-        )
-        body = (
-            rows.withColumn("position", F.monotonically_increasing_id())
-            .join(broadcast_if_small(sizes, run_count), "run")
-            .withColumn("part", F.pmod(F.xxhash64("position"), "parts") + 1)
-            .select("run", "part", "position", _line(join_fields(*self.kind.schema.names)))
+    def __init__(self, spark: SparkSession, folder: str, kind: FileKind, output: str) -> None:
+        self.spark, self.folder, self.kind = spark, folder, kind
+        self.copies = f"{output}/overlooked_files"
+
+    def stream(self) -> DataFrame:
+        """Sweep, and give :func:`read_run_folders` as a stream that takes each file once."""
+        self.sweep()
+        prefix = filesystem.qualified(self.spark, self.folder).rstrip("/") + "/"
+        landed = self.spark.readStream.options(**stream_options(), pathGlobFilter=self.kind.glob)
+        copied = self.spark.readStream.options(**stream_options()).schema(_RUN_FILE)
+        return (
+            landed.load(filesystem.literal(self.folder), "binaryFile", _BINARY_FILE)
+            .select(
+                F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+                F.col("modificationTime").alias("modified_at"),
+                F.col("content").cast("string"),
+            )
+            .union(copied.parquet(filesystem.literal(self.copies)))
         )
-        ending = F.when(F.col("part") == 1, ".csv").otherwise(F.expr("concat('-', part, '.csv')"))
-        return headers.unionByName(body).withColumn("file_path", self._path(ending))
-
-    def _log_pieces(self, notes: DataFrame, sizes: DataFrame) -> DataFrame:
-        summary = F.format_string(f"INFO %d {self.kind.name} in %d file(s)", "rows", "parts")
-        entries = notes.join(sizes, "run", "semi").select("run", "note")
-        return entries.union(sizes.select("run", summary)).select(
-            self._path(F.lit(".log")).alias("file_path"),
-            F.col("note").alias("position"),
-            _line(F.col("note")),
-        )
-
-    def _path(self, ending: Column) -> Column:
-        return F.concat(F.lit(RUN_PREFIX), "run", F.lit(f"/{self.kind.name}-"), "run", ending)
 
-
-def _line(text: Column) -> Column:
-    return F.concat(text, F.lit("\n")).alias("text")
+    def sweep(self) -> None:
+        """Copy the overlooked files that have landed since the last sweep."""
+        hidden = F.col("location").rlike(r"(?:\A|/)(?:\.|_[^/=]*(?:/|\z))")
+        files = list_run_files(self.spark, self.folder).where(
+            self.kind.matches(F.col("file_path"))
+            & (hidden | (F.col("bytes") == 0) | (F.col("location") != F.col("file_path")))
+        )
+        if filesystem.exists(self.spark, self.copies):
+            copied = self.spark.read.schema(_RUN_FILE).parquet(filesystem.literal(self.copies))
+            files = files.join(copied.select("file_path"), "file_path", "anti")
+            if files.isEmpty():
+                return
+        with_content(files, self.folder).select(*_COLUMNS).write.parquet(self.copies, "append")

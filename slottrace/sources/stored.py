@@ -3,6 +3,10 @@
 Every write goes to a new, numbered *commit* folder, which counts only once Spark has put its
 ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a DataFrame read earlier keeps
 showing the table as it was then. A table has one writer at a time.
+
+Once many commits have piled up, the small recent ones are merged into one. An older commit is
+rewritten only when those after it have grown to its own size, so upkeep stays in proportion to what
+is added.
 """
 
 from __future__ import annotations
@@ -20,25 +24,26 @@ from pyspark.sql.types import ArrayType, StructType
 from slottrace.sources import filesystem
 from slottrace.workspace import side_by_side
 
-# A full commit holds the whole table; a part adds to the commits before it.
-FULL, PART = "full", "part"
 COMPACT_AFTER = 32
 
-_FINISHED_COMMIT = re.compile(rf"(.*/commit=(\d+)-({FULL}|{PART})-\w+)/_SUCCESS")
+# A full commit holds the whole table, a part adds to the commits before it, and a merged one
+# stands for all commits from an earlier number on.
+_FINISHED_COMMIT = re.compile(r"(.*/commit=(\d+)-(?:(full)|part|from(\d+))-\w+)/_SUCCESS")
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One finished write, which stands for the commits from ``first`` to its own ``number``."""
 
     number: int
-    kind: str
+    first: int
     path: str
 
 
 class StoredTable:
     """A Parquet table that can be replaced or appended to.
 
-    With a ``schema`` (in DDL) it can be read, as empty, before its first write.
+    With a ``schema`` (in DDL) it can be read, as empty, before its first write. ``condense``
+    may shrink the rows of commits that are being merged.
     """
 
     def __init__(
@@ -47,24 +52,29 @@ class StoredTable:
         path: str,
         schema: str | None = None,
         partition_by: Sequence[str] = (),
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema and StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
+        self.condense = condense
         self._schema_is_fixed = schema is not None
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
         markers = filesystem.find(self.spark, self.path, "commit=*/_SUCCESS")
         matches = filter(None, map(_FINISHED_COMMIT.fullmatch, markers))
-        return [Commit(int(match[2]), match[3], match[1]) for match in matches]
+        commits = (Commit(int(m[2]), 0 if m[3] else int(m[4] or m[2]), m[1]) for m in matches)
+        return sorted(commits, key=lambda commit: (commit.number, -commit.first))
 
     def live_commits(self) -> list[Commit]:
-        """The commits that make up the table now: the last full one and all after it."""
-        commits = self.commits()
-        fulls = [place for place, commit in enumerate(commits) if commit.kind == FULL]
-        return commits[max(fulls, default=0) :]
+        """The commits that make up the table now: those for which no later one stands."""
+        live: list[Commit] = []
+        for commit in reversed(self.commits()):
+            if not live or commit.number < live[-1].first:
+                live.append(commit)
+        return live[::-1]
 
     def next_number(self) -> int:
         """The number that the next commit gets; 0 for a table that was never written."""
@@ -72,17 +82,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read from it."""
-        self._commit(rows, FULL, number)
+        self._commit(rows, "full", number)
         return self.read()
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add ``rows``. A ``number`` that is already committed marks a repeat, which is skipped."""
-        self._commit(rows, PART, number)
-
-    def compact(self, condense: Callable[[DataFrame], DataFrame]) -> None:
-        """Once many commits have piled up, write ``condense(rows)`` as one, to keep reads short."""
-        if len(self.live_commits()) > COMPACT_AFTER:
-            self.replace(condense(self.read()))
+        self._commit(rows, "part", number)
 
     def read(self, since: int = 0) -> DataFrame:
         """The table, or with ``since`` only what the commits from that number on hold."""
@@ -100,9 +105,29 @@ class StoredTable:
         if not self._schema_is_fixed:
             self.schema = rows.schema
         if number >= following:
-            folder = f"{self.path}/commit={number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-            writer = self._writer(rows)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
+            if kind == "part":
+                self._compact()
+            self._write(rows, f"{number:010d}-{kind}")
+
+    def _compact(self) -> None:
+        older = self.live_commits()
+        if len(older) < max(COMPACT_AFTER, 2):
+            return
+        recent, size = [], 0
+        while older:
+            next_size = filesystem.size_in_bytes(self.spark, older[-1].path)
+            if len(older) <= COMPACT_AFTER // 2 and len(recent) > 1 and next_size > size:
+                break
+            recent.insert(0, older.pop())
+            size += next_size
+        self._write(self._merged(recent), f"{recent[-1].number:010d}-from{recent[0].first}")
+
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        return self.condense(self._load(commits))
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(f"{self.path}/commit={name}-{uuid.uuid4().hex[:12]}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet").partitionBy(*self.partition_by)
@@ -155,11 +180,14 @@ class KeyedTable(StoredTable):
 
     def _change(self, versions: DataFrame) -> None:
         self.append(versions.select(*self.schema.names, "deleted"))
-        self.compact(lambda rows: rows.withColumn("deleted", F.lit(False)))
 
-    def _load(self, commits: Sequence[Commit]) -> DataFrame:
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        """Each key's latest version. Deletions stay, since older commits may hold their keys."""
         versions = self._scan(commits, StructType(list(self.schema)).add("deleted", "boolean"))
         if len(commits) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
             versions = versions.withColumn("age", age).where("age = 1")
-        return versions.where("NOT deleted").select(*self.schema.names)
+        return versions.select(*self.schema.names, "deleted")
+
+    def _load(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._merged(commits).where("NOT deleted").drop("deleted")

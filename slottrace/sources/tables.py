@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slottrace.session import apply_parallelism_defaults
-
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in ``folder``."""
@@ -14,5 +12,4 @@ def table_path(folder: str, name: str) -> str:
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table ``name`` from ``folder``."""
-    apply_parallelism_defaults(spark)
     return spark.read.parquet(table_path(folder, name))

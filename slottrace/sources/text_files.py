@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -18,6 +16,8 @@ from pyspark.sql import functions as F
 from slottrace.sources import filesystem
 from slottrace.workspace import materialize
 
+DRAFT_PREFIX = ".draft-"
+
 
 def write_text_files(pieces: DataFrame, folder: str) -> DataFrame:
     """Write each ``file_path`` below ``folder`` as its pieces' ``text`` in order of ``position``.
@@ -25,8 +25,7 @@ def write_text_files(pieces: DataFrame, folder: str) -> DataFrame:
     The executors stream the pieces into a hidden draft and then rename it, so a file appears whole
     or not at all, and a repeated task does no harm. Returns each ``file_path`` with its ``bytes``.
     """
-    address = filesystem.qualified(pieces.sparkSession, folder)
-    uri = quote(re.sub(r"\As3a:", "s3:", address), safe=":/@")
+    uri = filesystem.arrow_uri(pieces.sparkSession, folder)
 
     # Both helpers are nested so that they travel with the task: executors need no copy of this
     # package.
@@ -45,7 +44,7 @@ def write_text_files(pieces: DataFrame, folder: str) -> DataFrame:
             if ".." in path.split("/"):
                 raise ValueError(f"{path!r} leads out of the output folder")
             parent, name = f"{root}/{path}".rsplit("/", 1)
-            draft, size, is_whole = f"{parent}/.draft-{uuid4().hex}", 0, False
+            draft, size, is_whole = f"{parent}/{DRAFT_PREFIX}{uuid4().hex}", 0, False
             system.create_dir(parent)
             with system.open_output_stream(draft, compression=None) as stream:
                 for _, text, is_whole in parts:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slottrace.operators.bookings import ACTIVITY_COLUMNS, activity, last_listings, settle
-from slottrace.operators.sightings import RunIndex, Sightings
+from slottrace.operators.sightings import Sightings
 from slottrace.schemas import AVAILABLE, SERIES, SIGHTING, SLOT, SLOT_TYPES
 from slottrace.sources.stored import KeyedTable, StoredTable
 from slottrace.stores.schedule import RunLog, ScheduleStore
-from slottrace.workspace import materialize, side_by_side
+from slottrace.workspace import for_join, materialize, side_by_side
 
 _RUN = [*SERIES, "grab"]
 
@@ -52,10 +52,12 @@ class ActivityStore:
             side_by_side(self.spark, *storing, lambda: self.table.upsert(all_events))
 
     def _correct_around(self, incoming: Sightings) -> None:
-        start = incoming.index.earliest()
+        start = incoming.earliest_grab()
         steps = materialize(_steps_around(incoming.runs(), self.runs.since(start)))
-        index = RunIndex.of_grabs(steps.selectExpr("explode(array(previous_grab, grab)) AS grab"))
-        nearby = Sightings.from_schedule(self.schedule.on_days_of(index), index)
+        ends = F.explode(F.array("previous_grab", "grab")).alias("grab")
+        runs = steps.select(*SERIES, ends).dropna().distinct()
+        same_days = self.schedule.on_days_of(runs)
+        nearby = Sightings.from_schedule(same_days.join(for_join(runs), _RUN, "semi"))
         self.table.reconcile(
             stored=self.table.read().where(F.col("grab") >= start).join(steps, _RUN, "semi"),
             wanted=activity(nearby, past_only=False).join(steps, _RUN, "semi"),
@@ -99,7 +101,10 @@ class UnusedSlotStore:
         self.spark, self.folder = spark, folder
         self.runs = RunLog(spark, folder)
         self.listings = StoredTable(
-            spark, f"{folder}/last_listings", f"{SLOT_TYPES}, last_listed timestamp_ntz"
+            spark,
+            f"{folder}/last_listings",
+            f"{SLOT_TYPES}, last_listed timestamp_ntz",
+            condense=_latest_listings,
         )
         self.table = KeyedTable(
             spark, f"{folder}/unused_slots", f"{SLOT_TYPES}, last_grab timestamp_ntz", SLOT
@@ -115,7 +120,6 @@ class UnusedSlotStore:
         side_by_side(
             self.spark, lambda: self.runs.add(incoming), lambda: self.listings.append(listed)
         )
-        self.listings.compact(_latest_listings)
         start, end = self.runs.span_unsettled_by(incoming)
         unsettled = F.col("appointment").between(start, end)
         listings = _latest_listings(self.listings.read().where(unsettled))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +11,13 @@ from pyspark.sql import functions as F
 
 from slottrace.operators.availability import next_slot, open_slot_windows, window_start
 from slottrace.operators.centers import center_names
-from slottrace.operators.sightings import RunIndex, Sightings
+from slottrace.operators.sightings import Sightings
 from slottrace.schemas import SERIES, SLOT, SLOT_TYPES
 from slottrace.sources.stored import KeyedTable, StoredTable
 from slottrace.stores.schedule import ScheduleStore
+from slottrace.workspace import for_join, materialize
+
+NAMES_KEPT_SECONDS = 3600
 
 
 class OpenWindowStore:
@@ -41,23 +46,24 @@ class OpenWindowStore:
         self.table.upsert(open_slot_windows(whole_windows))
 
     def _in_windows_of(self, incoming: Sightings) -> Sightings:
-        same_days = self.schedule.on_days_of(incoming.index)
-        grabs = same_days.select("grab").distinct().select("grab", window_start())
-        touched = grabs.join(incoming.index.frame.select(window_start()), "window_start", "semi")
-        return Sightings.from_schedule(same_days, RunIndex.of_grabs(touched))
+        same_days = self.schedule.on_days_of(incoming.rows()).select("*", window_start())
+        touched = for_join(incoming.grabs().select(window_start()).distinct())
+        return Sightings.from_schedule(same_days.join(touched, "window_start", "semi"))
 
 
 class NextSlotBoard:
     """The next available slot of every series as of its latest run, with the center's name.
 
-    Only each series' latest listing is kept. ``load_cards`` is called at every update, so that
-    renamed centers show up without a restart.
+    Only each series' latest listing is kept. The names are taken from ``load_cards`` once an hour,
+    so that renamed centers show up without a restart and no batch pays for all cards.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, load_cards: Callable[[], DataFrame]
     ) -> None:
         self.folder, self.load_cards = folder, load_cards
+        self._names: DataFrame | None = None
+        self._names_expire = -math.inf
         self.listing = StoredTable(
             spark, f"{folder}/latest_listing", f"{SLOT_TYPES}, as_of timestamp_ntz"
         )
@@ -83,6 +89,12 @@ class NextSlotBoard:
             self.listing.replace(current.distinct())
             .groupBy(*SERIES, "as_of")
             .agg(*next_slot("as_of"))
-            .join(center_names(self.load_cards()), "id", "left")
+            .join(self._center_names(), "id", "left")
         )
         self.table.reconcile(stored=self.read(), wanted=board)
+
+    def _center_names(self) -> DataFrame:
+        if time.monotonic() >= self._names_expire:
+            self._names = materialize(center_names(self.load_cards()))
+            self._names_expire = time.monotonic() + NAMES_KEPT_SECONDS
+        return self._names

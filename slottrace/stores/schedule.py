@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slottrace.functions.times import time_literal, to_local
-from slottrace.operators.sightings import RunIndex, Sightings
+from slottrace.operators.sightings import Sightings, pack, unpack
 from slottrace.schemas import SERIES, SIGHTING, SLOT, SLOT_TYPES
 from slottrace.sources.stored import StoredTable
+from slottrace.workspace import for_join
 
 
 def _grab_date() -> Column:
@@ -31,26 +32,22 @@ class ScheduleStore:
         """All sightings, or those that the commits from number ``since`` on have added."""
         return self.table.read(since).select(*SIGHTING, "appointment_local")
 
-    def on_days_of(self, index: RunIndex) -> DataFrame:
-        """The stored sightings of the days on which the runs of ``index`` lie."""
-        days = [row.grab_date for row in index.frame.select(_grab_date()).distinct().collect()]
+    def on_days_of(self, runs: DataFrame) -> DataFrame:
+        """The stored sightings of the days on which any ``grab`` of ``runs`` lies."""
+        days = [row.grab_date for row in runs.select(_grab_date()).distinct().collect()]
         return self.table.read().where(F.col("grab_date").isin(days)).select(*SIGHTING)
 
     def add(self, incoming: Sightings) -> None:
         """Append the sightings that are not stored yet. They are compared in packed form."""
-        index, new = incoming.index, incoming.packed.select(*SLOT, "block", "seen")
+        new = incoming.packed.select(*SLOT, "week", "grabs")
         if self.table.commits():
-            known = index.pack(self.on_days_of(index), SLOT).withColumnRenamed("seen", "known")
-            new = new.join(known, [*SLOT, "block"], "left").selectExpr(
-                *SLOT, "block", "seen & ~coalesce(known, 0) AS seen"
-            )
-        per_day = (
-            index.by_period(_grab_date())
-            .unpack(new.withColumn("appointment_local", to_local("appointment")))
-            .selectExpr(*SLOT, "appointment_local", "grab_date", "block", "seen & bit AS seen")
-            .repartitionByRange("grab_date", *SLOT)
-        )
-        self.table.append(index.unpack(per_day).select(*self.table.schema.names))
+            stored = pack(self.on_days_of(incoming.rows()), SLOT)
+            known = stored.select(*SLOT, "week", F.col("grabs").alias("known"))
+            unknown = F.coalesce(F.array_except("grabs", "known"), "grabs")
+            new = new.join(known.hint("merge"), [*SLOT, "week"], "left").withColumn("grabs", unknown)
+        in_ranges = new.select(*SLOT, "week", "grabs").repartitionByRange("week", *SLOT)
+        rows = unpack(in_ranges.withColumn("appointment_local", to_local("appointment")))
+        self.table.append(rows.select(*SIGHTING, "appointment_local", _grab_date()))
 
 
 def with_origin(before: DataFrame, added: DataFrame, incoming: Sightings) -> DataFrame:
@@ -58,7 +55,7 @@ def with_origin(before: DataFrame, added: DataFrame, incoming: Sightings) -> Dat
 
     Only stored rows of the incoming runs are compared; the rest pass without a shuffle.
     """
-    runs = incoming.index.lookup.select("grab")
+    runs = for_join(incoming.grabs())
     untouched = before.join(runs, "grab", "anti").withColumn("origin", F.lit("stored"))
     compared = (
         before.join(runs, "grab", "semi")
@@ -73,14 +70,12 @@ class RunLog:
     """The grabs at which each series was seen. A run that came in pieces has several rows."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(
-            spark, f"{folder}/runs", "id bigint, test string, grab timestamp_ntz"
-        )
+        schema = "id bigint, test string, grab timestamp_ntz"
+        self.table = StoredTable(spark, f"{folder}/runs", schema, condense=DataFrame.distinct)
 
     def add(self, incoming: Sightings) -> None:
         """Note the runs of ``incoming``."""
         self.table.append(incoming.runs().select(*SERIES, "grab"))
-        self.table.compact(DataFrame.distinct)
 
     def latest_grab(self) -> Column:
         """The latest grab of all series, as a scalar subquery."""
@@ -100,6 +95,6 @@ class RunLog:
         A run cannot affect earlier slots, except by making them past. So the span begins at the
         last grab before the incoming ones, which also holds when they are offered a second time.
         """
-        before = F.max(F.when(F.col("grab") < incoming.index.earliest(), F.col("grab")))
+        before = F.max(F.when(F.col("grab") < incoming.earliest_grab(), F.col("grab")))
         span = self.table.read().select(F.coalesce(before, F.min("grab")), F.max("grab")).first()
         return time_literal(span[0]), time_literal(span[1])

@@ -13,21 +13,29 @@ from slottrace.operators.run_files import records
 from slottrace.operators.sightings import Sightings
 from slottrace.schemas import MASTER_SCHEMA
 from slottrace.sources import filesystem
-from slottrace.sources.run_folders import ANY_FILE_AGE, watch_run_folders
+from slottrace.sources.run_folders import RunFolderWatch, stream_options
 from slottrace.sources.stored import StoredTable
 from slottrace.stores import Store
 from slottrace.workspace import side_by_side
 
+SWEEP_SECONDS = 600
+
 
 def watch_master_rows(spark: SparkSession, inbox: str) -> DataFrame:
     """The master rows in the Parquet files that land anywhere below ``inbox``, as a stream."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.options(**stream_options())
     return reader.schema(MASTER_SCHEMA).parquet(filesystem.literal(inbox))
 
 
-def watch_appointment_files(spark: SparkSession, runs: str) -> DataFrame:
-    """The appointment files that land in the run folders below ``runs``, as a stream."""
-    return watch_run_folders(spark, runs, APPOINTMENT_FILES.glob)
+def watch_appointment_files(spark: SparkSession, runs: str, output: str) -> RunFolderWatch:
+    """A watch on the appointment files below ``runs``, for a stream that writes to ``output``."""
+    return RunFolderWatch(spark, runs, APPOINTMENT_FILES, output)
+
+
+def follow(query: StreamingQuery, watch: RunFolderWatch) -> None:
+    """Wait for ``query`` to end, and meanwhile sweep up the files that its source overlooks."""
+    while not query.awaitTermination(SWEEP_SECONDS):
+        watch.sweep()
 
 
 def feed_store(

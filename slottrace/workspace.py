@@ -29,12 +29,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _local_folder()
+    return _local_folder().name
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="slottrace-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder that is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="slottrace-", ignore_cleanup_errors=True)
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
@@ -65,6 +66,12 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return frame.hint("broadcast" if fits_broadcast(rows) else "merge")
 
 
+def for_join(frame: DataFrame) -> DataFrame:
+    """Compute and count a narrow table, and mark it by :func:`broadcast_if_small`."""
+    computed = materialize(frame)
+    return broadcast_if_small(computed, computed.count())
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal a small table out to all cores, ahead of costly work on each of its rows.
 

@@ -29,9 +29,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Folders of input tables: the ``sample`` data, ``odd`` made-up data, and ``empty`` tables."""
+    """Folders of input tables: the ``sample`` data, a ``damaged`` copy with nulls and repeats if
+    one lies beside it, ``odd`` made-up data, and ``empty`` tables."""
+    sample = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    damaged = sample.with_name("odd")
     return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"),
+        "sample": str(sample),
+        "damaged": str(damaged if damaged.is_dir() else sample),
         "odd": made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables(seed=7)),
         "empty": made_up.write_tables(tmp_path_factory.mktemp("empty"), {}),
     }

@@ -12,10 +12,14 @@ import pyarrow.parquet as pq
 
 PORTAL = "https://slots.example/"
 
+_MASTER = (
+    "appointment_timestamp string, center_age_group string, center_id bigint, "
+    "test_type string, grab_timestamp string"
+)
 _FETCH = "url string, fetched_at timestamp_ntz, status_code int, html string"
 SCHEMAS = {
-    "appointments": "appointment_timestamp string, center_age_group string, center_id bigint, "
-    "test_type string, grab_timestamp string",
+    "appointments": _MASTER,
+    "spring_appointments": _MASTER,
     "centers": "grab_timestamp string, center_age_group string, center_id bigint, "
     "center_name string, center_web string, center_latitude double, center_longitude double, "
     "center_address string, center_appointments_url string",
@@ -113,9 +117,17 @@ def odd_tables(seed):
             (14, "Farside", -41.0, 179.9, 10),
         ],
         **_pages(dice),
+        "spring_appointments": _as_master(dice, [_own_collectors(dice, listed[g], g) for g in grabs]),
     }
 
 
+def _own_collectors(dice, rows, grab):
+    """One run's rows as if each center had a collector with a minute of its own, and as if some
+    pages broke off."""
+    kept = rows[::3] if dice.random() < 0.1 else rows
+    return [(*row[:4], _minute(grab + timedelta(minutes=7 * row[2] % 29))) for row in kept]
+
+
 def _minute(time):
     return time.strftime("%Y-%m-%d %H:%M")
 

@@ -1,8 +1,12 @@
 """The portal's pages read one by one with Python's own HTML parser, to check the Spark jobs."""
 
 import re
+from collections import defaultdict
+from datetime import UTC, datetime
 from html.parser import HTMLParser
+from itertools import pairwise
 from xml.etree.ElementTree import Element, SubElement
+from zoneinfo import ZoneInfo
 
 import pyarrow.parquet as pq
 
@@ -186,3 +190,26 @@ def missed_pages(folder):
     yield from (("listing", *page) for page in asked - _used(folder, "listing_pages").keys())
     for *_, missed in _walk(folder):
         yield from ((kind, *page) for kind in missed for page in missed[kind])
+
+
+def _instant(text, zone):
+    """The UTC time of a strictly valid wall time in ``zone``, else None."""
+    try:
+        wall = datetime.strptime(text or "", "%Y-%m-%d %H:%M")
+    except ValueError:
+        return None
+    is_exact = f"{wall:%Y-%m-%d %H:%M}" == text
+    return wall.replace(tzinfo=zone).astimezone(UTC).replace(tzinfo=None) if is_exact else None
+
+
+def bookings_from_pages(folder):
+    listed = defaultdict(lambda: defaultdict(set))
+    for written, _, center, test, grab in scrape_run_appointments(folder):
+        appointment = _instant(written, ZoneInfo("Europe/London"))
+        if appointment and center is not None and test:
+            listed[center, re.sub("[\r\n]", " ", test)][_instant(grab, UTC)].add(appointment)
+    for series, runs in listed.items():
+        for before, grab in pairwise(sorted(runs)):
+            for slot in runs[before] ^ runs[grab]:
+                if slot >= grab:
+                    yield *series, slot, grab, before, "cancel" if slot in runs[grab] else "book"

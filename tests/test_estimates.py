@@ -174,20 +174,23 @@ def test_planted_waves_are_found_but_no_outage_or_habit(spark):
     """24 centers in 8 towns get two bookings between runs, over two weeks.
 
     Centers 0, 1 and 20 have one wild run, center 9 has one every day, and center 5 is missed for
-    two days.
+    two days. Center 12 gets 25 cancellations at once, and center 15 closes a day for a while.
     """
     rows = []
     for center in range(24):
         booked = 0
         for run in range(14 * 8):
             is_wild = (center in (0, 1, 20) and run == 13) or (center == 9 and run % 8 == 3)
-            booked += 25 if is_wild else 2
+            booked += 25 if is_wild else -25 if (center, run) == (12, 13) else 2
             if center != 5 or not 30 <= run < 46:
                 rows.append((center, at("2024-01-01") + timedelta(hours=3 * run), booked))
     runs = spark.createDataFrame(rows, "id bigint, grab timestamp_ntz, booked int")
     schedule = runs.selectExpr("*", "explode(sequence(booked, 600)) AS slot").selectExpr(
         "*", "'Draw' AS test", "timestampadd(minute, slot, timestamp_ntz '2024-02-01') appointment"
     )
+    closed = "id = 15 AND grab BETWEEN '2024-01-02 15:00' AND '2024-01-05 00:00'"
+    other_day = schedule.where(f"slot > 570 AND NOT ({closed})")
+    schedule = schedule.union(other_day.withColumn("appointment", other_day.appointment + timedelta(1)))
     cards = [
         ("2024-01-01 00:00", "adult", center, None, None, 50.0 + center // 3, 0.0, None, None)
         for center in range(24)
@@ -198,6 +201,15 @@ def test_planted_waves_are_found_but_no_outage_or_habit(spark):
         nearest_towns(frame(spark, "centers", cards), frame(spark, "towns", towns)),
     )
     places = [("center", 0, 0), ("center", 1, 0), ("center", 20, 6), ("town", None, 0)]
-    assert rows_of(found.select("scope", "id", "town_id", "action", "bucket_start")) == [
-        (*place, "book", at("2024-01-02 15:00")) for place in places
-    ]
+    planted = [(*place, "book") for place in places]
+    planted += [("center", 12, 4, "cancel"), ("center", 15, 5, "closure")]
+    assert rows_of(found.select("scope", "id", "town_id", "action", "bucket_start")) == rows_of(
+        [(*wave, at("2024-01-02 15:00")) for wave in planted]
+    )
+
+
+def test_clusters_that_do_not_settle_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_PASSES", 1)
+    rows = [(center, [center, 9 - center] + [1] * 6) for center in range(9)]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clusters.with_clusters(spark.createDataFrame(rows, "id bigint, block_counts array<bigint>"))

@@ -139,3 +139,13 @@ def test_elements_end_at_their_own_end_tag(evaluate):
         "<div class=x>a<!-- </div> -->b<style></div></style></div><!-- <div class=x>": ["ab"],
     }
     assert evaluate(texts, pages) == list(pages.values())
+
+
+def test_parsing_and_validity_agree_on_all_texts_with_two_wrong_characters(spark):
+    valid = "2024-02-29 23:59"
+    texts = {valid, "0000-01-01 00:00", "0001-01-01 00:00", "9999-12-31 23:59"}
+    for _ in range(2):
+        texts |= {t[:i] + c + t[i + 1 :] for t in texts for i in range(16) for c in "09 -+:.TZ\té"}
+    rows = spark.createDataFrame([(value,) for value in texts], "text string")
+    parsed = times.parse_minute("text").isNotNull()
+    assert rows.where(parsed != times.is_valid_minute("text")).collect() == []

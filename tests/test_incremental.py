@@ -16,7 +16,7 @@ from slottrace.operators.run_files import records
 from slottrace.operators.sightings import Sightings
 from slottrace.plans.definitions import definition
 from slottrace.plans.inputs import load_master, load_run_files, load_sightings
-from slottrace.sources import stored
+from slottrace.sources import run_folders, stored
 from slottrace.sources.tables import load_table
 from slottrace.stores.activity import ActivityStore, UnusedSlotStore
 from slottrace.stores.appearances import AppearanceStore
@@ -24,7 +24,7 @@ from slottrace.stores.availability import NextSlotBoard, OpenWindowStore
 from slottrace.stores.directory import DirectoryStore
 from slottrace.stores.schedule import ScheduleStore
 from slottrace.streaming import streams
-from tests.made_up import arrow_table
+from tests.made_up import arrow_table, csv_text, header
 from tests.support import Stopped, assert_same_rows, at, frame, rows_of, sql, stop_before_writing
 
 
@@ -149,7 +149,7 @@ def test_each_landed_file_reaches_the_master_once(spark, folders, tmp_path, monk
             os.utime(path, (modified, modified))
 
     def catch_up():
-        files = streams.watch_appointment_files(spark, str(runs))
+        files = streams.watch_appointment_files(spark, str(runs), output).stream()
         streams.append_to_master(files, output).awaitTermination()
 
     archive = pq.read_table(f"{folders['odd']}/run_files.parquet").to_pylist()
@@ -163,3 +163,26 @@ def test_each_landed_file_reaches_the_master_once(spark, folders, tmp_path, monk
     expected = sql(folders["odd"], definition("stream_run_files"))
     assert_same_rows(streams.growing_master(spark, output).read(), expected)
     assert_same_rows(read_master(spark, f"{output}/master"), expected.drop_columns("file_path"))
+
+    row = ("2019-01-16 10:00", "adult", 1, "Draw", "2019-01-15 09:00")
+    hidden, empty = "RUN-9/_appointments-b.csv", "RUN-9/appointments.csv"
+    contents = {hidden: csv_text([header("appointments"), row], "\n"), empty: ""}
+    land([{"file_path": path, "content": text} for path, text in contents.items()], 1_500_000_000)
+    catch_up()
+    catch_up()
+    in_that_run = "file_path LIKE 'RUN-9/%'"
+    master = streams.growing_master(spark, output).read()
+    assert rows_of(master.where(in_that_run)) == [(hidden, *row)]
+    quarantined = StoredTable(spark, f"{output}/quarantined_files").read().where(in_that_run)
+    assert rows_of(quarantined.select("file_path", "reason")) == [(empty, "empty")]
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(run_folders, "BYTES_PER_BATCH", 1)
+    inbox, store = tmp_path / "inbox", AppearanceStore(spark, str(tmp_path))
+    inbox.mkdir()
+    for center in range(3):
+        row = ("2019-01-16 10:00", None, center, "Draw", "2019-01-15 09:00")
+        pq.write_table(arrow_table("appointments", [row]), inbox / f"{center}.parquet")
+    streams.feed_store(streams.watch_master_rows(spark, str(inbox)), store).awaitTermination()
+    assert store.read().count() == len(store.table.commits()) == 3

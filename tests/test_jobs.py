@@ -2,6 +2,7 @@
 
 import csv
 import logging
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,17 +11,17 @@ from pyspark.sql import functions as F
 
 from slottrace import StoredTable, read_master, read_run_folders
 from slottrace.jobs import master as master_jobs
-from slottrace.jobs import reconstruction, scrape, studies
+from slottrace.jobs import reconstruction, scrape, studies, subsets
 from slottrace.jobs.dataset_log import Dataset, log_analysis
 from slottrace.layout import APPOINTMENT_FILES, CENTER_FILES
 from slottrace.operators.run_files import records
 from slottrace.plans.definitions import definition
 from slottrace.plans.inputs import load_crawl, load_dataset, load_master, load_run_files
-from slottrace.sources import run_folders
 from slottrace.sources.logs import read_log
+from slottrace.sources.run_writer import RunFolderWriter
 from slottrace.sources.text_files import write_text_files
 from tests import page_reader
-from tests.support import Stopped, assert_same_rows, rows_of, sql, stop_before_writing
+from tests.support import Stopped, assert_same_rows, frame, rows_of, sql, stop_before_writing
 
 
 @pytest.fixture
@@ -46,28 +47,36 @@ def file_times(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def test_scraping_resumes_without_doubling_and_spares_finished_runs(
+def run_folders_of(listings):
+    """Where each run of the ``listings`` belongs."""
+    return {
+        f"{url.split('group=')[1].rsplit('_', 1)[0].lower()}/RUNS/RUN-{time:%Y-%m-%d-%H-%M-%S}"
+        for url, time in listings.select("url", "run_time").collect()
+    }
+
+
+def test_a_stopped_run_is_unreadable_and_its_restart_leaves_no_old_rows(
     spark, sample, tmp_path, monkeypatch
 ):
-    def write_until_the_main_files(pieces, folder):
-        if next(passes) == "main files":
-            raise Stopped
-        write_text_files(pieces, folder)
+    def stop(*_):
+        raise Stopped
 
-    passes = iter(["logs", "further parts", "main files"])
     crawl = load_crawl(spark, sample)
+    doubled = crawl.listing_pages.withColumn("html", F.repeat("html", 2))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(run_folders, "write_text_files", write_until_the_main_files)
-        scrape.scrape_appointments(crawl, str(tmp_path), rows_per_file=200)
-    scrape.scrape_appointments(crawl, str(tmp_path), rows_per_file=200)
-    expected = list(page_reader.scrape_run_appointments(sample))
-    assert_same_rows(written_records(spark, tmp_path, APPOINTMENT_FILES), expected)
-    run_times = crawl.listing_pages.select("run_time").distinct().collect()
-    names = {f"RUN-{time:%Y-%m-%d-%H-%M-%S}" for (time,) in run_times}
-    assert {folder.name for folder in tmp_path.iterdir()} == names
-    assert len(list(tmp_path.glob("*/*.csv"))) > len(names)
-
-    logs = "".join(path.read_text() for path in tmp_path.glob("*/*.log"))
+        patch.setattr(RunFolderWriter, "_publish", stop)
+        scrape.scrape_appointments(replace(crawl, listing_pages=doubled), str(tmp_path), 50)
+    assert list(tmp_path.rglob("*.csv"))
+    assert written_records(spark, tmp_path, APPOINTMENT_FILES).isEmpty()
+
+    reshuffled = replace(crawl, slot_pages=crawl.slot_pages.repartition(3))
+    returned = scrape.scrape_appointments(reshuffled, str(tmp_path), rows_per_file=200)
+    assert_same_rows(returned, list(page_reader.scrape_run_appointments(sample)))
+    assert_same_rows(written_records(spark, tmp_path, APPOINTMENT_FILES), returned)
+    found = {str(folder.relative_to(tmp_path)) for folder in tmp_path.glob("*/*/*")}
+    assert found == run_folders_of(crawl.listing_pages) and list(tmp_path.rglob("*.parts"))
+
+    logs = "".join(path.read_text() for path in tmp_path.rglob("*.log"))
     failures = crawl.slot_pages.where("status_code <> 200").collect()
     assert failures
     assert all(f"{fetch.url} failed with status {fetch.status_code}" in logs for fetch in failures)
@@ -82,21 +91,44 @@ def test_scraping_resumes_without_doubling_and_spares_finished_runs(
     assert before.items() <= file_times(tmp_path).items()
 
 
-def test_a_run_that_a_collector_wrote_itself_is_left_alone(spark, sample, tmp_path):
+def test_a_collectors_own_run_is_left_alone_and_another_portals_is_written(spark, sample, tmp_path):
     listings = load_crawl(spark, sample).listing_pages
-    stamp = f"{listings.first().run_time:%Y-%m-%d-%H-%M-%S}"
-    theirs = tmp_path / f"RUN-{stamp}" / f"centers-{stamp}.csv"
-    theirs.parent.mkdir()
+    run_id = listings.first().run_id
+    listings = listings.where(F.col("run_id") == run_id)
+    [folder] = run_folders_of(listings)
+    theirs = tmp_path / folder / f"centers-{folder.split('RUN-')[1]}.csv"
+    theirs.parent.mkdir(parents=True)
     theirs.write_text("theirs")
-    scrape.scrape_centers(listings, str(tmp_path))
+    assert scrape.scrape_centers(listings, str(tmp_path)).isEmpty()
     assert list(theirs.parent.iterdir()) == [theirs] and theirs.read_text() == "theirs"
-    assert len(list(tmp_path.iterdir())) == listings.select("run_time").distinct().count()
+    assert read_log(spark, str(tmp_path / "skipped_runs")).first().run_id == str(run_id)
+
+    nameless = listings.withColumn("url", F.replace("url", F.lit("group=")))
+    cards = scrape.scrape_centers(nameless, str(tmp_path))
+    assert written_records(spark, tmp_path / "unknown", CENTER_FILES).count() == cards.count() > 0
+
+
+def test_wrapped_labels_reach_the_master_despite_a_stop(spark, sample, tmp_path, monkeypatch, caplog):
+    crawl = load_crawl(spark, sample)
+    wrapped = F.regexp_replace("html", "(?i)(<h4[^>]*>)(?![^<]*Cancel)", "$1Two\r\nlines ")
+    crawl = replace(crawl, center_pages=crawl.center_pages.withColumn("html", wrapped))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_writing(patch, "master")
+        scrape.pages_to_activity(crawl, str(tmp_path))
+    events = scrape.pages_to_activity(crawl, str(tmp_path)).collect()
+    assert events and all(event.test.startswith("Two  lines ") for event in events)
+    rows = len(list(page_reader.scrape_run_appointments(sample)))
+    assert f"{rows} rows scraped, {rows} rows in the master" in caplog.text
 
 
 def test_a_new_master_backs_up_the_old_and_a_stop_leaves_it_readable(
     spark, folders, tmp_path, monkeypatch, caplog, table
 ):
-    files = load_run_files(spark, folders["odd"])
+    archive = load_run_files(spark, folders["odd"])
+    pieces = archive.selectExpr("file_path", "0 AS position", "content AS text")
+    write_text_files(pieces, str(tmp_path / "_runs"))
+    files = read_run_folders(spark, str(tmp_path / "_runs"))
+    assert_same_rows(files.drop("modified_at"), archive.drop("modified_at"))
     master, backups = str(tmp_path / "master"), tmp_path / "backups"
     some = files.where(F.col("file_path").startswith("portal 1"))
     old_rows = rows_of(master_jobs.build_master(some, master, str(backups)))
@@ -164,7 +196,7 @@ def test_run_files_are_settled_despite_a_stop_at_every_stage(
     assert not any(table(f"quarantined_{kind}").read().isEmpty() for kind in ("files", "rows"))
 
 
-def test_booking_history_study(spark, sample, tmp_path, caplog, table):
+def test_booking_history_study(spark, sample, tmp_path, table):
     totals = studies.booking_history_study(load_dataset(spark, sample), str(tmp_path)).collect()
     history = sql(sample, definition("slot_history_prefiltered"))
     assert_same_rows(table("history").read(), history)
@@ -173,12 +205,35 @@ def test_booking_history_study(spark, sample, tmp_path, caplog, table):
     assert events.count() == busiest.books + busiest.cancels
     offered = table("center_tests").read().selectExpr("id", "explode(tests)")
     assert_same_rows(offered, [(series.id, series.test) for series in totals])
-    assert f"all {table('empty_series').read().count()} empty series" in caplog.text
     described = read_log(spark, str(tmp_path / "description_log")).select("feature", "row_count")
     assert dict(described.collect())["history"] == str(history.num_rows)
     assert read_log(spark, str(tmp_path / "timing_log")).count() == 1
 
 
+def test_every_empty_series_is_warned_of(spark, tmp_path, caplog):
+    rows = [("2019-01-15 10:00", None, center, "Draw", "2019-01-15 10:00") for center in range(9)]
+    studies.booking_history_study(Dataset(frame(spark, "appointments", rows), "few", 0), str(tmp_path))
+    warnings = {row.warning for row in read_log(spark, str(tmp_path / "warning_log")).collect()}
+    assert len(warnings) == 36 and "no book data for center 8, test 'Draw'" in warnings
+    assert "all 36 empty series" in caplog.text
+
+
+def test_one_series_is_studied_and_an_unknown_one_is_empty(spark, folders, tmp_path, table):
+    master = load_master(spark, folders["odd"])
+    slots = studies.series_study(master, str(tmp_path), center=2).collect()
+    assert {slot.id for slot in slots} == {2}
+    assert table("history").read().count() == sum(slot.history_rows for slot in slots)
+    assert table("final_status").read().count() == len(slots)
+    assert not table("activity").read().isEmpty()
+    assert studies.series_study(master, str(tmp_path), 2, "unknown").isEmpty()
+
+
+def test_subsets_can_have_any_length(spark):
+    days = ["01-01", "02-11", "02-12", "01-32"]
+    master = frame(spark, "appointments", [(None, None, 1, None, f"2019-{d} 08:00") for d in days])
+    assert subsets.period_subsets(master, {"six-weeks": 42})["six-weeks"].count() == 2
+
+
 def test_posting_study(spark, sample, tmp_path, table):
     studies.posting_study(load_master(spark, sample), str(tmp_path))
     for name in ("center_profile", "top_posting_times", "first_appearance"):

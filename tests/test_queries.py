@@ -1,6 +1,9 @@
 """Every named query with an exact result, against a slow and obvious version of it."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from slottrace.plans.catalog import named_queries
 from slottrace.plans.definitions import defined_queries, definition
@@ -15,9 +18,38 @@ PAGE_QUERIES = [
     "slot_page_counters",
     "crawl_coverage",
     "missed_pages",
+    "bookings_from_pages",
 ]
 OTHER_QUERIES = sorted(named_queries().keys() - {*defined_queries(), *PAGE_QUERIES})
 
+_SLOT = "id bigint, test string, appointment timestamp_ntz"
+_GRABS = "grab timestamp_ntz, previous_grab timestamp_ntz"
+COLUMNS = {
+    "slot_history": f"{_SLOT}, grab timestamp_ntz, status string",
+    "final_status": f"{_SLOT}, last_grab timestamp_ntz, final_status string",
+    "booking_activity": f"{_SLOT}, {_GRABS}, action string",
+    "center_test_study": f"{_SLOT}, history_rows bigint, last_grab timestamp_ntz,"
+    " final_status string, first_event_grab timestamp_ntz, first_action string",
+    "partial_run_audit": f"id bigint, test string, {_GRABS}, next_grab timestamp_ntz,"
+    " expected bigint, missing bigint, first_missing timestamp_ntz",
+    "whole_day_withdrawals": f"id bigint, test string, appointment_date date, {_GRABS},"
+    " slots_lost bigint, returned boolean",
+    "calendar_ticks": "axis string, freq string, tick_no int, tick timestamp_ntz, label string",
+}
+
+
+def kinds(table):
+    """The column types, without the widths of numbers, which the two engines choose differently."""
+
+    def kind(data_type):
+        if pa.types.is_list(data_type):
+            return [kind(data_type.value_type)]
+        is_whole = pa.types.is_integer(data_type) or getattr(data_type, "scale", None) == 0
+        is_fraction = pa.types.is_floating(data_type) or pa.types.is_decimal(data_type)
+        return "whole" if is_whole else "fraction" if is_fraction else str(data_type)
+
+    return {field.name: kind(field.type) for field in table.schema}
+
 
 @pytest.mark.parametrize("query", defined_queries())
 @pytest.mark.parametrize("tables", ALL_TABLES)
@@ -25,7 +57,15 @@ def test_query_returns_what_its_sql_states(result, folders, query, tables):
     actual, expected = result(query, tables), sql(folders[tables], definition(query))
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
-    assert tables != "sample" or actual.num_rows > 0
+    assert tables != "sample" or (actual.num_rows > 0 and kinds(actual) == kinds(expected))
+
+
+@pytest.mark.parametrize("query", COLUMNS)
+@pytest.mark.parametrize("tables", ["damaged"])
+def test_core_query_has_its_rows_and_exact_types_on_damaged_tables(result, folders, query, tables):
+    actual = result(query, tables)
+    assert from_arrow_schema(actual.schema, True).toNullable() == StructType.fromDDL(COLUMNS[query])
+    assert_same_rows(actual, sql(folders[tables], definition(query)))
 
 
 @pytest.mark.parametrize("query", PAGE_QUERIES)

@@ -108,8 +108,8 @@ def test_a_written_out_history_gives_the_same_outcomes_and_events(spark, folders
 
 def test_closeup_takes_the_center_that_is_asked_for(spark):
     quieter = master_of(spark, {"09:30": [8, 10]}, center=2)
-    seen = Sightings.from_master(master_of(spark, LISTED_AT).union(quieter))
-    assert rows_of(closeup(seen, date(2019, 1, 15), center=2, test="Draw")) == [
+    master = master_of(spark, LISTED_AT).union(quieter)
+    assert rows_of(closeup(master, date(2019, 1, 15), center=2, test="Draw")) == [
         (2, "Draw", on_day("09:30"), on_day("08:00"), "available", None)
     ]
 

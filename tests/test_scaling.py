@@ -7,13 +7,17 @@ from types import SimpleNamespace
 
 import pytest
 
-from slottrace import Sightings, activity, history, schedule, workspace
+from slottrace import Sightings, activity, history, schedule, ticks, workspace
+from slottrace.jobs.merges import not_loaded
 from slottrace.operators import centers, crawl, statistics
-from slottrace.operators.sightings import RunIndex, keyed_rows
+from slottrace.operators.history import one_series
+from slottrace.operators.sightings import keyed_rows, pack, with_grab
+from slottrace.plans.catalog import named_queries
 from slottrace.plans.definitions import definition
 from slottrace.plans.inputs import load_crawl, load_distances, load_master, load_sightings
 from slottrace.session import apply_parallelism_defaults
-from tests.support import assert_same_rows, rows_of, sql
+from slottrace.sources.tables import load_table
+from tests.support import assert_same_rows, at, rows_of, sql
 
 
 def plan_of(frame, capsys):
@@ -30,14 +34,45 @@ def many_tasks(spark):
     return session
 
 
-def test_too_many_runs_to_broadcast(many_tasks, folders, monkeypatch, capsys):
-    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
-    master = load_master(many_tasks, folders["odd"])
-    events = activity(Sightings.from_master(master))
+def test_collectors_with_minutes_of_their_own_pack_as_densely(many_tasks, folders, capsys):
+    sightings = Sightings.from_master(load_table(many_tasks, folders["odd"], "spring_appointments"))
+    events = activity(sightings)
     assert "Broadcast" not in plan_of(events, capsys)
-    assert_same_rows(events, sql(folders["odd"], definition("booking_activity")))
-    keys = schedule(master).select("id", "test", "appointment", "grab").collect()
-    assert keys == sorted(keys)
+    statement = re.sub(r"\bappointments\b", "spring_appointments", definition("booking_activity"))
+    assert_same_rows(events, sql(folders["odd"], statement))
+    assert sightings.packed.count() < 1.2 * load_sightings(many_tasks, folders["odd"]).packed.count()
+
+
+def test_one_series_is_picked_where_the_master_is_read(spark, folders, capsys):
+    alone = one_series(load_master(spark, folders["odd"]), 1, "Draw")
+    pushed = "".join(re.findall("PushedFilters.*", plan_of(alone.packed, capsys)))
+    assert "EqualTo(center_id,1)" in pushed and "EqualTo(test_type,Draw)" in pushed
+
+
+@pytest.mark.parametrize(
+    "name", ["approx_distinct_slots", "first_appearance", "first_posting", "calendar_ticks"]
+)
+def test_simple_queries_scan_once_and_build_no_lists(spark, folders, capsys, name):
+    plan = plan_of(named_queries()[name](spark, folders["sample"]), capsys)
+    assert re.findall(r"\(\d+\) Scan (\w+)", plan) == ["parquet"] and "collect_" not in plan
+
+
+@pytest.mark.parametrize("most_rows", [10**6, 1])
+def test_a_merge_never_shuffles_file_contents(many_tasks, folders, monkeypatch, capsys, most_rows):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", most_rows)
+    files = load_table(many_tasks, folders["odd"], "run_files")
+    loaded = "file_path LIKE 'portal 0%'"
+    pending = not_loaded(files, files.where(loaded).select("file_path", "modified_at"))
+    assert not re.search(r"\(\d+\) Exchange", plan_of(pending, capsys))
+    assert set(rows_of(files.where(f"NOT {loaded}"))) <= set(rows_of(pending))
+
+
+def test_a_long_axis_is_unbroken_across_its_pieces(spark):
+    ends = [("slots", at("2020-01-01 03:00")), ("slots", at("2060-01-01 00:00"))]
+    axis = ticks(spark.createDataFrame(ends, "axis string, instant timestamp_ntz"), ["H"])
+    in_place = "tick = timestampadd(hour, 3 * (tick_no - 1), timestamp_ntz '2020-01-01')"
+    expected = (ends[1][1] - at("2020-01-01")).days * 8 + 2
+    assert axis.where(in_place).distinct().count() == axis.count() == expected
 
 
 def test_the_schedule_is_ordered_across_many_partitions(many_tasks, folders):
@@ -63,9 +98,9 @@ def test_ranks_hold_when_one_value_spans_several_partitions(many_tasks):
 
 def test_the_master_is_pruned_and_combined_before_its_only_shuffle(spark, folders, capsys):
     master = load_master(spark, folders["sample"])
-    packed = RunIndex.of_master(master).pack(keyed_rows(master), ["id", "test"], on="grab_key")
+    packed = pack(with_grab(keyed_rows(master)), ["id", "test"])
     plan = plan_of(packed, capsys)
-    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and "partial_bit_or" in plan
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and "partial_collect_set" in plan
     assert "IsNotNull(center_id)" in plan and "center_age_group" not in plan
 
 
@@ -91,6 +126,13 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
         folder("yarn", {})
 
 
+def test_loading_a_table_leaves_the_session_alone(spark, folders):
+    session = spark.newSession()
+    before = session.conf.getAll
+    load_master(session, folders["sample"])
+    assert session.conf.getAll == before
+
+
 def test_settings_that_the_user_chose_are_kept(spark):
     session, setting = spark.newSession(), "spark.sql.files.openCostInBytes"
     session.conf.set(setting, "16m")

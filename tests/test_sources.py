@@ -4,9 +4,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from slottrace import MissingColumnsError, StoredTable, read_centers, read_master, read_run_folders
+from slottrace.jobs.master import import_master
 from slottrace.sources import stored
 from slottrace.sources.csv_files import CsvTable
-from slottrace.sources.run_folders import with_empty_files
 from slottrace.sources.stored import KeyedTable
 from slottrace.sources.text_files import write_text_files
 from tests.made_up import csv_text, header
@@ -57,6 +57,18 @@ def test_a_keyed_table_follows_updates_and_deletes_through_compaction(spark, fol
         assert len(table.live_commits()) <= 2
 
 
+def test_small_changes_never_rewrite_a_large_old_commit(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 4)
+    table = KeyedTable(spark, str(folder), "id bigint, value bigint", ["id"])
+    table.upsert(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"))
+    [base] = table.commits()
+    table.reconcile(stored=table.read().where("id = 0"), wanted=table.read().limit(0))
+    for value in range(7):
+        table.upsert(spark.range(1, 2, 1, 1).selectExpr("id", f"{value}L AS value"))
+    assert table.live_commits()[0] == base and len(table.live_commits()) <= 4
+    assert rows_of(table.read().where("id < 2")) == [(1, 6)] and table.read().count() == 19_999
+
+
 def test_a_stored_master_keeps_every_character(spark, folder):
     labels = ["two\nlines", "a\r\nb", "c\rd", "#note", '"', "é\N{NO-BREAK SPACE}"]
     rows = [ROW, ROW, (None,) * 5, *((label, None, 1, label, label) for label in labels)]
@@ -74,15 +86,29 @@ def test_a_master_from_elsewhere_is_read_by_column_name(spark, folder):
         read_centers(spark, str(folder / "master.csv"))
 
 
+@pytest.mark.parametrize("indexed", [True, False])
+def test_an_imported_master_loses_its_repeats_and_keeps_ragged_lines_apart(spark, folder, indexed):
+    names, spaced_id = header("appointments"), (*ROW[:2], " 1 ", *ROW[3:])
+    lines = [names, ROW, ROW, spaced_id, names, (*ROW, "sixth"), ROW[:3]]
+    if indexed:
+        lines = [(number or "", *line) for number, line in enumerate(lines)]
+    (folder / "master.csv").write_text(csv_text(lines, "\n"))
+    copies = import_master(spark, str(folder / "master.csv"), str(folder))
+    expected = [(*ROW, 2), *((*row[:2], None, *row[3:], 1) for row in (spaced_id, names))]
+    assert rows_of(copies) == rows_of(expected)
+    assert rows_of(read_master(spark, f"{folder}/master")) == rows_of([row[:5] for row in expected])
+    assert StoredTable(spark, f"{folder}/quarantined_lines").read().count() == 2
+
+
 def test_text_files_are_written_in_order_and_read_back_whole(spark, folder):
     lines = [("RUN-1/long [é].csv", n, f"{n};é\n") for n in range(30_000)]
-    pieces = [*reversed(lines), ("RUN-1/empty 5%.csv", 0, ""), ("a/b/c.log.gz", 0, "plain")]
+    pieces = [*reversed(lines), ("RUN-1/empty 5%.csv", 0, ""), ("_a/.b/c.log.gz", 0, "plain")]
     write_text_files(spark.createDataFrame(pieces, ["file_path", "position", "text"]), str(folder))
-    files = with_empty_files(read_run_folders(spark, str(folder)), str(folder))
+    files = read_run_folders(spark, str(folder))
     assert dict(files.select("file_path", "content").collect()) == {
         "RUN-1/long [é].csv": "".join(text for *_, text in lines),
         "RUN-1/empty 5%.csv": "",
-        "a/b/c.log.gz": "plain",
+        "_a/.b/c.log.gz": "plain",
     }
 
 
