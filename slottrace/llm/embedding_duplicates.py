@@ -67,7 +67,7 @@ class Forest:
     def leaves(
         self, units: np.ndarray, group: int, size: int, mean: np.ndarray, threshold: float
     ) -> Ragged:
-        """The leaves of some unit vectors, out of a ``group`` of ``size`` vectors with a ``mean``."""
+        """The leaves of some unit vectors, out of a ``group`` of ``size`` with a ``mean``."""
         distance = max(math.sqrt(2 - 2 * threshold), 1e-6)
         spread = math.sqrt(max(1 - mean @ mean, 0))
         # No plane through a group that is tighter than a link could part more than it loses.
@@ -120,8 +120,8 @@ def similar_embeddings(
     placed = _with_leaves(vectors.select("id", "copies", "content.*"), threshold, forest)
     tiles = _tiles(placed, forest.tile_size)
     findings = compare_tiles(tiles, ["leaf", "low", "high"], partial(_first_links, threshold))
-    kept = F.col("vec_id") == F.col("component_id")
-    return classes(members, findings).select("vec_id", "n_links", "component_id", kept.alias("kept"))
+    kept = (F.col("vec_id") == F.col("component_id")).alias("kept")
+    return classes(members, findings).select("vec_id", "n_links", "component_id", kept)
 
 
 def _usable() -> Column:

@@ -80,7 +80,7 @@ def similar_documents(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """``documents`` with one row of each class, that of the smallest id. Rows without an id stay."""
+    """One row of each class, that of the smallest id. Rows without an id stay."""
     found = similar_documents(documents, shingle_words, threshold)
     dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     kept = documents.join(lookup(dropped), "doc_id", "anti").to(documents.schema)

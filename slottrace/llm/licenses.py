@@ -96,8 +96,8 @@ class Detection:
 
 def standard_rules() -> list[Rule]:
     """The rules of ``license_rules.txt``, in their order."""
-    rules = []
-    for line in (resources.files(__package__) / "license_rules.txt").read_text("utf-8").splitlines():
+    rules, table = [], resources.files(__package__) / "license_rules.txt"
+    for line in table.read_text("utf-8").splitlines():
         if line and not line.startswith("#"):
             kind, label, pattern = line.split(maxsplit=2)
             before, keyword, after = re.split("[<>]", pattern)

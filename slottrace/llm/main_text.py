@@ -35,10 +35,10 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".sp
 _FURNITURE_NAMES = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb "
     "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer discussion disqus footer gdpr header login masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination paywall popup promo recommended related "
-    "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "copyright dialog disclaimer discussion disqus footer gdpr header login masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination paywall popup promo recommended "
+    "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 _PROSE_TAGS = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure li ol p pre table tr ul".split()
@@ -106,7 +106,8 @@ def _ratios(blocks: list[Block], paths: list[Path]) -> tuple[dict[Path, float],
         unlinked = sum(block.unlinked for block in members)
         if 3 * unlinked >= len(text) or path[-1].tag == "h1":
             parents = len({block.place[-2:][0] for block in members})
-            weight = (_BESIDE_TITLE if path[:-1] in titled else 1) / math.sqrt(len(members) * parents)
+            weight = _BESIDE_TITLE if path[:-1] in titled else 1
+            weight /= math.sqrt(len(members) * parents)
             marks = len(_PUNCTUATION.findall(text)) * unlinked / len(text)
             text_ratios[path], punctuation_ratios[path] = weight * unlinked, weight * (marks + 1)
     return text_ratios, punctuation_ratios
@@ -124,8 +125,8 @@ def _without_furniture(blocks: list[Block]) -> list[Block]:
             length[element] += block.unlinked
     wrappers = {outer for element in length if element.tag == "main" for outer in element.place}
     for title in (element for element in length if element.tag == "h1"):
-        page = length[title.place[0]]
-        wrappers.update(outer for outer in title.place if 2 * (length[outer] - length[title]) > page)
+        half = length[title.place[0]] / 2
+        wrappers.update(outer for outer in title.place if length[outer] - length[title] > half)
     marks = {
         element: (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
         for element in length.keys() - wrappers

@@ -68,7 +68,11 @@ def train_quality(
 
 def quality_score(model: AdditiveModel, text: str = "text") -> Column:
     """The chance, from 0 to 1, that the column ``text`` is good."""
-    return over_texts(lambda texts: pa.array(model.probabilities(_feature_rows(texts))), "double", text)
+
+    def score(texts: pa.StringArray) -> pa.Array:
+        return pa.array(model.probabilities(_feature_rows(texts)))
+
+    return over_texts(score, "double", text)
 
 
 def drop_low_quality(

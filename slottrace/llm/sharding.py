@@ -107,7 +107,7 @@ def _coordinate(documents: DataFrame, dimension: ColumnOrName) -> Column:
 
 
 def _positions(points: DataFrame, axes: list[str], corpus: Row, heavy: float) -> DataFrame:
-    """Turn coordinates into integer positions, which equal texts share unless they are ``heavy``."""
+    """Turn coordinates into positions, which equal texts share unless they are ``heavy``."""
     groups = (
         points.groupBy("group")
         .agg(

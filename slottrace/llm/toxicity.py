@@ -122,7 +122,9 @@ def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
     return over_texts(lambda texts: pa.array(model.scores(texts)), "double", text)
 
 
-def fit(texts: pa.StringArray, labels: np.ndarray, settings: Training = Training()) -> ToxicityModel:
+def fit(
+    texts: pa.StringArray, labels: np.ndarray, settings: Training = Training()
+) -> ToxicityModel:
     """Train a model on texts in memory."""
     words = folded_words(texts)
     fresh = np.flatnonzero(_mostly_new(words, labels))
@@ -211,7 +213,11 @@ def _mostly_new(words: Words, labels: np.ndarray) -> np.ndarray:
 
 
 def _initial_embedding(
-    features: Ragged, texts: Ragged, toxic: np.ndarray, settings: Training, random: np.random.Generator
+    features: Ragged,
+    texts: Ragged,
+    toxic: np.ndarray,
+    settings: Training,
+    random: np.random.Generator,
 ) -> Embedding:
     """Vectors for the commonest and the most telling ``features`` of the distinct words.
 

@@ -54,7 +54,10 @@ class Rule:
 
 
 def judge_urls(
-    pages: DataFrame, block_list: DataFrame, rules: Sequence[Rule] = (), max_blocks: int = MAX_BLOCKS
+    pages: DataFrame,
+    block_list: DataFrame,
+    rules: Sequence[Rule] = (),
+    max_blocks: int = MAX_BLOCKS,
 ) -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that fits, whether the ``url`` is ``listed``, and a
     ``verdict``.

@@ -113,6 +113,6 @@ def folded_words(texts: pa.StringArray) -> Words:
 
 def _regular(stretches: pa.StringArray) -> pa.StringArray:
     """``stretches`` in one Unicode form, with spaces between their words."""
-    composed = pa.array([unicodedata.normalize("NFKC", s) for s in stretches.to_pylist()], pa.string())
-    spaced = pc.replace_substring_regex(composed, _NOT_IN_A_WORD, " ")
+    composed = [unicodedata.normalize("NFKC", stretch) for stretch in stretches.to_pylist()]
+    spaced = pc.replace_substring_regex(pa.array(composed, pa.string()), _NOT_IN_A_WORD, " ")
     return pc.replace_substring_regex(spaced, _WRITTEN_WITHOUT_SPACES, r" \0 ")

@@ -85,7 +85,7 @@ def test_a_sample_keeps_its_bounds_and_leaves_out_unusable_labels(spark):
 
 def test_components_that_span_many_tasks_are_joined(spark):
     chain = Random(1).sample(range(-50, 1000), 300)
-    links = list(zip(chain, chain[1:])) + [(2100, leaf) for leaf in range(2000, 2100)] + [(-99, -99)]
+    links = list(zip(chain, chain[1:])) + [(2100, leaf) for leaf in range(2000, 2101)]
     table = written(spark.createDataFrame(links, "id long, root long"))
     found = connected_components(table, links_per_task=150).collect()
     expected = [(node, min(chain)) for node in chain if node != min(chain)]

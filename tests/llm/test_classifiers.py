@@ -43,7 +43,7 @@ def test_pair_terms_learn_what_single_features_cannot():
 
 def test_gradients_match_finite_differences_and_padding_changes_nothing():
     random = np.random.default_rng(0)
-    weights = {name: random.normal(size=w.shape) for name, w in initial_weights(3, 2, random).items()}
+    weights = {n: random.normal(size=w.shape) for n, w in initial_weights(3, 2, random).items()}
     inputs, present = random.normal(size=(5, 2, 3)), np.arange(5)[:, None] < [5, 3]
     run = Pass(weights, inputs, present)
     assert run.logits[1] == pytest.approx(Pass(weights, inputs[:3, 1:], present[:3, 1:]).logits[0])
@@ -96,16 +96,18 @@ def test_without_labels_nothing_is_rejected(spark):
 
 @pytest.mark.parametrize(
     "score, holdout, least",
-    [(queries.quality_scores, queries.QUALITY, 0.97), (queries.toxicity_scores, queries.TOXICITY, 0.93)],
+    [
+        (queries.quality_scores, queries.QUALITY, 0.97),
+        (queries.toxicity_scores, queries.TOXICITY, 0.93),
+    ],
 )
 def test_held_out_documents_are_judged_right_although_their_labels_are_flipped(
     spark, corpus, tmp_path, score, holdout, least
 ):
     labels = pd.read_parquet(f"{corpus}/labels.parquet")
     held = labels.doc_id.map(lambda i: zlib.crc32(str(i).encode()) % holdout.folds == holdout.fold)
-    labels.assign(**{holdout.label: labels[holdout.label].where(~held, 1 - labels[holdout.label])}).to_parquet(
-        tmp_path / "labels.parquet"
-    )
+    flipped = labels.assign(**{holdout.label: labels[holdout.label] ^ held.astype(int)})
+    flipped.to_parquet(tmp_path / "labels.parquet")
     shutil.copy(f"{corpus}/documents.parquet", tmp_path)
     learnt_from = {row.doc_id for row in holdout.training_labels(spark, str(tmp_path)).collect()}
     assert learnt_from == set(labels.doc_id[~held])

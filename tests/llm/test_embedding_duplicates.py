@@ -52,7 +52,7 @@ def test_odd_vectors_agree_with_the_sql(spark, tmp_path):
 
 
 def test_repeated_rows_are_one_vector_and_no_rows_give_none(spark):
-    rows = [(1, [1e300, 1.0], 1), (1, [1e300, 1.0], 1), (2, [1e-300, 0.0], 1), (None, [1.0, 0.0], 1)]
+    rows = [(1, [1e300, 1.0], 1)] * 2 + [(2, [1e-300, 0.0], 1), (None, [1.0, 0.0], 1)]
     frame = spark.createDataFrame(rows, VECTORS)
     assert sorted(similar_embeddings(frame).collect()) == [(1, 1, 1, True), (2, 1, 1, False)]
     assert similar_embeddings(frame.limit(0)).collect() == []

@@ -57,7 +57,8 @@ def test_sets_at_the_threshold_share_more_than_their_spare_signatures(threshold)
         for own in {0, differences // 2}:
             pair = elements[own:], elements[: union - differences + own]
             found = sign(Ragged.of_lengths(np.concatenate(pair), list(map(len, pair))), threshold)
-            shared = np.isin(found.value, np.intersect1d(*(found.value[found.row == i] for i in (0, 1))))
+            in_both = np.intersect1d(found.value[found.row == 0], found.value[found.row == 1])
+            shared = np.isin(found.value, in_both)
             bands = [found.spare[shared & (found.value & 1 == band)] for band in (0, 1)]
             assert any(len(spare) // 2 > spare.max(initial=0) for spare in bands)
 

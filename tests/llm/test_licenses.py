@@ -53,7 +53,7 @@ def test_overlaps_are_resolved_by_priority_then_containment_then_order():
         ("name", 11, 15, "inside"),
         ("name", 14, 17, "stays: only overlaps"),
     ]
-    found = [Detection(start, end, label, Rule(kind, "", "", "")) for kind, start, end, label in spans]
+    found = [Detection(*fields, Rule(kind, "", "", "")) for kind, *fields in spans]
     found.append(Detection(12, 13, "stays: pinned", Rule("hint", "", "", "", pinned=True)))
     standing = {detection.label for detection in resolve_overlaps(found, 20)}
     assert standing == {detection.label for detection in found if "stays" in detection.label}
@@ -62,12 +62,13 @@ def test_overlaps_are_resolved_by_priority_then_containment_then_order():
 def test_the_report_counts_every_place_of_the_base_phrases(spark, corpus, tmp_path):
     texts = pq.read_table(f"{corpus}/documents.parquet")["text"].to_pylist()
     texts += [None, "", "CC_BY-NC cc by nc", "not released under the MIT license", "écc by nc"]
-    texts += ["word " * 100_000 + "Apache License Version 2", "cc by nc " * 3000, "cc by nc " * 3000]
+    texts += ["word " * 100_000 + "Apache License Version 2"] + ["cc by nc " * 3000] * 2
     table = pa.table({"doc_id": range(len(texts)), "text": texts, "detections": texts})
     pq.write_table(table, tmp_path / "documents.parquet")
     report = sorted(queries.license_report(spark, str(tmp_path)).collect())
     for row, text in zip(report, texts, strict=True):
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        lowered = (text or "").encode().lower().decode()
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
         places = [
             (start, label)
             for phrase, label in queries.BASE_PHRASES.items()

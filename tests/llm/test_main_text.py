@@ -23,19 +23,23 @@ REMARKS = "".join(f"<div class=c{i}><b>Ann</b><p>{prose(random, 25)}</p></div>"
 BLURB = prose(random, 14)
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>{TITLE}"
-    f"</h1><p>By Ann</header>{BODY}<div class=ad-slot>{BLURB}</div><footer>{BLURB}</footer>"
+    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>"
+    f"<header><h1>{TITLE}</h1><p>By Ann</header>{BODY}"
+    f"<div class=ad-slot>{BLURB}</div><footer>{BLURB}</footer>"
     f"</article><section id=comments>{REMARKS}</section></main><aside><p>{FIRST}</aside>",
-    "named": f"<body class=sidebar><div id=cookieNotice>{BLURB}</div><div class='wrap right-sidebar'>"
+    "named": f"<body class=sidebar><div id=cookieNotice>{BLURB}</div>"
+    "<div class='wrap right-sidebar'>"
     f"<div class='post tag-social'><h1>{TITLE}</h1><div class=entry>{BODY}</div></div>"
     f"<div class=sidebar><p>{SECOND * 3}</div></div><div class=comment-list>{BLURB}</div>",
     "opaque": f"<div class=a><ul>{LINKS}</ul></div><div class=b><div class=c><h1>{TITLE}</h1>{BODY}"
-    f"</div><div class=d><p>{BLURB}</div><div class=e>{REMARKS}</div></div><div class=f>{BLURB}</div>",
+    f"</div><div class=d><p>{BLURB}</div><div class=e>{REMARKS}</div></div>"
+    f"<div class=f>{BLURB}</div>",
     "in a form": f"<form><div><h1>{TITLE}</h1>{BODY}</div><select><option>{BLURB}</select></form>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><p>{BLURB}<td><h1>{TITLE}</h1>{BODY}"
     f"<tr><td>{BLURB}</table>",
     "bare divs": f"<div><p>{BLURB}</p></div><div><h1>{TITLE}</h1>{BODY}</div><div><p>{BLURB}</div>",
-    "flat": f"<title>{BLURB}</title><script>'<p>{BLURB}</p>'</script><div>{BLURB}</div><h1>{TITLE}</h1>"
+    "flat": f"<title>{BLURB}</title><script>'<p>{BLURB}</p>'</script>"
+    f"<div>{BLURB}</div><h1>{TITLE}</h1>"
     f"<!-- <p>{BLURB} --><p hidden>{BLURB}</p>{BODY}<ul>{LINKS}</ul><style>p {{}}</style>",
 }
 
@@ -55,7 +59,7 @@ def test_odd_pages(spark):
         ("<div>" * 5000 + "deep<script>code</script>", "deep"),
         ("<p>Again.</p>" * 30_000, "\n".join(["Again."] * 30_000)),
     ] * 2
-    pages = spark.createDataFrame([(page, "clash") for page, _ in cases], "html string, text string")
+    pages = spark.createDataFrame([(page, "clash") for page, _ in cases], ["html", "text"])
     assert extract_main_text(pages).collect() == cases
     assert extract_main_text(pages.limit(0)).collect() == []
 
@@ -63,7 +67,8 @@ def test_odd_pages(spark):
 def test_the_query_gives_the_articles_of_the_sample_pages(spark, corpus):
     expected = []
     for page in pq.read_table(f"{corpus}/pages.parquet").to_pylist():
-        pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
+        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        pieces = re.split("<[^>]*>", article)
         text = "\n".join(filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces)))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert sorted(queries.page_texts(spark, corpus).collect()) == sorted(expected)

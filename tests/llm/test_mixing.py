@@ -57,7 +57,8 @@ def test_a_budget_beyond_all_caps_falls_short(spark):
     documents = spark.createDataFrame([(1, "a b", "x", None), (2, "c", "unweighted", None)], ROWS)
     weights = spark.createDataFrame([("x", 1.0), ("absent", 9.0)], "source string, weight double")
     plan = plan_mix(documents, weights, budget_share=10, max_epochs=2)
-    assert sorted(plan.select("doc_id", "target", "repetitions").collect()) == [(1, 4, 2), (2, 0, 0)]
+    outcomes = plan.select("doc_id", "target", "repetitions").collect()
+    assert sorted(outcomes) == [(1, 4, 2), (2, 0, 0)]
 
 
 def test_the_query_meets_its_targets_without_python(spark, corpus):

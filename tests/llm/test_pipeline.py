@@ -12,7 +12,7 @@ from slottrace.llm.frames import written
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
-    odd = [(5000, None, None, None, None), (5001, "", "en", None, 0), (None, "No id.", "en", "a", 6)]
+    odd = [(5000, None, None, None, None), (5001, "", "en", None, 0), (None, "Hm.", "en", "a", 3)]
     docs = docs.union(spark.createDataFrame(odd, docs.schema)).union(docs.where("doc_id < 20"))
     clashing = ["label", "id", "count", "leaks", "mix", "size", "point", "place", "shard"]
     docs = docs.withColumns(dict.fromkeys(clashing, F.lit("clash")))
@@ -31,10 +31,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert set(Counter(row.text for row in after["near_duplicates"] if row.text).values()) == {1}
 
     items = pq.read_table(f"{corpus}/benchmark.parquet")["text"].to_pylist()
-    leaking = {r.doc_id for r in after["near_duplicates"] if any(i in (r.text or "") for i in items)}
+    texts = {row.doc_id: row.text or "" for row in after["near_duplicates"]}
+    leaking = {key for key, text in texts.items() if any(item in text for item in items)}
     assert leaking and set(ids["near_duplicates"] - ids["decontamination"]) == leaking
 
-    assert set(ids["mixing"]) < set(ids["decontamination"]) and max(ids["mixing"].values()) in (2, 3)
+    assert set(ids["mixing"]) < set(ids["decontamination"])
+    assert max(ids["mixing"].values()) in (2, 3)
     assert ids["sharding"] == ids["mixing"]
     assert {row.shard for row in after["sharding"]} == set(range(16))
     assert len({(row.shard, row.slot) for row in after["sharding"]}) == len(after["mixing"])

@@ -45,7 +45,7 @@ def test_leaves_are_boxes_of_the_target_size_and_come_back_in_order(spark, tmp_p
     grid = spark.createDataFrame(rows, "doc_id long, text string, x int, y int")
     sharded = shard_documents(grid, ["x", "y"], target_bytes=1000)
     shards = by_shard(sharded.collect())
-    boxes = {shard: {(r.x // 10, r.y // 10_000) for r in members} for shard, members in shards.items()}
+    boxes = {shard: {(r.x // 10, r.y // 10_000) for r in held} for shard, held in shards.items()}
     assert boxes == {0: {(0, 0)}, 1: {(0, 1)}, 2: {(1, 0)}, 3: {(1, 1)}}
 
     write_shards(sharded, str(tmp_path / "shards"))

@@ -47,7 +47,7 @@ def test_spellings_of_one_page_share_a_canonical_form(spark):
         " HTTPS://someone@WWW.Example.com.:443//a/./b/?y=2&utm_source=feed&x=1#top",
         "http://example.com:80/a/b/index.html?&x=1&y=2&fbclid=3",
     ]
-    others = ["http://example.com/A/b?x=1&y=2", "http://example.com:81/", "http://example.com/#?x=1"]
+    others = [f"http://example.com{rest}" for rest in ("/A/b?x=1&y=2", ":81/", "/#?x=1")]
     found = urls(spark, spellings + others).select(canonical_url(F.col("url"))).collect()
     assert [row[0] for row in found] == ["example.com/a/b?x=1&y=2"] * 3 + [
         "example.com/A/b?x=1&y=2",
