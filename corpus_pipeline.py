@@ -1,7 +1,7 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables
-in which it finds labels and the benchmark. All but the last return the columns that they were given.
+in which it finds labels and the benchmark. All but the last return the columns they were given.
 What a stage makes of null, empty, very long and repeated rows is stated in its docstring; an empty
 table gives an empty table, and further columns pass through whatever their names.
 """
