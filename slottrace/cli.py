@@ -160,7 +160,11 @@ def closeup(
 
 @_command
 def series_study(
-    spark: SparkSession, master: str, output: str, center: int | None = None, test: str | None = None
+    spark: SparkSession,
+    master: str,
+    output: str,
+    center: int | None = None,
+    test: str | None = None,
 ) -> None:
     """Write the history, final status and activity of one center and test over all days."""
     studies.series_study(read_master(spark, master), output, center, test)

@@ -34,7 +34,8 @@ log = logging.getLogger(__name__)
 
 def scrape_appointments(crawl: Crawl, runs: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write each unfinished run's appointments file and log below ``runs``; return the rows."""
-    writer = RunFolderWriter(run_folders(crawl.listing_pages), runs, APPOINTMENT_FILES, rows_per_file)
+    folders = run_folders(crawl.listing_pages)
+    writer = RunFolderWriter(folders, runs, APPOINTMENT_FILES, rows_per_file)
     recent = _since_first_unfinished(crawl.by_kind(), writer)
     reached = reached_slot_pages(Crawl(*recent.values(), crawl.portal))
     reached = materialize(writer.of_unfinished(reached))

@@ -102,7 +102,8 @@ def partial_runs(
     steady = listed.where(listed_at("previous") & listed_at("next")).groupBy(*run).count()
     gaps = (
         listed.where(~listed_at("next"))
-        .groupBy(*SERIES, F.col("next_grab").alias("grab"), F.col("next_listing").alias("next_grab"))
+        .selectExpr(*SERIES, "appointment", "next_grab AS grab", "next_listing AS next_grab")
+        .groupBy(*run, "next_grab")
         .agg(F.count("*").alias("missing"), F.min("appointment").alias("first_missing"))
         .where(F.col("missing") >= fewest_missing)
     )

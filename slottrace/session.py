@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Snapshots repeat each other, so a megabyte of Parquet holds half a million sightings, and a
-# shuffled row may stand for a week of them. Spark's size floors would leave cores idle on such data.
+# shuffled row may stand for a week of them. Spark's size floors would leave cores idle here.
 # Run folders are many and small, and listing each in a task of its own takes longer than reading.
 PARALLELISM_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",

@@ -19,7 +19,11 @@ _COLUMNS = ["file_path", "modified_at", "content"]
 
 def stream_options() -> dict[str, object]:
     """How a file stream takes every file, however deep and old, in batches of bounded size."""
-    return {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": BYTES_PER_BATCH}
+    return {
+        "recursiveFileLookup": True,
+        "maxFileAge": "36500d",
+        "maxBytesPerTrigger": BYTES_PER_BATCH,
+    }
 
 
 def list_run_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,9 +42,9 @@ class ScheduleStore:
         new = incoming.packed.select(*SLOT, "week", "grabs")
         if self.table.commits():
             stored = pack(self.on_days_of(incoming.rows()), SLOT)
-            known = stored.select(*SLOT, "week", F.col("grabs").alias("known"))
+            known = stored.select(*SLOT, "week", F.col("grabs").alias("known")).hint("merge")
             unknown = F.coalesce(F.array_except("grabs", "known"), "grabs")
-            new = new.join(known.hint("merge"), [*SLOT, "week"], "left").withColumn("grabs", unknown)
+            new = new.join(known, [*SLOT, "week"], "left").withColumn("grabs", unknown)
         in_ranges = new.select(*SLOT, "week", "grabs").repartitionByRange("week", *SLOT)
         rows = unpack(in_ranges.withColumn("appointment_local", to_local("appointment")))
         self.table.append(rows.select(*SIGHTING, "appointment_local", _grab_date()))

@@ -117,7 +117,9 @@ def odd_tables(seed):
             (14, "Farside", -41.0, 179.9, 10),
         ],
         **_pages(dice),
-        "spring_appointments": _as_master(dice, [_own_collectors(dice, listed[g], g) for g in grabs]),
+        "spring_appointments": _as_master(
+            dice, [_own_collectors(dice, listed[grab], grab) for grab in grabs]
+        ),
     }
 
 

@@ -190,7 +190,8 @@ def test_planted_waves_are_found_but_no_outage_or_habit(spark):
     )
     closed = "id = 15 AND grab BETWEEN '2024-01-02 15:00' AND '2024-01-05 00:00'"
     other_day = schedule.where(f"slot > 570 AND NOT ({closed})")
-    schedule = schedule.union(other_day.withColumn("appointment", other_day.appointment + timedelta(1)))
+    other_day = other_day.withColumn("appointment", other_day.appointment + timedelta(days=1))
+    schedule = schedule.union(other_day)
     cards = [
         ("2024-01-01 00:00", "adult", center, None, None, 50.0 + center // 3, 0.0, None, None)
         for center in range(24)

@@ -108,7 +108,9 @@ def test_a_collectors_own_run_is_left_alone_and_another_portals_is_written(spark
     assert written_records(spark, tmp_path / "unknown", CENTER_FILES).count() == cards.count() > 0
 
 
-def test_wrapped_labels_reach_the_master_despite_a_stop(spark, sample, tmp_path, monkeypatch, caplog):
+def test_wrapped_labels_reach_the_master_despite_a_stop(
+    spark, sample, tmp_path, monkeypatch, caplog
+):
     crawl = load_crawl(spark, sample)
     wrapped = F.regexp_replace("html", "(?i)(<h4[^>]*>)(?![^<]*Cancel)", "$1Two\r\nlines ")
     crawl = replace(crawl, center_pages=crawl.center_pages.withColumn("html", wrapped))
@@ -212,7 +214,8 @@ def test_booking_history_study(spark, sample, tmp_path, table):
 
 def test_every_empty_series_is_warned_of(spark, tmp_path, caplog):
     rows = [("2019-01-15 10:00", None, center, "Draw", "2019-01-15 10:00") for center in range(9)]
-    studies.booking_history_study(Dataset(frame(spark, "appointments", rows), "few", 0), str(tmp_path))
+    dataset = Dataset(frame(spark, "appointments", rows), "few", 0)
+    studies.booking_history_study(dataset, str(tmp_path))
     warnings = {row.warning for row in read_log(spark, str(tmp_path / "warning_log")).collect()}
     assert len(warnings) == 36 and "no book data for center 8, test 'Draw'" in warnings
     assert "all 36 empty series" in caplog.text

@@ -40,7 +40,8 @@ def test_collectors_with_minutes_of_their_own_pack_as_densely(many_tasks, folder
     assert "Broadcast" not in plan_of(events, capsys)
     statement = re.sub(r"\bappointments\b", "spring_appointments", definition("booking_activity"))
     assert_same_rows(events, sql(folders["odd"], statement))
-    assert sightings.packed.count() < 1.2 * load_sightings(many_tasks, folders["odd"]).packed.count()
+    in_step = load_sightings(many_tasks, folders["odd"])
+    assert sightings.packed.count() < 1.2 * in_step.packed.count()
 
 
 def test_one_series_is_picked_where_the_master_is_read(spark, folders, capsys):
