@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from slottrace.functions.text import SEPARATOR, join_fields
 from slottrace.layout import PARTS_SUFFIX, RUN_PREFIX, FileKind
@@ -66,8 +69,8 @@ class RunFolderWriter:
         is one line, so line breaks in values become spaces. ``rows`` must come in the same order
         whenever they are read, as from a checkpoint.
         """
-        values = F.concat_ws("", *self.kind.schema.names)
-        is_wrapped = values.contains("\n") | values.contains("\r")
+        texts = (F.col(field.name) for field in self.kind.schema if field.dataType == StringType())
+        is_wrapped = reduce(or_, (text.contains(end) for text in texts for end in "\r\n"))
         counts = rows.groupBy("run_folder").agg(
             F.count("*").alias("rows"), F.count_if(is_wrapped).alias("wrapped")
         )

@@ -6,6 +6,7 @@ import math
 import random
 from datetime import datetime, timedelta
 from html import escape
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -234,7 +235,10 @@ def _file_text(dice, names, rows, number):
 
 
 def _pages(dice):
-    """Four runs' fetches, with failures, retries, repeated cards and pages without a link."""
+    """Four runs' fetches, with failures, retries, repeated cards and pages without a link.
+
+    Each run is repeated twice, hours later, with other times for some of its slots.
+    """
     tables = {"listing_pages": [], "center_pages": [], "slot_pages": []}
 
     def fetch(table, run, href, render, *age_group):
@@ -254,6 +258,11 @@ def _pages(dice):
             fetch("center_pages", run, href, lambda: center_page(dice, links))
             for link in links:
                 fetch("slot_pages", run, link, lambda: slot_page(dice))
+    for rows in tables.values():
+        for (_, run, run_time, *middle, body), repeat in product(rows, (1, 2)):
+            changed = body and body.replace("TBC", f"1{repeat}:00").replace("9:30", "09:30")
+            later = run_time + timedelta(hours=5 * repeat)
+            rows.append((len(rows) + 1, run + 4 * repeat, later, *middle, changed))
     return tables
 
 
