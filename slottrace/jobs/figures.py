@@ -48,7 +48,7 @@ def draw_closeup(
 
 def draw_histograms(master: DataFrame, output: str) -> DataFrame:
     """Draw how tests, records and days of advance posting are distributed. Returns the files."""
-    centers = profile.center_histograms(profile.center_summary(master))
+    centers = profile.center_histograms(profile.center_summary(profile.usage(master)))
     peaked = posting.with_peaks(posting.first_appearances(Sightings.from_master(master)))
     windows = posting.window_histograms(posting.open_windows(peaked))
     pieces = histogram_pieces(centers, "centers", _CENTER_MEASURES).unionByName(

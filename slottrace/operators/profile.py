@@ -65,28 +65,28 @@ def dataset_extent(master: DataFrame) -> DataFrame:
     return both.select(*(F.max(name).alias(name) for name in both.columns))
 
 
-def _usage(master: DataFrame) -> DataFrame:
+def usage(master: DataFrame) -> DataFrame:
     """Rows per center, age group and test: all that the profiles below need of the master."""
     return master.groupBy("center_id", "center_age_group", "test_type").count()
 
 
-def category_values(master: DataFrame) -> DataFrame:
-    """Every age group and test label, with its numbers of rows and of centers."""
+def category_values(used: DataFrame) -> DataFrame:
+    """Every age group and test label in :func:`usage`, with its numbers of rows and of centers."""
+    categories = ["center_age_group", "test_type"]
     return (
-        _usage(master)
-        .unpivot(["center_id", "count"], ["center_age_group", "test_type"], "column_name", "value")
+        used.unpivot(["center_id", "count"], categories, "column_name", "value")
         .where("value IS NOT NULL")
         .groupBy("column_name", "value")
         .agg(F.sum("count").alias("row_count"), F.count_distinct("center_id").alias("centers"))
     )
 
 
-def center_summary(master: DataFrame) -> DataFrame:
-    """Per center: ``age_groups`` and ``tests``, and counts of ``test_types`` and ``records``."""
+def center_summary(used: DataFrame) -> DataFrame:
+    """Per center in :func:`usage`: its ``age_groups`` and ``tests``, and counts of ``test_types``
+    and ``records``."""
     records = F.when(F.col("test_type").isNotNull(), F.col("count")).otherwise(0)
     return (
-        _usage(master)
-        .where("center_id IS NOT NULL")
+        used.where("center_id IS NOT NULL")
         .groupBy(F.col("center_id").alias("id"))
         .agg(
             F.sort_array(F.collect_set("center_age_group")).alias("age_groups"),
@@ -128,7 +128,7 @@ def center_histograms(summary: DataFrame) -> DataFrame:
 def rule_violations(master: DataFrame, cards: DataFrame) -> DataFrame:
     """One row per center and assumption of the analyses that it breaks."""
     listed = (
-        _usage(master)
+        usage(master)
         .where("center_id IS NOT NULL")
         .groupBy("center_id")
         .agg(

@@ -12,6 +12,10 @@ from slottrace.sources.tables import load_table
 from slottrace.workspace import materialize
 
 
+def _usage(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.usage(load_master(spark, folder))
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Type, filled values and distinct values of each column of the raw master."""
     return profile.column_profile(load_master(spark, folder))
@@ -25,7 +29,7 @@ def schedule_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_values(spark: SparkSession, folder: str) -> DataFrame:
     """The age groups and test labels in use, with their rows and centers."""
-    return profile.category_values(load_master(spark, folder))
+    return profile.category_values(_usage(spark, folder))
 
 
 def center_info(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,12 +39,12 @@ def center_info(spark: SparkSession, folder: str) -> DataFrame:
 
 def center_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each center's age groups, tests and records, and its place when ordered by them."""
-    return profile.with_center_orders(profile.center_summary(load_master(spark, folder)))
+    return profile.with_center_orders(profile.center_summary(_usage(spark, folder)))
 
 
 def center_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution over centers of their numbers of tests and of records."""
-    return profile.center_histograms(profile.center_summary(load_master(spark, folder)))
+    return profile.center_histograms(profile.center_summary(_usage(spark, folder)))
 
 
 def center_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
