@@ -40,6 +40,7 @@ _FURNITURE_NAMES = frozenset(
     "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 _PROSE_TAGS = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure li ol p pre table tr ul".split()
 )
@@ -139,7 +140,8 @@ def _without_furniture(blocks: list[Block]) -> list[Block]:
     def is_content(block: Block) -> bool:
         found = set().union(*(marks.get(element, ()) for element in block.place))
         if found == {"header"} and block.place[-1].tag in HEADINGS:
-            return within(block, "article") or within(block, "main")
+            named = any(element.names & _ARTICLE_NAMES for element in block.place)
+            return named or within(block, "article") or within(block, "main")
         return not found
 
     blocks = list(filter(is_content, blocks))
@@ -183,6 +185,10 @@ def _with_title(chosen: list[int], paths: list[Path]) -> list[int]:
     titles = [i for i, path in enumerate(paths) if path[-1].tag == "h1"]
     if not chosen or set(titles) & set(chosen):
         return chosen
-    body = paths[chosen[0]]
-    above = [i for i in titles if i < chosen[0] and body[: len(paths[i]) - 1] == paths[i][:-1]]
+
+    def heads_the_body(title: Path) -> bool:
+        outer = tuple(step for step in title[:-1] if "header" not in {step.tag, *step.names})
+        return paths[chosen[0]][: len(outer)] == outer
+
+    above = [i for i in titles if i < chosen[0] and heads_the_body(paths[i])]
     return above[-1:] + chosen

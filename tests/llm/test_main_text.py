@@ -34,6 +34,8 @@ LAYOUTS = {
     "opaque": f"<div class=a><ul>{LINKS}</ul></div><div class=b><div class=c><h1>{TITLE}</h1>{BODY}"
     f"</div><div class=d><p>{BLURB}</div><div class=e>{REMARKS}</div></div>"
     f"<div class=f>{BLURB}</div>",
+    "own header": "<div id=header><h1>Site</h1></div><div class=post><div class=entry-header>"
+    f"<h1>{TITLE}</h1><p>By Ann</div><div class=entry>{BODY}</div></div>",
     "in a form": f"<form><div><h1>{TITLE}</h1>{BODY}</div><select><option>{BLURB}</select></form>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><p>{BLURB}<td><h1>{TITLE}</h1>{BODY}"
     f"<tr><td>{BLURB}</table>",
