@@ -43,11 +43,15 @@ _POST_TOPICS = re.compile(r"(?<!\S)(category|tag|has|with|no)-\S+")
 
 @dataclass(eq=False)
 class Element:
-    """An element with the words of its class, id and role. ``place`` holds the block elements from
-    the page down to it, and ``link`` and ``hidden`` are inherited."""
+    """An element with the words of its class, id and role, and its ``classes`` as written.
+
+    ``place`` holds the block elements from the page down to it. ``link`` and ``hidden`` are
+    inherited.
+    """
 
     tag: str
     names: frozenset[str] = frozenset()
+    classes: frozenset[str] = frozenset()
     link: bool = False
     hidden: bool = False
     place: tuple[Element, ...] = ()
@@ -100,6 +104,7 @@ class _BlockReader(HTMLParser):
             labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
             names = _NAME_PARTS.findall(_POST_TOPICS.sub("", labels))
             element.names = frozenset(map(str.lower, names))
+            element.classes = frozenset(values.get("class", "").split())
             element.link |= tag == "a" and "href" in values
             style = values.get("style", "")
             element.hidden |= "hidden" in values or bool(_HIDING_STYLE.search(style))

@@ -6,9 +6,11 @@ than those of any other path. Per page:
 1. Text length and punctuation outside links are added up for each path from the root to a block.
 2. Both are divided by the path's blocks and parents. An article is a few long blocks in one parent,
    while menus are many short ones and comments each have a parent of their own.
-3. The ratios are smoothed over the tree of paths, so that headings, lists and quotations inherit
+3. Paths in the container that the page's heading opens count more. Those outside it count less if
+   they stand among links, as in sidebars, or each under a short label, as comments do.
+4. The ratios are smoothed over the tree of paths, so that headings, lists and quotations inherit
    from the paragraphs beside them.
-4. The two are fused, and the paths that reach ``threshold`` times the best are content.
+5. The two are fused, and the paths that reach ``threshold`` times the best are content.
 
 What the markup itself declares as page furniture is set aside first. A path that is mostly links is
 never content, unless it is the page's heading.
@@ -52,6 +54,9 @@ _FADING = 0.2
 # How much more the text counts that shares its container with the page's heading.
 _BESIDE_TITLE = 3
 
+# A block of at most so many characters may be a label, such as a comment's author and date.
+_LABEL_LENGTH = 60
+
 
 class Step(NamedTuple):
     """One element of a path. Only a container with several blocks and no names has a position."""
@@ -77,11 +82,15 @@ def main_text(html: str, threshold: float = 0.4) -> str:
     """:func:`extract_main_text` for a single page."""
     blocks = _without_furniture(text_blocks(html))
     paths = _paths(blocks)
-    text_ratios, punctuation_ratios = map(_smoothed, _ratios(blocks, paths))
+    ratios = _ratios(blocks, paths)
+    weights = _weights(blocks, paths, ratios[0])
+    text_ratios, punctuation_ratios = (
+        _smoothed({path: weights[path] * ratio for path, ratio in kind.items()}) for kind in ratios
+    )
     fused = {path: math.sqrt(text_ratios[path] * punctuation_ratios[path]) for path in text_ratios}
     least = threshold * max(fused.values(), default=0)
     chosen = [i for i, path in enumerate(paths) if fused.get(path, -1) >= least]
-    return "\n".join(blocks[i].text for i in _with_title(chosen, paths))
+    return "\n".join(blocks[i].text for i in _with_title(chosen, blocks, paths))
 
 
 def _paths(blocks: list[Block]) -> list[Path]:
@@ -90,7 +99,7 @@ def _paths(blocks: list[Block]) -> list[Path]:
     held = Counter(element for block in blocks for element in block.place)
     steps = {}
     for position, (element, count) in enumerate(held.items()):
-        names = frozenset() if element.tag in _PROSE_TAGS else element.names
+        names = frozenset() if element.tag in _PROSE_TAGS else element.names | element.classes
         steps[element] = Step(element.tag, names, position if count > 1 and not names else None)
     return [tuple(map(steps.get, block.place)) for block in blocks]
 
@@ -100,20 +109,82 @@ def _ratios(blocks: list[Block], paths: list[Path]) -> tuple[dict[Path, float],
     by_path: dict[Path, list[Block]] = defaultdict(list)
     for path, block in zip(paths, blocks):
         by_path[path].append(block)
-    titled = {path[:-1] for path in by_path if path[-1].tag == "h1"}
     text_ratios, punctuation_ratios = {}, {}
     for path, members in by_path.items():
         text = "".join(block.text for block in members)
         unlinked = sum(block.unlinked for block in members)
         if 3 * unlinked >= len(text) or path[-1].tag == "h1":
-            parents = len({block.place[-2:][0] for block in members})
-            weight = _BESIDE_TITLE if path[:-1] in titled else 1
-            weight /= math.sqrt(len(members) * parents)
+            weight = 1 / math.sqrt(len(members) * len(set(map(_parent, members))))
             marks = len(_PUNCTUATION.findall(text)) * unlinked / len(text)
             text_ratios[path], punctuation_ratios[path] = weight * unlinked, weight * (marks + 1)
     return text_ratios, punctuation_ratios
 
 
+def _parent(block: Block) -> Element:
+    return block.place[-2:][0]
+
+
+def _weights(
+    blocks: list[Block], paths: list[Path], text_ratios: dict[Path, float]
+) -> dict[Path, float]:
+    """How much each path counts, by where it stands to the page's heading."""
+    discounts = _discounts(blocks, paths)
+    titled = _titled_container(paths, text_ratios, discounts)
+    return {
+        path: _BESIDE_TITLE if path[: len(titled)] == titled else discounts[path]
+        for path in text_ratios
+    }
+
+
+def _discounts(blocks: list[Block], paths: list[Path]) -> dict[Path, float]:
+    """From 0 to 1, how unlike a sidebar or a list of comments the parents of each path are."""
+    length: Counter[Element] = Counter()
+    unlinked: Counter[Element] = Counter()
+    opening: dict[Element, Block] = {}
+    parents: dict[Path, set[Element]] = defaultdict(set)
+    for path, block in zip(paths, blocks):
+        parents[path].add(_parent(block))
+        for element in block.place:
+            length[element] += len(block.text)
+            unlinked[element] += block.unlinked
+            opening.setdefault(element, block)
+
+    def is_label(block: Block) -> bool:
+        return len(block.text) <= _LABEL_LENGTH and block.place[-1].tag not in HEADINGS
+
+    def discount(elements: set[Element]) -> float:
+        labelled = sum(is_label(opening[element]) for element in elements)
+        share = sum(map(unlinked.get, elements)) / sum(map(length.get, elements))
+        return share / math.sqrt(labelled or 1)
+
+    return {path: discount(elements) for path, elements in parents.items()}
+
+
+def _titled_container(
+    paths: list[Path], text_ratios: dict[Path, float], discounts: dict[Path, float]
+) -> Path:
+    """The innermost container of a main heading and of text that can rival the page's best.
+
+    A single block beside the heading may be a mere standfirst, so it must be the best itself.
+    Without such a container this is the empty path, which holds all others.
+    """
+    titles = (path for path in text_ratios if path[-1].tag == "h1")
+    best = {title[:depth]: 0.0 for title in titles for depth in range(1, len(title))}
+    held: Counter[Path] = Counter()
+    for path, count in Counter(paths).items():
+        if path in text_ratios and path[-1].tag != "h1":
+            for container in best.keys() & (path[:depth] for depth in range(1, len(path) + 1)):
+                best[container] = max(best[container], text_ratios[path])
+                held[container] += count
+    rival = max((ratio * discounts[path] for path, ratio in text_ratios.items()), default=0)
+    fit = (
+        container
+        for container, ratio in best.items()
+        if ratio * (_BESIDE_TITLE if held[container] > 1 else 1) >= rival
+    )
+    return max(fit, key=lambda container: (len(container), best[container]), default=())
+
+
 def _without_furniture(blocks: list[Block]) -> list[Block]:
     """Leave out marked furniture, and all that lies outside a marked article or main part.
 
@@ -180,15 +251,26 @@ def _flows(path: Path) -> bool:
     return any(outer.tag == "article" for outer in path[:-1])
 
 
-def _with_title(chosen: list[int], paths: list[Path]) -> list[int]:
-    """Put the heading in front that stands just above the article's body, in the same container."""
+def _with_title(chosen: list[int], blocks: list[Block], paths: list[Path]) -> list[int]:
+    """Put the heading in front that stands just above the article's body, in the same container.
+
+    If it has a box of its own there, the standfirst in that box comes with it.
+    """
     titles = [i for i, path in enumerate(paths) if path[-1].tag == "h1"]
     if not chosen or set(titles) & set(chosen):
         return chosen
+    body = paths[chosen[0]]
+    above = [i for i in titles if i < chosen[0]]
 
     def heads_the_body(title: Path) -> bool:
         outer = tuple(step for step in title[:-1] if "header" not in {step.tag, *step.names})
-        return paths[chosen[0]][: len(outer)] == outer
-
-    above = [i for i in titles if i < chosen[0] and heads_the_body(paths[i])]
-    return above[-1:] + chosen
+        return body[: len(outer)] == outer
+
+    if heading := [i for i in above if heads_the_body(paths[i])]:
+        return heading[-1:] + chosen
+    if above and blocks[above[-1]].unlinked and body[-1].tag not in HEADINGS:
+        box, between = paths[above[-1]][:-1], range(above[-1] + 1, chosen[0])
+        beside_body = len(box) > 2 and body[: len(box) - 1] == box[:-1]
+        if beside_body and all(paths[i][: len(box)] == box for i in between):
+            return above[-1:] + [i for i in between if blocks[i].unlinked > _LABEL_LENGTH] + chosen
+    return chosen

@@ -9,6 +9,7 @@ import pytest
 
 from slottrace.llm import queries
 from slottrace.llm.main_text import extract_main_text, main_text
+from tests.llm.random_pages import STYLES, random_page
 from tests.llm.support import prose
 
 random = Random(0)
@@ -51,6 +52,12 @@ def test_the_article_comes_back_exactly(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_nearly_all_random_layouts_give_exactly_their_article(style):
+    pages = [random_page(seed, style) for seed in range(1000, 1500)]
+    assert sum(main_text(page) == article for page, article in pages) >= 0.98 * len(pages)
+
+
 def test_odd_pages(spark):
     cases = [
         (None, ""),
