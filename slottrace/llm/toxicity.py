@@ -41,14 +41,14 @@ class Training:
 
     rows_per_class: int = 4000
     bytes_per_class: int = 4 * 2**20
-    window_words: int = 64
-    stride_words: int = 48
+    window_words: int = 128
+    stride_words: int = 96
     gram_characters: int = 5
     vocabulary: int = 8192
     embedding_size: int = 8
     units: int = 12
     passes: int = 3
-    steps_per_pass: int = 50
+    steps_per_pass: int = 120
     batch_windows: int = 64
     learning_rate: float = 0.01
     embedding_rate: float = 0.2
