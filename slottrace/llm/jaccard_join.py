@@ -80,7 +80,10 @@ def similar_documents(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """One row of each class, that of the smallest id. Rows without an id stay."""
+    """One row of each class, that of the smallest id. Rows without an id stay.
+
+    Of rows that share an id, one with the text that was compared stays.
+    """
     found = similar_documents(documents, shingle_words, threshold)
     dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     kept = documents.join(lookup(dropped), "doc_id", "anti").to(documents.schema)
@@ -88,7 +91,12 @@ def drop_near_duplicates(
     repeated = lookup(rows_per_id.where(F.col("count") > 1).select("doc_id"))
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id"])
+    once = (
+        kept.join(repeated, "doc_id", "semi")
+        .groupBy("doc_id")
+        .agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias("row"))
+        .select("row.*")
+    )
     return kept.join(repeated, "doc_id", "anti").unionByName(once).to(documents.schema)
 
 

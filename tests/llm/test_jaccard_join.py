@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from slottrace.llm import jaccard_join, queries
 from slottrace.llm.arrays import Ragged
@@ -84,6 +85,13 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(rows[2:], key=repr)
 
 
+def test_a_repeated_id_keeps_the_text_that_was_compared(spark):
+    texts = spark.createDataFrame([("a b",), ("c d",)], "text string")
+    compared, other = (row.text for row in texts.orderBy(F.xxhash64("text")).collect())
+    documents = spark.createDataFrame([(1, other), (1, compared), (2, other)], DOCUMENTS)
+    assert sorted(drop_near_duplicates(documents).collect()) == [(1, compared), (2, other)]
+
+
 def test_the_query_agrees_with_its_sql(spark, corpus):
     found = queries.shingle_classes(spark, corpus).collect()
     assert sorted(found) == sorted(stated_rows("shingle_classes", corpus, "documents"))
