@@ -49,7 +49,7 @@ def _loading(files: DataFrame, kind: FileKind, folder: str) -> Iterator[DataFram
     """
     ledger = loaded_files(files.sparkSession, folder)
     pending = files.where(kind.matches(F.col("file_path")))
-    if ledger.commits():
+    if ledger.exists():
         pending = not_loaded(pending, ledger.read())
     yield records(pending, kind)
     quarantine_files(pending, kind, folder, add=True)

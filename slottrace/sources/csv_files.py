@@ -101,7 +101,7 @@ def read_centers(spark: SparkSession, path: str) -> DataFrame:
 def _read_any(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         table = spark.read.parquet(filesystem.literal(path))
-    elif not (commits := StoredTable(spark, path).commits()):
+    elif not (commits := StoredTable(spark, path).live_commits()):
         table = ForeignCsv(spark, path, schema).records()
     elif filesystem.find(spark, commits[-1].path, "*.csv"):
         table = CsvTable(spark, path, schema).read()

@@ -45,7 +45,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match the glob ``pattern``, sorted."""
     system, location = _locate(spark, f"{literal(folder)}/{pattern}")
-    return sorted(match.getPath().toString() for match in system.globStatus(location) or [])
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
+    # One call fetches all paths from the JVM, instead of three for each.
+    joined = paths and spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(joined.split("\0")) if joined else []
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -6,14 +6,15 @@ showing the table as it was then. A table has one writer at a time.
 
 Once many commits have piled up, the small recent ones are merged into one. An older commit is
 rewritten only when those after it have grown to its own size, so upkeep stays in proportion to what
-is added.
+is added. Finding the table takes one listing of names, and no look into a superseded commit.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -28,11 +29,11 @@ COMPACT_AFTER = 32
 
 # A full commit holds the whole table, a part adds to the commits before it, and a merged one
 # stands for all commits from an earlier number on.
-_FINISHED_COMMIT = re.compile(r"(.*/commit=(\d+)-(?:(full)|part|from(\d+))-\w+)/_SUCCESS")
+_COMMIT_FOLDER = re.compile(r".*/commit=(\d+)-(?:(full)|part|from(\d+))-\w+")
 
 
 class Commit(NamedTuple):
-    """One finished write, which stands for the commits from ``first`` to its own ``number``."""
+    """One write, which stands for the commits from ``first`` to its own ``number``."""
 
     number: int
     first: int
@@ -62,23 +63,20 @@ class StoredTable:
         self._schema_is_fixed = schema is not None
 
     def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
-        markers = filesystem.find(self.spark, self.path, "commit=*/_SUCCESS")
-        matches = filter(None, map(_FINISHED_COMMIT.fullmatch, markers))
-        commits = (Commit(int(m[2]), 0 if m[3] else int(m[4] or m[2]), m[1]) for m in matches)
-        return sorted(commits, key=lambda commit: (commit.number, -commit.first))
+        """All finished commits, superseded or not, oldest first."""
+        return list(filter(self._is_finished, self._started()))
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now: those for which no later one stands."""
-        live: list[Commit] = []
-        for commit in reversed(self.commits()):
-            if not live or commit.number < live[-1].first:
-                live.append(commit)
-        return live[::-1]
+        return list(self._live_newest_first())[::-1]
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self.next_number() > 0
 
     def next_number(self) -> int:
         """The number that the next commit gets; 0 for a table that was never written."""
-        return max((commit.number for commit in self.commits()), default=-1) + 1
+        return next((commit.number + 1 for commit in self._live_newest_first()), 0)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read from it."""
@@ -99,6 +97,23 @@ class StoredTable:
         no_rows = F.inline(F.lit(None).cast(ArrayType(self.schema)))
         return self.spark.range(0).select(no_rows).limit(0)
 
+    def _started(self) -> list[Commit]:
+        """The commits by the names of their folders, finished or not, oldest first."""
+        folders = filesystem.find(self.spark, self.path, "commit=*")
+        matches = filter(None, map(_COMMIT_FOLDER.fullmatch, folders))
+        commits = (Commit(int(m[1]), 0 if m[2] else int(m[3] or m[1]), m[0]) for m in matches)
+        return sorted(commits, key=lambda commit: (commit.number, -commit.first))
+
+    def _is_finished(self, commit: Commit) -> bool:
+        return filesystem.exists(self.spark, f"{commit.path}/_SUCCESS")
+
+    def _live_newest_first(self) -> Iterator[Commit]:
+        covered_from = math.inf
+        for commit in reversed(self._started()):
+            if commit.number < covered_from and self._is_finished(commit):
+                yield commit
+                covered_from = commit.first
+
     def _commit(self, rows: DataFrame, kind: str, number: int | None) -> None:
         following = self.next_number()
         number = following if number is None else number

@@ -44,7 +44,7 @@ class ActivityStore:
     def add(self, incoming: Sightings) -> None:
         """Store ``incoming``, add the events that it shows and retract those that it overturns."""
         storing = [lambda: self.schedule.add(incoming), lambda: self.runs.add(incoming)]
-        if self.schedule.table.commits() or self.table.commits():
+        if self.schedule.table.exists() or self.table.exists():
             side_by_side(self.spark, *storing)
             self._correct_around(incoming)
         else:

@@ -40,7 +40,7 @@ class OpenWindowStore:
 
     def add(self, incoming: Sightings) -> None:
         """Store ``incoming`` and upsert the windows that its runs fall into."""
-        is_first_batch = not self.schedule.table.commits()
+        is_first_batch = not self.schedule.table.exists()
         self.schedule.add(incoming)
         whole_windows = incoming if is_first_batch else self._in_windows_of(incoming)
         self.table.upsert(open_slot_windows(whole_windows))

@@ -40,7 +40,7 @@ class ScheduleStore:
     def add(self, incoming: Sightings) -> None:
         """Append the sightings that are not stored yet. They are compared in packed form."""
         new = incoming.packed.select(*SLOT, "week", "grabs")
-        if self.table.commits():
+        if self.table.exists():
             stored = pack(self.on_days_of(incoming.rows()), SLOT)
             known = stored.select(*SLOT, "week", F.col("grabs").alias("known")).hint("merge")
             unknown = F.coalesce(F.array_except("grabs", "known"), "grabs")

@@ -69,6 +69,22 @@ def test_small_changes_never_rewrite_a_large_old_commit(spark, folder, monkeypat
     assert rows_of(table.read().where("id < 2")) == [(1, 6)] and table.read().count() == 19_999
 
 
+def test_an_old_table_is_found_without_a_look_into_superseded_commits(spark, folder, monkeypatch):
+    # Made-up leftovers: a long history, and after it a write and a merge that were stopped.
+    for number in range(2000):
+        (folder / f"commit={number:010d}-part-old").mkdir(parents=True)
+        (folder / f"commit={number:010d}-part-old/_SUCCESS").touch()
+    table = StoredTable(spark, str(folder), "id bigint")
+    table.replace(spark.range(1))
+    table.append(spark.range(1, 2))
+    for stopped in ("0000002002-full", "0000002001-from0"):
+        (folder / f"commit={stopped}-stopped").mkdir()
+    looks, exists = [], stored.filesystem.exists
+    monkeypatch.setattr(stored.filesystem, "exists", lambda *at: looks.append(at) or exists(*at))
+    assert rows_of(table.read()) == [(0,), (1,)] and len(looks) == 4
+    assert table.exists() and table.next_number() == 2002
+
+
 def test_a_stored_master_keeps_every_character(spark, folder):
     labels = ["two\nlines", "a\r\nb", "c\rd", "#note", '"', "é\N{NO-BREAK SPACE}"]
     rows = [ROW, ROW, (None,) * 5, *((label, None, 1, label, label) for label in labels)]
