@@ -39,7 +39,8 @@ def scrape_appointments(crawl: Crawl, runs: str, rows_per_file: int = ROWS_PER_F
     recent = _since_first_unfinished(crawl.by_kind(), writer)
     reached = reached_slot_pages(Crawl(*recent.values(), crawl.portal))
     reached = materialize(writer.of_unfinished(reached))
-    writer.write(appointments(reached, "run_folder"), _failure_notes(recent, writer))
+    pages = reached.withColumnRenamed("slots", "appointment_timestamp")
+    writer.write(pages, _failure_notes(recent, writer), listed="appointment_timestamp")
     return appointments(reached)
 
 

@@ -140,10 +140,10 @@ def reached_slot_pages(crawl: Crawl) -> DataFrame:
     )
 
 
-def appointments(reached: DataFrame, *keep: str) -> DataFrame:
-    """The master's rows for :func:`reached_slot_pages`, one per slot, plus the columns ``keep``."""
+def appointments(reached: DataFrame) -> DataFrame:
+    """The master's rows for :func:`reached_slot_pages`, one per slot."""
     slots = reached.withColumn("appointment_timestamp", F.explode("slots"))
-    return slots.select(*MASTER_SCHEMA.names, *keep)
+    return slots.select(*MASTER_SCHEMA.names)
 
 
 def all_fetches(tables: dict[str, DataFrame]) -> DataFrame:

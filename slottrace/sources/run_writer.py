@@ -62,18 +62,17 @@ class RunFolderWriter:
         folders = self.unfinished.select("run_id", "run_folder")
         return rows.join(broadcast_if_small(folders, self._count), "run_id")
 
-    def write(self, rows: DataFrame, notes: DataFrame) -> None:
+    def write(self, rows: DataFrame, notes: DataFrame, listed: str | None = None) -> None:
         """Write the ``rows`` of the unfinished runs, after a log of their ``note`` lines.
 
-        Both come from :meth:`of_unfinished`. A run without rows gets a header-only file. A record
-        is one line, so line breaks in values become spaces. ``rows`` must come in the same order
-        whenever they are read, as from a checkpoint.
+        Both come from :meth:`of_unfinished`. The text column ``listed`` holds lists, of which each
+        item makes a record; they are unfolded only to be written. A run without rows gets a
+        header-only file. A record is one line, so line breaks in values become spaces. ``rows``
+        must come in the same order whenever they are read, as from a checkpoint.
         """
-        texts = (F.col(field.name) for field in self.kind.schema if field.dataType == StringType())
-        is_wrapped = reduce(or_, (text.contains(end) for text in texts for end in "\r\n"))
-        counts = rows.groupBy("run_folder").agg(
-            F.count("*").alias("rows"), F.count_if(is_wrapped).alias("wrapped")
-        )
+        counts = self._counts(rows, listed)
+        if listed:
+            rows = rows.withColumn(listed, F.explode(listed))
         sizes = materialize(
             self.unfinished.select("run_folder")
             .distinct()
@@ -87,6 +86,19 @@ class RunFolderWriter:
         self._publish(sizes.where("parts > 1"), draft)
         log.info("wrote the %s of %d runs to %s", self.kind.name, self._count, self.folder)
 
+    def _counts(self, rows: DataFrame, listed: str | None) -> DataFrame:
+        """Per ``run_folder``: its ``rows``, and how many of them are ``wrapped`` over lines."""
+        texts = (field.name for field in self.kind.schema if field.dataType == StringType())
+        is_wrapped = reduce(or_, (_has_line_break(F.col(name)) for name in texts if name != listed))
+        records = F.array_size(listed) if listed else F.lit(1)
+        wrapped = F.when(is_wrapped, records)
+        if listed:
+            wrapped_items = F.array_size(F.filter(listed, _has_line_break))
+            wrapped = wrapped.when(_has_line_break(F.array_join(listed, "")), wrapped_items)
+        return rows.groupBy("run_folder").agg(
+            F.sum(records).alias("rows"), F.sum(wrapped).alias("wrapped")
+        )
+
     def _data_pieces(self, rows: DataFrame, sizes: DataFrame, draft: str) -> DataFrame:
         place = ["run_folder", "parts"]
         headers = sizes.select(
@@ -160,5 +172,9 @@ def logged_rows(files: DataFrame, kind: FileKind) -> int:
     return logs.select(F.sum(rows)).first()[0] or 0
 
 
+def _has_line_break(text: Column) -> Column:
+    return text.contains("\r") | text.contains("\n")
+
+
 def _line(text: Column) -> Column:
     return F.concat(text, F.lit("\n")).alias("text")

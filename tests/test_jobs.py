@@ -123,6 +123,20 @@ def test_wrapped_labels_reach_the_master_despite_a_stop(
     assert f"{rows} rows scraped, {rows} rows in the master" in caplog.text
 
 
+def test_a_runs_log_counts_listed_rows_and_the_wrapped_ones_among_them(spark, tmp_path):
+    folder = "portal/RUNS/RUN-2024-10-21-08-00-00"
+    runs = spark.createDataFrame([(1, folder)], "run_id long, run_folder string")
+    writer = RunFolderWriter(runs, str(tmp_path), APPOINTMENT_FILES)
+    pages = [(["a", "b\nc", "d"], "Blood"), (["a", "b\rc"], "Two\nlines"), ([], "X"), (None, "X")]
+    rows = spark.createDataFrame(pages, "appointment_timestamp array<string>, test_type string")
+    same = {"run_folder": folder, "center_age_group": None, "center_id": 1, "grab_timestamp": ""}
+    rows = rows.withColumns({name: F.lit(value) for name, value in same.items()})
+    writer.write(rows, runs.withColumn("note", F.lit("INFO")), listed="appointment_timestamp")
+    [data], [log] = (list((tmp_path / folder).glob(f"*.{ending}")) for ending in ("csv", "log"))
+    assert len(data.read_text().splitlines()) == 1 + 5
+    assert "INFO 5 appointments" in log.read_text() and "spaces in 3 rows" in log.read_text()
+
+
 def test_a_new_master_backs_up_the_old_and_a_stop_leaves_it_readable(
     spark, folders, tmp_path, monkeypatch, caplog, table
 ):
