@@ -14,11 +14,12 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -28,8 +29,9 @@ from slottrace.workspace import side_by_side
 COMPACT_AFTER = 32
 
 # A full commit holds the whole table, a part adds to the commits before it, and a merged one
-# stands for all commits from an earlier number on.
-_COMMIT_FOLDER = re.compile(r".*/commit=(\d+)-(?:(full)|part|from(\d+))-\w+")
+# stands for all commits from an earlier number on. A merge of days names the last of them.
+_COMMIT_FOLDER = re.compile(r".*/commit=(\d+)-(?:(full)|part|from(\d+)(?:-until([\d-]+))?)-\w+")
+_BEFORE_ALL_DAYS = "0"
 
 
 class Commit(NamedTuple):
@@ -38,6 +40,7 @@ class Commit(NamedTuple):
     number: int
     first: int
     path: str
+    last_day: str
 
 
 class StoredTable:
@@ -89,19 +92,26 @@ class StoredTable:
 
     def read(self, since: int = 0) -> DataFrame:
         """The table, or with ``since`` only what the commits from that number on hold."""
-        commits = [commit for commit in self.live_commits() if commit.number >= since]
+        commits = [commit for commit in self._content() if commit.number >= since]
         if commits:
             return self._load(commits)
         if self.schema is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        no_rows = F.inline(F.lit(None).cast(ArrayType(self.schema)))
-        return self.spark.range(0).select(no_rows).limit(0)
+        return self._no_rows(self.schema)
+
+    def _content(self) -> list[Commit]:
+        return self.live_commits()
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
 
     def _started(self) -> list[Commit]:
         """The commits by the names of their folders, finished or not, oldest first."""
         folders = filesystem.find(self.spark, self.path, "commit=*")
         matches = filter(None, map(_COMMIT_FOLDER.fullmatch, folders))
-        commits = (Commit(int(m[1]), 0 if m[2] else int(m[3] or m[1]), m[0]) for m in matches)
+        commits = (
+            Commit(int(m[1]), 0 if m[2] else int(m[3] or m[1]), m[0], m[4] or "") for m in matches
+        )
         return sorted(commits, key=lambda commit: (commit.number, -commit.first))
 
     def _is_finished(self, commit: Commit) -> bool:
@@ -198,11 +208,68 @@ class KeyedTable(StoredTable):
 
     def _merged(self, commits: Sequence[Commit]) -> DataFrame:
         """Each key's latest version. Deletions stay, since older commits may hold their keys."""
-        versions = self._scan(commits, StructType(list(self.schema)).add("deleted", "boolean"))
-        if len(commits) > 1:
+        schema = StructType(list(self.schema)).add("deleted", "boolean")
+        versions = self._scan(commits, schema) if commits else self._no_rows(schema)
+        if len({commit.number for commit in commits}) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
             versions = versions.withColumn("age", age).where("age = 1")
         return versions.select(*self.schema.names, "deleted")
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
         return self._merged(commits).where("NOT deleted").drop("deleted")
+
+
+class DatedTable(KeyedTable):
+    """A keyed table that grows with time, partitioned by the day of the key column ``time``.
+
+    A merge writes the days that have changed since the last one, whole, and leaves all others where
+    they are. So a day is read from the last merge that holds it and from the commits not yet merged.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str
+    ) -> None:
+        if time not in key:
+            raise ValueError(f"{time} must be part of the key, so that a row never changes its day")
+        super().__init__(spark, path, schema, key)
+        self.time = time
+
+    def starting(self, start: Column) -> DataFrame:
+        """The rows whose time is ``start`` or later. No file of an earlier day is listed."""
+        first_day = self.spark.range(0, 1, 1, 1).select(_day(start)).first()[0]
+        days = self._content(first_day) if first_day else []
+        return self._load(days).where(F.col(self.time) >= start)
+
+    def _content(self, first_day: str = _BEFORE_ALL_DAYS) -> list[Commit]:
+        changed = self._days(self._unmerged())
+        merges = (commit for commit in self._started() if commit.last_day >= first_day)
+        merged = {day.last_day: day for day in self._days(filter(self._is_finished, merges))}
+        return [day for day in (*merged.values(), *changed) if day.last_day >= first_day]
+
+    def _unmerged(self) -> list[Commit]:
+        return list(takewhile(lambda commit: not commit.last_day, self._live_newest_first()))[::-1]
+
+    def _days(self, commits: Iterable[Commit]) -> list[Commit]:
+        """``commits`` taken apart, into one for the folder of each day."""
+        return [
+            commit._replace(path=folder, last_day=folder.rpartition("=")[2])
+            for commit in commits
+            for folder in filesystem.find(self.spark, commit.path, "day=*")
+        ]
+
+    def _compact(self) -> None:
+        recent = self._unmerged()
+        if len(recent) >= COMPACT_AFTER:
+            touched = {day.last_day for day in self._days(recent)} or {_BEFORE_ALL_DAYS}
+            days = [day for day in self._content(min(touched)) if day.last_day in touched]
+            name = f"{recent[-1].number:010d}-from{recent[0].first}-until{max(touched)}"
+            self._write(self._merged(days), name)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Rebalancing gives a small day one file, and splits a large one among tasks.
+        dated = rows.withColumn("day", _day(F.col(self.time))).hint("rebalance", "day")
+        return dated.write.format("parquet").partitionBy("day")
+
+
+def _day(time: Column) -> Column:
+    return time.cast("date").cast("string")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slottrace.operators.bookings import ACTIVITY_COLUMNS, activity, last_listings, settle
 from slottrace.operators.sightings import Sightings
 from slottrace.schemas import AVAILABLE, SERIES, SIGHTING, SLOT, SLOT_TYPES
-from slottrace.sources.stored import KeyedTable, StoredTable
+from slottrace.sources.stored import DatedTable, StoredTable
 from slottrace.stores.schedule import RunLog, ScheduleStore
 from slottrace.workspace import for_join, materialize, side_by_side
 
@@ -27,11 +27,12 @@ class ActivityStore:
         self.spark, self.folder = spark, folder
         self.schedule = ScheduleStore(spark, folder)
         self.runs = RunLog(spark, folder)
-        self.table = KeyedTable(
+        self.table = DatedTable(
             spark,
             f"{folder}/activity",
             f"{SLOT_TYPES}, grab timestamp_ntz, previous_grab timestamp_ntz, action string",
             SIGHTING,
+            time="grab",
         )
 
     def read(self, past_only: bool = False) -> DataFrame:
@@ -59,7 +60,7 @@ class ActivityStore:
         same_days = self.schedule.on_days_of(runs)
         nearby = Sightings.from_schedule(same_days.join(for_join(runs), _RUN, "semi"))
         self.table.reconcile(
-            stored=self.table.read().where(F.col("grab") >= start).join(steps, _RUN, "semi"),
+            stored=self.table.starting(start).join(steps, _RUN, "semi"),
             wanted=activity(nearby, past_only=False).join(steps, _RUN, "semi"),
         )
 
@@ -106,8 +107,12 @@ class UnusedSlotStore:
             f"{SLOT_TYPES}, last_listed timestamp_ntz",
             condense=_latest_listings,
         )
-        self.table = KeyedTable(
-            spark, f"{folder}/unused_slots", f"{SLOT_TYPES}, last_grab timestamp_ntz", SLOT
+        self.table = DatedTable(
+            spark,
+            f"{folder}/unused_slots",
+            f"{SLOT_TYPES}, last_grab timestamp_ntz",
+            SLOT,
+            time="appointment",
         )
 
     def read(self) -> DataFrame:
@@ -124,7 +129,7 @@ class UnusedSlotStore:
         unsettled = F.col("appointment").between(start, end)
         listings = _latest_listings(self.listings.read().where(unsettled))
         unused = settle(listings, self.runs.since(start)).where(F.col("final_status") == AVAILABLE)
-        self.table.reconcile(stored=self.read().where(unsettled), wanted=unused)
+        self.table.reconcile(stored=self.table.starting(start).where(unsettled), wanted=unused)
 
 
 def _latest_listings(listings: DataFrame) -> DataFrame:

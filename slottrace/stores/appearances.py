@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slottrace.operators.sightings import Sightings
 from slottrace.schemas import SLOT, SLOT_TYPES
-from slottrace.sources.stored import KeyedTable
+from slottrace.sources.stored import DatedTable
 
 _AS_STORED = {
     "first_appearance": "stored_first_appearance",
@@ -20,11 +20,12 @@ class AppearanceStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.table = KeyedTable(
+        self.table = DatedTable(
             spark,
             f"{folder}/appearances",
             f"{SLOT_TYPES}, first_appearance timestamp_ntz, last_appearance timestamp_ntz",
             SLOT,
+            time="appointment",
         )
 
     def read(self) -> DataFrame:
@@ -34,7 +35,7 @@ class AppearanceStore:
     def add(self, incoming: Sightings) -> None:
         """Upsert the slots that are new, or that ``incoming`` shows earlier or later than known."""
         earliest_slot = incoming.packed.select(F.min("appointment")).scalar()
-        stored = self.read().where(F.col("appointment") >= earliest_slot)
+        stored = self.table.starting(earliest_slot)
         self.table.upsert(
             incoming.slots()
             .join(stored.withColumnsRenamed(_AS_STORED).hint("merge"), SLOT, "left")

@@ -13,7 +13,7 @@ from slottrace.operators.availability import next_slot, open_slot_windows, windo
 from slottrace.operators.centers import center_names
 from slottrace.operators.sightings import Sightings
 from slottrace.schemas import SERIES, SLOT, SLOT_TYPES
-from slottrace.sources.stored import KeyedTable, StoredTable
+from slottrace.sources.stored import DatedTable, KeyedTable, StoredTable
 from slottrace.stores.schedule import ScheduleStore
 from slottrace.workspace import for_join, materialize
 
@@ -26,12 +26,13 @@ class OpenWindowStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self.schedule = ScheduleStore(spark, folder)
-        self.table = KeyedTable(
+        self.table = DatedTable(
             spark,
             f"{folder}/open_slot_windows",
             "id bigint, test string, window_start timestamp_ntz,"
             " runs bigint, slots bigint, mean_open_slots double",
             [*SERIES, "window_start"],
+            time="window_start",
         )
 
     def read(self) -> DataFrame:

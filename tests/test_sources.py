@@ -1,13 +1,16 @@
 """Stored tables, CSV masters and run folders on disk."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import PythonException
 
 from slottrace import MissingColumnsError, StoredTable, read_centers, read_master, read_run_folders
+from slottrace.functions.times import time_literal
 from slottrace.jobs.master import import_master
 from slottrace.sources import stored
 from slottrace.sources.csv_files import CsvTable
-from slottrace.sources.stored import KeyedTable
+from slottrace.sources.stored import DatedTable, KeyedTable
 from slottrace.sources.text_files import write_text_files
 from tests.made_up import csv_text, header
 from tests.support import frame, rows_of
@@ -69,6 +72,49 @@ def test_small_changes_never_rewrite_a_large_old_commit(spark, folder, monkeypat
     assert rows_of(table.read().where("id < 2")) == [(1, 6)] and table.read().count() == 19_999
 
 
+def dated_table(spark, folder):
+    return DatedTable(spark, str(folder), "at timestamp_ntz, value int", ["at"], time="at")
+
+
+def noons(spark, first_day, last_day, value):
+    noon = "make_timestamp_ntz(2024, 10, id, 12, 0, 0) AS at"
+    return spark.range(first_day, last_day + 1, 1, 1).selectExpr(noon, f"{value} AS value")
+
+
+def by_day(rows):
+    return dict(rows.selectExpr("day(at)", "value").collect())
+
+
+def test_days_that_no_change_touches_are_neither_rewritten_nor_read(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
+    table = dated_table(spark, folder)
+    table.upsert(noons(spark, 1, 4, 0))
+    for day in (4, 5):
+        table.upsert(noons(spark, day, day + 1, day))
+    settled = sorted(folder.glob("*/day=2024-10-03/*.parquet"))
+    table.reconcile(stored=table.read().where("day(at) < 3"), wanted=noons(spark, 2, 2, -1))
+    for day in range(6, 11):
+        table.upsert(noons(spark, day, day + 1, day))
+
+    assert settled and sorted(folder.glob("*/day=2024-10-03/*.parquet")) == settled
+    assert by_day(table.read()) == {2: -1, 3: 0, **{day: day for day in range(4, 11)}, 11: 10}
+    recent = table.starting(time_literal(datetime(2024, 10, 10, 13)))
+    assert by_day(recent) == {11: 10}
+    assert all("day=2024-10-1" in name for name in recent.inputFiles())
+
+
+def test_a_dated_table_outlives_empty_commits_and_a_stopped_merge(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
+    table = dated_table(spark, folder)
+    table.upsert(noons(spark, 1, 1, 7))
+    for _ in range(4):
+        table.reconcile(stored=table.read(), wanted=table.read())
+    # A made-up leftover of a merge that did not finish.
+    (folder / "commit=0000000004-from4-until2024-10-01-stopped/day=2024-10-01").mkdir(parents=True)
+    assert by_day(dated_table(spark, folder).read()) == {1: 7}
+    assert table.starting(time_literal(None)).isEmpty()
+
+
 def test_an_old_table_is_found_without_a_look_into_superseded_commits(spark, folder, monkeypatch):
     # Made-up leftovers: a long history, and after it a write and a merge that were stopped.
     for number in range(2000):
