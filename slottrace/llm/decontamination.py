@@ -15,8 +15,10 @@ from chance and is ignored. Repeated documents are each judged, and repeated ite
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -125,27 +127,39 @@ class _Benchmark:
         hashes = words.vocabulary_hashes()
         terms = words.ids.through(self.index.term_numbers(hashes))
         text_of, passages = terms.windows(self.search.passage_words, self.search.passage_words // 2)
-        hits = sorted(self.index.search(passages), key=lambda hit: hit[2])
-        best = {(text_of[query], self.item_of_piece[piece]): score for query, piece, score in hits}
+        retrieved: dict[int, dict[int, float]] = defaultdict(dict)
+        for query, piece, score in sorted(self.index.search(passages), key=lambda hit: hit[2]):
+            retrieved[text_of[query]][self.item_of_piece[piece]] = score
 
         leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for (text, item), score in best.items():
-            document = hashes[words.ids[text]]
-            parts = [_covered(self.parts[2 * item + side], document) for side in (0, 1)]
+        for text, best_scores in retrieved.items():
+            leaks[text] += self._verified(best_scores, hashes[words.ids[text]])
+        return pa.array(leaks, _ARROW_LEAKS)
+
+    def _verified(self, best_scores: dict[int, float], document: np.ndarray) -> Iterator[tuple]:
+        """The retrieved items that ``document`` holds. Its runs are sorted once for all of them."""
+        held_runs = cache(partial(_sorted_runs, document))
+        for item, score in best_scores.items():
+            parts = [_covered(self.parts[2 * item + side], held_runs) for side in (0, 1)]
             covered, length = sum(part.sum() for part in parts), sum(map(len, parts))
             if covered >= max(self.search.min_overlap * length, min(length, _TELLING_WORDS)):
                 overlaps = [part.mean() if len(part) else None for part in parts]
-                leaks[text].append((self.item_ids[item], round(score, 6), *overlaps))
-        return pa.array(leaks, _ARROW_LEAKS)
+                yield self.item_ids[item], round(score, 6), *overlaps
+
+
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    return ngrams(Ragged.of_lengths(words, [len(words)]), size).values
+
+
+def _sorted_runs(words: np.ndarray, size: int) -> np.ndarray:
+    return np.sort(_runs(words, size))
 
 
-def _covered(part: np.ndarray, document: np.ndarray) -> np.ndarray:
-    """Which words of ``part`` lie in a run that ``document`` has. A short part is one run."""
+def _covered(part: np.ndarray, held_runs: Callable[[int], np.ndarray]) -> np.ndarray:
+    """Which words of ``part`` lie in one of a document's ``held_runs``. A short part is one run."""
     if not len(part):
         return np.zeros(0, bool)
     size = min(RUN_WORDS, len(part))
-    both = Ragged.of_lengths(np.concatenate([part, document]), [len(part), len(document)])
-    runs = ngrams(both, size)
-    held = np.sort(runs[1])
-    found = held.take(np.searchsorted(held, runs[0]), mode="clip") == runs[0]
+    runs, held = _runs(part, size), held_runs(size)
+    found = held.take(np.searchsorted(held, runs), mode="clip") == runs
     return np.convolve(found, np.ones(size, bool))
