@@ -9,6 +9,9 @@ from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# A block of at most so many characters may be a label, such as a comment's author and date.
+LABEL_LENGTH = 60
+
 # HTML elements by how a browser lays them out.
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
@@ -37,33 +40,57 @@ _IMPLIED_ENDS = {
 _DEEPEST = 256
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HIDING_CLASSES = frozenset("screen-reader-text sr-only visually-hidden visuallyhidden".split())
+_ADVERT_ATTRIBUTES = frozenset("data-ad data-ad-client data-ad-slot data-ad-unit".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_POST_TOPICS = re.compile(r"(?<!\S)(category|tag|has|with|no)-\S+")
+
+# Classes that tell an element's topic or state, and not what it is.
+_TOPICS_AND_STATES = re.compile(
+    r"(?<!\S)((category|tag|has|with|no)-\S+|\S+-(closed|disabled|enabled|free|open)(?!\S))"
+)
 
 
 @dataclass(eq=False)
 class Element:
-    """An element with the words of its class, id and role, and its ``classes`` as written.
+    """An element with the words that name it, and its ``classes`` as written.
 
-    ``place`` holds the block elements from the page down to it. ``link`` and ``hidden`` are
-    inherited.
+    ``enclosing`` holds the elements from the page down to it, and ``place`` those of them that are
+    blocks. ``link`` and ``hidden`` are inherited.
     """
 
     tag: str
+    role: str = ""
     names: frozenset[str] = frozenset()
     classes: frozenset[str] = frozenset()
     link: bool = False
     hidden: bool = False
     place: tuple[Element, ...] = ()
+    enclosing: tuple[Element, ...] = ()
 
 
 @dataclass
 class Block:
-    """A paragraph, heading, item or cell, and how many of its characters lie outside links."""
+    """A paragraph, heading, item or cell, and how many of its characters lie outside links.
+
+    ``enclosing`` holds the elements around all of its text, and ``place`` those that are blocks.
+    """
 
     text: str
     unlinked: int
     place: tuple[Element, ...]
+    enclosing: tuple[Element, ...]
+
+    @property
+    def tag(self) -> str:
+        """The tag of the block element that holds the text."""
+        return self.place[-1].tag
+
+    def innermost(self, kind: str) -> Element | None:
+        """The nearest block element around the text whose tag or role is ``kind``."""
+        for element in reversed(self.place):
+            if kind in (element.tag, element.role):
+                return element
+        return None
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -75,14 +102,27 @@ def text_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
+def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words by which the markup says what an element is. A long ARIA label is a description."""
+    labels = [attributes.get(name, "") for name in ("class", "id", "role", "itemprop")]
+    labels += _ADVERT_ATTRIBUTES.intersection(attributes)
+    if "-" in tag:
+        labels.append(tag)
+    if (spoken := attributes.get("aria-label", "")).count(" ") < 2:
+        labels.append(spoken)
+    words = _NAME_PARTS.findall(_TOPICS_AND_STATES.sub("", " ".join(labels)))
+    return frozenset(map(str.lower, words))
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         page = Element("page")
-        page.place = (page,)
+        page.place = page.enclosing = (page,)
         self.open = [page]
         self.pieces: list[str] = []
         self.linked = 0
+        self.around: tuple[Element, ...] = ()
         self.blocks: list[Block] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -99,15 +139,15 @@ class _BlockReader(HTMLParser):
             return
         element = Element(tag, link=parent.link, hidden=parent.hidden or tag in _NO_PROSE)
         element.place = (*parent.place, element) if tag in _BLOCKS else parent.place
-        if attrs:
+        element.enclosing = (*parent.enclosing, element)
+        if attrs or "-" in tag:
             values = {name: value or "" for name, value in attrs}
-            labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-            names = _NAME_PARTS.findall(_POST_TOPICS.sub("", labels))
-            element.names = frozenset(map(str.lower, names))
+            element.role, element.names = values.get("role", ""), _names(tag, values)
             element.classes = frozenset(values.get("class", "").split())
             element.link |= tag == "a" and "href" in values
             style = values.get("style", "")
             element.hidden |= "hidden" in values or bool(_HIDING_STYLE.search(style))
+            element.hidden |= bool(element.classes & _HIDING_CLASSES)
         self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -122,6 +162,10 @@ class _BlockReader(HTMLParser):
         if not element.hidden:
             self.pieces.append(data)
             self.linked += len(" ".join(data.split())) if element.link else 0
+            if data.strip():
+                self.around = self.around or element.enclosing
+                while self.around[-1] not in element.enclosing:
+                    self.around = self.around[:-1]
 
     def _end_block(self) -> None:
         """End the running block, unless the tag that asks for it is itself out of sight."""
@@ -135,8 +179,9 @@ class _BlockReader(HTMLParser):
     def _flush(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
             shown = next(element for element in reversed(self.open) if not element.hidden)
-            self.blocks.append(Block(text, max(len(text) - self.linked, 0), shown.place))
-        self.pieces, self.linked = [], 0
+            unlinked = max(len(text) - self.linked, 0)
+            self.blocks.append(Block(text, unlinked, shown.place, self.around))
+        self.pieces, self.linked, self.around = [], 0, ()
 
     def _close(self, tags: Container[str], barriers: Container[str]) -> None:
         """End the innermost open element of ``tags``, and all that are open within it."""

@@ -29,20 +29,10 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from slottrace.llm.html_blocks import HEADINGS, Block, Element, text_blocks
+from slottrace.llm.furniture import without_furniture
+from slottrace.llm.html_blocks import HEADINGS, LABEL_LENGTH, Block, Element, text_blocks
 from slottrace.llm.words import over_texts
 
-# Tags, and words in classes, ids and roles, by which pages mark what is not their article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer discussion disqus footer gdpr header login masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination paywall popup promo recommended "
-    "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-_ARTICLE_NAMES = frozenset("article entry post story".split())
 _PROSE_TAGS = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure li ol p pre table tr ul".split()
 )
@@ -54,9 +44,6 @@ _FADING = 0.2
 # How much more the text counts that shares its container with the page's heading.
 _BESIDE_TITLE = 3
 
-# A block of at most so many characters may be a label, such as a comment's author and date.
-_LABEL_LENGTH = 60
-
 
 class Step(NamedTuple):
     """One element of a path. Only a container with several blocks and no names has a position."""
@@ -80,7 +67,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
 
 def main_text(html: str, threshold: float = 0.4) -> str:
     """:func:`extract_main_text` for a single page."""
-    blocks = _without_furniture(text_blocks(html))
+    blocks = without_furniture(text_blocks(html))
     paths = _paths(blocks)
     ratios = _ratios(blocks, paths)
     weights = _weights(blocks, paths, ratios[0])
@@ -150,7 +137,7 @@ def _discounts(blocks: list[Block], paths: list[Path]) -> dict[Path, float]:
             opening.setdefault(element, block)
 
     def is_label(block: Block) -> bool:
-        return len(block.text) <= _LABEL_LENGTH and block.place[-1].tag not in HEADINGS
+        return len(block.text) <= LABEL_LENGTH and block.tag not in HEADINGS
 
     def discount(elements: set[Element]) -> float:
         labelled = sum(is_label(opening[element]) for element in elements)
@@ -185,45 +172,6 @@ def _titled_container(
     return max(fit, key=lambda container: (len(container), best[container]), default=())
 
 
-def _without_furniture(blocks: list[Block]) -> list[Block]:
-    """Leave out marked furniture, and all that lies outside a marked article or main part.
-
-    A mark does not count on an element that wraps the page's main part, or its title and most of
-    its text. The headings in an article's own header belong to the article.
-    """
-    length: Counter[Element] = Counter()
-    for block in blocks:
-        for element in block.place:
-            length[element] += block.unlinked
-    wrappers = {outer for element in length if element.tag == "main" for outer in element.place}
-    for title in (element for element in length if element.tag == "h1"):
-        half = length[title.place[0]] / 2
-        wrappers.update(outer for outer in title.place if length[outer] - length[title] > half)
-    marks = {
-        element: (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
-        for element in length.keys() - wrappers
-        if element.tag not in HEADINGS
-    }
-
-    def within(block: Block, tag: str) -> bool:
-        return any(element.tag == tag for element in block.place)
-
-    def is_content(block: Block) -> bool:
-        found = set().union(*(marks.get(element, ()) for element in block.place))
-        if found == {"header"} and block.place[-1].tag in HEADINGS:
-            named = any(element.names & _ARTICLE_NAMES for element in block.place)
-            return named or within(block, "article") or within(block, "main")
-        return not found
-
-    blocks = list(filter(is_content, blocks))
-    for tag in ("main", "article"):
-        inside = [block for block in blocks if within(block, tag)]
-        titled = len(inside) > 1 and any(block.place[-1].tag == "h1" for block in inside)
-        if titled or 4 * sum(b.unlinked for b in inside) > sum(b.unlinked for b in blocks):
-            blocks = inside
-    return blocks
-
-
 def _smoothed(ratios: dict[Path, float]) -> dict[Path, float]:
     """Raise each path's ratio to the highest that reaches it along the tree of paths.
 
@@ -272,5 +220,5 @@ def _with_title(chosen: list[int], blocks: list[Block], paths: list[Path]) -> li
         box, between = paths[above[-1]][:-1], range(above[-1] + 1, chosen[0])
         beside_body = len(box) > 2 and body[: len(box) - 1] == box[:-1]
         if beside_body and all(paths[i][: len(box)] == box for i in between):
-            return above[-1:] + [i for i in between if blocks[i].unlinked > _LABEL_LENGTH] + chosen
+            return above[-1:] + [i for i in between if blocks[i].unlinked > LABEL_LENGTH] + chosen
     return chosen
