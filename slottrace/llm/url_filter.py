@@ -121,18 +121,36 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of one page; null without a host.
 
     The scheme, user, usual ports, a leading ``www.`` and the fragment go, and so do doubled and
-    final slashes, ``.`` steps, a final index file and tracking parameters. The other parameters
-    are sorted.
+    final slashes, a final index file and tracking parameters. The other parameters are sorted. In
+    the path, percent escapes are decoded and ``.`` and ``..`` steps are resolved.
     """
     url = F.trim(url)
     host = F.regexp_replace(url_host(url), r"(?s)^(.*@)?(www\.)?|\.?(:80|:443|:)?\z", "")
-    path = F.regexp_replace(url_path(url), r"/\.?(?=/)|/(\.|index\.(html?|php))?\z", "")
+    steps = F.regexp_replace(_unescaped(url_path(url)), r"/\.?(?=/)", "")
+    path = F.regexp_replace(_without_steps_up(steps), r"/(\.|index\.(html?|php))?\z", "")
     query = F.regexp_extract(url, r"(?s)^(?>.*?://)[^?#]*+\?([^#]*)", 1)
     parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING_PARAMETER))
     kept = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.when(host != "", F.concat_ws("?", F.concat(host, path), kept))
 
 
+def _unescaped(path: Column) -> Column:
+    """Decode all but ``%``, ``/`` and ``?``. A path with a broken escape stays as it is."""
+    guarded = F.regexp_replace(F.regexp_replace(path, "%25", "%2525"), "%([23])[fF]", "%25$1F")
+    decoded = F.try_url_decode(F.regexp_replace(guarded, r"\+", "%2B"))
+    is_text = ~decoded.contains("\N{REPLACEMENT CHARACTER}")
+    return F.when(path.contains("%") & is_text, decoded).otherwise(path)
+
+
+def _without_steps_up(path: Column) -> Column:
+    def walk(so_far: Column, step: Column) -> Column:
+        parent = F.regexp_replace(so_far, r"/[^/]*+\z", "")
+        return F.when(step == "/..", parent).otherwise(F.concat(so_far, step))
+
+    resolved = F.aggregate(F.regexp_extract_all(path, F.lit("/[^/]*"), 0), F.lit(""), walk)
+    return F.when(path.contains("/.."), resolved).otherwise(path)
+
+
 def _bits(canonical: Column, blocks: int) -> tuple[Column, list[Column]]:
     """The number of a URL's block, and its bit in each word of that block."""
     places, one = F.xxhash64(F.lit(1), canonical), F.lit(1).cast("long")

@@ -56,6 +56,23 @@ def test_spellings_of_one_page_share_a_canonical_form(spark):
     ]
 
 
+def test_escapes_and_steps_up_do_not_hide_a_page(spark):
+    canonical = {
+        "/%61/caf%c3%A9": "/a/café",
+        "/a/x/y/../../b": "/a/b",
+        "/a/x/%2E%2e/index.html": "/a",
+        "/../../a/..": "",
+        "/a+b%20c": "/a+b c",
+        "/a%2fb%3Fc/%252F": "/a%2Fb%3Fc/%252F",
+        "/100%": "/100%",
+        "/caf%E9": "/caf%E9",
+        "/a/..b": "/a/..b",
+    }
+    pages = urls(spark, [f"http://example.com{path}" for path in canonical])
+    found = [row[0] for row in pages.select(canonical_url(F.col("url"))).collect()]
+    assert found == [f"example.com{path}" for path in canonical.values()]
+
+
 @pytest.mark.parametrize("max_blocks", [1, 1000])
 def test_an_overfull_filter_changes_no_verdict(spark, max_blocks):
     pages = spark.range(6000).withColumn("url", F.concat(F.lit("http://example.com/"), "id"))
