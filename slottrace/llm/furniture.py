@@ -126,7 +126,7 @@ def _inside(blocks: list[Block], kind: str) -> list[Block]:
 
 
 def _titled_article(blocks: list[Block]) -> list[Block]:
-    """Where one article has the title and a body, those in and beside it are comments or teasers."""
+    """If one article has the title and a body, those in and beside it are comments or teasers."""
     titled = {block.innermost("article") for block in blocks if block.tag == "h1"}
     own = [block for block in blocks if block.innermost("article") in titled]
     paragraphs = sum(block.tag not in HEADINGS and block.unlinked > LABEL_LENGTH for block in own)

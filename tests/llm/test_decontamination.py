@@ -5,10 +5,11 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from slottrace.llm import queries
+from slottrace.llm import decontamination, queries
 from slottrace.llm.arrays import Ragged
 from slottrace.llm.bm25 import K1, B, Index
 from slottrace.llm.decontamination import Search, drop_contaminated, find_leaks
@@ -81,6 +82,17 @@ def test_planted_items_are_found_and_clean_texts_left_alone(spark, search):
     assert sorted(kept) == sorted([(i, "clash") for i in range(7, 12)] * 2)
 
 
+def test_a_document_that_holds_a_whole_benchmark_is_sorted_once(monkeypatch):
+    random, sorts, sort = Random(2), [], decontamination._sorted_runs
+    questions, answers = ([prose(random, count) for _ in range(99)] for count in (36, 9))
+    items = pa.table({"item_id": range(99), "question": questions, "answer": answers})
+    dump = " ".join(f"{question} {answer}" for question, answer in zip(questions, answers))
+    monkeypatch.setattr(decontamination, "_sorted_runs", lambda *of: sorts.append(of) or sort(*of))
+    [leaks] = decontamination._Benchmark(items, Search()).leaks(pa.array([dump]))
+    assert sorted(leak["item_id"] for leak in leaks.as_py()) == list(range(99))
+    assert len(sorts) == 1
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     documents = spark.createDataFrame([(1, "some words to look through")], DOCUMENTS)
     assert find_leaks(documents, spark.createDataFrame([], ITEMS)).first().leaks == []

@@ -1,4 +1,4 @@
-"""Made-up pages whose furniture stands within the article, or whose wrappers look like furniture."""
+"""Made-up pages with furniture within the article, or with wrappers that look like furniture."""
 
 from random import Random
 
