@@ -223,7 +223,7 @@ class DatedTable(KeyedTable):
     """A keyed table that grows with time, partitioned by the day of the key column ``time``.
 
     A merge writes the days that have changed since the last one, whole, and leaves all others where
-    they are. So a day is read from the last merge that holds it and from the commits not yet merged.
+    they are. So a day is read from the last merge that holds it and from the unmerged commits.
     """
 
     def __init__(
