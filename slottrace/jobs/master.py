@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from slottrace.functions.times import STAMP_FORMAT, utc_now
 from slottrace.jobs.quarantine import quarantine_files, report_reasons
 from slottrace.layout import APPOINTMENT_FILES, CENTER_FILES
+from slottrace.operators.copies import count_copies
 from slottrace.operators.run_files import inventory, records
 from slottrace.sources import filesystem
 from slottrace.sources.csv_files import CsvTable, ForeignCsv
 from slottrace.sources.stored import StoredTable, replace_tables
-from slottrace.workspace import side_by_side
+from slottrace.workspace import side_by_side, tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,8 @@ def import_master(spark: SparkSession, path: str, output: str) -> DataFrame:
     distinct rows as ``master``, their counts as ``copies``, and ``quarantined_lines``.
     """
     source = ForeignCsv(spark, path)
-    counted = source.records().groupBy(*source.schema.names).agg(F.count("*").alias("copies"))
+    page = ["center_id", "test_type", "grab_timestamp"]
+    counted = count_copies(source.records(), page, tasks_for(spark, source.line_count()))
     tables = replace_tables(output, {"copies": counted, "quarantined_lines": source.ragged_lines()})
     report_reasons(tables["quarantined_lines"], f"{output}/quarantined_lines")
     CsvTable(spark, f"{output}/master").replace(tables["copies"])

@@ -30,8 +30,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A stored file is read by one task, since values may hold line ends. This keeps it near 64 MB.
-_ROWS_PER_FILE = 1_000_000
+# Snapshots repeat each other, so even the fastest gzip leaves a small fraction of their text.
+# A file is read by one task; a million rows keep its text near 64 MB.
+CSV_WRITE_OPTIONS = CSV_OPTIONS | {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 1_000_000,
+}
 
 # With a separator that no text holds, Spark's reader gives whole lines and still checks and drops
 # the header of each file.
@@ -53,7 +58,12 @@ class ForeignCsv:
         self.header = next(csv.reader(lines.columns, delimiter=SEPARATOR), [])
         require_names(self.header, map(header_name, schema.names), path)
         fields = computed_once(written_fields(F.col("line")))
-        self.lines = lines.toDF("line").withColumn("fields", fields)
+        self._whole_lines = lines.toDF("line")
+        self.lines = self._whole_lines.withColumn("fields", fields)
+
+    def line_count(self) -> int:
+        """The number of lines below the headers, found without taking them apart."""
+        return self._whole_lines.count()
 
     def records(self) -> DataFrame:
         """The typed rows. Empty fields and unreadable numbers are null."""
@@ -72,14 +82,14 @@ class ForeignCsv:
 
 
 class CsvTable(StoredTable):
-    """A stored table in the master's form: ``;``-separated CSV files with a header line."""
+    """A stored table in the master's form: gzipped, ``;``-separated CSV files with a header."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = MASTER_SCHEMA) -> None:
         super().__init__(spark, path, schema.toDDL())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         named = rows.select(*self.schema.names).toDF(*map(header_name, self.schema.names))
-        return named.write.format("csv").options(**CSV_OPTIONS, maxRecordsPerFile=_ROWS_PER_FILE)
+        return named.write.format("csv").options(**CSV_WRITE_OPTIONS)
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
         header = StructType([StructField(header_name(f.name), f.dataType) for f in self.schema])
@@ -103,7 +113,7 @@ def _read_any(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         table = spark.read.parquet(filesystem.literal(path))
     elif not (commits := StoredTable(spark, path).live_commits()):
         table = ForeignCsv(spark, path, schema).records()
-    elif filesystem.find(spark, commits[-1].path, "*.csv"):
+    elif filesystem.find(spark, commits[-1].path, "*.{csv,csv.gz}"):
         table = CsvTable(spark, path, schema).read()
     else:
         table = StoredTable(spark, path).read()
