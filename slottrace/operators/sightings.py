@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from slottrace.functions.columns import computed_once
 from slottrace.functions.times import parse_minute, time_literal, to_local, to_utc
+from slottrace.operators.gather import gather
 from slottrace.schemas import SERIES, SIGHTING, SLOT, require_columns
 from slottrace.workspace import materialize
 
@@ -59,7 +60,8 @@ def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per ``keys`` and ``week``, with its distinct ``grabs`` in order.
 
     ``first_grab`` and ``last_grab`` are aggregated apart, so that a plan which needs only those
-    builds no lists.
+    builds no lists. Building them here sorts all ``rows``; :func:`partial_lists` followed by
+    :func:`merge_lists` gives the same result without that.
     """
     return rows.groupBy(*keys, week_of("grab")).agg(
         F.sort_array(F.collect_set("grab")).alias("grabs"),
@@ -68,6 +70,21 @@ def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def partial_lists(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``grabs`` that each task finds for ``keys`` and ``week``, for :func:`merge_lists`."""
+    return gather(rows.select(*keys, week_of("grab"), "grab"), "grab", "grabs")
+
+
+def merge_lists(lists: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Unite the ``grabs`` of all rows with the same ``keys`` and ``week``, as in :func:`pack`."""
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("grabs"))))
+    return lists.groupBy(*keys, "week").agg(
+        merged.alias("grabs"),
+        F.min(F.array_min("grabs")).alias("first_grab"),
+        F.max(F.array_max("grabs")).alias("last_grab"),
+    )
+
+
 def unpack(packed: DataFrame) -> DataFrame:
     """Repeat each packed row for every ``grab`` in its list."""
     return packed.withColumn("grab", F.explode("grabs"))
@@ -105,13 +122,15 @@ class Sightings:
     @classmethod
     def from_master(cls, master: DataFrame) -> Sightings:
         """From raw rows, read now and checkpointed for any number of analyses to start from."""
-        return cls.scanned(master).materialized()
+        as_written = partial_lists(with_grab(keyed_rows(master)), [*SERIES, "appointment_key"])
+        return cls(merge_lists(with_appointment(as_written), SLOT)).materialized()
 
     @classmethod
     def from_schedule(cls, schedule: DataFrame) -> Sightings:
         """From typed rows, which may repeat; read now and checkpointed."""
         require_columns(schedule, SIGHTING, "the schedule")
-        return cls(pack(schedule.select(*SIGHTING).dropna(), SLOT)).materialized()
+        lists = partial_lists(schedule.select(*SIGHTING).dropna(), SLOT)
+        return cls(merge_lists(lists, SLOT)).materialized()
 
     @property
     def latest_grab(self) -> Column:

@@ -56,9 +56,7 @@ class ActivityStore:
         start = incoming.earliest_grab()
         steps = materialize(_steps_around(incoming.runs(), self.runs.since(start)))
         ends = F.explode(F.array("previous_grab", "grab")).alias("grab")
-        runs = steps.select(*SERIES, ends).dropna().distinct()
-        same_days = self.schedule.on_days_of(runs)
-        nearby = Sightings.from_schedule(same_days.join(for_join(runs), _RUN, "semi"))
+        nearby = self.schedule.of_runs(steps.select(*SERIES, ends).dropna())
         self.table.reconcile(
             stored=self.table.starting(start).join(steps, _RUN, "semi"),
             wanted=activity(nearby, past_only=False).join(steps, _RUN, "semi"),

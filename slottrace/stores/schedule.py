@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slottrace.functions.columns import computed_once
 from slottrace.functions.times import time_literal, to_local
-from slottrace.operators.sightings import Sightings, pack, unpack
+from slottrace.operators.sightings import (
+    Sightings,
+    merge_lists,
+    pack,
+    partial_lists,
+    unpack,
+    week_of,
+)
 from slottrace.schemas import SERIES, SIGHTING, SLOT, SLOT_TYPES
 from slottrace.sources.stored import StoredTable
 from slottrace.workspace import for_join
@@ -37,6 +45,27 @@ class ScheduleStore:
         days = [row.grab_date for row in runs.select(_grab_date()).distinct().collect()]
         return self.table.read().where(F.col("grab_date").isin(days)).select(*SIGHTING)
 
+    def of_runs(self, runs: DataFrame) -> Sightings:
+        """The stored sightings of ``runs``, each a series and a ``grab``, checkpointed.
+
+        Series are matched in packed form, so no single sighting is shuffled however many runs come.
+        """
+        wanted = runs.groupBy(*SERIES, week_of("grab")).agg(F.collect_set("grab").alias("wanted"))
+        shared = computed_once(F.array_intersect("grabs", "wanted"))
+        return Sightings(
+            self._at_grabs_of(runs)
+            .join(wanted.hint("merge"), [*SERIES, "week"])
+            .select(*SLOT, "week", shared.alias("grabs"))
+            .where(F.size("grabs") > 0)
+            .withColumns({"first_grab": F.array_min("grabs"), "last_grab": F.array_max("grabs")})
+        ).materialized()
+
+    def _at_grabs_of(self, runs: DataFrame) -> DataFrame:
+        """The stored sightings of all series at any ``grab`` of ``runs``, packed."""
+        grabs = for_join(runs.select("grab").distinct())
+        rows = self.on_days_of(grabs).join(grabs, "grab", "semi")
+        return merge_lists(partial_lists(rows, SLOT), SLOT)
+
     def add(self, incoming: Sightings) -> None:
         """Append the sightings that are not stored yet. They are compared in packed form."""
         new = incoming.packed.select(*SLOT, "week", "grabs")

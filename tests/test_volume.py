@@ -9,8 +9,9 @@ import pytest
 
 from slottrace import Sightings, read_master, workspace
 from slottrace.jobs.master import import_master
+from slottrace.operators import gather
 from tests.made_up import csv_text, header
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def listed(hours, centers=range(3), slots=range(20)):
@@ -61,3 +62,22 @@ def test_a_stored_master_without_compression_is_still_read(spark, tmp_path):
     (commit / "part-0.csv").write_text(csv_text([header("appointments"), *rows], "\n"))
     (commit / "_SUCCESS").touch()
     assert rows_of(read_master(spark, str(tmp_path))) == rows_of(rows)
+
+
+@pytest.mark.parametrize("most_bytes", [1, 500_000, 2**27])
+def test_gathering_keeps_every_value_however_little_a_task_holds(spark, monkeypatch, most_bytes):
+    monkeypatch.setattr(gather, "BYTES_HELD", most_bytes)
+    key = "IF(id % 2 = 0, NULL, string(id % 10001)) AS key"
+    rows = spark.range(0, 90_000, 1, 1).selectExpr(key, "id % 3 AS value")
+    lists = gather.gather(rows, "value", "values").toArrow().to_pylist()
+    assert all(len(set(row["values"])) == len(row["values"]) for row in lists)
+    assert {(row["key"], value) for row in lists for value in row["values"]} == set(rows_of(rows))
+    assert (len(lists) == 10_002) == (most_bytes == 2**27)
+
+
+def test_sightings_reach_the_shuffle_as_lists(spark, checkpointed):
+    master = frame(spark, "appointments", listed([9, 11, 10, 9]))
+    packed = Sightings.from_master(master).packed
+    [plan] = checkpointed
+    assert "collect_set" not in plan and plan.count("Exchange") == 1
+    assert_same_rows(packed, Sightings.scanned(master).packed)
