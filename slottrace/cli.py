@@ -257,7 +257,7 @@ def merge_centers(spark: SparkSession, runs: str, output: str, centers: str | No
 def stream_master(spark: SparkSession, runs: str, output: str, interval: str | None = None) -> None:
     """Append appointment files to a master table as they land."""
     watch = streams.watch_appointment_files(spark, runs, output)
-    streams.follow(streams.append_to_master(watch.stream(), output, interval), watch)
+    streams.follow(streams.append_to_master(watch.stream(), output, interval), watch, interval)
 
 
 @_command
@@ -273,7 +273,7 @@ def stream_runs(
     watch = streams.watch_appointment_files(spark, runs, output)
     rows = run_files.records(watch.stream(), APPOINTMENT_FILES)
     target = _open_store(spark, store, output, centers)
-    streams.follow(streams.feed_store(rows, target, interval, quarantine=True), watch)
+    streams.follow(streams.feed_store(rows, target, interval, quarantine=True), watch, interval)
 
 
 @_command

@@ -33,11 +33,6 @@ class FileKind:
         """The standard header."""
         return [header_name(column) for column in self.schema.names]
 
-    @property
-    def glob(self) -> str:
-        """The pattern of such files' names."""
-        return f"*{self.name}*.csv"
-
     def matches(self, path: Column) -> Column:
         """Whether ``path`` is a file of this kind lying directly in a run folder."""
         name = F.substring_index(path, "/", -1)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from slottrace.layout import PARTS_SUFFIX, RUN_PREFIX, FileKind
 from slottrace.sources import filesystem
-from slottrace.sources.folder_listing import list_files, with_content
+from slottrace.sources.folder_listing import BYTES_PER_TASK, list_files, with_content
 
 # A stream works off a backlog in batches of about this size.
 BYTES_PER_BATCH = 8 * 2**30
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ANY_AGE = "36500d"
 _RUN_FILE = "file_path string, modified_at timestamp, content string"
 _COLUMNS = ["file_path", "modified_at", "content"]
 
@@ -21,7 +21,7 @@ def stream_options() -> dict[str, object]:
     """How a file stream takes every file, however deep and old, in batches of bounded size."""
     return {
         "recursiveFileLookup": True,
-        "maxFileAge": "36500d",
+        "maxFileAge": _ANY_AGE,
         "maxBytesPerTrigger": BYTES_PER_BATCH,
     }
 
@@ -47,40 +47,30 @@ def read_run_folders(spark: SparkSession, folder: str) -> DataFrame:
 class RunFolderWatch:
     """The files of one ``kind`` that land below ``folder``, for a stream that writes to ``output``.
 
-    Spark's file stream overlooks empty files and names that begin with ``_`` or ``.``. A sweep
-    copies those into a table in ``output``, which the stream reads as a second source.
+    Spark's file stream brings every name to the application at every trigger, and overlooks empty
+    files and names that begin with ``_`` or ``.``. So a sweep finds the new files on the executors
+    and copies them into a few large ones in ``output``, and the stream reads those. A running
+    stream gets further files with each further sweep.
     """
 
     def __init__(self, spark: SparkSession, folder: str, kind: FileKind, output: str) -> None:
         self.spark, self.folder, self.kind = spark, folder, kind
-        self.copies = f"{output}/overlooked_files"
+        self.copies = f"{output}/landed_files"
 
     def stream(self) -> DataFrame:
         """Sweep, and give :func:`read_run_folders` as a stream that takes each file once."""
         self.sweep()
-        prefix = filesystem.qualified(self.spark, self.folder).rstrip("/") + "/"
-        landed = self.spark.readStream.options(**stream_options(), pathGlobFilter=self.kind.glob)
-        copied = self.spark.readStream.options(**stream_options()).schema(_RUN_FILE)
-        return (
-            landed.load(filesystem.literal(self.folder), "binaryFile", _BINARY_FILE)
-            .select(
-                F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-                F.col("modificationTime").alias("modified_at"),
-                F.col("content").cast("string"),
-            )
-            .union(copied.parquet(filesystem.literal(self.copies)))
-        )
+        # Copies are compressed, but each stands for about BYTES_PER_TASK of landed text.
+        per_batch = max(1, BYTES_PER_BATCH // BYTES_PER_TASK)
+        reader = self.spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=per_batch)
+        return reader.schema(_RUN_FILE).parquet(filesystem.literal(self.copies))
 
     def sweep(self) -> None:
-        """Copy the overlooked files that have landed since the last sweep."""
-        hidden = F.col("location").rlike(r"(?:\A|/)(?:\.|_[^/=]*(?:/|\z))")
-        files = list_run_files(self.spark, self.folder).where(
-            self.kind.matches(F.col("file_path"))
-            & (hidden | (F.col("bytes") == 0) | (F.col("location") != F.col("file_path")))
-        )
+        """Copy the files that have landed since the last sweep."""
+        files = list_run_files(self.spark, self.folder).where(self.kind.matches(F.col("file_path")))
         if filesystem.exists(self.spark, self.copies):
             copied = self.spark.read.schema(_RUN_FILE).parquet(filesystem.literal(self.copies))
-            files = files.join(copied.select("file_path"), "file_path", "anti")
+            files = files.join(copied.select("file_path").hint("merge"), "file_path", "anti")
             if files.isEmpty():
                 return
         with_content(files, self.folder).select(*_COLUMNS).write.parquet(self.copies, "append")

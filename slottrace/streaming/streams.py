@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slottrace.jobs.quarantine import quarantine_files, quarantine_rows
@@ -18,7 +19,7 @@ from slottrace.sources.stored import StoredTable
 from slottrace.stores import Store
 from slottrace.workspace import side_by_side
 
-SWEEP_SECONDS = 600
+SHORTEST_SWEEP_SECONDS = 1
 
 
 def watch_master_rows(spark: SparkSession, inbox: str) -> DataFrame:
@@ -32,9 +33,14 @@ def watch_appointment_files(spark: SparkSession, runs: str, output: str) -> RunF
     return RunFolderWatch(spark, runs, APPOINTMENT_FILES, output)
 
 
-def follow(query: StreamingQuery, watch: RunFolderWatch) -> None:
-    """Wait for ``query`` to end, and meanwhile sweep up the files that its source overlooks."""
-    while not query.awaitTermination(SWEEP_SECONDS):
+def follow(query: StreamingQuery, watch: RunFolderWatch, interval: str | None = None) -> None:
+    """Wait for ``query`` to end, and meanwhile sweep up new files for it.
+
+    Sweeps are ``interval`` apart, which should be the stream's own, or else a minute.
+    """
+    pause = F.timestamp_seconds(F.lit(0)) + F.lit(interval or "1 minute").cast("interval")
+    seconds = watch.spark.range(0, 1, 1, 1).select(F.unix_seconds(pause)).first()[0]
+    while not query.awaitTermination(max(seconds, SHORTEST_SWEEP_SECONDS)):
         watch.sweep()
 
 

@@ -4,12 +4,14 @@ All rows and files here are made up for the tests.
 """
 
 import gzip
+from types import SimpleNamespace
 
 import pytest
 
 from slottrace import Sightings, read_master, workspace
 from slottrace.jobs.master import import_master
 from slottrace.operators import gather
+from slottrace.streaming import streams
 from tests.made_up import csv_text, header
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -81,3 +83,35 @@ def test_sightings_reach_the_shuffle_as_lists(spark, checkpointed):
     [plan] = checkpointed
     assert "collect_set" not in plan and plan.count("Exchange") == 1
     assert_same_rows(packed, Sightings.scanned(master).packed)
+
+
+def land_runs(folder, hours):
+    for hour in hours:
+        (folder / f"RUN-{hour}").mkdir(parents=True)
+        text = csv_text([header("appointments"), *listed([hour])], "\n")
+        (folder / f"RUN-{hour}/appointments.csv").write_text(text)
+
+
+def test_a_stream_follows_run_files_without_keeping_their_names(spark, tmp_path):
+    runs, output, pauses = tmp_path / "runs", tmp_path / "output", []
+    land_runs(runs, range(12))
+    watch = streams.watch_appointment_files(spark, str(runs), str(output))
+    query = streams.append_to_master(watch.stream(), str(output), "0 seconds")
+
+    def has_ended(seconds):
+        pauses.append(seconds)
+        return len(pauses) > 1
+
+    try:
+        land_runs(runs, [12])
+        streams.follow(SimpleNamespace(awaitTermination=has_ended), watch, "5 minutes")
+        # The first wait may end on a listing that began before the sweep.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert pauses == [300, 300]
+    master = streams.growing_master(spark, str(output)).read()
+    assert_same_rows(master.drop("file_path"), listed(range(13)))
+    logs = [log.read_text() for log in output.glob("stream_progress/sources/*/[0-9]*")]
+    assert logs and not any("RUN-" in log for log in logs)
