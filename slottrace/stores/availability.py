@@ -47,8 +47,8 @@ class OpenWindowStore:
         self.table.upsert(open_slot_windows(whole_windows))
 
     def _in_windows_of(self, incoming: Sightings) -> Sightings:
-        same_days = self.schedule.on_days_of(incoming.rows()).select("*", window_start())
         touched = for_join(incoming.grabs().select(window_start()).distinct())
+        same_days = self.schedule.on_days_of(touched.toDF("grab")).select("*", window_start())
         return Sightings.from_schedule(same_days.join(touched, "window_start", "semi"))
 
 

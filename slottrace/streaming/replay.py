@@ -5,6 +5,7 @@ After each wave the stream is started, catches up and stops, exactly as under a
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 
@@ -18,6 +19,8 @@ from slottrace.sources.text_files import write_text_files
 
 WAVES = 3
 
+_ROWS_PER_FILE = 1_000_000
+
 # Small row groups let many tasks share the reading of a wave, even if it is a single file.
 _WRITE_OPTIONS = {"parquet.block.row.count.limit": 100_000}
 
@@ -25,16 +28,22 @@ _WRITE_OPTIONS = {"parquet.block.row.count.limit": 100_000}
 def replay_master(
     master: DataFrame, inbox: str, start: Callable[[], StreamingQuery], waves: int = WAVES
 ) -> None:
-    """Land the rows of ``master``, unchanged and in stored order, as Parquet files in ``inbox``."""
+    """Land the rows of ``master``, unchanged and in stored order, as Parquet files in ``inbox``.
+
+    The rows are written once as they come, and waves are cut between files, so nothing is sorted.
+    """
     spark = master.sparkSession
     staging = f"{inbox}-staging-{uuid.uuid4().hex}"
-    rows = master.select(*MASTER_SCHEMA.names, F.monotonically_increasing_id().alias("arrival"))
-    in_waves = rows.withColumn("wave", _wave(rows, waves)).drop("arrival")
-    in_waves.write.partitionBy("wave").options(**_WRITE_OPTIONS).parquet(staging)
+    rows = master.select(*MASTER_SCHEMA.names)
+    per_file = min(_ROWS_PER_FILE, math.ceil(rows.count() / waves))
+    rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=per_file).parquet(staging)
+    files = filesystem.find(spark, staging, "part-*")
     for wave in range(waves):
-        staged = f"{staging}/wave={wave}"
-        if filesystem.exists(spark, staged):
-            filesystem.move(spark, staged, f"{inbox}/wave-{uuid.uuid4().hex}")
+        staged = files[wave * len(files) // waves : (wave + 1) * len(files) // waves]
+        folder = f"{inbox}/wave-{uuid.uuid4().hex}"
+        for file in staged:
+            filesystem.move(spark, file, f"{folder}/{file.rpartition('/')[2]}")
+        if staged:
             start().awaitTermination()
 
 

@@ -6,12 +6,15 @@ All rows and files here are made up for the tests.
 import gzip
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from slottrace import Sightings, read_master, workspace
 from slottrace.jobs.master import import_master
 from slottrace.operators import gather
 from slottrace.streaming import streams
+from slottrace.streaming.replay import replay_master
 from tests.made_up import csv_text, header
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -115,3 +118,15 @@ def test_a_stream_follows_run_files_without_keeping_their_names(spark, tmp_path)
     assert_same_rows(master.drop("file_path"), listed(range(13)))
     logs = [log.read_text() for log in output.glob("stream_progress/sources/*/[0-9]*")]
     assert logs and not any("RUN-" in log for log in logs)
+
+
+def test_a_replay_lands_its_waves_in_order_without_sorting(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    rows, inbox, landed = listed(range(6)), tmp_path / "inbox", []
+
+    def start():
+        landed.append(rows_of(pq.read_table(inbox)))
+        return SimpleNamespace(awaitTermination=lambda: None)
+
+    replay_master(frame(spark, "appointments", rows).coalesce(1), str(inbox), start)
+    assert landed == [rows_of(listed(range(hours))) for hours in (2, 4, 6)]
