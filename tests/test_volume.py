@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from slottrace import Sightings, read_master, workspace
 from slottrace.jobs.master import import_master
+from slottrace.jobs.subsets import export_subsets, period_subsets
 from slottrace.operators import gather
 from slottrace.streaming import streams
 from slottrace.streaming.replay import replay_master
@@ -130,3 +131,13 @@ def test_a_replay_lands_its_waves_in_order_without_sorting(spark, tmp_path, monk
 
     replay_master(frame(spark, "appointments", rows).coalesce(1), str(inbox), start)
     assert landed == [rows_of(listed(range(hours))) for hours in (2, 4, 6)]
+
+
+def test_subsets_are_compressed_masters_with_the_usual_header(spark, tmp_path):
+    rows = listed(range(24))
+    subsets = period_subsets(frame(spark, "appointments", rows).coalesce(1))
+    export_subsets({"day": subsets["24-hours"]}, str(tmp_path))
+    [file] = tmp_path.glob("appointments-day/*/part-*")
+    text = csv_text([header("appointments"), *rows], "\n")
+    assert gzip.decompress(file.read_bytes()).decode().splitlines() == text.splitlines()
+    assert file.stat().st_size < len(text) / 8
