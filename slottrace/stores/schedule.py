@@ -17,7 +17,7 @@ from slottrace.operators.sightings import (
 )
 from slottrace.schemas import SERIES, SIGHTING, SLOT, SLOT_TYPES
 from slottrace.sources.stored import StoredTable
-from slottrace.workspace import for_join
+from slottrace.workspace import for_join, tasks_for
 
 
 def _grab_date() -> Column:
@@ -74,7 +74,10 @@ class ScheduleStore:
             known = stored.select(*SLOT, "week", F.col("grabs").alias("known")).hint("merge")
             unknown = F.coalesce(F.array_except("grabs", "known"), "grabs")
             new = new.join(known, [*SLOT, "week"], "left").withColumn("grabs", unknown)
-        in_ranges = new.select(*SLOT, "week", "grabs").repartitionByRange("week", *SLOT)
+        # Each task sorts its unpacked rows by day to write them, so their number sizes the tasks.
+        offered = incoming.packed.select(F.sum(F.size("grabs"))).first()[0] or 0
+        tasks = tasks_for(self.table.spark, offered)
+        in_ranges = new.select(*SLOT, "week", "grabs").repartitionByRange(tasks, "week", *SLOT)
         rows = unpack(in_ranges.withColumn("appointment_local", to_local("appointment")))
         self.table.append(rows.select(*SIGHTING, "appointment_local", _grab_date()))
 

@@ -14,6 +14,7 @@ from slottrace import Sightings, read_master, workspace
 from slottrace.jobs.master import import_master
 from slottrace.jobs.subsets import export_subsets, period_subsets
 from slottrace.operators import gather
+from slottrace.stores.schedule import ScheduleStore
 from slottrace.streaming import streams
 from slottrace.streaming.replay import replay_master
 from tests.made_up import csv_text, header
@@ -141,3 +142,13 @@ def test_subsets_are_compressed_masters_with_the_usual_header(spark, tmp_path):
     text = csv_text([header("appointments"), *rows], "\n")
     assert gzip.decompress(file.read_bytes()).decode().splitlines() == text.splitlines()
     assert file.stat().st_size < len(text) / 8
+
+
+def test_the_schedule_is_stored_by_tasks_of_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 200)
+    store = ScheduleStore(spark, str(tmp_path))
+    for hours in (range(12), range(10, 24)):
+        store.add(sightings_of(spark, listed(hours)))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")]
+    assert max(sizes) < 300
+    assert sum(sizes) == store.read().distinct().count() == len(listed(range(24)))
