@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from slottrace.functions.columns import computed_once
 from slottrace.functions.times import time_literal, to_local
-from slottrace.operators.sightings import (
-    Sightings,
-    merge_lists,
-    pack,
-    partial_lists,
-    unpack,
-    week_of,
-)
+from slottrace.operators.sightings import Sightings, merge_lists, partial_lists, unpack, week_of
 from slottrace.schemas import SERIES, SIGHTING, SLOT, SLOT_TYPES
 from slottrace.sources.stored import StoredTable
 from slottrace.workspace import for_join, tasks_for
@@ -70,7 +63,7 @@ class ScheduleStore:
         """Append the sightings that are not stored yet. They are compared in packed form."""
         new = incoming.packed.select(*SLOT, "week", "grabs")
         if self.table.exists():
-            stored = pack(self.on_days_of(incoming.rows()), SLOT)
+            stored = self._at_grabs_of(incoming.rows())
             known = stored.select(*SLOT, "week", F.col("grabs").alias("known")).hint("merge")
             unknown = F.coalesce(F.array_except("grabs", "known"), "grabs")
             new = new.join(known, [*SLOT, "week"], "left").withColumn("grabs", unknown)

@@ -152,3 +152,16 @@ def test_the_schedule_is_stored_by_tasks_of_a_bounded_number_of_rows(spark, tmp_
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")]
     assert max(sizes) < 300
     assert sum(sizes) == store.read().distinct().count() == len(listed(range(24)))
+
+
+def test_a_batch_is_compared_only_with_the_stored_rows_of_its_runs(spark, tmp_path, monkeypatch):
+    store, compared = ScheduleStore(spark, str(tmp_path)), []
+    store.add(sightings_of(spark, listed(range(12))))
+    incoming = sightings_of(spark, listed([11, 12]))
+    monkeypatch.setattr(
+        "slottrace.operators.sightings.gather",
+        lambda rows, *names: compared.append(rows.count()) or gather.gather(rows, *names),
+    )
+    store.add(incoming)
+    assert compared == [len(listed([11]))]
+    assert store.read().count() == len(listed(range(13)))
