@@ -4,16 +4,18 @@ All rows and files here are made up for the tests.
 """
 
 import gzip
+import re
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from slottrace import Sightings, read_master, workspace
+from slottrace import Sightings, activity, read_master, workspace
 from slottrace.jobs.master import import_master
 from slottrace.jobs.subsets import export_subsets, period_subsets
 from slottrace.operators import gather
+from slottrace.stores.activity import ActivityStore
 from slottrace.stores.schedule import ScheduleStore
 from slottrace.streaming import streams
 from slottrace.streaming.replay import replay_master
@@ -165,3 +167,18 @@ def test_a_batch_is_compared_only_with_the_stored_rows_of_its_runs(spark, tmp_pa
     store.add(incoming)
     assert compared == [len(listed([11]))]
     assert store.read().count() == len(listed(range(13)))
+
+
+def test_corrections_shuffle_no_sightings_when_runs_are_too_many_to_broadcast(
+    spark, tmp_path, monkeypatch, checkpointed
+):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 6)
+    stored = listed([6, 8, 12, 14]) + listed([10], slots=range(5))
+    late = listed([7], [0, 1], range(10)) + listed([13], [2], range(15))
+    store = ActivityStore(spark, str(tmp_path))
+    for rows in (stored, late):
+        store.add(sightings_of(spark, rows))
+    reading = [plan for plan in checkpointed if "grab_date" in plan]
+    by_run = r"hashpartitioning\(id#\w+, test#\w+, grab#"
+    assert reading and not any(re.search(by_run, plan) for plan in reading)
+    assert_same_rows(store.read(), activity(sightings_of(spark, stored + late), past_only=False))
