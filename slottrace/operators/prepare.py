@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slottrace.functions.columns import computed_once
 from slottrace.functions.times import dst_flag, is_valid_minute, parse_minute, to_local, to_utc
-from slottrace.operators.sightings import keyed_rows, pack, unpack, with_grab
-from slottrace.schemas import MASTER_SCHEMA, SERIES, SIGHTING, SLOT, header_name, require_columns
+from slottrace.operators.sightings import keyed_rows, merge_lists, partial_lists, with_grab
+from slottrace.schemas import MASTER_SCHEMA, SERIES, SLOT, header_name, require_columns
 
 SCHEDULE_COLUMNS = [
     *SERIES,
@@ -27,18 +27,44 @@ _NIGHT_HOURS = ["23", "00", "01", "02", "03"]
 def schedule(master: DataFrame) -> DataFrame:
     """The master's distinct usable rows, with both times in UTC and in London wall time.
 
-    The result is ordered by center, test, appointment and grab. Duplicates are removed and ranges
-    assigned while the rows are packed, which spares shuffling the full-size table.
+    The result is ordered by center, test, appointment and grab. Duplicates are removed and the
+    order is made while the rows are packed, which spares shuffling or sorting the full-size table.
     """
-    rows = unpack(packed_schedule(master).repartitionByRange(*SLOT, "week"))
-    typed = rows.withColumn("grab_local", to_local("grab")).select(*SCHEDULE_COLUMNS)
-    return typed.sortWithinPartitions(*SIGHTING)
+    # A slot has several lists in a week if it stands under several age groups or spellings.
+    details = ["age_group", "appointment_local", "dst_flag"]
+    weeks = (
+        packed_schedule(master)
+        .repartitionByRange(*SLOT, "week")
+        .groupBy(*SLOT, "week")
+        .agg(F.collect_list(F.struct("grabs", *details)).alias("lists"))
+        .sortWithinPartitions(*SLOT, "week")
+        .withColumns({name: F.col("lists")[name] for name in details})
+        .withColumn("entries", _interleaved(F.col("lists.grabs")))
+    )
+    # No list is empty; a plain inline would compute the entries twice to make sure of that.
+    return (
+        weeks.select("*", F.inline_outer("entries"))
+        .withColumns({name: F.get(name, "list_no") for name in details})
+        .withColumn("grab_local", to_local("grab"))
+        .select(*SCHEDULE_COLUMNS)
+    )
+
+
+def _interleaved(lists: Column) -> Column:
+    """The entries of all ``lists`` of grabs in order, each as its ``grab`` and ``list_no``."""
+
+    def numbered(grabs: Column, number: Column) -> Column:
+        entries = F.arrays_zip(grabs, F.array_repeat(number, F.size(grabs)))
+        return entries.cast("array<struct<grab: timestamp_ntz, list_no: int>>")
+
+    return F.sort_array(F.flatten(F.transform(lists, numbered)))
 
 
 def packed_schedule(master: DataFrame) -> DataFrame:
     """The rows of :func:`schedule`, unordered and with each week's ``grabs`` in one row."""
     rows = with_grab(keyed_rows(master, age_group="center_age_group"))
-    return _with_appointment_times(pack(rows, [*SERIES, "age_group", "appointment_key"]))
+    keys = [*SERIES, "age_group", "appointment_key"]
+    return _with_appointment_times(merge_lists(partial_lists(rows, keys), keys))
 
 
 def with_reasons(master: DataFrame) -> DataFrame:

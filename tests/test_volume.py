@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from slottrace import Sightings, activity, read_master, workspace
+from slottrace import Sightings, activity, read_master, schedule, workspace
 from slottrace.jobs.master import import_master
 from slottrace.jobs.subsets import export_subsets, period_subsets
 from slottrace.operators import gather
@@ -182,3 +182,15 @@ def test_corrections_shuffle_no_sightings_when_runs_are_too_many_to_broadcast(
     by_run = r"hashpartitioning\(id#\w+, test#\w+, grab#"
     assert reading and not any(re.search(by_run, plan) for plan in reading)
     assert_same_rows(store.read(), activity(sightings_of(spark, stored + late), past_only=False))
+
+
+def test_the_schedule_is_ordered_without_a_sort_of_sightings(spark):
+    # The spring change makes both spellings one instant.
+    forms = [("01:30", "adult"), ("02:30", "adult"), ("02:30", None)] * 3
+    rows = [
+        (f"2025-03-30 {time}", age_group, 1, "Draw", f"2025-03-28 0{hour}:00")
+        for hour, (time, age_group) in enumerate(forms)
+    ]
+    ordered = schedule(frame(spark, "appointments", rows[::-1] * 2))
+    assert not re.search(r"Sort \[.*\bgrab#", plan_of(ordered))
+    assert [(f"{row.appointment_local:%H:%M}", row.age_group) for row in ordered.collect()] == forms
