@@ -91,6 +91,15 @@ def to_local(instant: ColumnOrName) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), instant)
 
 
+def steady_offset(first: Column, last: Column) -> Column:
+    """What wall time adds to all instants from ``first`` to ``last``; null if the clocks change.
+
+    The two must lie at most a week apart, in which the clocks never change twice.
+    """
+    offset = to_local(first) - first
+    return F.when(offset == to_local(last) - last, offset)
+
+
 def local_date(instant: ColumnOrName) -> Column:
     """The London date of an instant."""
     return to_local(instant).cast("date")

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slottrace.functions.columns import computed_once
-from slottrace.functions.times import dst_flag, is_valid_minute, parse_minute, to_local, to_utc
+from slottrace.functions.times import (
+    dst_flag,
+    is_valid_minute,
+    parse_minute,
+    steady_offset,
+    to_local,
+    to_utc,
+)
 from slottrace.operators.sightings import keyed_rows, merge_lists, partial_lists, with_grab
 from slottrace.schemas import MASTER_SCHEMA, SERIES, SLOT, header_name, require_columns
 
@@ -32,20 +39,22 @@ def schedule(master: DataFrame) -> DataFrame:
     """
     # A slot has several lists in a week if it stands under several age groups or spellings.
     details = ["age_group", "appointment_local", "dst_flag"]
+    span = F.array_min("lists.first_grab"), F.array_max("lists.last_grab")
     weeks = (
         packed_schedule(master)
         .repartitionByRange(*SLOT, "week")
         .groupBy(*SLOT, "week")
-        .agg(F.collect_list(F.struct("grabs", *details)).alias("lists"))
+        .agg(F.collect_list(F.struct("grabs", "first_grab", "last_grab", *details)).alias("lists"))
         .sortWithinPartitions(*SLOT, "week")
         .withColumns({name: F.col("lists")[name] for name in details})
         .withColumn("entries", _interleaved(F.col("lists.grabs")))
+        .withColumn("offset", steady_offset(*span))
     )
     # No list is empty; a plain inline would compute the entries twice to make sure of that.
     return (
         weeks.select("*", F.inline_outer("entries"))
         .withColumns({name: F.get(name, "list_no") for name in details})
-        .withColumn("grab_local", to_local("grab"))
+        .withColumn("grab_local", F.coalesce(F.col("grab") + F.col("offset"), to_local("grab")))
         .select(*SCHEDULE_COLUMNS)
     )
 

@@ -5,6 +5,7 @@ All rows and files here are made up for the tests.
 
 import gzip
 import re
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ from slottrace.stores.schedule import ScheduleStore
 from slottrace.streaming import streams
 from slottrace.streaming.replay import replay_master
 from tests.made_up import csv_text, header
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_of
 
 
 def listed(hours, centers=range(3), slots=range(20)):
@@ -194,3 +195,12 @@ def test_the_schedule_is_ordered_without_a_sort_of_sightings(spark):
     ordered = schedule(frame(spark, "appointments", rows[::-1] * 2))
     assert not re.search(r"Sort \[.*\bgrab#", plan_of(ordered))
     assert [(f"{row.appointment_local:%H:%M}", row.age_group) for row in ordered.collect()] == forms
+
+
+def test_grabs_take_the_offset_of_their_week_unless_the_clocks_change_in_it(spark):
+    ahead = {"10-20 12:00": 1, "10-27 00:59": 1, "10-27 01:00": 0, "11-05 12:00": 0}
+    grabs = {f"2024-{time}": timedelta(hours=hours) for time, hours in ahead.items()}
+    rows = [("2024-12-01 10:00", None, 1, "Draw", grab) for grab in grabs]
+    typed = schedule(frame(spark, "appointments", rows)).select("grab", "grab_local")
+    assert re.search(r"grab#\d+ \+ offset#", plan_of(typed))
+    assert_same_rows(typed, [(at(grab), at(grab) + offset) for grab, offset in grabs.items()])
