@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slottrace.functions.times import floor_to_hours, local_date, minutes_between
 from slottrace.operators.changes import listed_at, listing_changes, listings, numbered_runs
-from slottrace.operators.sightings import Sightings, pack, unpack
+from slottrace.operators.sightings import Sightings, merge_lists, unpack
 from slottrace.operators.statistics import describe, with_rank
 from slottrace.schemas import SERIES
 
@@ -79,7 +79,7 @@ def whole_day_withdrawals(sightings: Sightings, fewest_slots: int = 5) -> DataFr
     slots = sightings.packed.withColumn("appointment_date", local_date("appointment"))
     open_slots = unpack(slots).groupBy(*day, "grab").agg(F.count("*").alias("slots_lost"))
     vanished = (
-        listing_changes(pack(open_slots, day), sightings.runs(), day)
+        listing_changes(merge_lists(slots, day), sightings.runs(), day)
         .withColumn("returned_at", F.lead("grab").over(Window.partitionBy(*day).orderBy("grab")))
         .where(~F.col("listed") & (F.col("appointment_date") > local_date("grab")))
     )

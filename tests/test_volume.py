@@ -16,6 +16,7 @@ from slottrace import Sightings, activity, read_master, schedule, workspace
 from slottrace.jobs.master import import_master
 from slottrace.jobs.subsets import export_subsets, period_subsets
 from slottrace.operators import gather
+from slottrace.operators.availability import whole_day_withdrawals
 from slottrace.stores.activity import ActivityStore
 from slottrace.stores.schedule import ScheduleStore
 from slottrace.streaming import streams
@@ -204,3 +205,11 @@ def test_grabs_take_the_offset_of_their_week_unless_the_clocks_change_in_it(spar
     typed = schedule(frame(spark, "appointments", rows)).select("grab", "grab_local")
     assert re.search(r"grab#\d+ \+ offset#", plan_of(typed))
     assert_same_rows(typed, [(at(grab), at(grab) + offset) for grab, offset in grabs.items()])
+
+
+def test_the_runs_that_list_a_day_come_from_the_lists_of_its_slots(spark):
+    other_day = [("2019-01-19 10:00", *row[1:]) for row in listed([9, 10, 11], [1], [0])]
+    days = whole_day_withdrawals(sightings_of(spark, listed([9, 11], [1]) + other_day))
+    assert "collect_set" not in plan_of(days)
+    turns = [(at("2019-01-15 10:00"), at("2019-01-15 11:00"))]
+    assert rows_of(days.select("grab", "returned_at")) == turns
