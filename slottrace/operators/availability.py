@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slottrace.functions.times import floor_to_hours, local_date, minutes_between
 from slottrace.operators.changes import listed_at, listing_changes, listings, numbered_runs
-from slottrace.operators.sightings import Sightings, merge_lists, unpack
+from slottrace.operators.sightings import Sightings, merge_lists, week_of
 from slottrace.operators.statistics import describe, with_rank
 from slottrace.schemas import SERIES
 
@@ -77,16 +77,20 @@ def whole_day_withdrawals(sightings: Sightings, fewest_slots: int = 5) -> DataFr
     """
     day = [*SERIES, "appointment_date"]
     slots = sightings.packed.withColumn("appointment_date", local_date("appointment"))
-    open_slots = unpack(slots).groupBy(*day, "grab").agg(F.count("*").alias("slots_lost"))
     vanished = (
         listing_changes(merge_lists(slots, day), sightings.runs(), day)
         .withColumn("returned_at", F.lead("grab").over(Window.partitionBy(*day).orderBy("grab")))
         .where(~F.col("listed") & (F.col("appointment_date") > local_date("grab")))
     )
-    before = open_slots.where(F.col("slots_lost") >= fewest_slots)
-    return vanished.join(
-        before.withColumnRenamed("grab", "previous_grab"), [*day, "previous_grab"]
-    ).select(*day, "grab", "previous_grab", "slots_lost", "returned_at")
+    return (
+        vanished.select(*day, "grab", "previous_grab", "returned_at", week_of("previous_grab"))
+        .join(slots.select(*day, "week", "grabs").hint("merge"), [*day, "week"])
+        .where(F.array_contains("grabs", F.col("previous_grab")))
+        .groupBy(*day, "week", "grab", "previous_grab", "returned_at")
+        .agg(F.count("*").alias("slots_lost"))
+        .where(F.col("slots_lost") >= fewest_slots)
+        .select(*day, "grab", "previous_grab", "slots_lost", "returned_at")
+    )
 
 
 def partial_runs(

@@ -213,3 +213,12 @@ def test_the_runs_that_list_a_day_come_from_the_lists_of_its_slots(spark):
     assert "collect_set" not in plan_of(days)
     turns = [(at("2019-01-15 10:00"), at("2019-01-15 11:00"))]
     assert rows_of(days.select("grab", "returned_at")) == turns
+
+
+def test_lost_slots_are_counted_only_where_a_day_vanishes(spark):
+    # The last run lies in another week than those before it.
+    last_run = [("2019-01-19 10:00", None, center, "Draw", "2019-01-17 09:00") for center in (0, 1)]
+    rows = listed([8], [0, 1]) + listed([9], [0], range(5)) + listed([9], [1], range(4)) + last_run
+    days = whole_day_withdrawals(sightings_of(spark, rows))
+    assert not re.search(r"hashpartitioning\(.*appointment_date#\d+, grab#", plan_of(days))
+    assert rows_of(days.select("id", "slots_lost", "returned_at")) == [(0, 5, None)]
