@@ -73,12 +73,16 @@ def export_subsets(subsets: Mapping[str, DataFrame], output: str) -> DataFrame:
 
 
 def _description(rows: DataFrame) -> DataFrame:
+    # Centers and runs are counted apart. Unless the rows happen to lie in order, every task meets
+    # most pairs of the two, and would send all of them to the shuffle.
+    keys = ["center_id", "grab_timestamp"]
+    center_rows = F.when(F.grouping("center_id") == 0, F.count("*"))
     return (
-        rows.groupBy("center_id", "grab_timestamp")
-        .count()
+        rows.groupingSets([[key] for key in keys], *keys)
+        .agg(center_rows.alias("center_rows"))
         .withColumn("grab", parse_minute("grab_timestamp"))
         .select(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum("center_rows"), F.lit(0)).alias("row_count"),
             F.count_distinct("center_id").alias("centers"),
             F.count_distinct("grab").alias("runs"),
             F.min("grab").alias("first_grab"),

@@ -43,6 +43,17 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_by(step):
+    """How many rows a step of an executed plan, and all steps below it, have sent to shuffles."""
+    if step.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_by(step.executedPlan())
+    if step.nodeName().endswith("QueryStage"):
+        return shuffled_by(step.plan())
+    sent, below = step.metrics().get("shuffleRecordsWritten"), step.children()
+    own = sent.get().value() if sent.isDefined() else 0
+    return own + sum(shuffled_by(below.apply(place)) for place in range(below.size()))
+
+
 @pytest.fixture
 def checkpointed(spark, monkeypatch):
     """The plans of all intermediate results that a test computes."""
@@ -148,6 +159,14 @@ def test_subsets_are_compressed_masters_with_the_usual_header(spark, tmp_path):
     assert file.stat().st_size < len(text) / 8
 
 
+def test_a_subset_is_described_without_shuffling_each_run_of_each_center(spark, tmp_path):
+    master = frame(spark, "appointments", listed(range(24), range(25), range(8))).repartition(4)
+    described = export_subsets({"day": master}, str(tmp_path))
+    span = at("2019-01-15 00:00"), at("2019-01-15 23:00")
+    assert described.collect() == [("day", 24 * 25 * 8, 25, 24, *span)]
+    assert 0 < shuffled_by(described._jdf.queryExecution().executedPlan()) < 24 * 25
+
+
 def test_the_schedule_is_stored_by_tasks_of_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "ROWS_PER_TASK", 200)
     store = ScheduleStore(spark, str(tmp_path))
