@@ -77,12 +77,33 @@ def partial_lists(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def merge_lists(lists: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Unite the ``grabs`` of all rows with the same ``keys`` and ``week``, as in :func:`pack`."""
-    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("grabs"))))
-    return lists.groupBy(*keys, "week").agg(
-        merged.alias("grabs"),
+    return lists.groupBy(*keys, "week").agg(*_united_lists())
+
+
+def _merge_slot_lists(lists: DataFrame) -> DataFrame:
+    """:func:`merge_lists` by slot, with a series' slots of the same seven days in one task.
+
+    Dealt out slot by slot, every task would hold nearly every run of every series, and finding the
+    runs would shuffle them once per task. Neighbouring slots also have nearly the same list in a
+    week, so they compress well side by side.
+    """
+    together = ["week", *SERIES, "appointment_week"]
+    return (
+        lists.select(*SLOT, "week", "grabs")
+        .withColumn("appointment_week", week_of("appointment"))
+        .repartition(*together)
+        .groupBy(*together, "appointment")
+        .agg(*_united_lists())
+        .select(*SLOT, "week", "grabs", "first_grab", "last_grab")
+    )
+
+
+def _united_lists() -> list[Column]:
+    return [
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("grabs")))).alias("grabs"),
         F.min(F.array_min("grabs")).alias("first_grab"),
         F.max(F.array_max("grabs")).alias("last_grab"),
-    )
+    ]
 
 
 def unpack(packed: DataFrame) -> DataFrame:
@@ -123,14 +144,14 @@ class Sightings:
     def from_master(cls, master: DataFrame) -> Sightings:
         """From raw rows, read now and checkpointed for any number of analyses to start from."""
         as_written = partial_lists(with_grab(keyed_rows(master)), [*SERIES, "appointment_key"])
-        return cls(merge_lists(with_appointment(as_written), SLOT)).materialized()
+        return cls(_merge_slot_lists(with_appointment(as_written))).materialized()
 
     @classmethod
     def from_schedule(cls, schedule: DataFrame) -> Sightings:
         """From typed rows, which may repeat; read now and checkpointed."""
         require_columns(schedule, SIGHTING, "the schedule")
         lists = partial_lists(schedule.select(*SIGHTING).dropna(), SLOT)
-        return cls(merge_lists(lists, SLOT)).materialized()
+        return cls(_merge_slot_lists(lists)).materialized()
 
     @property
     def latest_grab(self) -> Column:

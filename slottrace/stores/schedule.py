@@ -12,11 +12,27 @@ from slottrace.schemas import SERIES, SIGHTING, SLOT, SLOT_TYPES
 from slottrace.sources.stored import StoredTable
 from slottrace.workspace import for_join, tasks_for
 
+# Words of 64 bits: few enough to broadcast, and a million runs set 3% of their bits.
+_SIEVE_WORDS = 2**19
+
 
 def _grab_date() -> Column:
     return F.col("grab").cast("date").alias("grab_date")
 
 
+def _possibly_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """All ``rows`` of ``runs`` and some others, picked by the runs' hashes without a shuffle.
+
+    What is broadcast stays bounded however many runs come; more runs only let more others through.
+    """
+    run = F.xxhash64(F.col("id").cast("bigint"), "test", F.col("grab").cast("timestamp_ntz"))
+    word = F.pmod(F.shiftright(run, 6), _SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(run, 64).cast("int"))
+    sieve = runs.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    passes = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(F.broadcast(sieve), passes, "semi")
+
+
 class ScheduleStore:
     """Sightings partitioned by the date of their grab; a merge reads only the days it touches."""
 
@@ -54,10 +70,10 @@ class ScheduleStore:
         ).materialized()
 
     def _at_grabs_of(self, runs: DataFrame) -> DataFrame:
-        """The stored sightings of all series at any ``grab`` of ``runs``, packed."""
+        """The stored sightings of ``runs``, and some of other series at the same grabs, packed."""
         grabs = for_join(runs.select("grab").distinct())
         rows = self.on_days_of(grabs).join(grabs, "grab", "semi")
-        return merge_lists(partial_lists(rows, SLOT), SLOT)
+        return merge_lists(partial_lists(_possibly_of(rows, runs), SLOT), SLOT)
 
     def add(self, incoming: Sightings) -> None:
         """Append the sightings that are not stored yet. They are compared in packed form."""

@@ -105,6 +105,13 @@ def test_sightings_reach_the_shuffle_as_lists(spark, checkpointed):
     assert_same_rows(packed, Sightings.scanned(master).packed)
 
 
+def test_a_run_is_not_shuffled_once_for_every_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    runs = sightings_of(session, listed(range(12))).runs()
+    assert len(runs.collect()) == shuffled_by(runs._jdf.queryExecution().executedPlan()) == 3 * 12
+
+
 def land_runs(folder, hours):
     for hour in hours:
         (folder / f"RUN-{hour}").mkdir(parents=True)
@@ -190,6 +197,27 @@ def test_a_batch_is_compared_only_with_the_stored_rows_of_its_runs(spark, tmp_pa
     assert store.read().count() == len(listed(range(13)))
 
 
+@pytest.mark.parametrize("sieve_is_full", [False, True])
+def test_late_runs_repack_only_their_own_centers(spark, tmp_path, monkeypatch, sieve_is_full):
+    store, packed = ActivityStore(spark, str(tmp_path)), []
+    stored = listed([8, 12], range(200), range(2)) + listed([10], range(200), [0])
+    late = listed([10], range(100), range(2))
+    store.add(sightings_of(spark, stored))
+    incoming = sightings_of(spark, late)
+    with monkeypatch.context() as patch:
+        if sieve_is_full:
+            patch.setattr("slottrace.stores.schedule._SIEVE_WORDS", 1)
+        patch.setattr(
+            "slottrace.operators.sightings.gather",
+            lambda rows, *names: packed.extend(rows.collect()) or gather.gather(rows, *names),
+        )
+        store.add(incoming)
+    assert ({row.id for row in packed} == set(range(100))) != sieve_is_full
+    rebuilt = sightings_of(spark, stored + late)
+    assert_same_rows(store.read(), activity(rebuilt, past_only=False))
+    assert_same_rows(store.schedule.read().drop("appointment_local"), rebuilt.rows())
+
+
 def test_corrections_shuffle_no_sightings_when_runs_are_too_many_to_broadcast(
     spark, tmp_path, monkeypatch, checkpointed
 ):
